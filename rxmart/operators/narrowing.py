@@ -1,0 +1,27 @@
+"""Look a small batch up in a very large table without shuffling that table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ten million 64-bit keys make a broadcast hash table of a few hundred megabytes.
+MAX_BROADCAST_KEYS = 10_000_000
+
+
+def narrow_to_batch(
+    table: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Drop rows of `table` that cannot match the batch, ahead of a join on `key`.
+
+    The batch is measured first. Its key range always goes down to the scan. Its keys are
+    broadcast as an exact filter only if there are at most `max_keys`; a larger batch leaves the
+    rest to the join.
+    """
+    low, high, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    if size == 0:
+        return table.where(F.lit(False))
+    in_range = table.where(F.col(key).between(low, high))
+    if size > max_keys:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
