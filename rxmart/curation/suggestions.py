@@ -25,8 +25,9 @@ MIN_SIMILARITY = 0.5
 def synonym_candidates(live: LiveMart, max_edits: int = MAX_EDITS) -> DataFrame:
     """Every unmapped text that, less its dose, is a few typing errors from a known name."""
     names = known_names(live)
-    texts = materialize(unmapped_texts(live), "texts").withColumn("text", without_dose("medication"))
-    close = within_edit_distance(texts.select("text").distinct(), names, max_edits)
+    unmapped = materialize(unmapped_texts(live), "texts")
+    texts = unmapped.withColumn("text", without_dose("medication"))
+    close = within_edit_distance(texts, names, max_edits)
     nearest = least_per_group(close, ["text"], ["distance", "name"]).join(names, "name")
     return texts.join(materialize(nearest, "nearest-names"), "text").select(
         "medication", F.col("name").alias("matched_name"), "ingredient", "distance", "items"
@@ -71,7 +72,7 @@ class IngredientModel:
         Both are null where no known name is similar enough.
         """
         named = texts.withColumn("text", _bare_name("medication"))
-        similar = self.index.matches(named.select("text").distinct())
+        similar = self.index.matches(named)
         best = least_per_group(similar, ["text"], [-F.col("similarity"), "name"])
         answers = materialize(best.join(self.ingredients, "name"), "predictions")
         return named.join(answers, "text", "left").select(

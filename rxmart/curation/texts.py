@@ -14,9 +14,9 @@ from rxmart.plans import LiveMart
 
 def prescribed_texts(live: LiveMart) -> DataFrame:
     """Each distinct `medication` text with its number of `items`, with or without a document."""
-    lines = live.source.table("prescription_lines")
+    raw = live.source.table("prescription_lines").groupBy("medication").count()
     text = medication_text("medication").alias("medication")
-    return lines.groupBy(text).agg(F.count("*").alias("items"))
+    return raw.groupBy(text).agg(F.sum("count").alias("items"))
 
 
 def known_names(live: LiveMart) -> DataFrame:
@@ -29,4 +29,5 @@ def known_names(live: LiveMart) -> DataFrame:
 def unmapped_texts(live: LiveMart) -> DataFrame:
     """The prescribed texts that are neither blank nor a known name."""
     informed = prescribed_texts(live).where(F.col("medication") != NOT_INFORMED)
-    return unseen(known_names(live).withColumnRenamed("name", "medication"), informed, ["medication"])
+    known = known_names(live).withColumnRenamed("name", "medication")
+    return unseen(known, informed, ["medication"])

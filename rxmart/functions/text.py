@@ -52,9 +52,7 @@ def medication_text(text: Column | str) -> Column:
     Accents stay. The result is the key of the synonym table, which holds 255 characters.
     """
     tidy = F.upper(F.trim(F.regexp_replace(text, r"\s+", " ")))
-    return F.when(
-        F.rlike(text, F.lit(r"\S")), F.substring(tidy, 1, MEDICATION_LENGTH)
-    ).otherwise(NOT_INFORMED)
+    return F.substring(or_not_informed(tidy), 1, MEDICATION_LENGTH)
 
 
 def without_dose(text: Column | str) -> Column:

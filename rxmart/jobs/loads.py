@@ -10,26 +10,47 @@ from pyspark.sql import DataFrame
 from rxmart import tables
 from rxmart.operators.merge import unseen, upsert
 from rxmart.plans import LiveMart, workforce
-from rxmart.storage import Store, Table
-from rxmart.storage.store import Draft, Version
+from rxmart.scope import EVERYTHING, Scope
+from rxmart.storage import ByCalendar, Store, Table
+from rxmart.storage.store import Draft, MissingTableError, Version
 from rxmart.storage.together import publish_in_order
 
 # These keep members that have left the source, because older facts still point at them.
 _UPSERTED = (*tables.DIMENSIONS, tables.DOCTOR_CENSUS)
 
 
-def load_tables(live: LiveMart, store: Store, wanted: Iterable[Table]) -> None:
+def load_tables(
+    live: LiveMart, store: Store, wanted: Iterable[Table], window: Scope = EVERYTHING
+) -> None:
     """Derive tables from the source and publish them, stopping at the first that fails.
 
-    Facts and snapshots are replaced whole, so a key that is gone from the source goes too.
-    Dimensions, the census and the sign-ups are upserted. Curated lookups only gain entries.
+    Facts and snapshots are replaced, so a key that is gone from the source goes too. Dimensions,
+    the census and the sign-ups are upserted. Curated lookups only gain entries. A table with a
+    repeated or null key is refused.
+
+    With a `window` of whole months, the partitioned facts are replaced only within it.
     """
-    publish_in_order(store.spark, [partial(_stage, live, store, table) for table in wanted])
+    writes = [partial(_stage, live, store, table, window) for table in wanted]
+    publish_in_order(store.spark, writes)
 
 
-def _stage(live: LiveMart, store: Store, table: Table) -> Draft:
+def _stage(live: LiveMart, store: Store, table: Table, window: Scope) -> Draft:
     version = store.open(table)
-    return version.stage(_next_content(live, version))
+    if window.all_time or not table.partitioning:
+        return version.stage(_next_content(live, version), check_key=True)
+    if not version.exists:
+        raise MissingTableError(f"{table.name} needs a full load before a window can be replaced")
+
+    fresh = live.table(table, window)
+    outside = ~window.condition(monthly="day" not in table.columns)
+    if isinstance(table.partitioning, ByCalendar):
+        touched = version.partitions(window.start, window.end)
+        rows = version.read(touched).where(outside).unionByName(fresh)
+    else:
+        # A document may have moved into the window, leaving its old row outside of it.
+        touched = version.partitions_of(window.apply(version.read()).unionByName(fresh))
+        rows = upsert(version.read(touched).where(outside), fresh, table.keys)
+    return version.stage(rows, touched, check_key=True)
 
 
 def _next_content(live: LiveMart, version: Version) -> DataFrame:

@@ -15,8 +15,10 @@ from rxmart.jobs.loads import load_tables
 from rxmart.jobs.run_log import recorded_run
 from rxmart.mart import Mart
 from rxmart.operators.merge import stack, sum_by_key
+from rxmart.operators.narrowing import narrow_to_batch
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
+from rxmart.scope import Scope
 from rxmart.sources import Source
 from rxmart.storage import Store, Table
 from rxmart.storage.scratch import Scratch
@@ -60,7 +62,7 @@ STAGES = (
 )
 
 # The figures of `monthly_control_totals`, by the table that each is taken from.
-_CONTROL_TOTALS = {
+CONTROL_TOTALS = {
     tables.DOCUMENTS_DAILY: {"documents": "sum(documents)", "signed": "sum(signed)"},
     tables.PLATFORM_DAILY: {"platform_documents": "sum(documents)"},
     tables.VERSION_DAILY: {"version_documents": "sum(documents)"},
@@ -77,41 +79,64 @@ def refresh(
     store: Store,
     today: date | None = None,
     only: Collection[Table] = tables.REFRESHED,
+    since: date | None = None,
     kind: str = "manual",
     requested_by: str | None = None,
 ) -> int:
     """Build and publish the mart, or `only` some of its tables, and return the run's id.
 
-    The join from document to visit, link and unit is by far the largest step, so it is done
-    once and saved for all facts. Later stages read the tables that this run has published. The
-    run stops at the first table that fails, and every table keeps its last good content.
+    Later stages read the tables that this run has published. The run stops at the first table
+    that fails, and every table keeps its last good content.
+
+    With `since`, facts about documents are rebuilt only from the start of that month on, which
+    keeps the nightly cost independent of the length of the history. Changes to older documents
+    then wait for the next full refresh.
     """
     unknown = [table.name for table in only if table not in tables.REFRESHED]
     if unknown:
         raise ValueError(f"a refresh does not build {unknown}")
-    with (
-        recorded_run(store, f"published {len(only)} tables", kind, requested_by) as load_id,
-        Scratch(source.spark, "refresh") as scratch,
-    ):
-        computed = {}
-        if sum(table in only for table in _DOCUMENT_FACTS) > 1:
-            computed[DOCUMENTS] = scratch.save(LiveMart(source).table(DOCUMENTS))
-        published: list[Table] = []
-        for stage in STAGES:
-            if due := [table for table in stage if table in only]:
-                computed.update({table: store.read(table) for table in published})
-                load_tables(LiveMart(source, today, computed), store, due)
-                log.info("run %d published %s", load_id, ", ".join(table.name for table in due))
-                published = due
+    window = Scope(start=since).whole_months()
+    first, *later = ([table for table in stage if table in only] for stage in STAGES)
+    with recorded_run(store, f"published {len(only)} tables", kind, requested_by) as load_id:
+        with Scratch(source.spark, "refresh") as scratch:
+            _load(_from_source(source, today, first, window, scratch), store, first, window)
+        published = first
+        for due in filter(None, later):
+            live = LiveMart(source, today, {table: store.read(table) for table in published})
+            _load(live, store, due, window)
+            published = published + due
     return load_id
 
 
+def _from_source(
+    source: Source, today: date | None, due: list[Table], window: Scope, scratch: Scratch
+) -> LiveMart:
+    """The inputs of the first stage.
+
+    The join from document to visit, link and unit is by far its largest step, so it is done once
+    and saved if several facts need it.
+    """
+    if not window.all_time:
+        recent = source.table("issued_documents").where(F.col("issued_at") >= window.start)
+        lines = narrow_to_batch(source.table("prescription_lines"), recent, "document_id")
+        source = source.around(recent).replacing(prescription_lines=lines)
+    live = LiveMart(source, today)
+    if sum(table in _DOCUMENT_FACTS for table in due) < 2:
+        return live
+    return LiveMart(source, today, {DOCUMENTS: scratch.save(live.table(DOCUMENTS))})
+
+
+def _load(live: LiveMart, store: Store, due: list[Table], window: Scope) -> None:
+    load_tables(live, store, due, window)
+    log.info("published %s", ", ".join(table.name for table in due))
+
+
 def monthly_control_totals(mart: Mart) -> DataFrame:
     """Totals per month from eight facts side by side, which shows if one has lost rows."""
     per_fact = [
         mart.table(table)
         .groupBy(month_of("day") if "day" in table.columns else "month")
         .agg(*[F.expr(figure).alias(name) for name, figure in figures.items()])
-        for table, figures in _CONTROL_TOTALS.items()
+        for table, figures in CONTROL_TOTALS.items()
     ]
     return sum_by_key(stack(per_fact), ["month"])

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rxmart.storage.scratch import Scratch
 
+_SHORTCUTS = 3
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The `component` of each `node` of an undirected graph given as two columns of long ids.
@@ -24,7 +26,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edges = scratch.save(_simple(edges))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = scratch.save(_leaders(edges, seed=len(passes)))
+        leaders = scratch.save(_shortcut(scratch.save(_leaders(edges, seed=len(passes)))))
         passes.append(leaders)
         merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
         edges = scratch.save(_simple(merged.select("x", "y")))
@@ -52,6 +54,15 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("leader"))
 
 
+def _shortcut(leaders: DataFrame) -> DataFrame:
+    """Go on from each node's leader to that leader's own, which shrinks long paths much faster."""
+    reached = leaders
+    for _ in range(_SHORTCUTS):
+        onward = reached.join(leaders.toDF("leader", "onward"), "leader")
+        reached = onward.select("node", F.col("onward").alias("leader"))
+    return reached
+
+
 def follow_pointers(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow a table of unique nodes and their targets to the `end` of each `node`'s chain.
 

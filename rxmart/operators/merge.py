@@ -31,15 +31,20 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     unknown = [name for name in batch.columns if name not in target.columns]
     if unknown:
         raise ValueError(f"the batch has columns that the table lacks: {unknown}")
-    kept = [name for name in target.columns if name not in batch.columns]
-    if kept:
-        # Narrowing to the batch's keys first spares the other rows a shuffle when it is small.
-        carried = target.select(*keys, *kept).join(batch.select(keys), keys, "left_semi")
-        incoming = batch.join(carried, keys, "left")
-    else:
-        incoming = batch
-    untouched = target.join(batch.select(keys), keys, "left_anti")
-    return untouched.unionByName(incoming).select(target.columns)
+    if set(batch.columns) == set(target.columns):
+        return unseen(batch, target, keys).unionByName(batch).select(target.columns)
+
+    # Both joins have the batch on the right, so a small one leaves the target unshuffled.
+    changes = batch.select(*keys, F.struct(*batch.columns).alias("_new"))
+    updated = target.join(changes, keys, "left").withColumns(
+        {
+            name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name])
+            for name in batch.columns
+            if name not in keys
+        }
+    )
+    inserted = unseen(target.join(batch, keys, "left_semi"), batch, keys)
+    return stack([updated.select(target.columns), inserted])
 
 
 def unseen(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,12 @@ from rxmart.storage.scratch import materialize
 _FULL_WEIGHT = 1000
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each text fans out a hundredfold, so its partitions must not be merged for being small."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.select("text").distinct().repartition(partitions, "text")
+
+
 def within_edit_distance(texts: DataFrame, names: DataFrame, limit: int) -> DataFrame:
     """Every pair of a `text` and a `name` at most `limit` edits apart, with its `distance`.
 
@@ -44,7 +50,8 @@ def within_edit_distance(texts: DataFrame, names: DataFrame, limit: int) -> Data
         if abs(longer - shift) <= limit - part
     )
     probes = (
-        texts.select("text", F.expr(f"inline(array({placements}))"))
+        _distinct_texts(texts)
+        .select("text", F.expr(f"inline(array({placements}))"))
         .withColumn("length", F.length("text") - F.col("longer"))
         .select("text", "length", "part", segment("text", F.col("shift")))
     )
@@ -107,9 +114,9 @@ class TrigramIndex:
         )
 
     def matches(self, texts: DataFrame) -> DataFrame:
-        """Every pair of a distinct `text` and a `name` whose `similarity` reaches the threshold."""
+        """Every pair of a `text` and a `name` whose `similarity` reaches the threshold."""
         pieces = (
-            _trigrams(texts, "text")
+            _trigrams(_distinct_texts(texts), "text")
             .join(self.weights, "trigram", "left")
             .fillna(_FULL_WEIGHT, ["weight"])
             .withColumn("text_weight", F.sum("weight").over(Window.partitionBy("text")))

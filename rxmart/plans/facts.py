@@ -65,15 +65,18 @@ def specialty_documents(inputs: Inputs, columns: Collection[str], scope: Scope)
 
 
 def prescribed_items(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFrame:
-    """Prescription lines with the month, state and type of their document."""
-    carried = {"document_id", "day"} | ({"state", "type_code"} & set(columns))
-    lines = inputs.source.table("prescription_lines")
-    return lines.join(_documents(inputs, carried, scope), "document_id").withColumns(
-        {
-            "month": month_of("day"),
-            "medication": medication_text("medication"),
-            "items": F.lit(1).cast("long"),
-        }
+    """Prescription lines with the month, state and type of their document.
+
+    Lines are counted by their raw text first, as normalising it is the costly step.
+    """
+    carried = [name for name in ("state", "type_code") if name in columns]
+    month = [month_of("day")] if "month" in columns else []
+    return (
+        inputs.source.table("prescription_lines")
+        .join(_documents(inputs, ["document_id", "day", *carried], scope), "document_id")
+        .groupBy(*month, *carried, "medication")
+        .agg(F.count("*").alias("items"))
+        .withColumn("medication", medication_text("medication"))
     )
 
 

@@ -82,17 +82,17 @@ class LiveMart(Inputs):
     def holds(self, table: Table) -> bool:
         return table in self._computed
 
-    def table(self, table: Table) -> DataFrame:
+    def table(self, table: Table, scope: Scope = EVERYTHING) -> DataFrame:
         if self.holds(table):
-            return self._computed[table]
+            return scope.apply(self._computed[table])
         if table in _WHOLE:
-            return _WHOLE[table](self).select(table.columns)
-        rows = self.rows(table, *table.columns)
+            return scope.apply(_WHOLE[table](self).select(table.columns))
+        rows = self.rows(table, *table.columns, scope=scope)
         return sum_by_key(rows, table.keys) if table in _SUMMED else rows
 
     def rows(self, table: Table, *columns: str, scope: Scope = EVERYTHING) -> DataFrame:
         scope = scope.at_grain(table.columns)
         if self.holds(table) or table in _WHOLE:
-            return scope.apply(self.table(table)).select(*columns)
+            return self.table(table, scope).select(*columns)
         plan = _SUMMED.get(table) or _KEYED[table]
         return plan(self, columns, scope).select(*columns)

@@ -5,14 +5,18 @@ The export is loaded only if `mart_dir` does not hold the table yet.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart import tables
 from rxmart.jobs import emissions, extract, partials, replica
 from rxmart.jobs.loads import load_tables
+from rxmart.jobs.refresh import CONTROL_TOTALS, monthly_control_totals, refresh
+from rxmart.mart import PublishedMart
 from rxmart.plans import LiveMart
-from rxmart.reports.presets import open_store
+from rxmart.reports.presets import LAST_30_DAYS, open_store
 from rxmart.sources import ParquetSource
 from rxmart.sources.changes import with_changes_applied
 from rxmart.sources.ranges import BATCH_IDS
@@ -42,6 +46,20 @@ def load_emissions_incremental(
     return store.read(tables.EMISSIONS)
 
 
+def refresh_recent_months(
+    spark: SparkSession,
+    source_dir: str,
+    mart_dir: str | None = None,
+    since: date = LAST_30_DAYS.start,
+) -> DataFrame:
+    """Monthly control totals after the facts' recent months were rebuilt from current versions."""
+    source, store = ParquetSource(spark, source_dir), open_store(spark, mart_dir)
+    if not all(store.open(table).exists for table in CONTROL_TOTALS):
+        refresh(source, store, only=CONTROL_TOTALS)
+    refresh(with_changes_applied(source), store, only=CONTROL_TOTALS, since=since)
+    return monthly_control_totals(PublishedMart(store))
+
+
 def upsert_document_changes(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None
 ) -> DataFrame:

@@ -91,7 +91,8 @@ WITH RECURSIVE units AS (
 ), current_versions AS (
     SELECT * FROM newest_changes
     UNION ALL
-    SELECT * EXCLUDE (report_text) FROM issued_documents ANTI JOIN newest_changes USING (document_id)
+    SELECT * EXCLUDE (report_text)
+    FROM issued_documents ANTI JOIN newest_changes USING (document_id)
 ), docs AS ({placed("issued_documents")}
 ), current_docs AS ({placed("current_versions")}
 ), linked AS (

@@ -34,13 +34,17 @@ def read_registry_files(spark: SparkSession, path: str) -> DataFrame:
     Files must share one header; a file that departs from it fails the read instead of shifting
     values into the wrong columns.
     """
+    # Left to detect the line ending, the reader would also rewrite line breaks inside quotes.
+    # A fixed one leaves a carriage return at the end of each line, which stripping removes.
     export = spark.read.options(**_DIALECT).csv(
-        str(path), header=True, encoding=_ENCODING, enforceSchema=False
+        str(path), header=True, encoding=_ENCODING, enforceSchema=False, lineSep="\n"
     )
+    export = export.toDF(*[header.strip() for header in export.columns])
     missing = [header for header in HEADERS if header not in export.columns]
     if missing:
         raise ValueError(f"the registry export at {path} lacks the columns {missing}")
-    return export.select(*HEADERS).toDF(*HEADERS.values())
+    blank_line = export[0].eqNullSafe("\r") & (F.concat_ws("", "*") == "\r")
+    return export.where(~blank_line).select(*HEADERS).toDF(*HEADERS.values())
 
 
 def parse_registry_records(records: DataFrame) -> DataFrame:

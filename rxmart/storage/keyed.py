@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from rxmart.operators.constraints import enforce_key
 from rxmart.operators.merge import sum_by_key, unseen, upsert
 from rxmart.operators.ranking import least_per_group
 from rxmart.storage.layout import Table
@@ -18,16 +19,16 @@ def upsert_into(
 ) -> None:
     """Insert new keys and overwrite known ones, keeping the columns that the batch lacks.
 
-    The batch must hold each key once. Applying it again changes nothing.
+    A batch with a repeated or null key is refused. Applying a batch again changes nothing.
     """
     if not table.keys:
         raise ValueError(f"{table.name} has no key to upsert by")
     version = store.open(table)
     if not version.partitions():
-        version.stage(batch, (), marks).publish()
+        version.stage(batch, (), marks, check_key=True).publish()
         return
     with Scratch(store.spark, "upsert") as scratch:
-        batch = scratch.save(batch)
+        batch = scratch.save(enforce_key(batch, table.keys, table.name))
         touched = version.partitions_of(batch)
         version.stage(upsert(version.read(touched), batch, table.keys), touched, marks).publish()
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.constraints import conform, enforce_key
 from rxmart.storage.files import Folder
-from rxmart.storage.layout import Table
+from rxmart.storage.layout import ByIdRange, Table
 
 _PART = "part"
 _WHOLE_TABLE = ""
@@ -116,11 +116,12 @@ class Version:
         rows: DataFrame | None,
         replacing: Iterable[str] | None = None,
         marks: Mapping[str, object] | None = None,
+        check_key: bool = False,
     ) -> Draft:
         """Write rows that take the place of the `replacing` partitions, and add the marks.
 
         By default they replace the whole table, along with its marks. With no partitions they
-        are appended. A repeated or null key among the rows fails the write.
+        are appended. With `check_key`, a repeated or null key among the rows fails the write.
         """
         dropped = set(self.partitions() if replacing is None else replacing)
         writes = [
@@ -128,7 +129,7 @@ class Version:
             for write in self._writes
         ]
         if rows is not None:
-            writes.append(self._write(conform(rows, self.table.schema)))
+            writes.append(self._write(conform(rows, self.table.schema), check_key))
         content = {
             "layout": self.table.ddl,
             "writes": [asdict(write) for write in writes if write.partitions],
@@ -136,16 +137,28 @@ class Version:
         }
         return Draft(self._versions, self.number + 1, content)
 
-    def _write(self, rows: DataFrame) -> _Write:
+    def _write(self, rows: DataFrame, check_key: bool) -> _Write:
+        table, scheme = self.table, self.table.partitioning
         folder = f"{self.number + 1:010d}-{uuid4().hex}"
         path = f"{self._data}/{folder}"
-        writer = _arranged(rows, self.table).write
-        if not self.table.partitioning:
-            writer.parquet(path)
-            return _Write(folder, self.table.ddl, [_WHOLE_TABLE])
-        writer.partitionBy(_PART).parquet(path)
+        # Aggregates arrive distributed by their key and are checked in passing. A row per id
+        # would have to be shuffled whole for that, so there the id column is read back instead.
+        by_id = isinstance(scheme, ByIdRange)
+        if check_key and not by_id:
+            rows = enforce_key(rows, table.keys, table.name)
+        part = {_PART: scheme.label()} if scheme else {}
+        # Rebalancing gathers a small partition into one file and splits a large one over many.
+        rows = rows.withColumns(part).hint("rebalance", *part)
+        if order := [*part, *(table.sort_by or table.keys)]:
+            rows = rows.sortWithinPartitions(order)
+        rows.write.parquet(path, partitionBy=list(part))
+        if check_key and by_id:
+            written = self.spark.read.schema(table.ddl).parquet(path).select(*table.keys)
+            enforce_key(written, table.keys, table.name).count()
+        if not scheme:
+            return _Write(folder, table.ddl, [_WHOLE_TABLE])
         entries = [name.partition("=") for name in Folder(self.spark, path).names()]
-        return _Write(folder, self.table.ddl, [label for key, _, label in entries if key == _PART])
+        return _Write(folder, table.ddl, [label for key, _, label in entries if key == _PART])
 
     def unused_writes(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention policy to clear."""
@@ -157,22 +170,6 @@ class Version:
         ]
 
 
-def _arranged(rows: DataFrame, table: Table) -> DataFrame:
-    """Check the key and lay the rows out in sorted files of an even size."""
-    scheme, keys = table.partitioning, table.keys
-    part = [_PART] if scheme else []
-    if scheme:
-        rows = rows.withColumn(_PART, scheme.label())
-    if scheme and keys == (scheme.column,):
-        # A range of a unique column caps its own size, so one shuffle serves layout and check.
-        rows = enforce_key(rows.repartition(_PART), [_PART, *keys], table.name)
-    else:
-        checked = enforce_key(rows, [*part, *keys], table.name) if keys else rows
-        rows = checked.hint("rebalance", *part)
-    order = [*part, *(table.sort_by or keys)]
-    return rows.sortWithinPartitions(*order) if order else rows
-
-
 class Store:
     """A folder of published tables. Each table takes one writer at a time."""
 

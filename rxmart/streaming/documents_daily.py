@@ -18,6 +18,8 @@ VERSIONS = DocumentVersions(
     "daily_documents", "day date, state string, type_code int, signed string, cancelled string"
 )
 
+_FOLLOWED = "follows_changes"
+
 
 def follow_documents_daily(
     changes: DataFrame, source: Source, store: Store, every: str | None = None
@@ -25,18 +27,24 @@ def follow_documents_daily(
     """Start from the source's documents, then correct the days that each batch touches.
 
     A changed document is taken out of its old day, state and type and counted in its new ones,
-    so the work follows the size of the batch and not that of the days. The stream owns the fact:
-    give it a store that no refresh writes the daily fact to.
+    so the work follows the size of the batch and not that of the days. Whenever a refresh has
+    replaced the fact, the stream starts over from the source and the changes it has seen.
     """
-    if not (store.open(VERSIONS.exported).exists and store.open(DOCUMENTS_DAILY).exists):
-        exported = VERSIONS.start_from(source, store).withColumn("sign", F.lit(1))
-        store.replace(DOCUMENTS_DAILY, sum_by_key(_counts(exported), DOCUMENTS_DAILY.keys))
+
+    def take_over() -> None:
+        fact = store.open(DOCUMENTS_DAILY)
+        if not fact.marks.get(_FOLLOWED):
+            latest = VERSIONS.start_from(source, store).withColumn("sign", F.lit(1))
+            marks = {**store.open(VERSIONS.revised).marks, _FOLLOWED: True}
+            fact.stage(sum_by_key(_counts(latest), DOCUMENTS_DAILY.keys), marks=marks).publish()
 
     def apply(batch: Batch) -> None:
+        take_over()
         moves = VERSIONS.moves(source, batch)
         batch.add_counts(DOCUMENTS_DAILY, _counts(moves))
         VERSIONS.record(batch, moves)
 
+    take_over()
     return start_stream(changes, store, DOCUMENTS_DAILY.name, apply, every)
 
 

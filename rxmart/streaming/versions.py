@@ -34,11 +34,11 @@ class DocumentVersions:
         self.revised = Table(f"{name}_revised", ddl, _KEY, BY_DOCUMENT_ID)
 
     def start_from(self, source: Source, store: Store) -> DataFrame:
-        """Store the source's documents as the versions before any change, and return them."""
+        """Store the source's documents as the exported versions, and return the latest ones."""
         columns = [name for name in self.exported.columns if name != "change_id"]
         store.replace(self.exported, LiveMart(source).rows(DOCUMENTS, *columns))
         store.create(self.revised)
-        return store.read(self.exported)
+        return self.latest(store)
 
     def latest(self, store: Store) -> DataFrame:
         return upsert(store.read(self.exported), store.read(self.revised), _KEY)

@@ -23,9 +23,11 @@ def daily_volume_flags(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """Doctor-days with a multiple of the documents that the average issuer had on that day."""
     keys = ["day", "doctor_id"]
     volumes = sum_by_key(mart.rows(tables.DOCTOR_DAILY, *keys, "documents", scope=scope), keys)
-    days = volumes.groupBy("day").agg(F.sum("documents").alias("all"), F.count("*").alias("issuers"))
+    days = volumes.groupBy("day").agg(
+        F.sum("documents").alias("day_total"), F.count("*").alias("issuers")
+    )
     # Scaling by the issuers instead of dividing by them keeps the comparison exact.
-    scaled, day_total = F.col("documents") * F.col("issuers"), F.col("all")
+    scaled, day_total = F.col("documents") * F.col("issuers"), F.col("day_total")
     reached = [F.when(scaled >= day_total * multiple, multiple) for multiple in SEVERITIES]
     # One row per calendar day, however many documents there are.
     compared = volumes.join(F.broadcast(days), "day").select(

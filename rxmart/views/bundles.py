@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from rxmart.mart import Mart
 from rxmart.operators.merge import stack
+from rxmart.quality import daily_fact_summary
 from rxmart.scope import EVERYTHING, Scope
+from rxmart.tables import LOAD_RUNS
 from rxmart.views import (
     audit,
     doctor_drill,
@@ -21,6 +23,7 @@ from rxmart.views import (
     documents,
     institution_drill,
     medications,
+    operations,
     pool,
 )
 
@@ -116,6 +119,14 @@ def institution_view(mart: Mart, key: str, scope: Scope = EVERYTHING) -> Bundle:
     }
 
 
+def status_view(mart: Mart) -> Bundle:
+    """The header of every page: how the last load went, and how fresh the data is."""
+    return {
+        "last_load": operations.recent_loads(mart.table(LOAD_RUNS), limit=1),
+        "freshness": daily_fact_summary(mart, states=0).select("documents", "last_day"),
+    }
+
+
 def as_json_rows(views: Mapping[str, Bundle]) -> DataFrame:
     """Bundles as one table of `view`, `result_set` and a JSON `row`, for a single action."""
     row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

@@ -16,7 +16,7 @@ from rxmart.functions.dates import month_label
 from rxmart.functions.numbers import nearest_quotient, or_zero
 from rxmart.markers import ALL_STATES, UNKNOWN_STATE, WORKFORCE_TOTAL
 from rxmart.mart import Mart
-from rxmart.operators.merge import stack
+from rxmart.operators.merge import stack, sum_by_key
 from rxmart.operators.ranking import numbered, top_k
 from rxmart.operators.series import closed_month_trend, running_total, sum_by_month
 from rxmart.operators.shares import share_of_total
@@ -58,13 +58,13 @@ def kpis(mart: Mart, state: State = None) -> DataFrame:
     states = _always_shown(mart, state)
     if state is EACH:
         states = states.unionByName(mart.rows(tables.DIM_STATE, "state"))
-    active = (
-        _idle_days(mart, state)
-        .groupBy("state")
-        .agg(F.count_if(F.col("idle_days") <= ACTIVE_DAYS).alias("active_30_days"))
-    )
-    census = mart.table(tables.DOCTOR_CENSUS)
-    return states.join(census, "state", "left").join(active, "state", "left").fillna(0)
+    recent = (F.col("idle_days") <= ACTIVE_DAYS).cast("long").alias("active_30_days")
+    figures = [
+        states.withColumn("listed", F.lit(1)),
+        _in_state(mart.table(tables.DOCTOR_CENSUS), state),
+        _idle_days(mart, state).select("state", recent),
+    ]
+    return sum_by_key(stack(figures), ["state"]).where(F.col("listed") > 0).drop("listed")
 
 
 def new_doctors_by_month(mart: Mart, state: State = None) -> DataFrame:

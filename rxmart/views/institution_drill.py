@@ -17,7 +17,8 @@ from rxmart.functions.dates import month_of
 from rxmart.functions.text import is_yes, unit_label
 from rxmart.markers import FACILITY_PREFIX, UNIT_PREFIX
 from rxmart.mart import Mart
-from rxmart.operators.ranking import top_k_per_group
+from rxmart.operators.merge import stack
+from rxmart.operators.ranking import greatest_per_group, top_k_per_group
 from rxmart.operators.shares import fold_small_slices
 from rxmart.plans.institutions import KEY, attendance, describe, unit_details, with_institution
 from rxmart.scope import EVERYTHING, Scope
@@ -73,11 +74,10 @@ def summary(mart: Mart, key: str | None = None, scope: Scope = EVERYTHING) -> Da
     )
     if key is None:
         return found
-    defaults = {"name": key, "units": 0, "patients": 0}
     column, value = parse_institution_key(key)
-    if column == "facility_code":
-        defaults[column] = value
-    return single_row(mart, **{KEY: key}).join(found, KEY, "left").fillna(defaults)
+    code = {column: value} if column == "facility_code" else {}
+    nothing = single_row(mart, institution_key=key, name=key, units=0, patients=0, **code)
+    return greatest_per_group(stack([found, nothing]), [KEY], ["units"])
 
 
 def patients_by_month(mart: Mart, key: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:

@@ -41,11 +41,11 @@ def bag(rows) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, context: str = "") -> None:
     actual, expected = bag(actual), bag(expected)
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected rows, such as {extra[:3]}; "
+        f"{context} {len(extra)} unexpected rows, such as {extra[:3]}; "
         f"{len(missing)} missing rows, such as {missing[:3]}"
     )
 
@@ -56,4 +56,4 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         answer = connection.execute(sql)
         layout = [(name, _SPARK_TYPES.get(str(kind))) for name, kind, *_ in answer.description]
         assert result.dtypes == layout, f"{result.dtypes} is not {layout}"
-        assert_same_rows(result, answer.fetchall())
+        assert_same_rows(result, answer.fetchall(), folder)
