@@ -14,8 +14,8 @@ from rxmart.functions.dates import month_of
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.run_log import recorded_run
 from rxmart.mart import Mart
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import stack, sum_by_key
-from rxmart.operators.narrowing import narrow_to_batch
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
 from rxmart.scope import Scope

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.functions.numbers import floor_div, or_zero
+from rxmart.operators.lookups import shuffle_partitions
 from rxmart.storage.scratch import materialize
 
 # The weight of a trigram that at most one name has.
@@ -16,8 +17,7 @@ _FULL_WEIGHT = 1000
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
     """Each text fans out a hundredfold, so its partitions must not be merged for being small."""
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return texts.select("text").distinct().repartition(partitions, "text")
+    return texts.select("text").distinct().repartition(shuffle_partitions(texts), "text")
 
 
 def within_edit_distance(texts: DataFrame, names: DataFrame, limit: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How each mart table follows from the source. Plans are lazy: nothing here runs a job."""
+"""How each mart table follows from the source. Nothing here writes."""
 
 from rxmart.plans.live import LiveMart
 

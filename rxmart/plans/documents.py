@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.text import flag_or_no, known_state, null_if_empty, or_not_informed
+from rxmart.operators.lookups import fits_broadcast, join_chain
 from rxmart.plans.inputs import Inputs
 from rxmart.scope import Scope
 from rxmart.storage import Table
@@ -42,20 +43,22 @@ def documents(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFra
     """Follow document, visit, link and unit, but only as far as the columns and filters need.
 
     Every join is many-to-one and outer, so each document survives exactly once. Spark cannot
-    know that and would not drop an unused join by itself. Documents stay on the left, the side
-    on which adaptive execution can split a visit or link that owns a large share of them.
+    know that and would not drop an unused join by itself.
     """
     source = inputs.source
     wanted = {*columns, *scope.columns}
-    rows = source.table("issued_documents")
+    chain = [source.table("issued_documents")]
     if wanted & _FROM_VISIT:
-        visits = source.table("visits").select("visit_id", "link_id", "patient_id")
-        rows = rows.join(visits, "visit_id", "left")
+        patient = wanted & {"patient_id"}
+        chain.append(source.table("visits").select("visit_id", "link_id", *patient))
     if wanted & _FROM_LINK:
-        links = source.table("unit_links").select("link_id", "doctor_id", "unit_id")
-        if wanted & _FROM_UNIT:
-            units = source.table("care_units").withColumnRenamed("unit_id", "known_unit_id")
-            links = links.join(units, F.col("unit_id") == F.col("known_unit_id"), "left")
-        rows = rows.join(links, "link_id", "left")
+        chain.append(source.table("unit_links").select("link_id", "doctor_id", "unit_id"))
+    if wanted & _FROM_UNIT:
+        known = F.col("unit_id").alias("known_unit_id")
+        units = source.table("care_units").select("unit_id", "state", known)
+        # Units that need a shuffle meet the links, which are far fewer than the documents.
+        if not fits_broadcast(units):
+            units = join_chain([chain.pop(), units], inputs.hot_keys)
+        chain.append(units)
     cleaned = {name: expression() for name, expression in _CLEANED.items() if name in wanted}
-    return scope.apply(rows.withColumns(cleaned))
+    return scope.apply(join_chain(chain, inputs.hot_keys).withColumns(cleaned))

@@ -16,6 +16,7 @@ from rxmart.functions.dates import month_of
 from rxmart.functions.numbers import total
 from rxmart.functions.text import flag_or_no, is_yes, medication_text
 from rxmart.mart import Mart
+from rxmart.operators.lookups import join_chain
 from rxmart.operators.merge import stack
 from rxmart.operators.ranking import least_per_group
 from rxmart.plans.documents import DOCUMENTS
@@ -71,9 +72,10 @@ def prescribed_items(inputs: Inputs, columns: Collection[str], scope: Scope) ->
     """
     carried = [name for name in ("state", "type_code") if name in columns]
     month = [month_of("day")] if "month" in columns else []
+    lines = inputs.source.table("prescription_lines")
+    documents = inputs.rows(DOCUMENTS, "document_id", "day", *carried, scope=scope)
     return (
-        inputs.source.table("prescription_lines")
-        .join(_documents(inputs, ["document_id", "day", *carried], scope), "document_id")
+        join_chain([lines, documents], inputs.hot_keys, "inner")
         .groupBy(*month, *carried, "medication")
         .agg(F.count("*").alias("items"))
         .withColumn("medication", medication_text("medication"))

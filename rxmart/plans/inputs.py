@@ -9,7 +9,11 @@ from rxmart.sources import Source
 
 
 class Inputs(Mart):
-    """Other mart tables, the operational source, and the day on which the mart is built."""
+    """Other mart tables, the operational source, and the day on which the mart is built.
+
+    `hot_keys` collects what plans have found out about skew, so that each column is probed once.
+    """
 
     source: Source
     today: date
+    hot_keys: dict[str, list]

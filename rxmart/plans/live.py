@@ -77,6 +77,7 @@ class LiveMart(Inputs):
         self.spark = source.spark
         self.source = source
         self.today = today or date.today()
+        self.hot_keys = {}
         self._computed = dict(computed or {})
 
     def holds(self, table: Table) -> bool:

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.operators.narrowing import narrow_to_batch
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.sources.ranges import BATCH_IDS, IdRange
 from rxmart.sources.schemas import ID_COLUMNS, SCHEMAS
 

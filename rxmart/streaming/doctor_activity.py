@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmart.functions.numbers import total
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import stack, unseen
-from rxmart.operators.narrowing import narrow_to_batch
 from rxmart.plans import LiveMart
 from rxmart.plans.facts import doctor_documents
 from rxmart.scope import EVERYTHING
@@ -61,7 +61,7 @@ def follow_doctor_activity(
         # Last, so that a batch that is run again still finds the same pairs new.
         batch.append(PATIENTS_SEEN, new_pairs)
 
-    feed = documents.select("visit_id", "issued_at")
+    feed = documents.select("document_id", "visit_id", "issued_at")
     return start_stream(feed, store, DOCTOR_ACTIVITY.name, apply, every)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import add_counts, sum_by_key
-from rxmart.operators.narrowing import narrow_to_batch
 from rxmart.plans import LiveMart
 from rxmart.plans.medications import with_category, with_ingredient
 from rxmart.sources import Source
@@ -44,4 +44,4 @@ def follow_ingredient_monthly(
             lambda stored: with_category(add_counts(stored.drop("category"), deltas, keys), live),
         )
 
-    return start_stream(lines.drop("line_id"), store, INGREDIENT_MONTHLY.name, apply, every)
+    return start_stream(lines, store, INGREDIENT_MONTHLY.name, apply, every)

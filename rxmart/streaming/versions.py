@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import upsert
-from rxmart.operators.narrowing import narrow_to_batch
 from rxmart.operators.ranking import greatest_per_group
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxmart.operators import constraints, merge, ranking, series, shares, totals
-from rxmart.operators.narrowing import narrow_to_batch
+from rxmart.operators.lookups import narrow_to_batch
 from tests.comparison import assert_same_rows
 
 

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables, asserted on their physical plans."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxmart import LiveMart, Scope, tables
 from rxmart.operators.constraints import enforce_key
+from rxmart.plans.documents import DOCUMENTS
 from rxmart.views import bundles, doctor_drill, doctors, documents
 
 JUNE = Scope(date(2025, 6, 1), date(2025, 6, 30))
@@ -73,26 +75,31 @@ def test_top_k_per_group_is_cut_before_its_shuffle(awkward_live, ranking):
     assert re.search("WindowGroupLimit .*Partial", plan(ranking(awkward_live)))
 
 
-def test_a_visit_and_a_link_with_a_third_of_the_documents_are_split(spark, source_of, configure):
+@pytest.mark.parametrize("hot", ["visit_id", "link_id", "unit_id", "missing visit"])
+def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, source_of, configure, hot):
     configure(
         {
-            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
-    rows, number = spark.range(120_000, numPartitions=16), F.col("id")
-    hot_third = F.when(number % 3 == 0, 0).otherwise(number)
+    size, number = 60_000, F.col("id")
+
+    def table(own_id, key, *more):
+        value = {key: 0, "missing visit": None if key == "visit_id" else number}.get(hot, number)
+        skewed = F.when(number % 3 == 0, value).otherwise(number)
+        columns = [number, skewed, *[number] * len(more)]
+        return spark.range(size).select(columns).toDF(own_id, key, *more)
+
     source = source_of().replacing(
-        issued_documents=rows.select(
-            F.xxhash64(number).alias("document_id"), hot_third.alias("visit_id")
-        ),
-        visits=rows.select(number, number, number).toDF("visit_id", "link_id", "patient_id"),
-        unit_links=rows.select(number, number, number).toDF("link_id", "doctor_id", "unit_id"),
+        issued_documents=table("document_id", "visit_id"),
+        visits=table("visit_id", "link_id"),
+        unit_links=table("link_id", "unit_id", "doctor_id"),
+        care_units=table("unit_id", "state").withColumn("state", F.lit("XA")),
     )
-    emissions = LiveMart(source).rows(tables.EMISSIONS, "document_id", "doctor_id")
-    result = emissions.agg(F.count_if(F.col("doctor_id") == 0), F.max("document_id"))
-    assert result.collect()[0][0] == 40_000
-    assert plan(result).partition("Initial Plan")[0].count("skew=true") == 2
+    rows = LiveMart(source).rows(DOCUMENTS, "document_id", "known_unit_id")
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    hot_unit = None if hot == "missing visit" else 0
+    assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else hot_unit) for n in range(size)]
+    assert max(Counter(row.task for row in placed).values()) < 2 * size / 32
