@@ -7,9 +7,10 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
 from rxmart.jobs import emissions, extract, registry, setup
@@ -53,6 +54,7 @@ _VIEWS = {
     ),
     "filters": lambda mart, args: {"options": operations.filter_options(mart)},
     "loads": lambda mart, args: {"runs": operations.recent_loads(mart.table(tables.LOAD_RUNS))},
+    "logins": lambda mart, args: {"log": operations.recent_logins(mart.table(tables.ACCESS_LOG))},
     "status": lambda mart, args: bundles.status_view(mart),
 }
 
@@ -146,13 +148,23 @@ def _check(store: Store, args: Namespace) -> None:
     )
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Write one of the standard reports to a new folder of Parquet files."""
+    module, _, function = args.name.partition(".")
+    try:
+        report = getattr(import_module(f"rxmart.reports.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(f"there is no report {args.name} in rxmart.reports") from error
+    report(spark, args.source).write.parquet(args.output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rxmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, reads_source: bool = True):
         sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=lambda spark, args: run(Store(spark, args.mart), args))
         sub.add_argument("--mart", required=True, help="folder that holds the published tables")
         if reads_source:
             sub.add_argument("--source", required=True, help="folder of Parquet tables or JDBC URL")
@@ -201,6 +213,12 @@ def _parser() -> ArgumentParser:
     option("--doctor", help="doctor id")
     option("--day", metavar="YYYY-MM-DD")
     option("--institution", help="UNIDADE:<unit id>, CNES:<facility code> or digits")
+
+    report = commands.add_parser("report", help=_report.__doc__, description=_report.__doc__)
+    report.set_defaults(run=_report)
+    report.add_argument("name", help="module and function, such as triage.issuing_bursts")
+    report.add_argument("--source", required=True, help="folder of Parquet tables")
+    report.add_argument("--output", required=True)
     return parser
 
 
@@ -210,6 +228,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rxmart").setLevel(logging.INFO)
     try:
-        args.run(Store(build_session(), args.mart), args)
+        args.run(build_session(), args)
     except (ValueError, MissingTableError) as error:
         parser.exit(2, f"rxmart: {error}\n")

@@ -10,9 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.functions.numbers import floor_div
 from rxmart.sources import Source
-from rxmart.sources.ranges import BATCH_IDS, IdRange
+from rxmart.sources.ranges import BATCH_IDS, IdRange, batch_number
 from rxmart.sources.schemas import DOCUMENT_FIELDS
 from rxmart.storage import Store, Table
 from rxmart.tables import BY_DOCUMENT_ID
@@ -50,7 +49,7 @@ def extract(
         for attempt in range(1, ATTEMPTS + 1):
             try:
                 rows = source.id_range(name, leg, batch_ids).select(landing.columns)
-                draft = store.open(landing).stage(rows, (), {_COPIED_THROUGH: leg.high})
+                draft = store.open(landing).stage_append(rows, {_COPIED_THROUGH: leg.high})
                 break
             except (Py4JJavaError, PySparkException):
                 if attempt == ATTEMPTS:
@@ -66,7 +65,7 @@ def document_manifest(landed: DataFrame, batch_ids: int = BATCH_IDS) -> DataFram
     start = (batch_no - 1) * batch_ids + 1
     greatest_id = landed.agg(F.max("document_id")).scalar()
     return (
-        landed.groupBy((floor_div(F.col("document_id") - 1, batch_ids) + 1).alias("batch_no"))
+        landed.groupBy(batch_number(F.col("document_id"), batch_ids))
         .agg(
             F.count("*").alias("documents"),
             F.min("issued_at").alias("first_issued_at"),

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from rxmart.functions.numbers import floor_div
 from rxmart.operators.merge import sum_by_key
 from rxmart.plans import LiveMart
+from rxmart.plans.facts import every_document
+from rxmart.scope import EVERYTHING
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS
 from rxmart.storage import Store
 from rxmart.storage.keyed import merge_partials
-from rxmart.storage.scratch import materialize
 from rxmart.tables import DOCUMENTS_DAILY
 
 
 def partial_counts(source: Source, batch_ids: int = BATCH_IDS) -> DataFrame:
     """The daily fact's counts within each batch of document ids."""
-    rows = LiveMart(source).rows(DOCUMENTS_DAILY, "document_id", *DOCUMENTS_DAILY.columns)
+    rows = every_document(LiveMart(source), ["document_id", *DOCUMENTS_DAILY.columns], EVERYTHING)
     batches = rows.withColumn("batch", floor_div(F.col("document_id"), batch_ids))
     return sum_by_key(batches.drop("document_id"), ["batch", *DOCUMENTS_DAILY.keys])
 
@@ -27,10 +28,9 @@ def merge_daily_counts(store: Store, partials: DataFrame) -> DataFrame:
     """Upsert the partials' totals, and return the fact with `stale` keys flagged.
 
     An upsert deletes nothing, so a key that no partial mentions keeps its old counts; those are
-    the stale ones. Each run saves its partials in a folder of its own and sees no other run's.
+    the stale ones.
     """
-    partials = materialize(partials, "partials")
-    merge_partials(store, DOCUMENTS_DAILY, partials)
     keys = list(DOCUMENTS_DAILY.keys)
-    counted = partials.select(keys).distinct().withColumn("stale", F.lit(False))
+    totals = merge_partials(store, DOCUMENTS_DAILY, partials)
+    counted = totals.select(*keys, F.lit(False).alias("stale"))
     return store.read(DOCUMENTS_DAILY).join(counted, keys, "left").fillna(True, ["stale"])

@@ -43,7 +43,7 @@ def documents(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFra
     """Follow document, visit, link and unit, but only as far as the columns and filters need.
 
     Every join is many-to-one and outer, so each document survives exactly once. Spark cannot
-    know that and would not drop an unused join by itself.
+    know that and would not drop an unused join by itself. Other columns pass through uncleaned.
     """
     source = inputs.source
     wanted = {*columns, *scope.columns}

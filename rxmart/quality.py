@@ -17,6 +17,7 @@ from rxmart.operators.ranking import top_k
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
 from rxmart.sources import Source
+from rxmart.sources.ranges import BATCH_IDS, batch_number
 from rxmart.storage import Table
 
 MAIN_TABLES = (
@@ -102,6 +103,28 @@ def reconcile_documents(source: Source, mart: Mart) -> DataFrame:
     )
 
 
+def emission_drift(source: Source, mart: Mart, batch_ids: int = BATCH_IDS) -> DataFrame:
+    """The per-document fact against the source, row by row, counted per batch of ids.
+
+    A row is `missing` if only the source has it, `outdated` if it differs, and `leftover` if only
+    the fact has it. Drift below the newest batches is what the incremental load's look-back
+    does not reach, and tells when a full load is due.
+    """
+    fields = F.struct(*tables.EMISSIONS.columns[1:])
+    due = LiveMart(source).table(tables.EMISSIONS).select("document_id", fields.alias("due"))
+    held = mart.table(tables.EMISSIONS).select("document_id", fields.alias("held"))
+    return (
+        due.join(held, "document_id", "full")
+        .groupBy(batch_number(F.col("document_id"), batch_ids))
+        .agg(
+            F.count("due").alias("documents"),
+            F.count_if(F.isnull("held")).alias("missing"),
+            F.count_if(F.col("due") != F.col("held")).alias("outdated"),
+            F.count_if(F.isnull("due")).alias("leftover"),
+        )
+    )
+
+
 def specialty_attribution(source: Source, mart: Mart) -> DataFrame:
     """How far counting by specialty inflates or loses documents, as `measure` and `total`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmart import quality, tables
 from rxmart.reports.presets import publish
 from rxmart.sources import ParquetSource
+from rxmart.sources.changes import with_changes_applied
 
 
 def validate_mart(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -25,6 +26,12 @@ def audit_counts(spark: SparkSession, source_dir: str, mart_dir: str | None = No
     return quality.reconcile_documents(ParquetSource(spark, source_dir), mart)
 
 
+def audit_emissions(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Where the per-document fact, loaded from the export, departs from the current versions."""
+    mart = publish(spark, source_dir, mart_dir, tables.EMISSIONS)
+    return quality.emission_drift(with_changes_applied(ParquetSource(spark, source_dir)), mart)
+
+
 def audit_specialties(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None
 ) -> DataFrame:

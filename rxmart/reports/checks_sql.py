@@ -1,6 +1,7 @@
 """The data checks, in SQL."""
 
 from rxmart.reports.common_sql import WITH
+from rxmart.reports.loads_sql import EMISSION_COLUMNS
 
 _FACT_FIGURES = """count(*) AS documents, count(DISTINCT (day, d.state, type_code)) AS fact_rows,
        min(day) AS first_day, max(day) AS last_day"""
@@ -36,6 +37,25 @@ SELECT count(*) AS source_documents, count(*) AS fact_documents, 0::BIGINT AS di
 FROM docs
 """
 
+EMISSION_DRIFT = f"""{WITH}, held AS (
+    SELECT {EMISSION_COLUMNS} FROM linked
+), due AS (
+    SELECT {EMISSION_COLUMNS} FROM current_docs WHERE doctor_id IS NOT NULL
+), findings AS (
+    SELECT document_id, 'due' AS finding FROM due
+    UNION ALL SELECT document_id, 'missing' FROM due ANTI JOIN held USING (document_id)
+    UNION ALL SELECT document_id, 'leftover' FROM held ANTI JOIN due USING (document_id)
+    UNION ALL SELECT document_id, 'outdated'
+    FROM (SELECT * FROM due EXCEPT SELECT * FROM held) SEMI JOIN held USING (document_id)
+)
+SELECT ceil(document_id / 2000000)::BIGINT AS batch_no,
+       count(*) FILTER (finding = 'due') AS documents,
+       count(*) FILTER (finding = 'missing') AS missing,
+       count(*) FILTER (finding = 'outdated') AS outdated,
+       count(*) FILTER (finding = 'leftover') AS leftover
+FROM findings GROUP BY batch_no
+"""
+
 SPECIALTY_ATTRIBUTION = f"""{WITH}
 SELECT 'documents' AS measure, count(*) AS total FROM docs
 UNION ALL SELECT 'specialty_documents', count(*) FROM attributed

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.sql import Column
+
+from rxmart.functions.numbers import floor_div
+
 BATCH_IDS = 2_000_000
 
 # A long load publishes its progress at most this many times, and only after enough batches to
@@ -12,6 +16,11 @@ MAX_LEGS = 16
 MIN_BATCHES_PER_LEG = 500
 
 
+def batch_number(ids: Column, batch_ids: int) -> Column:
+    """`batch_no`: batch 1 holds the ids from 1 through `batch_ids`."""
+    return (floor_div(ids - 1, batch_ids) + 1).alias("batch_no")
+
+
 class IdRange(NamedTuple):
     """The ids from `low` through `high`."""
 

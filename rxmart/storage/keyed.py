@@ -10,8 +10,8 @@ from rxmart.operators.constraints import enforce_key
 from rxmart.operators.merge import sum_by_key, unseen, upsert
 from rxmart.operators.ranking import least_per_group
 from rxmart.storage.layout import Table
-from rxmart.storage.scratch import Scratch
-from rxmart.storage.store import Store
+from rxmart.storage.scratch import Scratch, materialize
+from rxmart.storage.store import Store, Version
 
 
 def upsert_into(
@@ -28,9 +28,13 @@ def upsert_into(
         version.stage(batch, (), marks, check_key=True).publish()
         return
     with Scratch(store.spark, "upsert") as scratch:
-        batch = scratch.save(enforce_key(batch, table.keys, table.name))
-        touched = version.partitions_of(batch)
-        version.stage(upsert(version.read(touched), batch, table.keys), touched, marks).publish()
+        _merge(version, scratch.save(enforce_key(batch, table.keys, table.name)), marks)
+
+
+def _merge(version: Version, saved: DataFrame, marks: Mapping[str, object] | None = None) -> None:
+    touched = version.partitions_of(saved)
+    merged = upsert(version.read(touched), saved, version.table.keys)
+    version.stage(merged, touched, marks).publish()
 
 
 def append_new(
@@ -49,14 +53,17 @@ def append_new(
         else:
             offered = least_per_group(offered, table.keys, first_by or offered.columns)
         offered = unseen(stored, offered, table.keys)
-    version.stage(offered, replacing=()).publish()
+    version.stage_append(offered).publish()
 
 
-def merge_partials(store: Store, table: Table, partials: DataFrame) -> None:
-    """Total per-batch partial results by key, then upsert the totals.
+def merge_partials(store: Store, table: Table, partials: DataFrame) -> DataFrame:
+    """Total per-batch partial results by key, upsert the totals and return them.
 
     Totalling first is what keeps a key that spans batches whole. Totals replace the stored
-    values and are never added to them, so a rerun changes nothing. For a table of keys only,
-    a row found in several batches is stored once.
+    values and are never added to them, so a rerun changes nothing. They are saved in a folder of
+    this run's own, so what an earlier run left behind never counts. For a table of keys only, a
+    row found in several batches is stored once.
     """
-    upsert_into(store, table, sum_by_key(partials.select(table.columns), table.keys))
+    totals = materialize(sum_by_key(partials.select(table.columns), table.keys), "totals")
+    _merge(store.open(table), totals)
+    return totals

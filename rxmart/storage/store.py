@@ -11,7 +11,7 @@ never named, so it is never read; published files are never altered or removed.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from itertools import chain
@@ -24,6 +24,9 @@ from rxmart.operators.constraints import conform, enforce_key
 from rxmart.storage.files import Folder
 from rxmart.storage.layout import ByIdRange, Table
 
+# The most folders that one partition is spread over.
+MAX_FOLDERS = 64
+
 _PART = "part"
 _WHOLE_TABLE = ""
 
@@ -100,8 +103,7 @@ class Version:
         wanted, found = set(partitions), defaultdict(list)
         for write in self._writes:
             for label in sorted(wanted.intersection(write.partitions)):
-                inner = "" if label == _WHOLE_TABLE else f"/{_PART}={label}"
-                found[write.layout].append(f"{self._data}/{write.folder}{inner}")
+                found[write.layout].append(self._path(write.folder, label))
         return found
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -120,8 +122,8 @@ class Version:
     ) -> Draft:
         """Write rows that take the place of the `replacing` partitions, and add the marks.
 
-        By default they replace the whole table, along with its marks. With no partitions they
-        are appended. With `check_key`, a repeated or null key among the rows fails the write.
+        By default they replace the whole table, along with its marks. With `check_key`, a
+        repeated or null key among the rows fails the write.
         """
         dropped = set(self.partitions() if replacing is None else replacing)
         writes = [
@@ -137,10 +139,17 @@ class Version:
         }
         return Draft(self._versions, self.number + 1, content)
 
+    def stage_append(self, rows: DataFrame, marks: Mapping[str, object] | None = None) -> Draft:
+        """Add rows. Partitions that many appends have splintered are rewritten along the way."""
+        folders = Counter(label for write in self._writes for label in write.partitions)
+        splintered = [label for label, count in folders.items() if count >= MAX_FOLDERS]
+        added = self.read(splintered).unionByName(conform(rows, self.table.schema))
+        return self.stage(added, splintered, marks)
+
     def _write(self, rows: DataFrame, check_key: bool) -> _Write:
         table, scheme = self.table, self.table.partitioning
         folder = f"{self.number + 1:010d}-{uuid4().hex}"
-        path = f"{self._data}/{folder}"
+        path = self._path(folder)
         # Aggregates arrive distributed by their key and are checked in passing. A row per id
         # would have to be shuffled whole for that, so there the id column is read back instead.
         by_id = isinstance(scheme, ByIdRange)
@@ -155,19 +164,29 @@ class Version:
         if check_key and by_id:
             written = self.spark.read.schema(table.ddl).parquet(path).select(*table.keys)
             enforce_key(written, table.keys, table.name).count()
-        if not scheme:
-            return _Write(folder, table.ddl, [_WHOLE_TABLE])
-        entries = [name.partition("=") for name in Folder(self.spark, path).names()]
-        return _Write(folder, table.ddl, [label for key, _, label in entries if key == _PART])
-
-    def unused_writes(self) -> list[str]:
-        """Folders of superseded or failed writes, for a retention policy to clear."""
-        used = {write.folder for write in self._writes}
-        return [
-            f"{self._data}/{folder}"
+        return _Write(folder, table.ddl, self._labels_in(folder) if scheme else [_WHOLE_TABLE])
+
+    def _labels_in(self, folder: str) -> list[str]:
+        names = Folder(self.spark, self._path(folder)).names()
+        return [name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")]
+
+    def _path(self, folder: str, label: str = _WHOLE_TABLE) -> str:
+        return f"{self._data}/{folder}" + ("" if label == _WHOLE_TABLE else f"/{_PART}={label}")
+
+    def unused_folders(self) -> list[str]:
+        """What failed writes and replaced partitions left behind, for a retention policy to clear.
+
+        A write that could still be published is not listed.
+        """
+        in_use = {write.folder: set(write.partitions) for write in self._writes}
+        unused = [
+            self._path(folder)
             for folder in Folder(self.spark, self._data).names()
-            if folder not in used and int(folder.partition("-")[0]) <= self.number
+            if folder not in in_use and int(folder.partition("-")[0]) <= self.number
         ]
+        for folder, labels in in_use.items():
+            unused += [self._path(folder, old) for old in set(self._labels_in(folder)) - labels]
+        return sorted(unused)
 
 
 class Store:

@@ -39,23 +39,28 @@ class Batch:
     store: Store
     scratch: Scratch
 
-    def is_in(self, version: Version) -> bool:
+    @property
+    def _place(self) -> dict[str, object]:
+        return {"stream_id": self.stream_id, "batch": self.number}
+
+    def _is_in(self, version: Version) -> bool:
         if version.marks.get("stream_id", self.stream_id) != self.stream_id:
             raise RuntimeError(f"{version.table.name} is fed from another checkpoint")
         return version.marks.get("batch", -1) >= self.number
 
     def rewrite(
-        self, table: Table, touching: DataFrame | None, change: Callable[[DataFrame], DataFrame]
+        self, table: Table, touching: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the partitions that `touching` falls in by `change` of their rows, once."""
+        """Replace the partitions that `touching` falls in by `change` of their rows."""
         version = self.store.open(table)
-        if not self.is_in(version):
-            touched = [] if touching is None else version.partitions_of(touching)
-            place = {"stream_id": self.stream_id, "batch": self.number}
-            version.stage(change(version.read(touched)), touched, place).publish()
+        if not self._is_in(version):
+            touched = version.partitions_of(touching)
+            version.stage(change(version.read(touched)), touched, self._place).publish()
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.rewrite(table, None, lambda _: rows)
+        version = self.store.open(table)
+        if not self._is_in(version):
+            version.stage_append(rows, self._place).publish()
 
     def add_counts(self, table: Table, deltas: DataFrame) -> None:
         self.rewrite(table, deltas, lambda stored: add_counts(stored, deltas, table.keys))

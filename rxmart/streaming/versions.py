@@ -9,7 +9,8 @@ from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import upsert
 from rxmart.operators.ranking import greatest_per_group
 from rxmart.plans import LiveMart
-from rxmart.plans.documents import DOCUMENTS
+from rxmart.plans.documents import DOCUMENTS, documents
+from rxmart.scope import EVERYTHING
 from rxmart.sources import Source
 from rxmart.sources.changes import latest_changes
 from rxmart.storage import Store, Table
@@ -49,17 +50,18 @@ class DocumentVersions:
         Repeated deliveries and versions older than the stored one give no row.
         """
         changes = batch.scratch.save(latest_changes(batch.rows))
-        offered = LiveMart(source.around(changes)).rows(DOCUMENTS, *self.revised.columns)
+        columns = self.revised.columns
+        offered = documents(LiveMart(source.around(changes)), columns, EVERYTHING).select(columns)
         stored = batch.store.read(self.exported).unionByName(batch.store.read(self.revised))
         known = greatest_per_group(narrow_to_batch(stored, changes, *_KEY), _KEY, ["change_id"])
 
-        def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
+        def packed(rows: DataFrame, sign: int, name: str) -> DataFrame:
             return rows.select(*_KEY, F.struct("*", F.lit(sign).alias("sign")).alias(name))
 
         superseded = F.coalesce(F.col("new.change_id") <= F.col("old.change_id"), F.lit(False))
         return batch.scratch.save(
-            signed(offered, 1, "new")
-            .join(signed(known, -1, "old"), list(_KEY), "left")
+            packed(offered, 1, "new")
+            .join(packed(known, -1, "old"), list(_KEY), "left")
             .where(~superseded)
             .select(F.inline(F.array_compact(F.array("old", "new"))))
         )

@@ -183,6 +183,13 @@ LOAD_RUNS = Table(
     ("load_id",),
 )
 
+# Appended to by whatever signs the dashboard's users in.
+ACCESS_LOG = Table(
+    "access_log",
+    "login_id bigint, email string, ip string, success boolean, logged_at timestamp",
+    ("login_id",),
+)
+
 DIMENSIONS = (DIM_DATE, DIM_STATE, DIM_TYPE, DIM_DOCTOR, DIM_SPECIALTY, DIM_UNIT)
 FACTS = (
     DOCUMENTS_DAILY,
@@ -215,4 +222,4 @@ LOOKUPS = (SYNONYMS, CATEGORIES)
 
 # What a refresh builds from the operational tables, and everything that a mart holds.
 REFRESHED = (*DIMENSIONS, *LOOKUPS, *FACTS, *SNAPSHOTS)
-ALL = (*REFRESHED, DRUG_REGISTRY, LOAD_RUNS)
+ALL = (*REFRESHED, DRUG_REGISTRY, LOAD_RUNS, ACCESS_LOG)

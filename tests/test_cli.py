@@ -47,6 +47,12 @@ def test_the_single_loads(run, source_of, store, tmp_path):
     assert store.read(INGREDIENT_MONTHLY).count() == 1
 
 
+def test_a_report_is_written_as_parquet(run, spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "report")
+    cli.main(["report", "documents.document_kpis", "--source", awkward_dir, "--output", output])
+    assert spark.read.parquet(output).count() == 4
+
+
 def test_check_reconciles_the_mart_with_its_source(run, awkward_published, awkward_source):
     found = run("check", awkward_published.store, awkward_source)
     assert found["documents"][0]["difference"] == 0

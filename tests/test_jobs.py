@@ -120,7 +120,7 @@ OLD = replace(CURRENT, ddl="id bigint, size int, obsolete string")
 def mixed_store(spark, store) -> Store:
     store.replace(OLD, spark.createDataFrame([(1, 7, "x")], OLD.ddl))
     newer = spark.createDataFrame([(2, 2**40, ""), (20, 8, "y")], CURRENT.ddl)
-    store.open(CURRENT).stage(newer, replacing=()).publish()
+    store.open(CURRENT).stage_append(newer).publish()
     return store
 
 

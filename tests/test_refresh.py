@@ -34,6 +34,14 @@ def test_a_refresh_publishes_what_each_load_alone_would(awkward_published, awkwa
     assert_same_rows(awkward_published.table(table), awkward_live.table(table))
 
 
+@pytest.mark.parametrize("table", [tables.VERSION_DAILY, tables.DOCTOR_PATIENT_DAILY])
+def test_a_fact_does_not_depend_on_how_the_source_is_divided(awkward_live, table):
+    source = awkward_live.source
+    batches = source.table("issued_documents").repartitionByRange(40, "document_id")
+    divided = LiveMart(source.replacing(issued_documents=batches))
+    assert_same_rows(divided.table(table), awkward_live.table(table))
+
+
 def test_no_file_of_the_mart_holds_a_tax_id_or_a_report(awkward_published):
     files = list(Path(awkward_published.store.root).rglob("*.parquet"))
     content = "".join(str(pq.ParquetFile(path).read().to_pydict()) for path in files)

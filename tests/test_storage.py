@@ -62,13 +62,23 @@ def test_the_slower_of_two_writers_is_refused(store, rows):
     assert_same_rows(store.read(JOURNAL), [("fast",)])
 
 
-def test_only_superseded_writes_are_reported_as_unused(store, rows):
-    store.replace(JOURNAL, rows(JOURNAL, ("old",)))
-    (old_file,) = store.read(JOURNAL).inputFiles()
-    store.replace(JOURNAL, rows(JOURNAL, ("current",)))
-    store.open(JOURNAL).stage(rows(JOURNAL, ("about to be published",)))
-    (unused,) = store.open(JOURNAL).unused_writes()
-    assert unused in old_file
+def test_only_superseded_folders_are_reported_as_unused(store, rows):
+    store.replace(COUNTS, rows(COUNTS, (JANUARY, 0)))
+    superseded = store.read(COUNTS).inputFiles()
+    store.replace(COUNTS, rows(COUNTS, (JANUARY, 1), (FEBRUARY, 2)))
+    superseded += store.read(COUNTS, low=FEBRUARY).inputFiles()
+    upsert_into(store, COUNTS, rows(COUNTS, (FEBRUARY, 3)))
+    store.open(COUNTS).stage(rows(COUNTS, (JANUARY, 4)))
+    unused = store.open(COUNTS).unused_folders()
+    assert all(folder in path for folder, path in zip(unused, superseded, strict=True))
+
+
+def test_many_appends_do_not_pile_up_files(store, rows, monkeypatch):
+    monkeypatch.setattr("rxmart.storage.store.MAX_FOLDERS", 2)
+    for number in range(5):
+        append_new(store, NOTES, rows(NOTES, (number, None, None)))
+        assert len(store.read(NOTES).inputFiles()) <= 2
+    assert_same_rows(store.read(NOTES).select("id"), [(number,) for number in range(5)])
 
 
 def test_bounds_skip_whole_partitions(store, rows):
