@@ -10,6 +10,7 @@ from datetime import date
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
@@ -160,6 +161,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rxmart", description=__doc__)
+    parser.add_argument("--spark-log-level", default="ERROR", choices=["ERROR", "WARN", "INFO"])
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, reads_source: bool = True):
@@ -228,6 +230,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rxmart").setLevel(logging.INFO)
     try:
-        args.run(build_session(), args)
-    except (ValueError, MissingTableError) as error:
+        args.run(build_session(settings={"spark.log.level": args.spark_log_level}), args)
+    except (ValueError, MissingTableError, AnalysisException) as error:
         parser.exit(2, f"rxmart: {error}\n")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage import ByCalendar, Store, Table
@@ -35,6 +36,10 @@ class Mart(ABC):
         """Whether an all-time snapshot can stand in for its daily fact."""
         return scope.all_time and self.holds(snapshot)
 
+    def latest_day(self, fact: Table) -> Column:
+        """The last day of a daily fact, as a value for use in any plan."""
+        return self.rows(fact, "day").agg(F.max("day")).scalar()
+
 
 class PublishedMart(Mart):
     """The tables of a store. It never touches the operational source."""
@@ -53,3 +58,9 @@ class PublishedMart(Mart):
 
     def holds(self, table: Table) -> bool:
         return self.store.open(table).exists
+
+    def latest_day(self, fact: Table) -> Column:
+        if not isinstance(fact.partitioning, ByCalendar):
+            return super().latest_day(fact)
+        version = self.store.published(fact)
+        return version.read(version.partitions()[-1:]).agg(F.max("day")).scalar()

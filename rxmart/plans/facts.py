@@ -95,19 +95,20 @@ def daily_work(mart: Mart, keys: Sequence[str], scope: Scope = EVERYTHING) -> Da
     Patients of unsigned documents count too, so they can outnumber the documents. A mart keeps
     the two apart for privacy; straight from the source, one pass gives both.
     """
-    keys = [*keys, "day"]
+    keys, scope = [*keys, "day"], scope.any_type()
+    count_patients = F.count_distinct
     if isinstance(mart, Inputs) and not mart.holds(tables.EMISSIONS):
-        rows = doctor_documents(mart, [*keys, "signed", "patient_id"], scope.any_type())
+        rows = doctor_documents(mart, [*keys, "signed", "patient_id"], scope)
     else:
-        rows = stack(
-            [
-                mart.rows(tables.EMISSIONS, *keys, "signed", scope=scope.any_type()),
-                mart.rows(tables.DOCTOR_PATIENT_DAILY, *keys, "patient_id", scope=scope),
-            ]
-        )
+        signatures = mart.rows(tables.EMISSIONS, *keys, "signed", scope=scope)
+        patients = mart.rows(tables.DOCTOR_PATIENT_DAILY, *keys, "patient_id", scope=scope)
+        rows = stack([signatures, patients])
+        if "state" in keys and mart.holds(tables.DOCTOR_PATIENT_DAILY):
+            # At its own grain the stored fact lists each patient once, which saves a shuffle.
+            count_patients = F.count
     return rows.groupBy(keys).agg(
         F.count_if(is_yes("signed")).alias("documents"),
-        F.count_distinct("patient_id").alias("patients"),
+        count_patients("patient_id").alias("patients"),
     )
 
 

@@ -199,11 +199,16 @@ class Store:
     def open(self, table: Table) -> Version:
         return Version(self.spark, f"{self.root}/{table.name}", table)
 
-    def read(self, table: Table, low=None, high=None) -> DataFrame:
-        """The published rows. Bounds on the partition column skip the partitions outside them."""
+    def published(self, table: Table) -> Version:
+        """Open a table that has to exist."""
         version = self.open(table)
         if not version.exists:
             raise MissingTableError(f"{table.name} has not been published in {self.root}")
+        return version
+
+    def read(self, table: Table, low=None, high=None) -> DataFrame:
+        """The published rows. Bounds on the partition column skip the partitions outside them."""
+        version = self.published(table)
         return version.read(version.partitions(low, high))
 
     def create(self, table: Table) -> None:

@@ -48,7 +48,7 @@ def _idle_days(mart: Mart, state: State) -> DataFrame:
     They are counted back from the latest day in the mart, not from today, so that a late
     refresh does not make everybody look idle.
     """
-    latest = mart.rows(tables.DOCTOR_DAILY, "day").agg(F.max("day")).scalar()
+    latest = mart.latest_day(tables.DOCTOR_DAILY)
     spans = _in_state(mart.rows(tables.ACTIVITY_SPANS, "state", "last_day"), state)
     return spans.select("state", F.datediff(latest, "last_day").alias("idle_days"))
 

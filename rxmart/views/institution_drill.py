@@ -17,7 +17,7 @@ from rxmart.functions.dates import month_of
 from rxmart.functions.text import is_yes, unit_label
 from rxmart.markers import FACILITY_PREFIX, UNIT_PREFIX
 from rxmart.mart import Mart
-from rxmart.operators.merge import stack
+from rxmart.operators.merge import stack, sum_by_key
 from rxmart.operators.ranking import greatest_per_group, top_k_per_group
 from rxmart.operators.shares import fold_small_slices
 from rxmart.plans.institutions import KEY, attendance, describe, unit_details, with_institution
@@ -113,12 +113,11 @@ def units(
 def type_mix(mart: Mart, key: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
     """Signed documents, with or without a patient, by type name; small slices are folded."""
     rows = mart.rows(tables.EMISSIONS, "unit_id", "type_code", "signed", scope=scope.period_only())
-    per_unit = (
-        rows.where(is_yes("signed"))
-        .groupBy("unit_id", "type_code")
-        .agg(F.count("*").alias("documents"))
-    )
-    members = _of_institution(with_institution(per_unit, mart), key)
+    signed = rows.where(is_yes("signed")).drop("signed").withColumn("documents", F.lit(1))
+    if key is None:
+        # For all institutions, count before the join; for one, the join is what filters.
+        signed = sum_by_key(signed, ["unit_id", "type_code"])
+    members = _of_institution(with_institution(signed, mart), key)
     slices = documents_per_type_name(members, mart, KEY)
     return (
         fold_small_slices(slices, "type_name", "documents", [KEY])

@@ -11,7 +11,7 @@ from tests.builders import doc, issuing, write_table
 @pytest.fixture
 def run(spark, monkeypatch, capsys):
     """Run a command in the tests' session and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
 
     def command(line, store, source=None):
         given = ["--source", source.folder] if source else []
