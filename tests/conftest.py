@@ -9,8 +9,13 @@ from rxmart import LiveMart, ParquetSource, PublishedMart, Store, build_session,
 from tests.awkward import awkward_tables
 from tests.builders import TODAY, write_source
 
-# Jobs this short end before the JVM's optimising compiler could pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Spark keeps the plans and metrics of past jobs in memory, and the tests run thousands.
+SHORT_HISTORY = {
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +24,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.driver.memory": "6g",
+            **SHORT_HISTORY,
             # A zone with daylight saving, which must never shift a document's wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
         },
