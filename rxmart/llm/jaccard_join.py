@@ -17,7 +17,6 @@ Counting links exactly takes time in the square of a family's distinct shapes, s
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

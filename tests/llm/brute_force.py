@@ -57,13 +57,8 @@ def jaccard_classes(docs, width=5, threshold=Fraction(4, 5)):
     links = []
     for row, shingles in enumerate(sets):
         overlaps = Counter(other for shingle in shingles for other in holders[shingle])
-        links.append(
-            {
-                other
-                for other, shared in overlaps.items()
-                if other != row and shared >= threshold * (len(shingles) + len(sets[other]) - shared)
-            }
-        )
+        unions = {other: len(shingles) + len(sets[other]) - n for other, n in overlaps.items()}
+        links.append({it for it in overlaps if overlaps[it] >= threshold * unions[it]} - {row})
     results = []
     for row, (doc_id, _) in enumerate(docs):
         reached, frontier = set(), {row}
