@@ -8,6 +8,7 @@ from rxmart.scope import Scope
 from rxmart.session import build_session
 from rxmart.sources import JdbcSource, ParquetSource, Source
 from rxmart.storage import Store
+from rxmart.storage.scratch import keeping_results
 
 __all__ = [
     "EACH",
@@ -20,5 +21,6 @@ __all__ = [
     "Source",
     "Store",
     "build_session",
+    "keeping_results",
     "refresh",
 ]

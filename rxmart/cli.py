@@ -14,15 +14,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
-from rxmart.jobs import emissions, extract, registry, setup
+from rxmart.jobs import backfill, emissions, extract, registry, setup
 from rxmart.jobs.refresh import monthly_control_totals, refresh
 from rxmart.jobs.run_log import KINDS
 from rxmart.mart import PublishedMart
+from rxmart.plans.dimensions import CALENDAR_START
 from rxmart.scope import Scope
 from rxmart.session import build_session
 from rxmart.sources import JdbcSource, ParquetSource, Source
 from rxmart.sources.ranges import BATCH_IDS
 from rxmart.storage import Store
+from rxmart.storage.scratch import keeping_results
 from rxmart.storage.store import MissingTableError
 from rxmart.streaming.doctor_activity import follow_doctor_activity
 from rxmart.streaming.documents_daily import follow_documents_daily
@@ -99,14 +101,21 @@ def _setup(store: Store, args: Namespace) -> None:
 def _refresh(store: Store, args: Namespace) -> None:
     """Build and publish the mart."""
     only = [_TABLES[name] for name in args.only or _TABLES]
-    refresh(_source(store, args), store, args.today, only, args.since, args.kind, args.requested_by)
+    options = args.since, args.kind, args.requested_by, args.calendar_start
+    refresh(_source(store, args), store, args.today, only, *options)
     _print(tables=quality.table_status(PublishedMart(store), only))
 
 
+def _backfill(store: Store, args: Namespace) -> None:
+    """Check the main facts against the source month by month, and reload what is damaged."""
+    options = Scope(args.start, args.end), args.today, args.batch_ids, args.batches_per_leg
+    _print(months=backfill.reconcile_and_backfill(_source(store, args), store, *options))
+
+
 def _emissions(store: Store, args: Namespace) -> None:
     """Bring the per-document fact up to date by rereading recent ids."""
     if args.full:
-        emissions.load_all(_source(store, args), store, args.batch_ids)
+        emissions.load_all(_source(store, args), store, args.batch_ids, args.batches_per_leg)
     else:
         emissions.load_recent(_source(store, args), store, args.batch_ids, args.lookback)
     _print(tables=quality.table_status(PublishedMart(store), [tables.EMISSIONS]))
@@ -114,7 +123,8 @@ def _emissions(store: Store, args: Namespace) -> None:
 
 def _extract(store: Store, args: Namespace) -> None:
     """Copy the source's documents out in id ranges, carrying on where the last run stopped."""
-    extract.extract(_source(store, args), store, batch_ids=args.batch_ids)
+    sizes = {"batch_ids": args.batch_ids, "batches_per_leg": args.batches_per_leg}
+    extract.extract(_source(store, args), store, **sizes)
     _print(tables=quality.table_status(PublishedMart(store), [extract.LANDED_DOCUMENTS]))
 
 
@@ -176,23 +186,34 @@ def _parser() -> ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     batch = {"type": int, "default": BATCH_IDS, "help": "ids per batch"}
+    leg = {"type": int, "help": "batches between two publications; by default four per core"}
     command(_setup)
     command(_check)
 
     option = command(_refresh)
     option("--only", nargs="+", choices=_TABLES, metavar="TABLE", help="build just these tables")
-    option("--since", **day, help="rebuild the facts only from this day's month on")
+    option("--since", **day, help="rebuild from its month on, and older months that changed")
+    option("--calendar-start", **day, default=CALENDAR_START, help="first day of the calendar")
     option("--today", **day, help="last day of the calendar")
     option("--kind", choices=KINDS, default=KINDS[0], help="for the run log")
     option("--requested-by", help="for the run log")
 
+    option = command(_backfill)
+    option("--start", **day, help="first day of the history to check, and of the calendar")
+    option("--end", **day, help="last day of the history to check")
+    option("--today", **day, help="last day of the calendar")
+    option("--batch-ids", **batch)
+    option("--batches-per-leg", **leg)
+
     option = command(_emissions)
     option("--full", action="store_true", help="load every id, or resume doing so")
     option("--batch-ids", **batch)
+    option("--batches-per-leg", **leg)
     option("--lookback", type=int, default=emissions.LOOKBACK_BATCHES, help="batches to reread")
 
     option = command(_extract)
     option("--batch-ids", **batch)
+    option("--batches-per-leg", **leg)
 
     option = command(_registry, reads_source=False)
     option("--csv", required=True, help="file, folder or glob of the Latin-1 export")
@@ -230,6 +251,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("rxmart").setLevel(logging.INFO)
     try:
-        args.run(build_session(settings={"spark.log.level": args.spark_log_level}), args)
+        with keeping_results():
+            args.run(build_session(settings={"spark.log.level": args.spark_log_level}), args)
     except (ValueError, MissingTableError, AnalysisException) as error:
         parser.exit(2, f"rxmart: {error}\n")

@@ -63,7 +63,8 @@ def synonym_chains(live: LiveMart) -> DataFrame:
     ingredient's items over several names.
     """
     entries = live.rows(tables.SYNONYMS, "code", "label")
-    ends = follow_pointers(entries, Scratch(live.spark, "chains")).withColumnRenamed("node", "code")
+    scratch = Scratch.lasting(live.spark, "chains")
+    ends = follow_pointers(entries, scratch).withColumnRenamed("node", "code")
     items = prescribed_texts(live).withColumnRenamed("medication", "code")
     return (
         entries.join(ends, "code")

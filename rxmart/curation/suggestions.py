@@ -1,6 +1,6 @@
 """Proposed entries for the synonym table.
 
-Many texts differ only in their dose, so each distinct name is matched once and the answer is
+Many texts differ only in their dose, so each distinct segment is matched once and the answer is
 joined back to its texts.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.curation.texts import known_names, unmapped_texts
@@ -34,9 +34,10 @@ def synonym_candidates(live: LiveMart, max_edits: int = MAX_EDITS) -> DataFrame:
     )
 
 
-def _bare_name(text: str) -> Column:
-    """A text without its dose and without a note that follows a dash or a comma."""
-    return F.regexp_replace(without_dose(text), r"(?s)( - |, ).*", "")
+def _segments(rows: DataFrame, text: str) -> DataFrame:
+    """A row per `segment` of each text between its commas, dashes and doses, with its `place`."""
+    parts = F.transform(F.split(text, r" - |, | [0-9]\S*"), lambda part: F.trim(part))
+    return rows.select("*", F.posexplode(F.array_remove(parts, "")).alias("place", "segment"))
 
 
 @dataclass(frozen=True)
@@ -54,28 +55,37 @@ class IngredientModel:
     def fit(cls, examples: DataFrame, min_similarity: float = MIN_SIMILARITY) -> IngredientModel:
         """Learn from pairs of `name` and `ingredient`.
 
-        Where examples with one bare name disagree, the one without a dose wins, then the majority.
+        Of an example's segments, the one that goes with the fewest ingredients is taken as the
+        drug's name, or the first of several; notes go with many. Where examples with one such
+        name disagree, the one that consists of it alone wins, then the majority.
         """
-        bare = _bare_name("name")
-        votes = (
-            examples.select(bare.alias("name"), "ingredient", (bare == F.col("name")).alias("own"))
-            .groupBy("name", "ingredient")
-            .agg(F.count_if("own").alias("own"), F.count("*").alias("votes"))
+        segments = _segments(examples.select("name", "ingredient"), "name")
+        spread = segments.groupBy("segment").agg(F.count_distinct("ingredient").alias("spread"))
+        own = F.col("segment") == F.col("name")
+        telling = least_per_group(
+            segments.join(spread, "segment"), ["name", "ingredient"], ["spread", "place"]
         )
-        winners = least_per_group(votes, ["name"], [-F.col("own"), -F.col("votes"), "ingredient"])
-        ingredients = materialize(winners.select("name", "ingredient"), "ingredients")
+        votes = telling.groupBy("segment", "ingredient").agg(
+            F.count_if(own).alias("own"), F.count("*").alias("votes")
+        )
+        order = [-F.col("own"), -F.col("votes"), "ingredient"]
+        winners = least_per_group(votes, ["segment"], order).select("segment", "ingredient")
+        ingredients = materialize(winners.toDF("name", "ingredient"), "ingredients")
         return cls(TrigramIndex.fit(ingredients, min_similarity), ingredients)
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `ingredient` and `confidence`, the similarity, to each `medication`.
 
-        Both are null where no known name is similar enough.
+        Every segment of a text is matched, and the best match counts, the earliest on a tie.
+        Both columns are null where no known name is similar enough to any segment.
         """
-        named = texts.withColumn("text", _bare_name("medication"))
-        similar = self.index.matches(named)
-        best = least_per_group(similar, ["text"], [-F.col("similarity"), "name"])
-        answers = materialize(best.join(self.ingredients, "name"), "predictions")
-        return named.join(answers, "text", "left").select(
+        segments = _segments(texts.select("medication"), "medication")
+        segments = segments.withColumnRenamed("segment", "text")
+        closest = -F.col("similarity")
+        names = least_per_group(self.index.matches(segments), ["text"], [closest, "name"])
+        answers = materialize(names.join(self.ingredients, "name"), "predictions")
+        best = least_per_group(segments.join(answers, "text"), ["medication"], [closest, "place"])
+        return texts.join(best, "medication", "left").select(
             *texts.columns, "ingredient", F.col("similarity").alias("confidence")
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,21 @@ def or_zero(value: Column | str) -> Column:
 def total(column: str) -> Column:
     """The sum of a column under the column's own name; 0 over no rows."""
     return or_zero(F.sum(column)).alias(column)
+
+
+def within_any(value: Column, ranges: Sequence[tuple]) -> Column:
+    """Whether a value lies in one of the inclusive ranges, in a form that a scan can use.
+
+    The tests form a balanced tree, since a long chain would overflow the optimiser's stack.
+    """
+    if len(ranges) <= 1:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    middle = len(ranges) // 2
+    return within_any(value, ranges[:middle]) | within_any(value, ranges[middle:])
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate of distinct rows that changes with any of their values, whatever their order."""
+    # The hash skips nulls, so a value could otherwise move to a neighbouring column unnoticed.
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.bit_xor(row).alias("checksum")

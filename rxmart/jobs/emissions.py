@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.numbers import within_any
+from rxmart.jobs.retries import RETRY_SECONDS, publish_with_retries
+from rxmart.operators.merge import stack
 from rxmart.plans import LiveMart
 from rxmart.sources import Source
-from rxmart.sources.ranges import BATCH_IDS, IdRange
+from rxmart.sources.ranges import BATCH_IDS, EVERY_ID, IdRange, leg_batches, ranges_of
 from rxmart.storage import Store
 from rxmart.storage.keyed import upsert_into
+from rxmart.storage.store import Draft
 from rxmart.tables import EMISSIONS
 
 LOOKBACK_BATCHES = 2
@@ -18,23 +25,48 @@ _RESUME_AT = "full_load_resumes_at"
 
 
 def load_all(
-    source: Source, store: Store, batch_ids: int = BATCH_IDS, batches_per_leg: int | None = None
+    source: Source,
+    store: Store,
+    batch_ids: int = BATCH_IDS,
+    batches_per_leg: int | None = None,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> None:
-    """Load every document, in ascending legs of ids that are published one by one.
+    """Make the fact equal to the source, in ascending legs of ids that are published one by one.
 
-    Each leg is published together with the id at which the next one starts, so a stopped load
-    carries on from there with no gap and no double.
+    A leg replaces its whole range, and the outer legs also what lies beyond the source's ids, so
+    no leftover row survives. It gets three attempts, and is published together with the id at
+    which the next one starts, so a stopped load carries on from there with no gap and no double.
     """
     store.create(EMISSIONS)
     ids = source.id_bounds("issued_documents")
     if ids is None:
+        store.open(EMISSIONS).stage(None).publish()
         return
-    resume_at = store.open(EMISSIONS).marks.get(_RESUME_AT)
-    remaining = ids if resume_at is None else IdRange(min(resume_at, ids.high), ids.high)
-    for leg in remaining.legs(batch_ids, batches_per_leg):
-        rows = LiveMart(source).table(EMISSIONS) if leg == ids else _within(source, leg, batch_ids)
-        following = leg.high + 1 if leg.high < ids.high else None
-        upsert_into(store, EMISSIONS, rows, {_RESUME_AT: following})
+    start = store.open(EMISSIONS).marks.get(_RESUME_AT)
+    start = EVERY_ID.low if start is None else min(start, ids.high)
+    for leg in IdRange(max(start, ids.low), ids.high).legs(batch_ids, batches_per_leg):
+        is_last = leg.high == ids.high
+        replaced = IdRange(start, EVERY_ID.high if is_last else leg.high)
+        start = None if is_last else leg.high + 1
+        write = partial(_stage, source, store, [leg], [replaced], batch_ids, {_RESUME_AT: start})
+        publish_with_retries(write, f"{leg} of {EMISSIONS.name}", retry_seconds)
+
+
+def reload_batches(
+    source: Source,
+    store: Store,
+    batch_numbers: Collection[int],
+    batch_ids: int = BATCH_IDS,
+    batches_per_leg: int | None = None,
+    retry_seconds: float = RETRY_SECONDS,
+) -> None:
+    """Replace the ids of some batches, a leg at a time and with three attempts at each leg."""
+    numbers = sorted(batch_numbers)
+    step = batches_per_leg or leg_batches(len(numbers))
+    for at in range(0, len(numbers), step):
+        ranges = ranges_of(numbers[at : at + step], batch_ids)
+        write = partial(_stage, source, store, ranges, ranges, batch_ids, {})
+        publish_with_retries(write, f"{ranges} of {EMISSIONS.name}", retry_seconds)
 
 
 def load_recent(
@@ -51,7 +83,7 @@ def load_recent(
     if ids is None:
         return
     for leg in IdRange(incremental_start(store, batch_ids, lookback), ids.high).legs(batch_ids):
-        upsert_into(store, EMISSIONS, _within(source, leg, batch_ids))
+        upsert_into(store, EMISSIONS, _within(source, [leg], batch_ids))
 
 
 def incremental_start(
@@ -66,6 +98,21 @@ def incremental_start(
     return max(1, (greatest // batch_ids - lookback) * batch_ids)
 
 
-def _within(source: Source, ids: IdRange, batch_ids: int) -> DataFrame:
-    documents = source.id_range("issued_documents", ids, batch_ids)
+def _stage(
+    source: Source,
+    store: Store,
+    read: list[IdRange],
+    replaced: list[IdRange],
+    batch_ids: int,
+    marks: dict[str, object],
+) -> Draft:
+    version = store.open(EMISSIONS)
+    touched = [label for ids in replaced for label in version.partitions(*ids)]
+    others = version.read(touched).where(~within_any(F.col("document_id"), replaced))
+    rows = others.unionByName(_within(source, read, batch_ids))
+    return version.stage(rows, touched, marks, check_key=True)
+
+
+def _within(source: Source, ranges: list[IdRange], batch_ids: int) -> DataFrame:
+    documents = stack(source.id_range("issued_documents", ids, batch_ids) for ids in ranges)
     return LiveMart(source.around(documents)).table(EMISSIONS)

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-import time
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.jobs.retries import RETRY_SECONDS, publish_with_retries
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS, IdRange, batch_number
 from rxmart.sources.schemas import DOCUMENT_FIELDS
 from rxmart.storage import Store, Table
+from rxmart.storage.store import Draft
 from rxmart.tables import BY_DOCUMENT_ID
 
-log = logging.getLogger(__name__)
-
-ATTEMPTS = 3
-
 # The clinical report text is not listed, so it is never read.
 LANDED_DOCUMENTS = Table("landed_documents", DOCUMENT_FIELDS, ("document_id",), BY_DOCUMENT_ID)
 
@@ -33,7 +28,7 @@ def extract(
     landing: Table = LANDED_DOCUMENTS,
     batch_ids: int = BATCH_IDS,
     batches_per_leg: int | None = None,
-    retry_seconds: float = 5.0,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> None:
     """Append the landing table's columns for every id from 1 up that has not landed yet.
 
@@ -45,18 +40,13 @@ def extract(
     if ids is None:
         return
     first = store.open(landing).marks.get(_COPIED_THROUGH, 0) + 1
+
+    def copy(leg: IdRange) -> Draft:
+        rows = source.id_range(name, leg, batch_ids).select(landing.columns)
+        return store.open(landing).stage_append(rows, {_COPIED_THROUGH: leg.high})
+
     for leg in IdRange(first, ids.high).legs(batch_ids, batches_per_leg):
-        for attempt in range(1, ATTEMPTS + 1):
-            try:
-                rows = source.id_range(name, leg, batch_ids).select(landing.columns)
-                draft = store.open(landing).stage_append(rows, {_COPIED_THROUGH: leg.high})
-                break
-            except (Py4JJavaError, PySparkException):
-                if attempt == ATTEMPTS:
-                    raise
-                log.warning("attempt %d at ids %d to %d of %s failed", attempt, *leg, name)
-                time.sleep(retry_seconds * attempt)
-        draft.publish()
+        publish_with_retries(partial(copy, leg), f"{leg} of {name}", retry_seconds)
 
 
 def document_manifest(landed: DataFrame, batch_ids: int = BATCH_IDS) -> DataFrame:

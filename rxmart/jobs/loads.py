@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rxmart import tables
 from rxmart.operators.merge import unseen, upsert
 from rxmart.plans import LiveMart, workforce
-from rxmart.scope import EVERYTHING, Scope
+from rxmart.scope import Periods
 from rxmart.storage import ByCalendar, Store, Table
 from rxmart.storage.store import Draft, MissingTableError, Version
 from rxmart.storage.together import publish_in_order
@@ -20,7 +20,11 @@ _UPSERTED = (*tables.DIMENSIONS, tables.DOCTOR_CENSUS)
 
 
 def load_tables(
-    live: LiveMart, store: Store, wanted: Iterable[Table], window: Scope = EVERYTHING
+    live: LiveMart,
+    store: Store,
+    wanted: Iterable[Table],
+    months: Periods | None = None,
+    marks: Mapping[str, object] | None = None,
 ) -> None:
     """Derive tables from the source and publish them, stopping at the first that fails.
 
@@ -28,29 +32,36 @@ def load_tables(
     the census and the sign-ups are upserted. Curated lookups only gain entries. A table with a
     repeated or null key is refused.
 
-    With a `window` of whole months, the partitioned facts are replaced only within it.
+    The partitioned facts are published with `marks`, and replaced only within `months` if given.
     """
-    writes = [partial(_stage, live, store, table, window) for table in wanted]
+    writes = [partial(_stage, live, store, table, months, marks) for table in wanted]
     publish_in_order(store.spark, writes)
 
 
-def _stage(live: LiveMart, store: Store, table: Table, window: Scope) -> Draft:
+def _stage(
+    live: LiveMart,
+    store: Store,
+    table: Table,
+    months: Periods | None,
+    marks: Mapping[str, object] | None,
+) -> Draft:
     version = store.open(table)
-    if window.all_time or not table.partitioning:
+    if not table.partitioning:
         return version.stage(_next_content(live, version), check_key=True)
+    if months is None:
+        return version.stage(live.table(table), marks=marks, check_key=True)
     if not version.exists:
-        raise MissingTableError(f"{table.name} needs a full load before a window can be replaced")
+        raise MissingTableError(f"{table.name} needs a full load before months can be replaced")
 
-    fresh = live.table(table, window)
-    outside = ~window.condition(monthly="day" not in table.columns)
+    fresh, outside = months.apply(live.table(table)), ~months.condition(table.columns)
+    touched = version.partitions_during(months.spans)
     if isinstance(table.partitioning, ByCalendar):
-        touched = version.partitions(window.start, window.end)
         rows = version.read(touched).where(outside).unionByName(fresh)
     else:
-        # A document may have moved into the window, leaving its old row outside of it.
-        touched = version.partitions_of(window.apply(version.read()).unionByName(fresh))
+        # A load by id may have stored a document under yet another month.
+        touched += version.partitions_of(fresh)
         rows = upsert(version.read(touched).where(outside), fresh, table.keys)
-    return version.stage(rows, touched, check_key=True)
+    return version.stage(rows, touched, marks, check_key=True)
 
 
 def _next_content(live: LiveMart, version: Version) -> DataFrame:

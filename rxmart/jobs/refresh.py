@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart import tables
-from rxmart.functions.dates import month_of
+from rxmart.functions.dates import month_label, month_of
+from rxmart.functions.numbers import checksum, within_any
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.run_log import recorded_run
 from rxmart.mart import Mart
 from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import stack, sum_by_key
 from rxmart.plans import LiveMart
+from rxmart.plans.dimensions import CALENDAR_START
 from rxmart.plans.documents import DOCUMENTS
-from rxmart.scope import Scope
+from rxmart.scope import Periods
 from rxmart.sources import Source
 from rxmart.storage import Store, Table
 from rxmart.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_BUILT_FROM = "document_checksums"
+
 _DOCUMENT_FACTS = (
     tables.DOCUMENTS_DAILY,
     tables.PLATFORM_DAILY,
@@ -82,53 +86,86 @@ def refresh(
     since: date | None = None,
     kind: str = "manual",
     requested_by: str | None = None,
+    calendar_start: date = CALENDAR_START,
 ) -> int:
-    """Build and publish the mart, or `only` some of its tables, and return the run's id.
-
-    Later stages read the tables that this run has published. The run stops at the first table
-    that fails, and every table keeps its last good content.
-
-    With `since`, facts about documents are rebuilt only from the start of that month on, which
-    keeps the nightly cost independent of the length of the history. Changes to older documents
-    then wait for the next full refresh.
-    """
+    """Run `build` as an entry of the run log, and return the run's id."""
     unknown = [table.name for table in only if table not in tables.REFRESHED]
     if unknown:
         raise ValueError(f"a refresh does not build {unknown}")
-    window = Scope(start=since).whole_months()
-    first, *later = ([table for table in stage if table in only] for stage in STAGES)
     with recorded_run(store, f"published {len(only)} tables", kind, requested_by) as load_id:
-        with Scratch(source.spark, "refresh") as scratch:
-            _load(_from_source(source, today, first, window, scratch), store, first, window)
-        published = first
-        for due in filter(None, later):
-            live = LiveMart(source, today, {table: store.read(table) for table in published})
-            _load(live, store, due, window)
-            published = published + due
+        build(LiveMart(source, today, calendar_start=calendar_start), store, only, since)
     return load_id
 
 
-def _from_source(
-    source: Source, today: date | None, due: list[Table], window: Scope, scratch: Scratch
-) -> LiveMart:
-    """The inputs of the first stage.
+def build(live: LiveMart, store: Store, only: Collection[Table], since: date | None = None) -> None:
+    """Build and publish some tables. Later stages read what the earlier ones have published.
+
+    The run stops at the first table that fails, and every table keeps its last good content.
 
-    The join from document to visit, link and unit is by far its largest step, so it is done once
-    and saved if several facts need it.
+    With `since`, facts about documents are rebuilt from the start of that month on, and in each
+    older month whose documents have changed since the fact was built. A document that moved has
+    changed both of its months. Finding them takes a scan of the documents but no join, and the
+    snapshots still read the whole of their facts. A change to an old visit, link, specialty or
+    prescription line alone waits for the next full build.
     """
-    if not window.all_time:
-        recent = source.table("issued_documents").where(F.col("issued_at") >= window.start)
-        lines = narrow_to_batch(source.table("prescription_lines"), recent, "document_id")
-        source = source.around(recent).replacing(prescription_lines=lines)
-    live = LiveMart(source, today)
-    if sum(table in _DOCUMENT_FACTS for table in due) < 2:
-        return live
-    return LiveMart(source, today, {DOCUMENTS: scratch.save(live.table(DOCUMENTS))})
-
-
-def _load(live: LiveMart, store: Store, due: list[Table], window: Scope) -> None:
-    load_tables(live, store, due, window)
-    log.info("published %s", ", ".join(table.name for table in due))
+    facts = [table for table in only if table.partitioning]
+    checksums = _month_checksums(live.source) if facts else {}
+    months = _due_months(store, facts, checksums, since) if since and facts else None
+    load_in_stages(live, store, only, months, {_BUILT_FROM: checksums})
+
+
+def load_in_stages(
+    live: LiveMart,
+    store: Store,
+    only: Collection[Table],
+    months: Periods | None = None,
+    marks: Mapping[str, object] | None = None,
+) -> None:
+    """Like `load_tables`, for tables that share work.
+
+    The join from document to visit, link and unit is by far the largest step, so it is done once
+    and saved if several tables need it.
+    """
+    first, *later = ([table for table in stage if table in only] for stage in STAGES)
+    readers = sum(table in _DOCUMENT_FACTS for table in first) + sum(map(len, later))
+    with Scratch(live.spark, "refresh") as scratch:
+        inputs = live if months is None else live.over(_narrowed(live.source, months))
+        if readers > 1:
+            inputs = inputs.holding({DOCUMENTS: scratch.save(inputs.table(DOCUMENTS))})
+        # Snapshots cover all history, so the documents of a few months will not do for them.
+        whole, published = inputs if months is None else live, []
+        for due in (first, *later):
+            if due is not first and due:
+                inputs = whole.holding({table: store.read(table) for table in published})
+            load_tables(inputs, store, due, months, marks)
+            published += due
+        log.info("published %s", ", ".join(table.name for table in published))
+
+
+def _month_checksums(source: Source) -> dict[str, int]:
+    """For each month, a number that changes with any change to its documents."""
+    documents = source.table("issued_documents").drop("report_text")
+    month = month_of(F.col("issued_at").cast("date"))
+    return dict(documents.groupBy(month).agg(checksum(documents.columns)).collect())
+
+
+def _due_months(
+    store: Store, facts: list[Table], checksums: dict[str, int], since: date
+) -> Periods | None:
+    """The months to rebuild; None for all, if a fact does not say what it was built from."""
+    due = {month for month in checksums if month >= month_label(since)}
+    for version in filter(lambda version: version.exists, map(store.open, facts)):
+        if _BUILT_FROM not in version.marks:
+            return None
+        due |= {month for month, _ in version.marks[_BUILT_FROM].items() ^ checksums.items()}
+    return Periods.of_months(due)
+
+
+def _narrowed(source: Source, months: Periods) -> Source:
+    day = F.col("issued_at").cast("date")
+    documents = source.table("issued_documents").where(within_any(day, months.spans))
+    lines = narrow_to_batch(source.table("prescription_lines"), documents, "document_id")
+    return source.around(documents).replacing(prescription_lines=lines)
 
 
 def monthly_control_totals(mart: Mart) -> DataFrame:

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.scope import EVERYTHING, Scope
+from rxmart.scope import EVERYTHING, Periods, Scope
 from rxmart.storage import ByCalendar, Store, Table
 
 
@@ -53,8 +53,14 @@ class PublishedMart(Mart):
 
     def rows(self, table: Table, *columns: str, scope: Scope = EVERYTHING) -> DataFrame:
         scope = scope.at_grain(table.columns)
-        bounds = (scope.start, scope.end) if isinstance(table.partitioning, ByCalendar) else ()
-        return scope.apply(self.store.read(table, *bounds)).select(*columns)
+        version = self.store.published(table)
+        opened = version.read(version.partitions_during([(scope.start, scope.end)]))
+        return scope.apply(opened).select(*columns)
+
+    def during(self, table: Table, periods: Periods) -> DataFrame:
+        """The rows of several periods, from only the partitions that can hold them."""
+        version = self.store.published(table)
+        return periods.apply(version.read(version.partitions_during(periods.spans)))
 
     def holds(self, table: Table) -> bool:
         return self.store.open(table).exists

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import chain, pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.functions.numbers import floor_div, within_any
+
+# Hot keys, each with its share of the rows.
+Shares = Mapping[object, float]
+
 # Ten million 64-bit keys make a broadcast hash table of a few hundred megabytes.
 MAX_BROADCAST_KEYS = 10_000_000
 
@@ -17,6 +24,10 @@ _PROBED_SHARE = 0.01
 _MIN_HITS = 50
 MAX_HOT_KEYS = 1000
 
+# Salts fall on partitions at random, so each must be a small part of one for the load to be even.
+_SALTS_PER_PARTITION = 16
+_MAX_RANGES = 32
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's own limit for broadcasting."""
@@ -29,37 +40,52 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> Shares:
     """The values of a column, null included, that would fill half a shuffle partition alone."""
     hits = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(key)
     counted = hits.agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
     leading = counted.orderBy(F.desc("is_total"), F.desc("hits")).take(1 + MAX_HOT_KEYS)
     if not leading:
-        return []
-    least = max(leading[0].hits / shuffle_partitions(rows) / 2, _MIN_HITS)
-    return [row[key] for row in leading[1:] if row.hits >= least]
+        return {}
+    probed = leading[0].hits
+    least = max(probed / shuffle_partitions(rows) / 2, _MIN_HITS)
+    return {row[key]: row.hits / probed for row in leading[1:] if row.hits >= least}
+
 
+def salts_per_key(hot: Shares, partitions: int) -> dict[object, int]:
+    """Salts in proportion to each key's share, so their sum follows the partitions alone."""
+    return {key: ceil(share * partitions * _SALTS_PER_PARTITION) for key, share in hot.items()}
 
-def salted_join(rows: DataFrame, table: DataFrame, hot: Sequence, how: str = "left") -> DataFrame:
-    """Join rows to the `table` rows that they refer to. Both sides start with their unique id.
 
-    Rows with a hot key are dealt over all partitions, and only their few matches are copied.
+def salted_join(rows: DataFrame, table: DataFrame, hot: Shares, how: str = "left") -> DataFrame:
+    """Join rows to the `table` rows that they refer to. Both sides start with their id.
+
+    Rows with a hot key are dealt over many partitions, and only their few matches are copied.
     Which keys count as hot decides where a row is joined, never the result.
     """
     row_id, key = rows.columns[0], table.columns[0]
     columns, on = [*rows.columns, *table.columns[1:]], [key]
     if hot:
-        salts = 4 * shuffle_partitions(rows)
-        is_hot = F.isnull(key) | F.col(key).isin(*hot)
+        salts = _salts(F.col(key), salts_per_key(hot, shuffle_partitions(rows)))
         # Salting by id rather than at random sends a row the same way when its task is retried.
-        salt = F.when(is_hot, F.pmod(F.hash(row_id), salts)).otherwise(0)
-        copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        rows, table = rows.withColumn("_salt", salt), table.withColumn("_salt", copies)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
     return rows.join(table, on, how).select(columns)
 
 
-def join_chain(chain: Sequence[DataFrame], probed: dict[str, list], how: str = "left") -> DataFrame:
+def _salts(key: Column, counts: dict[object, int]) -> Column:
+    salts = F.when(F.isnull(key), counts.pop(None, 1))
+    if counts:
+        # A map is searched from end to end, so only the rows that it lists are let in.
+        listed = F.create_map(*map(F.lit, chain.from_iterable(counts.items())))
+        salts = salts.when(key.isin(*counts), F.element_at(listed, key))
+    return salts.otherwise(1)
+
+
+def join_chain(
+    tables: Sequence[DataFrame], probed: dict[str, Shares], how: str = "left"
+) -> DataFrame:
     """Join tables of which each refers to the next, salting the hot keys of every shuffled step.
 
     Adaptive execution alone would miss many of them: it goes by compressed bytes, and rows that
@@ -68,28 +94,35 @@ def join_chain(chain: Sequence[DataFrame], probed: dict[str, list], how: str = "
     are few or when all the remaining tables are small enough for Spark to broadcast. `probed`
     remembers the hot values of each key column, for further chains over the same tables.
     """
-    shuffled = len(chain) - 1
-    while shuffled and fits_broadcast(chain[shuffled]):
+    shuffled = len(tables) - 1
+    while shuffled and fits_broadcast(tables[shuffled]):
         shuffled -= 1
-    if shuffled and fits_broadcast(chain[0]):
+    if shuffled and fits_broadcast(tables[0]):
         shuffled = 0
 
-    rows, hot = chain[0], []
-    for step, (referring, table) in enumerate(pairwise(chain)):
+    rows, hot = tables[0], {}
+    for step, (referring, table) in enumerate(pairwise(tables)):
         key = table.columns[0]
         if step < shuffled and key not in probed:
-            # Every row that found no match at an earlier step arrives here with a null key.
-            inherited = [None, *_keys_of(referring, hot, key)] if step else []
-            probed[key] = hot_keys(referring, key) + inherited
-        hot = probed[key] if step < shuffled else []
+            shares = Counter(hot_keys(referring, key))
+            if step:
+                shares.update(_inherited(referring, hot, key))
+                # Every row that found no match at an earlier step arrives with a null key. It
+                # matches nothing, so it can have all the salts at no cost.
+                shares[None] = 1
+            probed[key] = dict(shares)
+        hot = probed[key] if step < shuffled else {}
         rows = salted_join(rows, table, hot, how)
     return rows
 
 
-def _keys_of(table: DataFrame, ids: Sequence, key: str) -> list:
-    if all(value is None for value in ids):
-        return []
-    return [row[key] for row in table.where(table[0].isin(*ids)).select(key).distinct().collect()]
+def _inherited(table: DataFrame, hot: Shares, key: str) -> Shares:
+    """The shares that the hot rows of a table pass on to the keys that they refer to."""
+    shares = Counter()
+    if ids := [value for value in hot if value is not None]:
+        for own, value in table.where(table[0].isin(ids)).select(table[0], key).collect():
+            shares[value] += hot[own]
+    return shares
 
 
 def narrow_to_batch(
@@ -97,14 +130,19 @@ def narrow_to_batch(
 ) -> DataFrame:
     """Drop rows of `table` that cannot match the batch, ahead of a join on `key`.
 
-    The batch is measured first. Its key range always goes down to the scan. Its keys are
-    broadcast as an exact filter only if there are at most `max_keys`; a larger batch leaves the
-    rest to the join.
+    The batch is measured first. The ranges in which it has keys always go down to the scan, so a
+    stray old key does not drag in all that lies between. Its keys are broadcast as an exact filter
+    only if there are at most `max_keys`; a larger batch leaves the rest to the join.
     """
     low, high, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
     if size == 0:
         return table.where(F.lit(False))
-    in_range = table.where(F.col(key).between(low, high))
+    ranges = [(low, high)]
+    if not fits_broadcast(table):
+        cell = floor_div(F.col(key), (high - low) // _MAX_RANGES + 1)
+        cells = batch.where(F.isnotnull(key)).groupBy(cell).agg(F.min(key), F.max(key))
+        ranges = sorted(row[1:] for row in cells.collect())
+    in_range = table.where(within_any(F.col(key), ranges))
     if size > max_keys:
         return in_range
-    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return in_range.join(F.broadcast(batch.select(key)), key, "left_semi").select(table.columns)

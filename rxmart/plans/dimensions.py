@@ -16,9 +16,10 @@ CALENDAR_START = date(2021, 11, 1)
 
 
 def dates(inputs: Inputs) -> DataFrame:
-    """Every day from the start of the service through today."""
-    offsets = inputs.spark.range((inputs.today - CALENDAR_START).days + 1)
-    days = offsets.select(F.date_add(F.lit(CALENDAR_START), F.col("id").cast("int")).alias("day"))
+    """Every day from the calendar's start, by default that of the service, through today."""
+    start = inputs.calendar_start
+    offsets = inputs.spark.range((inputs.today - start).days + 1)
+    days = offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"))
     return days.select(
         "day", F.year("day").alias("year"), F.month("day").alias("month_no"), month_of("day")
     )

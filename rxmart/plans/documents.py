@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.text import flag_or_no, known_state, null_if_empty, or_not_informed
-from rxmart.operators.lookups import fits_broadcast, join_chain
+from rxmart.markers import UNKNOWN_STATE
+from rxmart.operators.lookups import fits_broadcast, join_chain, narrow_to_batch
 from rxmart.plans.inputs import Inputs
 from rxmart.scope import Scope
+from rxmart.sources import Source
 from rxmart.storage import Table
 
 # Never published, because it ties documents to patients. `unit_id` is the link's;
@@ -19,12 +21,13 @@ DOCUMENTS = Table(
     "documents",
     "document_id bigint, day date, issued_at timestamp_ntz, type_code int, signed string, "
     "cancelled string, platform string, app_version string, qr_code string, patient_id bigint, "
-    "doctor_id bigint, unit_id bigint, known_unit_id bigint, state string, documents bigint",
+    "doctor_id bigint, unit_id bigint, known_unit_id bigint, facility_code string, state string, "
+    "documents bigint",
     ("document_id",),
 )
 
-_FROM_UNIT = {"state", "known_unit_id"}
-_FROM_LINK = _FROM_UNIT | {"doctor_id", "unit_id"}
+_FROM_UNIT = {"state", "known_unit_id", "facility_code"}
+_FROM_LINK = _FROM_UNIT | {"doctor_id", "unit_id", "person_id"}
 _FROM_VISIT = _FROM_LINK | {"patient_id"}
 
 _CLEANED = {
@@ -44,21 +47,35 @@ def documents(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFra
 
     Every join is many-to-one and outer, so each document survives exactly once. Spark cannot
     know that and would not drop an unused join by itself. Other columns pass through uncleaned.
+    Beyond the table's columns, the doctor's `person_id` can be asked for.
     """
-    source = inputs.source
+    source, probed = inputs.source, inputs.hot_keys
     wanted = {*columns, *scope.columns}
     chain = [source.table("issued_documents")]
     if wanted & _FROM_VISIT:
-        patient = wanted & {"patient_id"}
-        chain.append(source.table("visits").select("visit_id", "link_id", *patient))
+        visits = source.table("visits").select("visit_id", "link_id", *wanted & {"patient_id"})
+        if scope.state not in (None, UNKNOWN_STATE) and not fits_broadcast(visits):
+            # Other states' visits need no shuffle, and those that are left have other hot keys.
+            visits, probed = narrow_to_batch(visits, _links_in(source, scope.state), "link_id"), {}
+        chain.append(visits)
     if wanted & _FROM_LINK:
         chain.append(source.table("unit_links").select("link_id", "doctor_id", "unit_id"))
+    # Doctors, and units that need a shuffle, meet the links, which are far fewer than the
+    # documents. A hot doctor or unit is then no join key of any document.
+    if "person_id" in wanted:
+        doctors = source.table("doctors").select("doctor_id", "person_id")
+        chain.append(join_chain([chain.pop(), doctors], inputs.hot_keys))
     if wanted & _FROM_UNIT:
         known = F.col("unit_id").alias("known_unit_id")
-        units = source.table("care_units").select("unit_id", "state", known)
-        # Units that need a shuffle meet the links, which are far fewer than the documents.
+        code = wanted & {"facility_code"}
+        units = source.table("care_units").select("unit_id", "state", known, *code)
         if not fits_broadcast(units):
             units = join_chain([chain.pop(), units], inputs.hot_keys)
         chain.append(units)
     cleaned = {name: expression() for name, expression in _CLEANED.items() if name in wanted}
-    return scope.apply(join_chain(chain, inputs.hot_keys).withColumns(cleaned))
+    return scope.apply(join_chain(chain, probed).withColumns(cleaned))
+
+
+def _links_in(source: Source, state: str) -> DataFrame:
+    units = source.table("care_units").where(F.col("state") == state)
+    return source.table("unit_links").join(units, "unit_id", "left_semi")

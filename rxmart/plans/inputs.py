@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from rxmart.mart import Mart
+from rxmart.operators.lookups import Shares
 from rxmart.sources import Source
 
 
 class Inputs(Mart):
-    """Other mart tables, the operational source, and the day on which the mart is built.
+    """Other mart tables, the operational source, and the calendar's first and last day.
 
     `hot_keys` collects what plans have found out about skew, so that each column is probed once.
     """
 
     source: Source
+    calendar_start: date
     today: date
-    hot_keys: dict[str, list]
+    hot_keys: dict[str, Shares]

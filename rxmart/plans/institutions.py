@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxmart import tables
 from rxmart.functions.text import is_yes, known_state, null_if_empty, unit_label
 from rxmart.mart import Mart
+from rxmart.operators.lookups import join_chain
 from rxmart.scope import EVERYTHING, Scope
 
 KEY = "institution_key"
@@ -15,17 +16,31 @@ KEY = "institution_key"
 
 def with_institution(rows: DataFrame, mart: Mart) -> DataFrame:
     """Add the `facility_code`, null if there is none, and the institution key of each unit."""
-    codes = mart.rows(tables.DIM_UNIT, "unit_id", "facility_code")
+    return keyed(rows.join(_codes(mart), "unit_id", "left"))
+
+
+def _codes(mart: Mart) -> DataFrame:
+    return mart.rows(tables.DIM_UNIT, "unit_id", "facility_code")
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """Add the institution key to rows that have their `unit_id` and its `facility_code`."""
     code = null_if_empty("facility_code")
-    return rows.join(codes, "unit_id", "left").withColumns(
+    return rows.withColumns(
         {"facility_code": code, KEY: F.coalesce(code, unit_label(F.col("unit_id")))}
     )
 
 
 def attendance(mart: Mart, scope: Scope, *columns: str) -> DataFrame:
-    """Patients who received signed documents, with the unit and its institution."""
-    rows = mart.rows(tables.UNIT_PATIENT_DAILY, "unit_id", "patient_id", *columns, scope=scope)
-    return with_institution(rows, mart)
+    """Patients who received signed documents, with the unit and its institution.
+
+    One unit may have a large share of them. The source's join chain brings the code along with
+    the unit; stored rows get it by a join that deals a hot unit's patients over many tasks.
+    """
+    fact, columns = tables.UNIT_PATIENT_DAILY, ("patient_id", "unit_id", *columns)
+    if not mart.holds(fact):
+        return keyed(mart.rows(fact, *columns, "facility_code", scope=scope))
+    return keyed(join_chain([mart.rows(fact, *columns, scope=scope), _codes(mart)], {}))
 
 
 def unit_details(mart: Mart) -> DataFrame:
@@ -60,7 +75,7 @@ def describe(counts: DataFrame, mart: Mart, *more: Column) -> DataFrame:
 def active_links(mart: Mart) -> DataFrame:
     """Doctors and the institutions they are actively linked to, once per member unit."""
     links = mart.rows(tables.DOCTOR_UNITS, "doctor_id", "unit_id", "active")
-    return with_institution(links.where(is_yes("active")), mart).select("doctor_id", KEY)
+    return with_institution(links.where(is_yes("active")), mart).drop("active")
 
 
 def institutions(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:

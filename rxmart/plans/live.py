@@ -73,13 +73,24 @@ class LiveMart(Inputs):
         source: Source,
         today: date | None = None,
         computed: Mapping[Table, DataFrame] | None = None,
+        calendar_start: date = dimensions.CALENDAR_START,
     ):
         self.spark = source.spark
         self.source = source
         self.today = today or date.today()
+        self.calendar_start = calendar_start
         self.hot_keys = {}
         self._computed = dict(computed or {})
 
+    def over(self, source: Source) -> LiveMart:
+        """The same calendar over another source."""
+        return LiveMart(source, self.today, calendar_start=self.calendar_start)
+
+    def holding(self, computed: Mapping[Table, DataFrame]) -> LiveMart:
+        """This mart with some more of its tables already computed."""
+        computed = {**self._computed, **computed}
+        return LiveMart(self.source, self.today, computed, self.calendar_start)
+
     def holds(self, table: Table) -> bool:
         return table in self._computed
 

@@ -86,13 +86,19 @@ def issuers_monthly(inputs: Inputs, columns: Collection[str], scope: Scope) -> D
 
 def activity_spans(inputs: Inputs) -> DataFrame:
     """Each person's first and last issuing day, per unit state."""
+    return issuing_spans(inputs).where(F.isnotnull("person_id"))
+
+
+def issuing_spans(mart: Mart) -> DataFrame:
+    """The activity spans, plus those of all doctors without a person under a null one."""
+    persons = mart.rows(tables.DIM_DOCTOR, "doctor_id", "person_id")
     per_doctor = (
-        inputs.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id")
+        mart.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id")
         .groupBy("state", "doctor_id")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
     return with_totals(
-        with_person(per_doctor, inputs).where(F.isnotnull("person_id")),
+        per_doctor.join(persons, "doctor_id", "left"),
         ["person_id"],
         _BY_STATE,
         F.min("first_day").alias("first_day"),

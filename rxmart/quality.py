@@ -16,6 +16,7 @@ from rxmart.operators.merge import stack
 from rxmart.operators.ranking import top_k
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
+from rxmart.scope import EVERYTHING, Scope
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS, batch_number
 from rxmart.storage import Table
@@ -103,7 +104,9 @@ def reconcile_documents(source: Source, mart: Mart) -> DataFrame:
     )
 
 
-def emission_drift(source: Source, mart: Mart, batch_ids: int = BATCH_IDS) -> DataFrame:
+def emission_drift(
+    live: LiveMart, mart: Mart, batch_ids: int = BATCH_IDS, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The per-document fact against the source, row by row, counted per batch of ids.
 
     A row is `missing` if only the source has it, `outdated` if it differs, and `leftover` if only
@@ -111,8 +114,12 @@ def emission_drift(source: Source, mart: Mart, batch_ids: int = BATCH_IDS) -> Da
     does not reach, and tells when a full load is due.
     """
     fields = F.struct(*tables.EMISSIONS.columns[1:])
-    due = LiveMart(source).table(tables.EMISSIONS).select("document_id", fields.alias("due"))
-    held = mart.table(tables.EMISSIONS).select("document_id", fields.alias("held"))
+    due, held = (
+        side.rows(tables.EMISSIONS, *tables.EMISSIONS.columns, scope=scope).select(
+            "document_id", fields.alias(name)
+        )
+        for name, side in (("due", live), ("held", mart))
+    )
     return (
         due.join(held, "document_id", "full")
         .groupBy(batch_number(F.col("document_id"), batch_ids))

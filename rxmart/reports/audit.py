@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.reports.presets import FOCUS_STATE, FOCUS_TYPE, LAST_120_DAYS, REPORT_DAY, live_mart
+from rxmart.reports.presets import (
+    FOCUS_STATE,
+    FOCUS_TYPE,
+    LAST_120_DAYS,
+    REPORT_DAY,
+    live_mart,
+    publish_missing,
+)
 from rxmart.scope import Scope
-from rxmart.views import audit
+from rxmart.views import audit, case_files
 from rxmart.views.audit import Limit
 
 DOCUMENT_SCOPE = Scope.last_days(120, REPORT_DAY, type_code=FOCUS_TYPE)
@@ -72,3 +79,15 @@ def rank_institutions_all_time(
 ) -> DataFrame:
     """The institutions with the most distinct patients ever, filtered by state afterwards."""
     return audit.rank_institutions_all_time(live_mart(spark, source_dir), state, limit)
+
+
+def audit_case_files(
+    spark: SparkSession,
+    source_dir: str,
+    mart_dir: str | None = None,
+    scope: Scope = LAST_120_DAYS,
+    limit: Limit = None,
+) -> DataFrame:
+    """All four rankings with each subject's evidence, from the mart; missing tables are loaded."""
+    mart = publish_missing(spark, source_dir, mart_dir, *case_files.TABLES)
+    return case_files.case_files(mart, scope, limit)

@@ -48,3 +48,40 @@ RANK_BY_PEAK_DAY = _by_peak_day(LAST_120_DAYS, "day")
 RANK_BY_PEAK_DAY_ALL_TIME = _by_peak_day("true", "day, state")
 RANK_INSTITUTIONS = _institution_ranking(f"{LAST_120_DAYS} AND a.state = 'XA'")
 RANK_INSTITUTIONS_ALL_TIME = _institution_ranking("true")
+
+CASE_FILES = f"""{WITH}, recent AS (
+    SELECT * FROM docs WHERE {LAST_120_DAYS}
+), by_doctor AS (
+    SELECT recent.* FROM recent JOIN doctors USING (doctor_id)
+), peaks AS (
+    SELECT doctor_id, day, count(*) FILTER (signed = 'S') AS n, count(DISTINCT patient_id) AS seen
+    FROM by_doctor GROUP BY doctor_id, day
+    QUALIFY row_number() OVER (PARTITION BY doctor_id ORDER BY n DESC, day) = 1
+), filed(ranking, subject, doctor_id, peak, tie_break, month, type_code, patient_id) AS (
+    SELECT ranking, doctor_id::VARCHAR, doctor_id, NULL, 0, month, type_code, patient_id
+    FROM by_doctor, (VALUES ('documents'), ('patients')) AS rankings(ranking)
+    UNION ALL
+    SELECT 'peak_day', doctor_id::VARCHAR, doctor_id, day, seen, month, type_code, patient_id
+    FROM by_doctor JOIN peaks USING (doctor_id, day) WHERE signed = 'S'
+    UNION ALL
+    SELECT 'institution', institution_key, NULL, NULL, 0, month, type_code, patient_id
+    FROM recent WHERE signed = 'S' AND has_unit
+), measured AS (
+    SELECT ranking, subject, doctor_id, peak, tie_break, month,
+           if(ranking IN ('documents', 'peak_day'), count(*), count(DISTINCT patient_id)) AS total
+    FROM filed GROUP BY ranking, subject, doctor_id, peak, tie_break, ROLLUP (month)
+), cases AS (
+    SELECT ranking, row_number() OVER (
+               PARTITION BY ranking ORDER BY total DESC, tie_break DESC, doctor_id, subject
+           )::INT AS position,
+           subject, peak AS day, total AS ranked_value
+    FROM measured WHERE month IS NULL AND total > 0 QUALIFY position <= 20
+), evidence(ranking, subject, section, label, total) AS (
+    SELECT ranking, subject, 'month', month, total FROM measured
+    WHERE ranking <> 'peak_day' AND month IS NOT NULL AND total > 0
+    UNION ALL
+    SELECT ranking, subject, 'type', type_name, count(*) FROM filed JOIN types USING (type_code)
+    WHERE ranking <> 'patients' GROUP BY ranking, subject, type_name
+)
+SELECT * FROM cases JOIN evidence USING (ranking, subject)
+"""

@@ -52,7 +52,10 @@ def refresh_recent_months(
     mart_dir: str | None = None,
     since: date = LAST_30_DAYS.start,
 ) -> DataFrame:
-    """Monthly control totals after the facts' recent months were rebuilt from current versions."""
+    """Monthly control totals after the recent months, and all that changed, were rebuilt.
+
+    They equal those of a full refresh from the documents' current versions.
+    """
     source, store = ParquetSource(spark, source_dir), open_store(spark, mart_dir)
     if not all(store.open(table).exists for table in CONTROL_TOTALS):
         refresh(source, store, only=CONTROL_TOTALS)

@@ -21,24 +21,17 @@ UNION ALL
 SELECT {EMISSION_COLUMNS} FROM linked ANTI JOIN reread USING (document_id)
 """
 
-CURRENT_CONTROL_TOTALS = f"""{WITH}, recent AS (
-    SELECT * FROM current_docs WHERE month >= '2025-07'
-), counted AS (
-    SELECT *, false AS moved_on FROM recent
-    UNION ALL
-    SELECT *, document_id IN (SELECT document_id FROM recent WHERE doctor_id IS NOT NULL)
-    FROM docs WHERE month < '2025-07'
-)
+CURRENT_CONTROL_TOTALS = f"""{WITH}
 SELECT month, count(*) AS documents, count(*) FILTER (d.signed = 'S') AS signed,
        count(*) AS platform_documents, count(*) AS version_documents,
-       count(doctor_id) AS doctor_documents, count(doctor_id) FILTER (NOT moved_on) AS emissions,
-       (SELECT count(*) FROM counted c JOIN doctor_specialties USING (doctor_id)
+       count(doctor_id) AS doctor_documents, count(doctor_id) AS emissions,
+       (SELECT count(*) FROM current_docs c JOIN doctor_specialties USING (doctor_id)
         WHERE active = 'S' AND c.month = d.month) AS specialty_documents,
        count(DISTINCT (day, state, doctor_id, patient_id))
            FILTER (doctor_id IS NOT NULL AND patient_id IS NOT NULL) AS doctor_patient_rows,
-       (SELECT count(*) FROM counted c JOIN prescription_lines USING (document_id)
+       (SELECT count(*) FROM current_docs c JOIN prescription_lines USING (document_id)
         WHERE c.month = d.month) AS items
-FROM counted d GROUP BY month
+FROM current_docs d GROUP BY month
 """
 
 UPSERTED_DOCUMENTS = f"""{WITH}

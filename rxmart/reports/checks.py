@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
+from rxmart.plans import LiveMart
 from rxmart.reports.presets import publish
 from rxmart.sources import ParquetSource
 from rxmart.sources.changes import with_changes_applied
@@ -29,7 +30,8 @@ def audit_counts(spark: SparkSession, source_dir: str, mart_dir: str | None = No
 def audit_emissions(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Where the per-document fact, loaded from the export, departs from the current versions."""
     mart = publish(spark, source_dir, mart_dir, tables.EMISSIONS)
-    return quality.emission_drift(with_changes_applied(ParquetSource(spark, source_dir)), mart)
+    current = LiveMart(with_changes_applied(ParquetSource(spark, source_dir)))
+    return quality.emission_drift(current, mart)
 
 
 def audit_specialties(

@@ -109,7 +109,8 @@ WITH RECURSIVE units AS (
     SELECT * FROM unit_links
     QUALIFY row_number() OVER (PARTITION BY doctor_id, unit_id ORDER BY link_id) = 1
 ), active_links AS (
-    SELECT doctor_id, coalesce(facility_code, 'UNIDADE:' || unit_id) AS institution_key
+    SELECT doctor_id, coalesce(facility_code, 'UNIDADE:' || unit_id) AS institution_key,
+           coalesce('code ' || facility_code, 'unit ' || unit_id) AS institution
     FROM first_links LEFT JOIN units USING (unit_id) WHERE active = 'S'
 ), named_doctors AS (
     SELECT doctor_id, person_id, name, license_no, state AS license_state, status, kind,

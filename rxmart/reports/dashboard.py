@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.jobs.refresh import refresh
-from rxmart.mart import PublishedMart
-from rxmart.reports.presets import LAST_YEAR, REPORT_DAY, live_mart, open_store
+from rxmart import tables
+from rxmart.reports.presets import LAST_YEAR, REPORT_DAY, live_mart, publish_missing
 from rxmart.scope import Scope
-from rxmart.sources import ParquetSource
 from rxmart.views import bundles, operations
 
 
@@ -20,10 +18,11 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_view_bundles(
     spark: SparkSession, source_dir: str, mart_dir: str | None = None, scope: Scope = LAST_YEAR
 ) -> DataFrame:
-    """Refresh the mart, then serve all four pages from it alone, one JSON row per result row."""
-    store = open_store(spark, mart_dir)
-    refresh(ParquetSource(spark, source_dir), store, REPORT_DAY)
-    mart = PublishedMart(store)
+    """Serve all four pages from the mart alone, one JSON row per result row.
+
+    The source is read only for tables that `mart_dir` does not hold yet.
+    """
+    mart = publish_missing(spark, source_dir, mart_dir, *tables.REFRESHED)
     return bundles.as_json_rows(
         {
             "documents": bundles.documents_view(mart, scope),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from rxmart.jobs.loads import load_tables
+from rxmart.jobs.refresh import load_in_stages
 from rxmart.mart import PublishedMart
 from rxmart.plans import LiveMart
 from rxmart.scope import Scope
@@ -30,8 +30,8 @@ def live_mart(spark: SparkSession, source_dir: str) -> LiveMart:
 
 
 def open_store(spark: SparkSession, mart_dir: str | None) -> Store:
-    """The store at `mart_dir`, or else a new and empty one in the cluster's shared folder."""
-    return Store(spark, mart_dir or Scratch(spark, "store").path)
+    """The store at `mart_dir`, or else a new, temporary one in the cluster's shared folder."""
+    return Store(spark, mart_dir or Scratch.lasting(spark, "store").path)
 
 
 def publish(
@@ -39,5 +39,14 @@ def publish(
 ) -> PublishedMart:
     """Load some tables from a folder of source tables, and return the mart that holds them."""
     store = open_store(spark, mart_dir)
-    load_tables(live_mart(spark, source_dir), store, wanted)
+    load_in_stages(live_mart(spark, source_dir), store, wanted)
     return PublishedMart(store)
+
+
+def publish_missing(
+    spark: SparkSession, source_dir: str, mart_dir: str | None, *wanted: Table
+) -> PublishedMart:
+    """Like `publish`, but tables that the mart already holds are left as they are."""
+    store = open_store(spark, mart_dir)
+    missing = [table for table in wanted if not store.open(table).exists]
+    return publish(spark, source_dir, store.root, *missing)

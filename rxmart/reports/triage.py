@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart.reports.presets import live_mart, open_store
-from rxmart.triage import networks, reach, scores, speed, volume
+from rxmart.triage import identity, networks, reach, scores, speed, volume
 
 
 def issuing_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,3 +45,8 @@ def approx_patients_by_institution(
     store = open_store(spark, mart_dir)
     reach.load_patient_sketches(live_mart(spark, source_dir), store)
     return reach.patients_by_year(store)
+
+
+def audit_patient_identity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many people stand behind the patient ids of each state, going by their tax ids."""
+    return identity.patient_identity(live_mart(spark, source_dir))

@@ -59,14 +59,30 @@ CARE_NETWORKS = f"""{WITH}, reached(doctor_id, network_id) AS (
     UNION
     SELECT theirs.doctor_id, network_id
     FROM reached JOIN active_links own USING (doctor_id)
-    JOIN active_links theirs ON theirs.institution_key = own.institution_key
+    JOIN active_links theirs ON theirs.institution = own.institution
     WHERE network_id < theirs.doctor_id
 ), members AS (
     SELECT doctor_id, min(network_id) AS network_id FROM reached GROUP BY doctor_id
 ), sizes AS (
     SELECT network_id, count(DISTINCT doctor_id) AS doctors,
-           count(DISTINCT institution_key) AS institutions
+           count(DISTINCT institution) AS institutions
     FROM members JOIN active_links USING (doctor_id) GROUP BY network_id
 )
 SELECT * FROM members JOIN sizes USING (network_id)
 """
+
+PATIENT_IDENTITY = f"""{WITH}, seen AS (
+    SELECT unnest([state, '**']) AS state, patient_id, doctor_id, nullif(tax_id, '') AS tax_id
+    FROM docs LEFT JOIN persons ON person_id = patient_id WHERE patient_id IS NOT NULL
+    UNION ALL SELECT '**', NULL, NULL, NULL
+), shared AS (
+    SELECT state, tax_id, count(DISTINCT doctor_id) AS doctors FROM seen GROUP BY state, tax_id
+)
+SELECT state, count(DISTINCT patient_id) AS patient_ids,
+       count(DISTINCT patient_id) FILTER (tax_id IS NOT NULL) AS identified_ids,
+       count(DISTINCT tax_id) AS identified_people,
+       identified_people + patient_ids - identified_ids AS people_at_most,
+       count(DISTINCT tax_id) FILTER (doctors > 1) AS shared_people,
+       coalesce(100 * identified_ids / nullif(patient_ids, 0), 0) AS coverage_pct
+FROM seen LEFT JOIN shared USING (state, tax_id) GROUP BY state
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.dates import month_label
+from rxmart.functions.numbers import within_any
+
+# Beyond this many spans, looking a day up in a set is faster than testing each of them.
+_MAX_TESTED_SPANS = 16
 
 
 @dataclass(frozen=True)
@@ -97,3 +101,41 @@ class Scope:
 
 
 EVERYTHING = Scope()
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Days that need not be consecutive, as ascending `spans` of a first and a last day."""
+
+    spans: tuple[tuple[date, date], ...]
+
+    @classmethod
+    def of_days(cls, days: Iterable[date]) -> Periods:
+        return cls._joined((day, day) for day in days)
+
+    @classmethod
+    def of_months(cls, labels: Iterable[str]) -> Periods:
+        firsts = (date.fromisoformat(f"{label}-01") for label in labels)
+        return cls._joined((first, Scope(end=first).whole_months().end) for first in firsts)
+
+    @classmethod
+    def _joined(cls, spans: Iterable[tuple[date, date]]) -> Periods:
+        joined: list[tuple[date, date]] = []
+        for first, last in sorted(set(spans)):
+            if joined and (first - joined[-1][1]).days == 1:
+                first = joined.pop()[0]
+            joined.append((first, last))
+        return cls(tuple(joined))
+
+    def condition(self, columns: Collection[str]) -> Column:
+        """True for rows in the periods, tested on `day` or, if there is none, on `month`."""
+        if "day" not in columns:
+            return within_any(F.col("month"), [tuple(map(month_label, it)) for it in self.spans])
+        if len(self.spans) <= _MAX_TESTED_SPANS:
+            return within_any(F.col("day"), self.spans)
+        days = (a + timedelta(n) for a, b in self.spans for n in range((b - a).days + 1))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return F.expr(f"day IN ({listed})")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition(rows.columns))

@@ -15,6 +15,13 @@ from rxmart.sources.source import Source
 # Very sparse ids would otherwise turn into an endless list of empty queries.
 _MAX_QUERIES = 100_000
 
+# The reader options that make each kind of database refuse writes from the session.
+_READ_ONLY = {
+    "postgresql": {"readOnly": "true", "readOnlyMode": "always"},
+    "mysql": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+    "mariadb": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+}
+
 
 class JdbcSource(Source):
     """Tables or views with the declared names and columns, behind a JDBC URL.
@@ -22,6 +29,7 @@ class JdbcSource(Source):
     Large tables are fetched as many short queries on their indexed id, so the database never
     sorts or holds a long cursor, and at most `connections` of them run at once per table.
     `options` go to Spark's JDBC reader: credentials, `sessionInitStatement` and the like.
+    Sessions on PostgreSQL, MySQL and MariaDB are read-only; elsewhere, use a read-only account.
     """
 
     def __init__(
@@ -35,10 +43,11 @@ class JdbcSource(Source):
         super().__init__(spark)
         self._prefix = f"{namespace}." if namespace else ""
         self._connections = connections
-        self._options = {
+        self.options = {
             "url": url,
             "fetchsize": "50000",
             "preferTimestampNTZ": "true",
+            **_READ_ONLY.get(url.removeprefix("jdbc:").partition(":")[0], {}),
             **(options or {}),
         }
 
@@ -71,4 +80,4 @@ class JdbcSource(Source):
         return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
 
     def _load(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+        return self.spark.read.format("jdbc").options(**self.options, **options).load()

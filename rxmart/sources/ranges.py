@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
 from rxmart.functions.numbers import floor_div
 
 BATCH_IDS = 2_000_000
 
-# A long load publishes its progress at most this many times, and only after enough batches to
-# keep a cluster busy.
-MAX_LEGS = 16
-MIN_BATCHES_PER_LEG = 500
+# By default a leg has this many batches per core, which keeps a cluster busy between two
+# publications. It is widened if it would take more legs than `MAX_LEGS`, as sparse ids would.
+BATCHES_PER_CORE = 4
+MAX_LEGS = 64
+
+
+def leg_batches(batches: int) -> int:
+    """How many of a load's batches go into one leg on the active session's cluster."""
+    cores = SparkSession.active().sparkContext.defaultParallelism
+    return max(BATCHES_PER_CORE * cores, -(-batches // MAX_LEGS))
 
 
 def batch_number(ids: Column, batch_ids: int) -> Column:
@@ -36,8 +43,22 @@ class IdRange(NamedTuple):
     def legs(self, batch_ids: int, batches_per_leg: int | None = None) -> list[IdRange]:
         """Divide the range into runs of whole batches, each to be loaded by one Spark job."""
         batches = self.batches(batch_ids)
-        stride = batch_ids * (batches_per_leg or max(MIN_BATCHES_PER_LEG, -(-batches // MAX_LEGS)))
+        stride = batch_ids * (batches_per_leg or leg_batches(batches))
         return [
             IdRange(low, min(low + stride - 1, self.high))
             for low in range(self.low, self.high + 1, stride)
         ]
+
+
+EVERY_ID = IdRange(-(2**63), 2**63 - 1)
+
+
+def ranges_of(batch_numbers: Iterable[int], batch_ids: int) -> list[IdRange]:
+    """The ids of some batches, with neighbouring batches in one range."""
+    ranges: list[IdRange] = []
+    for number in sorted(batch_numbers):
+        low = max((number - 1) * batch_ids + 1, EVERY_ID.low)
+        if ranges and ranges[-1].high + 1 == low:
+            low = ranges.pop().low
+        ranges.append(IdRange(low, min(number * batch_ids, EVERY_ID.high)))
+    return ranges

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.operators.lookups import narrow_to_batch
+from rxmart.operators.lookups import fits_broadcast, narrow_to_batch
 from rxmart.sources.ranges import BATCH_IDS, IdRange
 from rxmart.sources.schemas import ID_COLUMNS, SCHEMAS
 
@@ -41,8 +41,10 @@ class Source(ABC):
         return _Overlay(self, tables)
 
     def around(self, documents: DataFrame) -> Source:
-        """This source with a batch as its only documents, and only the visits that they need."""
-        visits = narrow_to_batch(self.table("visits"), documents, "visit_id")
+        """This source with a batch as its only documents, and of many visits only theirs."""
+        visits = self.table("visits")
+        if not fits_broadcast(visits):
+            visits = narrow_to_batch(visits, documents, "visit_id")
         return self.replacing(issued_documents=documents, visits=visits)
 
 

@@ -60,3 +60,7 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)

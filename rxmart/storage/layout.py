@@ -52,7 +52,11 @@ class ByIdRange:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Files are sorted by `sort_by`, or else by the key, so scans can skip."""
+    """A stored table. Files are sorted by `sort_by`, or else by the key, so scans can skip.
+
+    A table that is partitioned by id and has a `day` notes each partition's first and last day,
+    so that a period need not open them all.
+    """
 
     name: str
     ddl: str
@@ -71,3 +75,7 @@ class Table:
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
+
+    @property
+    def notes_days(self) -> bool:
+        return isinstance(self.partitioning, ByIdRange) and "day" in self.columns

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart.storage.files import OwnFolder
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -22,12 +27,12 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="rxmart-")
+def _single_machine_root() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="rxmart-", ignore_cleanup_errors=True)
 
 
 class Scratch:
@@ -37,6 +42,15 @@ class Scratch:
         self._folder = OwnFolder(spark, shared_root(spark), f"rxmart-{purpose}")
         self.path = self._folder.path
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, purpose: str) -> Scratch:
+        """A folder that stays until `keeping_results` is left, or else the application ends."""
+        scratch = cls(spark, purpose)
+        if owner := _owner.get():
+            return owner.enter_context(scratch)
+        scratch._folder.remove_at_exit()
+        return scratch
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once. The result has no lineage, and Spark knows its true size."""
         path = f"{self.path}/{uuid4().hex}"
@@ -52,4 +66,16 @@ class Scratch:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Save rows that a lazy result still needs after the function that made it has returned."""
-    return Scratch(rows.sparkSession, purpose).save(rows)
+    return Scratch.lasting(rows.sparkSession, purpose).save(rows)
+
+
+@contextmanager
+def keeping_results() -> Iterator[None]:
+    """Own the folders behind the results that are made inside, and remove them on leaving.
+
+    A long-lived application should wrap each job in this, and write or collect what it needs
+    before leaving.
+    """
+    with ExitStack() as folders:
+        folders.callback(_owner.reset, _owner.set(folders))
+        yield

@@ -13,7 +13,8 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from itertools import chain
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rxmart.operators.constraints import conform, enforce_key
 from rxmart.storage.files import Folder
-from rxmart.storage.layout import ByIdRange, Table
+from rxmart.storage.layout import ByCalendar, ByIdRange, Table
 
 # The most folders that one partition is spread over.
 MAX_FOLDERS = 64
@@ -41,11 +42,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Write:
-    """One Spark write: its folder, the layout of its files and its partitions still in use."""
+    """One Spark write: its folder, the layout of its files and its partitions still in use.
+
+    `days` has the first and last day of each partition, for a table that notes them.
+    """
 
     folder: str
     layout: str
     partitions: list[str]
+    days: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -90,13 +95,27 @@ class Version:
         stored = sorted({label for write in self._writes for label in write.partitions})
         return [label for label in stored if not scheme or scheme.overlaps(label, low, high)]
 
+    def partitions_during(self, periods: Iterable[tuple[date | None, date | None]]) -> list[str]:
+        """Stored partitions that may hold a day of any of the periods, whose ends may be open."""
+        if isinstance(self.table.partitioning, ByCalendar):
+            return sorted({label for period in periods for label in self.partitions(*period)})
+        spans = [(str(start or date.min), str(end or date.max)) for start, end in periods]
+        found = set()
+        for write in self._writes:
+            for label in write.partitions:
+                first, last = write.days.get(label, (str(date.min), str(date.max)))
+                if any(first <= end and start <= last for start, end in spans):
+                    found.add(label)
+        return sorted(found)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Stored partitions that the rows belong to."""
         stored = self.partitions()
         if not self.table.partitioning or not stored:
             return stored
-        labels = rows.select(self.table.partitioning.label().cast("string")).distinct().collect()
-        return sorted({label for (label,) in labels}.intersection(stored))
+        label = self.table.partitioning.label().cast("string")
+        found = rows.where(label.isin(stored)).select(label).distinct()
+        return sorted(label for (label,) in found.collect())
 
     def paths(self, partitions: Iterable[str]) -> dict[str, list[str]]:
         """The folders of the given partitions, by the layout that they were written in."""
@@ -161,10 +180,21 @@ class Version:
         if order := [*part, *(table.sort_by or table.keys)]:
             rows = rows.sortWithinPartitions(order)
         rows.write.parquet(path, partitionBy=list(part))
-        if check_key and by_id:
-            written = self.spark.read.schema(table.ddl).parquet(path).select(*table.keys)
-            enforce_key(written, table.keys, table.name).count()
-        return _Write(folder, table.ddl, self._labels_in(folder) if scheme else [_WHOLE_TABLE])
+        days = self._read_back(path, check_key) if by_id else {}
+        labels = self._labels_in(folder) if scheme else [_WHOLE_TABLE]
+        return _Write(folder, table.ddl, labels, days)
+
+    def _read_back(self, path: str, check_key: bool) -> dict[str, list[str]]:
+        """Check the written ids if asked to, and in the same pass find each partition's days."""
+        table = self.table
+        if not (check_key or table.notes_days):
+            return {}
+        day = F.col("day") if table.notes_days else F.lit(None).cast("date").alias("day")
+        written = self.spark.read.schema(table.ddl).parquet(path).select(*table.keys, day)
+        if check_key:
+            written = enforce_key(written, table.keys, table.name)
+        spans = written.groupBy(table.partitioning.label()).agg(F.min("day"), F.max("day"))
+        return {str(label): [str(low), str(high)] for label, low, high in spans.collect() if low}
 
     def _labels_in(self, folder: str) -> list[str]:
         names = Folder(self.spark, self._path(folder)).names()

@@ -37,7 +37,7 @@ def follow_doctor_activity(
     """Add each batch to the doctors' documents, distinct patients and first and last day.
 
     Patients are counted exactly: every doctor and patient pair is stored as a row of its own,
-    never as a list per doctor, and a batch adds only the pairs that are new.
+    never as a list per doctor, and a batch reads only its own doctors' pairs to add the new ones.
     """
     store.create(DOCTOR_ACTIVITY)
     store.create(PATIENTS_SEEN)
@@ -54,7 +54,8 @@ def follow_doctor_activity(
             )
         )
         pairs = issued.select(*PATIENTS_SEEN.keys).where(F.isnotnull("patient_id"))
-        seen = narrow_to_batch(store.read(PATIENTS_SEEN), pairs, "patient_id")
+        stored = store.open(PATIENTS_SEEN)
+        seen = narrow_to_batch(stored.read(stored.partitions_of(pairs)), pairs, "doctor_id")
         new_pairs = unseen(seen, pairs, PATIENTS_SEEN.keys)
         new_patients = new_pairs.withColumn("patients", F.lit(1))
         batch.rewrite(DOCTOR_ACTIVITY, issued, lambda old: _combined(old, issued, new_patients))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmart.functions.text import is_yes
-from rxmart.operators.merge import sum_by_key
+from rxmart.operators.merge import upsert
+from rxmart.scope import Periods
 from rxmart.sources import Source
 from rxmart.storage import Store
-from rxmart.streaming.runner import Batch, start_stream
+from rxmart.streaming.runner import Batch, claim, is_claimed, start_stream
 from rxmart.streaming.versions import DocumentVersions
 from rxmart.tables import DOCUMENTS_DAILY
 
@@ -18,30 +19,31 @@ VERSIONS = DocumentVersions(
     "daily_documents", "day date, state string, type_code int, signed string, cancelled string"
 )
 
-_FOLLOWED = "follows_changes"
-
 
 def follow_documents_daily(
     changes: DataFrame, source: Source, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Start from the source's documents, then correct the days that each batch touches.
+    """Start from the source's documents, then replace the days that each batch touches.
 
-    A changed document is taken out of its old day, state and type and counted in its new ones,
-    so the work follows the size of the batch and not that of the days. Whenever a refresh has
-    replaced the fact, the stream starts over from the source and the changes it has seen.
+    The old and the new day of every changed document are counted again from the stored latest
+    versions, so nothing depends on what the fact held before. Whenever another job has written
+    to the fact, the stream starts over from the source and the changes it has seen.
     """
 
     def take_over() -> None:
         fact = store.open(DOCUMENTS_DAILY)
-        if not fact.marks.get(_FOLLOWED):
-            latest = VERSIONS.start_from(source, store).withColumn("sign", F.lit(1))
-            marks = {**store.open(VERSIONS.revised).marks, _FOLLOWED: True}
-            fact.stage(sum_by_key(_counts(latest), DOCUMENTS_DAILY.keys), marks=marks).publish()
+        if not is_claimed(fact):
+            counts = _counts(VERSIONS.start_from(source, store))
+            marks = {**store.open(VERSIONS.revised).marks, **claim(fact)}
+            fact.stage(counts, marks=marks).publish()
 
     def apply(batch: Batch) -> None:
         take_over()
         moves = VERSIONS.moves(source, batch)
-        batch.add_counts(DOCUMENTS_DAILY, _counts(moves))
+        days = Periods.of_days(day for (day,) in moves.select("day").distinct().collect())
+        new = moves.where(F.col("sign") == 1).drop("sign")
+        counts = _counts(upsert(VERSIONS.latest_during(store, days), new, ["document_id"]))
+        batch.replace_days(DOCUMENTS_DAILY, days, counts)
         VERSIONS.record(batch, moves)
 
     take_over()
@@ -49,6 +51,5 @@ def follow_documents_daily(
 
 
 def _counts(versions: DataFrame) -> DataFrame:
-    sign = F.col("sign").cast("long")
-    flags = [(sign * is_yes(flag).cast("long")).alias(flag) for flag in ("signed", "cancelled")]
-    return versions.select(*DOCUMENTS_DAILY.keys, sign.alias("documents"), *flags)
+    flags = [F.count_if(is_yes(flag)).alias(flag) for flag in ("signed", "cancelled")]
+    return versions.groupBy(*DOCUMENTS_DAILY.keys).agg(F.count("*").alias("documents"), *flags)

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmart.functions.text import is_yes
-from rxmart.operators.merge import replace_groups, sum_by_key
+from rxmart.operators.lookups import narrow_to_batch
+from rxmart.operators.merge import replace_groups, stack, sum_by_key
 from rxmart.plans.facts import busiest_day
 from rxmart.sources import Source
 from rxmart.storage import Store, Table
 from rxmart.streaming.runner import Batch, start_stream
 from rxmart.streaming.versions import DocumentVersions
-from rxmart.tables import BY_DOCTOR_ID
+from rxmart.tables import BY_DOCTOR_ID, BY_MONTH
 
 VERSIONS = DocumentVersions("signed_documents", "doctor_id bigint, day date, signed string")
 
 _DDL = "doctor_id bigint, day date, documents bigint"
-SIGNED_DAILY = Table("doctor_signed_daily", _DDL, ("doctor_id", "day"), BY_DOCTOR_ID)
+SIGNED_DAILY = Table("doctor_signed_days", _DDL, ("doctor_id", "day"), BY_MONTH)
 CURRENT_PEAK_DAYS = Table("current_peak_days", _DDL, ("doctor_id",), BY_DOCTOR_ID)
 
 
@@ -27,27 +28,37 @@ def follow_peak_days(
 ) -> StreamingQuery:
     """Start from the source's documents, then rework the peaks of the doctors in each batch.
 
-    A change can lower, move or remove a peak, so every doctor-day's count is kept as well.
+    A change can lower, move or remove a peak, so every doctor-day's count is kept as well, by
+    month. A batch rewrites only the months that it touches.
     """
-    if not store.open(CURRENT_PEAK_DAYS).exists:
+    if not (store.open(SIGNED_DAILY).exists and store.open(CURRENT_PEAK_DAYS).exists):
         exported = VERSIONS.start_from(source, store).withColumn("sign", F.lit(1))
         store.replace(SIGNED_DAILY, sum_by_key(_counts(exported), SIGNED_DAILY.keys))
         store.replace(CURRENT_PEAK_DAYS, busiest_day(store.read(SIGNED_DAILY), ["doctor_id"]))
 
     def apply(batch: Batch) -> None:
         moves = VERSIONS.moves(source, batch)
-        deltas = _counts(moves)
+        deltas = sum_by_key(_counts(moves), SIGNED_DAILY.keys).where(F.col("documents") != 0)
+        deltas = batch.scratch.save(deltas)
         batch.add_counts(SIGNED_DAILY, deltas)
-
-        doctors, daily = deltas.select("doctor_id"), store.open(SIGNED_DAILY)
-        days = daily.read(daily.partitions_of(doctors)).join(doctors, "doctor_id", "left_semi")
-        peaks = busiest_day(days, ["doctor_id"])
-        batch.rewrite(CURRENT_PEAK_DAYS, doctors, lambda old: replace_groups(old, doctors, peaks))
+        batch.rewrite(CURRENT_PEAK_DAYS, deltas, lambda peaks: _reworked(peaks, deltas, store))
         VERSIONS.record(batch, moves)
 
     return start_stream(changes, store, CURRENT_PEAK_DAYS.name, apply, every)
 
 
+def _reworked(peaks: DataFrame, deltas: DataFrame, store: Store) -> DataFrame:
+    """A peak stands unless a touched day beats it. Only if it fell is the doctor's history read."""
+    keys, daily = list(SIGNED_DAILY.keys), store.open(SIGNED_DAILY)
+    doctors = deltas.select("doctor_id")
+    standing = peaks.join(doctors, "doctor_id", "left_semi").join(deltas, keys, "left_anti")
+    touched = daily.read(daily.partitions_of(deltas)).join(deltas, keys, "left_semi")
+    fallen = peaks.join(deltas.where(F.col("documents") < 0), keys, "left_semi")
+    history = narrow_to_batch(daily.read(), fallen, "doctor_id")
+    days = stack([standing, touched, history.join(doctors, "doctor_id", "left_semi")])
+    return replace_groups(peaks, doctors, busiest_day(days, ["doctor_id"]))
+
+
 def _counts(versions: DataFrame) -> DataFrame:
     counted = versions.where(is_yes("signed") & F.isnotnull("doctor_id"))
     return counted.select("doctor_id", "day", F.col("sign").cast("long").alias("documents"))

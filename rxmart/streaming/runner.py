@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmart.operators.merge import add_counts
+from rxmart.scope import Periods
 from rxmart.sources.schemas import SCHEMAS
 from rxmart.storage import Store, Table
 from rxmart.storage.scratch import Scratch
 from rxmart.storage.store import Version
 
+_STREAMED = "streamed_version"
+
 
 def read_feed(
     spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
@@ -25,6 +28,16 @@ def read_feed(
     return reader.parquet(str(path))
 
 
+def claim(version: Version) -> dict[str, object]:
+    """The mark by which a stream knows the table's next version as its own."""
+    return {_STREAMED: version.number + 1}
+
+
+def is_claimed(version: Version) -> bool:
+    """Whether a stream published this very version. Any other writer leaves the mark behind."""
+    return version.marks.get(_STREAMED) == version.number
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch: its rows, its place in the stream, and room for intermediate results.
@@ -39,9 +52,8 @@ class Batch:
     store: Store
     scratch: Scratch
 
-    @property
-    def _place(self) -> dict[str, object]:
-        return {"stream_id": self.stream_id, "batch": self.number}
+    def _marks(self, version: Version) -> dict[str, object]:
+        return {"stream_id": self.stream_id, "batch": self.number, **claim(version)}
 
     def _is_in(self, version: Version) -> bool:
         if version.marks.get("stream_id", self.stream_id) != self.stream_id:
@@ -55,12 +67,20 @@ class Batch:
         version = self.store.open(table)
         if not self._is_in(version):
             touched = version.partitions_of(touching)
-            version.stage(change(version.read(touched)), touched, self._place).publish()
+            version.stage(change(version.read(touched)), touched, self._marks(version)).publish()
+
+    def replace_days(self, table: Table, days: Periods, rows: DataFrame) -> None:
+        """Put `rows` in place of all that the table holds on the days."""
+        version = self.store.open(table)
+        if not self._is_in(version):
+            touched = version.partitions_during(days.spans)
+            others = version.read(touched).where(~days.condition(table.columns))
+            version.stage(others.unionByName(rows), touched, self._marks(version)).publish()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         version = self.store.open(table)
         if not self._is_in(version):
-            version.stage_append(rows, self._place).publish()
+            version.stage_append(rows, self._marks(version)).publish()
 
     def add_counts(self, table: Table, deltas: DataFrame) -> None:
         self.rewrite(table, deltas, lambda stored: add_counts(stored, deltas, table.keys))

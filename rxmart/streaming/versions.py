@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.operators.lookups import narrow_to_batch
-from rxmart.operators.merge import upsert
+from rxmart.operators.merge import stack, upsert
 from rxmart.operators.ranking import greatest_per_group
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS, documents
-from rxmart.scope import EVERYTHING
+from rxmart.scope import EVERYTHING, Periods
 from rxmart.sources import Source
 from rxmart.sources.changes import latest_changes
 from rxmart.storage import Store, Table
@@ -44,6 +44,14 @@ class DocumentVersions:
     def latest(self, store: Store) -> DataFrame:
         return upsert(store.read(self.exported), store.read(self.revised), _KEY)
 
+    def latest_during(self, store: Store, days: Periods) -> DataFrame:
+        """The latest versions that fall on the days, from only the id ranges that reach them."""
+        exported, revised = store.published(self.exported), store.published(self.revised)
+        ranges = exported.partitions_during(days.spans)
+        # A revision overrules its exported version even if it has moved to some other day.
+        revisions = revised.read([*ranges, *revised.partitions_during(days.spans)])
+        return days.apply(upsert(exported.read(ranges), revisions, _KEY))
+
     def moves(self, source: Source, batch: Batch) -> DataFrame:
         """What the batch alters: new versions with `sign` 1, and those they replace with -1.
 
@@ -52,7 +60,8 @@ class DocumentVersions:
         changes = batch.scratch.save(latest_changes(batch.rows))
         columns = self.revised.columns
         offered = documents(LiveMart(source.around(changes)), columns, EVERYTHING).select(columns)
-        stored = batch.store.read(self.exported).unionByName(batch.store.read(self.revised))
+        versions = map(batch.store.published, (self.exported, self.revised))
+        stored = stack(version.read(version.partitions_of(changes)) for version in versions)
         known = greatest_per_group(narrow_to_batch(stored, changes, *_KEY), _KEY, ["change_id"])
 
         def packed(rows: DataFrame, sign: int, name: str) -> DataFrame:

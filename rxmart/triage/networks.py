@@ -17,8 +17,11 @@ def care_networks(mart: Mart) -> DataFrame:
     An institution's doctors are tied to the lowest of them rather than to one another, so a
     hospital adds one edge per doctor and not one per pair.
     """
+    # Facility codes are free text, so one could spell the label of a unit that has no code.
+    lone_unit = F.when(F.isnull("facility_code"), F.col("unit_id")).alias("lone_unit")
+    institution = F.struct("facility_code", lone_unit).alias(KEY)
     with Scratch(mart.spark, "networks") as scratch:
-        links = scratch.save(active_links(mart))
+        links = scratch.save(active_links(mart).select("doctor_id", institution))
         anchors = scratch.save(links.groupBy(KEY).agg(F.min("doctor_id").alias("anchor")))
         edges = links.join(anchors, KEY).select("doctor_id", "anchor")
         components = connected_components(edges, scratch).toDF("doctor_id", "component")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rxmart.functions.dates import month_of
 from rxmart.plans import LiveMart
 from rxmart.plans.facts import unit_patients
-from rxmart.plans.institutions import KEY, with_institution
+from rxmart.plans.institutions import KEY, keyed
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage import ByCalendar, Store, Table
 
@@ -26,11 +26,15 @@ PATIENT_SKETCHES = Table(
 )
 
 
+def signed_visits(live: LiveMart) -> DataFrame:
+    """One row per signed document with a patient, with its day and institution."""
+    return keyed(unit_patients(live, ["unit_id", "facility_code", "day"], EVERYTHING))
+
+
 def load_patient_sketches(live: LiveMart, store: Store) -> None:
     """Store the signed documents and a sketch of their patients per institution and month."""
-    visits = unit_patients(live, ["unit_id", "day"], EVERYTHING)
     sketches = (
-        with_institution(visits, live)
+        signed_visits(live)
         .groupBy(month_of("day"), KEY)
         .agg(
             F.count("*").alias("documents"),

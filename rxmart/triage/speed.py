@@ -14,50 +14,55 @@ from rxmart.functions.numbers import or_zero
 from rxmart.functions.text import is_yes
 from rxmart.operators.timeline import cell_of, peak_count, peak_distinct, runs
 from rxmart.plans import LiveMart
-from rxmart.plans.documents import DOCUMENTS
-from rxmart.plans.workforce import with_person
-from rxmart.storage.scratch import materialize
+from rxmart.plans.documents import documents
+from rxmart.scope import EVERYTHING
+from rxmart.storage.scratch import Scratch, materialize
 
 
-def _timeline(live: LiveMart) -> DataFrame:
-    """Person, time and patient of each document, saved because every analysis reads it twice."""
-    documents = live.rows(DOCUMENTS, "doctor_id", "issued_at", "patient_id", "cancelled")
-    events = with_person(documents.where(~is_yes("cancelled")), live).select(
+def timeline(live: LiveMart) -> DataFrame:
+    """Person, time and patient of each document.
+
+    Every analysis reads it twice and so saves it, but only until its own result is written.
+    """
+    rows = documents(live, ["person_id", "patient_id", "cancelled"], EVERYTHING)
+    return rows.where(~is_yes("cancelled") & F.isnotnull("person_id")).select(
         F.col("person_id").alias("key"),
         to_micros(F.col("issued_at")).alias("time"),
         F.col("patient_id").alias("item"),
     )
-    return materialize(events.where(F.isnotnull("key")), "timeline")
 
 
 def issuing_bursts(live: LiveMart, gap_seconds: int = 5, min_documents: int = 10) -> DataFrame:
     """Runs of documents in which each follows the last within seconds, and their patients."""
-    events, gap = _timeline(live), gap_seconds * MICROS_PER_SECOND
-    burst_cells = materialize(runs(events, gap, min_documents), "bursts")
-    return (
-        events.select("*", cell_of(gap))
-        .join(burst_cells, ["key", "cell"])
-        .groupBy(F.col("key").alias("person_id"), "run")
-        .agg(
-            from_micros(F.min("time")).alias("started_at"),
-            from_micros(F.max("time")).alias("ended_at"),
-            F.count("*").alias("documents"),
-            F.count_distinct("item").alias("patients"),
+    gap = gap_seconds * MICROS_PER_SECOND
+    with Scratch(live.spark, "timeline") as scratch:
+        events = scratch.save(timeline(live))
+        bursts = (
+            events.select("*", cell_of(gap))
+            .join(scratch.save(runs(events, gap, min_documents)), ["key", "cell"])
+            .groupBy(F.col("key").alias("person_id"), "run")
+            .agg(
+                from_micros(F.min("time")).alias("started_at"),
+                from_micros(F.max("time")).alias("ended_at"),
+                F.count("*").alias("documents"),
+                F.count_distinct("item").alias("patients"),
+            )
         )
-        .drop("run")
-    )
+        return materialize(bursts.drop("run"), "bursts")
 
 
 def peak_issuing_rate(
     live: LiveMart, document_seconds: int = 60, patient_seconds: int = 300
 ) -> DataFrame:
     """Each person's most documents, and most distinct patients, in any moving window."""
-    events = _timeline(live)
-    documents = peak_count(events, document_seconds * MICROS_PER_SECOND)
-    patients = peak_distinct(events, patient_seconds * MICROS_PER_SECOND).toDF("key", "patients")
-    return documents.join(patients, "key", "left").select(
-        F.col("key").alias("person_id"),
-        F.col("peak").alias("peak_documents"),
-        from_micros("time").alias("peak_at"),
-        or_zero("patients").alias("peak_patients"),
-    )
+    with Scratch(live.spark, "timeline") as scratch:
+        events = scratch.save(timeline(live))
+        busiest = peak_count(events, document_seconds * MICROS_PER_SECOND)
+        patients = peak_distinct(events, patient_seconds * MICROS_PER_SECOND)
+        peaks = busiest.join(patients.toDF("key", "patients"), "key", "left").select(
+            F.col("key").alias("person_id"),
+            F.col("peak").alias("peak_documents"),
+            from_micros("time").alias("peak_at"),
+            or_zero("patients").alias("peak_patients"),
+        )
+        return materialize(peaks, "peak-rates")

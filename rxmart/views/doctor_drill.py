@@ -22,6 +22,7 @@ from rxmart.operators.shares import fold_small_slices
 from rxmart.plans.facts import busiest_day, daily_work
 from rxmart.plans.institutions import unit_details
 from rxmart.scope import EVERYTHING, Scope
+from rxmart.storage.scratch import materialize
 from rxmart.views.labels import documents_per_type_name, single_row, with_type_name
 
 LISTED_DOCUMENTS = 1000
@@ -134,8 +135,11 @@ def day_documents(
     shown = ("document_id", "issued_at", "type_code", "unit_id", "state", "cancelled", "qr_code")
     documents = _signed(mart, doctor_id, day, *shown)
     if day is None:
+        if not mart.holds(tables.EMISSIONS):
+            # They are read twice, and the source's joins should run only once.
+            documents = materialize(documents, "signed-documents")
         keys = ["doctor_id", "day"]
-        days = _signed(mart, doctor_id, None).groupBy(keys).agg(F.count("*").alias("documents"))
+        days = documents.groupBy(keys).agg(F.count("*").alias("documents"))
         documents = documents.join(busiest_day(days, ["doctor_id"]).select(keys), keys)
     listed = top_k_per_group(
         with_type_name(documents, mart), ["doctor_id"], ["issued_at", "document_id"], limit

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart import tables
@@ -22,7 +22,7 @@ from rxmart.operators.series import closed_month_trend, running_total, sum_by_mo
 from rxmart.operators.shares import share_of_total
 from rxmart.operators.totals import EACH, Level, select_level
 from rxmart.plans.snapshots import specialty_entries, workforce_measures
-from rxmart.plans.workforce import with_person
+from rxmart.plans.workforce import issuing_spans, with_person
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.views.labels import single_row
 
@@ -43,14 +43,19 @@ def _always_shown(mart: Mart, state: State) -> DataFrame:
 
 
 def _idle_days(mart: Mart, state: State) -> DataFrame:
-    """Days since each person's last document.
+    """How many `persons` issued their last document so many `idle_days` ago.
 
-    They are counted back from the latest day in the mart, not from today, so that a late
+    Days are counted back from the latest day in the mart, not from today, so that a late
     refresh does not make everybody look idle.
     """
-    latest = mart.latest_day(tables.DOCTOR_DAILY)
-    spans = _in_state(mart.rows(tables.ACTIVITY_SPANS, "state", "last_day"), state)
-    return spans.select("state", F.datediff(latest, "last_day").alias("idle_days"))
+    if mart.holds(tables.ACTIVITY_SPANS):
+        spans, latest = mart.table(tables.ACTIVITY_SPANS), mart.latest_day(tables.DOCTOR_DAILY)
+    else:
+        # One pass over the documents gives both. The window sees a row per state and day.
+        spans, latest = issuing_spans(mart), F.max("last_day").over(Window.partitionBy())
+    days = spans.groupBy("state", "last_day").agg(F.count("person_id").alias("persons"))
+    idle = days.select("state", "persons", F.datediff(latest, "last_day").alias("idle_days"))
+    return _in_state(idle.where(F.col("persons") > 0), state)
 
 
 def kpis(mart: Mart, state: State = None) -> DataFrame:
@@ -58,7 +63,7 @@ def kpis(mart: Mart, state: State = None) -> DataFrame:
     states = _always_shown(mart, state)
     if state is EACH:
         states = states.unionByName(mart.rows(tables.DIM_STATE, "state"))
-    recent = (F.col("idle_days") <= ACTIVE_DAYS).cast("long").alias("active_30_days")
+    recent = F.when(F.col("idle_days") <= ACTIVE_DAYS, F.col("persons")).alias("active_30_days")
     figures = [
         states.withColumn("listed", F.lit(1)),
         _in_state(mart.table(tables.DOCTOR_CENSUS), state),
@@ -75,12 +80,17 @@ def new_doctors_by_month(mart: Mart, state: State = None) -> DataFrame:
 
 def inactivity_bands(mart: Mart, state: State = None) -> DataFrame:
     """Persons who stopped issuing, in four bands that are all shown even when empty."""
-    idle = F.col("idle_days")
+
+    def persons(first: int, last: int | None) -> Column:
+        idle = F.col("idle_days")
+        within = idle.between(first, last) if last else idle >= first
+        return or_zero(F.sum(F.when(within, F.col("persons"))))
+
     bands = [
         F.struct(
             F.lit(label).alias("band"),
             F.lit(number).alias("band_no"),
-            F.count_if(idle.between(first, last) if last else idle >= first).alias("persons"),
+            persons(first, last).alias("persons"),
         )
         for number, (label, first, last) in enumerate(INACTIVITY_BANDS, start=1)
     ]

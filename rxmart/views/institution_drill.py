@@ -36,7 +36,7 @@ class Selection(NamedTuple):
 
 def parse_institution_key(key: str) -> Selection:
     """'UNIDADE:<n>' selects one unit; 'CNES:<code>' or bare digits select a facility code."""
-    if unit := re.fullmatch(f"{UNIT_PREFIX}([0-9]{{1,18}})", key):
+    if (unit := re.fullmatch(f"{UNIT_PREFIX}([0-9]+)", key)) and int(unit[1]) < 2**63:
         return Selection("unit_id", int(unit[1]))
     if key.startswith(FACILITY_PREFIX) or re.fullmatch("[0-9]+", key):
         return Selection("facility_code", key.removeprefix(FACILITY_PREFIX))

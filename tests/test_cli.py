@@ -36,6 +36,7 @@ def test_the_single_loads(run, source_of, store, tmp_path):
     source = source_of(**issuing(doc(), doc(doctor=None)))
     assert run("extract", store, source)["tables"][0]["row_count"] == 2
     assert run("emissions --full", store, source)["tables"][0]["row_count"] == 1
+    assert len(run("backfill --batches-per-leg 2", store, source)["months"]) == 2
     assert run("emissions", store, source)["tables"][0]["row_count"] == 1
 
     (tmp_path / "registry.csv").write_text(";".join(HEADERS) + "\nDRUG;alfa\n")

@@ -6,7 +6,7 @@ The drug names are made up for the tests, and their typing errors are deliberate
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -125,3 +125,31 @@ def test_every_unmapped_text_gets_one_repeatable_suggestion(spark, request, tabl
         if stem(row.medication) in known:
             assert row.ingredient == known[stem(row.medication)]
     assert_same_rows(curation.learn_ingredient_from_text(spark, folder), rows)
+
+
+def test_a_name_is_found_wherever_it_stands_in_a_text(spark):
+    examples = [("ZORBAMINE", "Z"), ("ORAL, QUELLATOL 5MG", "Q"), ("ORAL, ZORBAMINE", "Z")]
+    model = IngredientModel.fit(spark.createDataFrame(examples, ["name", "ingredient"]))
+    texts = ["ORAL - ZORBAMINE", "CX 2 ZORBAMINE", "AT NIGHT, ZORBAMINA 5MG", "QUELLATOL", "ORAL"]
+    answers = model.predict(column(spark, "medication", texts)).select("medication", "ingredient")
+    assert_same_rows(answers, zip(texts, ["Z", "Z", "Z", "Q", None]))
+
+
+def test_four_in_five_texts_within_one_typing_error_get_their_ingredient(spark, sample_dir):
+    known, _ = curated(sample_dir)
+
+    def shortened(name):
+        return {name, *(name[:at] + name[at + 1 :] for at in range(len(name)))}
+
+    neighbours = defaultdict(set)
+    for name in known:
+        for short in shortened(name):
+            neighbours[short].add(name)
+    right = []
+    for row in curation.learn_ingredient_from_text(spark, sample_dir).collect():
+        text = stem(row.medication)
+        near = set().union(*(neighbours[short] for short in shortened(text)))
+        ingredients = {known[name] for name in near if edit_distance(text, name) <= 1}
+        if len(ingredients) == 1:
+            right.append(row.ingredient in ingredients)
+    assert len(right) >= 50 and sum(right) >= 0.8 * len(right)

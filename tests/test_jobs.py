@@ -1,11 +1,12 @@
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from rxmart import ParquetSource, PublishedMart, tables
-from rxmart.jobs import emissions, extract, partials, setup
-from rxmart.sources.ranges import MAX_LEGS, IdRange
+from rxmart import LiveMart, ParquetSource, PublishedMart, Scope, tables
+from rxmart.jobs import backfill, emissions, extract, partials, setup
+from rxmart.sources.ranges import BATCH_IDS, BATCHES_PER_CORE, MAX_LEGS, IdRange
 from rxmart.storage import ByIdRange, Store, Table
 from rxmart.views import bundles
 from tests.builders import doc, issuing
@@ -14,16 +15,16 @@ from tests.faults import FailingStore
 
 
 class WatchedSource(ParquetSource):
-    """Notes the id ranges that are read, and fails the first few reads inside Spark."""
+    """Notes the id ranges that are read, and fails a few reads inside Spark after `sound` ones."""
 
-    def __init__(self, source: ParquetSource, failures: int = 0):
+    def __init__(self, source: ParquetSource, failures: int = 0, sound: int = 0):
         super().__init__(source.spark, source.folder)
-        self.failures, self.ranges = failures, []
+        self.failing, self.ranges = range(sound + 1, sound + failures + 1), []
 
     def id_range(self, name, ids, batch_ids):
         self.ranges.append(ids)
         rows = super().id_range(name, ids, batch_ids)
-        if len(self.ranges) > self.failures:
+        if len(self.ranges) not in self.failing:
             return rows
         return rows.withColumn("qr_code", F.raise_error("connection lost").cast("string"))
 
@@ -36,7 +37,7 @@ def ids_in(store, table):
     return sorted(row.document_id for row in store.read(table).collect())
 
 
-def test_legs_cover_a_range_once_however_sparse_it_is():
+def test_legs_cover_a_range_once_however_sparse_it_is(spark):
     assert IdRange(1, 45).legs(10, 2) == [(1, 20), (21, 40), (41, 45)]
     assert IdRange(5, 4).legs(10) == []
     legs = IdRange(1, 2**63 - 1).legs(2_000_000)
@@ -58,6 +59,63 @@ def test_a_resumed_full_load_equals_an_uninterrupted_one(awkward_source, awkward
     assert_same_rows(store.read(tables.EMISSIONS), awkward_live.table(tables.EMISSIONS))
 
 
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [(extract.extract, extract.LANDED_DOCUMENTS), (emissions.load_all, tables.EMISSIONS)],
+    ids=["extract", "emissions"],
+)
+def test_by_default_a_late_failure_costs_only_its_own_leg(spark, source_of, store, load, table):
+    width = BATCH_IDS * BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
+    first, second = (1, width), (width + 1, width + 5)
+    source = source_of(**numbered(1, 2, width + 5))
+    stopped = WatchedSource(source, failures=3, sound=1)
+    with pytest.raises(Exception, match="connection lost"):
+        load(stopped, store, retry_seconds=0)
+    assert stopped.ranges == [first, second, second, second] and ids_in(store, table) == [1, 2]
+    resumed = WatchedSource(source, failures=1)
+    load(resumed, store, retry_seconds=0)
+    assert resumed.ranges == [second, second] and ids_in(store, table) == [1, 2, width + 5]
+
+
+def test_a_full_load_leaves_no_leftover_rows(source_of, store):
+    emissions.load_all(source_of(**numbered(-5, 10, 11, 12, 45_000_000)), store)
+    emissions.load_all(source_of(**numbered(10, 12)), store, batch_ids=2, batches_per_leg=1)
+    assert ids_in(store, tables.EMISSIONS) == [10, 12]
+    emissions.load_all(source_of(), store)
+    assert ids_in(store, tables.EMISSIONS) == []
+
+
+def test_a_backfill_reloads_only_what_is_damaged_and_survives_a_stop(source_of, store):
+    days = [date(2025, month, 1) for month in (1, 2, 3, 4)]
+    issued = [doc(day, patient=7, document_id=10 * n + 1) for n, day in enumerate(days)]
+    live = LiveMart(source := source_of(**issuing(*issued)))
+    daily, patients, emitted = map(live.table, backfill.CHECKED)
+    unsigned = F.when(F.col("day") == days[2], 0).otherwise(F.col("signed"))
+    store.replace(tables.DOCUMENTS_DAILY, daily.withColumn("signed", unsigned))
+    store.replace(tables.DOCTOR_PATIENT_DAILY, patients.where(F.col("day") > days[0]))
+    store.replace(tables.EMISSIONS, emitted.where("document_id IN (1, 21)"))
+    resting = store.read(tables.DOCTOR_PATIENT_DAILY).inputFiles()
+
+    options = {"batch_ids": 10, "batches_per_leg": 1, "retry_seconds": 0}
+    stopped, resumed = WatchedSource(source, failures=3, sound=1), WatchedSource(source)
+    with pytest.raises(Exception, match="connection lost"):
+        backfill.reconcile_and_backfill(stopped, store, **options)
+    report = backfill.reconcile_and_backfill(resumed, store, **options)
+    assert (stopped.ranges, resumed.ranges) == ([(11, 20), *[(31, 40)] * 3], [(31, 40)])
+    assert_same_rows(report.where("repaired"), [("emissions", "2025-04", 1, 0, True, 1)])
+    for fact in backfill.CHECKED:
+        assert_same_rows(store.read(fact), live.table(fact), fact.name)
+    assert set(resting) < set(store.read(tables.DOCTOR_PATIENT_DAILY).inputFiles())
+    faults = store.read(backfill.MONTH_CHECKS).where("not intact").select("check_no", "phase")
+    assert_same_rows(faults, [(1, "before")] * 4 + [(2, "before")])
+
+    versions = [store.open(fact).number for fact in backfill.CHECKED]
+    again = backfill.reconcile_and_backfill(source, store, Scope(days[3]), today=days[3])
+    assert_same_rows(again.select("month", "repaired"), [("2025-04", False)] * 3)
+    assert [store.open(fact).number for fact in backfill.CHECKED] == versions
+    assert_same_rows(store.read(tables.DIM_DATE).select("day"), [(days[3],)])
+
+
 def test_the_incremental_load_rereads_only_the_last_batches(source_of, store):
     assert emissions.incremental_start(store) == 1
     emissions.load_recent(source_of(**numbered(0, 29, 30, 57, signed="N")), store, batch_ids=10)

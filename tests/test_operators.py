@@ -120,3 +120,10 @@ def test_a_batch_is_broadcast_only_while_it_is_small(spark, table):
     by_range = narrow_to_batch(large, batch, "id", max_keys=1)
     assert_same_rows(by_range, [(10,), (11,), (12,), (13,)])
     assert narrow_to_batch(large, table("id long"), "id").isEmpty()
+
+
+def test_a_stray_key_does_not_widen_the_scan_of_a_large_table(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = table("id long", (3,), (9000,), (9002,))
+    narrowed = narrow_to_batch(spark.range(10_000), batch, "id", max_keys=1)
+    assert_same_rows(narrowed, [(3,), (9000,), (9001,), (9002,)])

@@ -7,13 +7,30 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rxmart import LiveMart, Scope, tables
+from rxmart import LiveMart, PublishedMart, Scope, refresh, tables
 from rxmart.operators.constraints import enforce_key
+from rxmart.operators.lookups import salts_per_key
 from rxmart.plans.documents import DOCUMENTS
-from rxmart.views import bundles, doctor_drill, doctors, documents
+from rxmart.plans.institutions import attendance
+from rxmart.triage import reach, speed
+from rxmart.views import (
+    audit,
+    bundles,
+    case_files,
+    doctor_drill,
+    doctors,
+    documents,
+    institution_drill,
+)
+from tests.builders import doc, issuing
 
 JUNE = Scope(date(2025, 6, 1), date(2025, 6, 30))
 PAGES = [bundles.documents_view, bundles.doctors_view, bundles.pool_view, bundles.audit_view]
+AS_ON_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def plan(rows) -> str:
@@ -77,13 +94,7 @@ def test_top_k_per_group_is_cut_before_its_shuffle(awkward_live, ranking):
 
 @pytest.mark.parametrize("hot", ["visit_id", "link_id", "unit_id", "missing visit"])
 def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, source_of, configure, hot):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.enabled": "false",
-        }
-    )
+    configure(AS_ON_A_CLUSTER)
     size, number = 60_000, F.col("id")
 
     def table(own_id, key, *more):
@@ -103,3 +114,71 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, source_of, confi
     hot_unit = None if hot == "missing visit" else 0
     assert sorted(row[:2] for row in placed) == [(n, n if n % 3 else hot_unit) for n in range(size)]
     assert max(Counter(row.task for row in placed).values()) < 2 * size / 32
+
+
+def stored_attendance(live):
+    rows = live.rows(tables.UNIT_PATIENT_DAILY, "day", "state", "unit_id", "patient_id")
+    return attendance(live.holding({tables.UNIT_PATIENT_DAILY: rows}), Scope())
+
+
+@pytest.mark.parametrize(
+    "rows_of",
+    [speed.timeline, reach.signed_visits, lambda it: attendance(it, Scope()), stored_attendance],
+    ids=["timeline", "sketches", "attendance", "stored attendance"],
+)
+def test_a_hot_doctor_at_a_hot_unit_is_spread_evenly(spark, source_of, configure, rows_of):
+    configure(AS_ON_A_CLUSTER)
+    size = 60_000
+    table = spark.range(size).selectExpr
+    fixed = "TIMESTAMP_NTZ '2025-01-01' AS issued_at", "'S' AS signed", "'N' AS cancelled"
+    source = source_of().replacing(
+        issued_documents=table("id AS document_id", "id AS visit_id", *fixed),
+        visits=table("id AS visit_id", "if(id % 3 = 0, 0, id) AS link_id", "id AS patient_id"),
+        unit_links=table("id AS link_id", "id AS doctor_id", "id AS unit_id"),
+        doctors=table("id AS doctor_id", "id AS person_id"),
+        care_units=table("id AS unit_id", "'XA' AS state", "string(id) AS facility_code"),
+    )
+    tasks = rows_of(LiveMart(source)).groupBy(F.spark_partition_id()).count()
+    loads = [load for _, load in tasks.collect()]
+    assert sum(loads) == size and max(loads) < 2 * size / 32
+
+
+def test_mildly_hot_keys_are_copied_only_a_few_times():
+    salts = salts_per_key({"top": 1 / 3, **dict.fromkeys(range(1000), 1e-5)}, partitions=100_000)
+    assert salts["top"] > 100_000 / 3 and sum(salts.values()) < 1_000_000
+
+
+def test_one_state_s_visits_are_picked_before_their_shuffle(awkward_source, configure):
+    configure(AS_ON_A_CLUSTER)
+    lines = plan(documents.by_month(LiveMart(awkward_source), Scope(state="XA"))).splitlines()
+    scan = next(number for number, line in enumerate(lines) if "visits.parquet" in line)
+    above = next(line for line in lines[scan::-1] if re.search("Exchange|Join", line))
+    assert re.search(r"BroadcastHashJoin \[link_id.*LeftSemi", above)
+
+
+@pytest.mark.parametrize("view", [doctors.kpis, doctors.inactivity_bands])
+def test_the_latest_day_needs_no_second_join(awkward_live, view):
+    assert plan(view(awkward_live)).count("visits.parquet") == 1
+
+
+def test_the_busiest_days_and_their_documents_share_one_join(awkward_live):
+    assert "visits" not in tables_read(doctor_drill.day_documents(awkward_live))
+
+
+def test_a_period_opens_only_the_id_ranges_that_can_hold_it(source_of, store):
+    width = tables.BY_DOCUMENT_ID.width
+    days = {1: date(2025, 1, 1), width: JUNE.start, 2 * width: date(2025, 8, 1)}
+    issued = [doc(day, patient=1, document_id=number) for number, day in days.items()]
+    known = {"doctors": [(1,)], "care_units": [(1,)], "lookups": [("type", "1", "Note")]}
+    refresh(source_of(**issuing(*issued), **known), store, only=case_files.TABLES)
+    mart = PublishedMart(store)
+    for result in (
+        doctor_drill.day_summary(mart, 1, JUNE.start),
+        doctor_drill.day_type_mix(mart, 1, JUNE.start),
+        doctor_drill.day_documents(mart, 1, JUNE.start),
+        institution_drill.type_mix(mart, "UNIDADE:1", JUNE),
+        audit.rank_by_peak_day(mart, JUNE),
+        case_files.case_files(mart, JUNE),
+    ):
+        (opened,) = [path for path in result.inputFiles() if "/emissions/" in path]
+        assert "part=1/" in opened and not result.isEmpty()

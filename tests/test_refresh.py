@@ -4,8 +4,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from rxmart import LiveMart, PublishedMart, refresh, tables
+from rxmart import LiveMart, ParquetSource, PublishedMart, quality, refresh, tables
 from rxmart.jobs.refresh import STAGES
+from rxmart.jobs.run_log import recorded_run
+from rxmart.reports import audit, checks, dashboard
 from rxmart.storage.store import MissingTableError
 from tests.awkward import SECRET_REPORT, SECRET_TAX_PREFIX
 from tests.builders import TODAY, doc, issuing
@@ -138,3 +140,53 @@ def test_a_refresh_of_recent_months_keeps_the_history_and_equals_a_full_one(sour
 def test_recent_months_are_not_passed_off_as_the_whole_history(source_of, store):
     with pytest.raises(MissingTableError, match="full load"):
         refresh(source_of(**issuing(doc())), store, only=DAILY, since=TODAY)
+
+
+def test_a_refresh_of_recent_months_follows_changes_into_and_out_of_older_ones(source_of, store):
+    january, february, march, june, july, august = (date(2025, n, 1) for n in (1, 2, 3, 6, 7, 8))
+    facts = [tables.DOCUMENTS_DAILY, tables.DOCTOR_DAILY, tables.EMISSIONS]
+    exported = [doc(january), doc(february, signed="N"), doc(june), doc(july), doc(july, None)]
+    refresh(source_of(**issuing(*exported)), store, only=facts)
+    resting = store.read(tables.DOCTOR_DAILY, high=january).inputFiles()
+
+    # An old signing, a move in, two moves out, and a new document that is months late.
+    current = [doc(january), doc(february), doc(august), doc(march), doc(june, None), doc(march)]
+    refresh(source_of(**issuing(*current)), store, only=facts, since=july)
+    daily = store.read(tables.DOCUMENTS_DAILY).select("day", "documents", "signed")
+    counts = {january: 1, february: 1, march: 2, june: 1, august: 1}
+    assert_same_rows(daily, [(day, count, count) for day, count in counts.items()])
+    emitted = store.read(tables.EMISSIONS).select("document_id", "day")
+    assert_same_rows(emitted, [(1, january), (2, february), (3, august), (4, march), (6, march)])
+    assert store.read(tables.DOCTOR_DAILY, high=january).inputFiles() == resting
+    assert store.open(tables.DOCTOR_DAILY).partitions(june, july) == []
+
+
+def test_the_calendar_starts_where_it_is_told_to(source_of, store):
+    refresh(source_of(), store, TODAY, [tables.DIM_DATE], calendar_start=date(2025, 8, 23))
+    assert_same_rows(store.read(tables.DIM_DATE).select("day"), [(date(2025, 8, 23),), (TODAY,)])
+
+
+def test_the_log_keeps_the_root_cause_of_a_long_error(store):
+    # A made-up error in the shape of Spark's.
+    frames = "\n\tat org.example.Task.run(Task.java:1)" * 200
+    with pytest.raises(OSError), recorded_run(store, "never"):
+        raise OSError(f"job aborted{frames}\nCaused by: disk full{frames}\n\t... 9 more")
+    (run,) = store.read(tables.LOAD_RUNS).collect()
+    assert run.message == "OSError: job aborted\nCaused by: disk full"
+
+
+@pytest.mark.parametrize("report", [checks.mart_status, checks.audit_specialties])
+def test_a_check_of_several_facts_joins_the_documents_once(spark, awkward_dir, monkeypatch, report):
+    read, table = [], ParquetSource.table
+    monkeypatch.setattr(ParquetSource, "table", lambda *call: read.append(call[1]) or table(*call))
+    monkeypatch.setattr(quality, "specialty_attribution", lambda source, mart: None)
+    report(spark, awkward_dir)
+    assert (read.count("issued_documents"), read.count("visits")) == (1, 1)
+
+
+@pytest.mark.parametrize("report", [dashboard.dashboard_view_bundles, audit.audit_case_files])
+def test_a_given_mart_is_served_without_its_source(spark, awkward_published, tmp_path, report):
+    store = awkward_published.store
+    versions = [store.open(table).number for table in tables.ALL]
+    assert report(spark, str(tmp_path / "no-source"), store.root).columns
+    assert [store.open(table).number for table in tables.ALL] == versions

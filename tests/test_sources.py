@@ -108,3 +108,9 @@ def test_the_database_finds_a_large_table_s_bounds_itself(awkward_source):
     }
     assert (visits["partitionColumn"], visits["numPartitions"]) == ("visit_id", 5)
     assert lookups == {"dbtable": "clinic.lookups"}
+
+
+def test_database_sessions_are_read_only(spark):
+    # Made-up addresses; nothing connects to them.
+    assert JdbcSource(spark, "jdbc:postgresql://nowhere/db").options["readOnly"] == "true"
+    assert "READ ONLY" in JdbcSource(spark, "jdbc:mysql://nowhere").options["sessionInitStatement"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmart.storage import ByCalendar, ByIdRange, Store, Table
 from rxmart.storage.keyed import append_new, merge_partials, upsert_into
-from rxmart.storage.scratch import Scratch, shared_root
+from rxmart.storage.scratch import Scratch, keeping_results, materialize, shared_root
 from rxmart.storage.store import ConcurrentWriteError, MissingTableError
 from tests.comparison import assert_same_rows
 
@@ -161,3 +161,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/"}, sparkContext=context)
     assert shared_root(named) == "hdfs://shared"
+
+
+def test_results_last_as_long_as_their_owner(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    with keeping_results():
+        outer = materialize(spark.range(3), "test")
+        with keeping_results():
+            inner = materialize(spark.range(3), "test")
+        assert exists(outer) and not exists(inner)
+    assert not exists(outer)

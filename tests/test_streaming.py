@@ -1,6 +1,7 @@
 """Each stream against a rebuild from all rows, also when it is stopped at the worst moments."""
 
 from datetime import date, datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rxmart import LiveMart, refresh, tables
+from rxmart.jobs import partials
 from rxmart.plans.documents import DOCUMENTS
 from rxmart.plans.facts import busiest_day, daily_work
 from rxmart.plans.medications import with_category, with_ingredient
@@ -156,3 +158,48 @@ def test_a_table_refuses_batches_from_a_second_checkpoint(spark, feed, source_of
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         query.awaitTermination()
     assert store.read(INGREDIENTS.result).count() == 1
+
+
+def partial_refresh(source, store):
+    refresh(source, store, only=[DAILY.result], since=date(2025, 1, 1))
+
+
+def merged_partials(source, store):
+    partials.merge_daily_counts(store, partials.partial_counts(source))
+
+
+@pytest.mark.parametrize("other_writer", [partial_refresh, merged_partials])
+def test_changes_that_another_writer_already_saw_count_once(feed, source_of, store, other_writer):
+    changes = [change(1, 1, day=1), change(2, 2, day=2)]
+    source = source_of(**issuing(doc(date(2025, 1, 1), signed="N")), document_changes=changes)
+    feed(DAILY, source, store)
+    other_writer(with_changes_applied(source), store)
+    for _ in range(2):
+        feed(DAILY, source, store, changes)
+        days = store.read(DAILY.result).select("day", "documents", "signed")
+        assert_same_rows(days, [(date(2025, 1, 1), 1, 1), (date(2025, 1, 2), 1, 1)])
+
+
+@pytest.mark.parametrize("stream", [DAILY, PEAKS, ACTIVITY], ids=lambda stream: stream.result.name)
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_files(stream, feed, source_of, store):
+    far = 90_000_000
+    old = doc(date(2023, 1, 1), doctor=far, patient=1, document_id=far)
+    issued = issuing(doc(date(2025, 1, 1), patient=2), old)
+    source, streams_changes = source_of(**issued), stream.feed == "document_changes"
+    feed(stream, source, store, [] if streams_changes else issued["issued_documents"])
+    unrelated = [
+        path
+        for label in ("2023", "2023-01", far // 20_000_000, far // 1_000_000)
+        for path in Path(store.root).glob(f"*/data/*/part={label}/*.parquet")
+    ]
+    # Deliberately corrupted, so that any read of them fails.
+    saved = {path: path.read_bytes() for path in unrelated}
+    for path in unrelated:
+        path.write_bytes(b"not parquet")
+
+    new = change(1, 2, day=1)
+    feed(stream, source, store, [new if streams_changes else new[2:]])
+    for path, content in saved.items():
+        path.write_bytes(content)
+    assert len(unrelated) >= 2
+    assert sorted(row.documents for row in store.read(stream.result).collect()) == [1, 2]

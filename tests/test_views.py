@@ -167,6 +167,7 @@ def test_only_the_all_time_institution_ranking_filters_after_counting(facility_i
         ("UNIDADE:2", "UNIDADE:2", "77", "B", 1, 1),
         ("CNES:9", "CNES:9", "9", None, 0, 0),
         ("UNIDADE:9", "UNIDADE:9", None, None, 0, 0),
+        (f"UNIDADE:{2**63 - 1}", f"UNIDADE:{2**63 - 1}", None, None, 0, 0),
     ],
 )
 def test_an_institution_key_selects_a_facility_or_a_unit(facility_in_two_states, expected):
@@ -234,7 +235,9 @@ def test_malformed_days_are_rejected(awkward_live, day):
         doctor_drill.day_type_mix(awkward_live, 1, day)
 
 
-@pytest.mark.parametrize("key", ["", "free text", "UNIDADE:", "UNIDADE:x", "12 ", "cnes:1"])
+@pytest.mark.parametrize(
+    "key", ["", "free text", "UNIDADE:", "UNIDADE:x", f"UNIDADE:{2**63}", "12 ", "cnes:1"]
+)
 def test_malformed_institution_keys_are_rejected(awkward_live, key):
     with pytest.raises(ValueError):
         institution_drill.units(awkward_live, key)
