@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxmart.llm.batches import map_groups, map_texts, run_starts
 from rxmart.llm.bin_search import best_fit, improve
 from rxmart.llm.columns import spare_name, whole_text, with_fields
-from rxmart.llm.vocabularies import TOKEN_ID, TextEncoder, ship_vocabulary
+from rxmart.llm.vocabularies import TOKEN_ID, TextEncoder, ship_vocabulary, tiktoken_ranks
 from rxmart.operators.lookups import shuffle_partitions
 from rxmart.storage.scratch import materialize
 
@@ -36,7 +36,9 @@ def cut_pieces(
     A null or empty text gives one piece with the end id alone. Null ids and repeated rows give
     pieces like any other row, other columns are dropped, and an empty table gives no pieces.
     """
-    cutter = _Cutter(ship_vocabulary(docs.sparkSession, tokenizer), capacity, end_id)
+    definition = ship_vocabulary(docs.sparkSession, tokenizer)
+    ranks = docs.sparkSession.sparkContext.broadcast(tiktoken_ranks(definition.value))
+    cutter = _Cutter(definition, ranks, capacity, end_id)
     # The outer form spares Spark's check for empty lists, which would tokenise a second time.
     return docs.select("doc_id", F.inline_outer(map_texts(cutter.cut, _PIECES, whole_text())))
 
@@ -90,19 +92,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 class _Cutter:
-    def __init__(self, definition: Broadcast, capacity: int, end_id: int):
-        self._definition, self._capacity = definition, capacity
-        self._end = np.array(end_id, TOKEN_ID).tobytes()
+    def __init__(self, definition: Broadcast, ranks: Broadcast, capacity: int, end_id: int):
+        self._definition, self._ranks = definition, ranks
+        self._capacity, self._end_id = capacity, end_id
 
     @cached_property
     def _encoder(self) -> TextEncoder:
-        return TextEncoder(self._definition.value)
+        return TextEncoder(self._definition.value, self._ranks.value)
 
     def cut(self, texts: pa.Array) -> list[list[tuple]]:
-        return [self._pieces(self._encoder.encode(text) + self._end) for text in texts.to_pylist()]
+        return [self._pieces(text) for text in texts.to_pylist()]
 
-    def _pieces(self, packed: bytes) -> list[tuple]:
-        ids = np.frombuffer(packed, TOKEN_ID)
+    def _pieces(self, text: str) -> list[tuple]:
+        ids = np.append(self._encoder.encode(text), self._end_id).astype(TOKEN_ID)
         ends = range(len(ids), 0, -self._capacity)[::-1]
         return [
             (piece, start, end - start, ids[start:end].tobytes())

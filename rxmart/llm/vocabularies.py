@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
-import re
-from collections.abc import Iterable
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 MAX_VOCABULARY_BYTES = 64 << 20
 TOKEN_ID = np.dtype("<u4")
 
 # How byte-level BPE vocabularies split a text before merging.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# That split always starts a new piece at a space before a word, so no token reaches across it.
-_SPACE_BEFORE_WORD = re.compile(r" (?=\w)")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+# They write a visible byte as that character, and number the others from U+0100 on.
+_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+_BYTE_OF = {
+    **{chr(byte): byte for byte in _VISIBLE},
+    **{chr(0x100 + n): byte for n, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))},
+}
+_LONG_RUN = 2048
 
 
 def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -36,64 +37,57 @@ def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 def ranked_encoding(rank_file: bytes) -> tiktoken.Encoding:
     entries = map(bytes.split, rank_file.splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return _encoding({base64.b64decode(token): int(rank) for token, rank in entries})
+
+
+def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding(
         "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )
 
 
+def tiktoken_ranks(definition: bytes) -> dict[bytes, int]:
+    """A `tokenizers` file's tokens as tiktoken ranks; empty unless both would give the same ids.
+
+    They do for a plain byte-level BPE that numbers its tokens in the order of their merges.
+    """
+    file = json.loads(definition)
+    model, splitter = file["model"], file["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "add_prefix_space")
+    if (
+        file["normalizer"]
+        or (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or any({**model, **splitter}.get(extra) for extra in extras)
+    ):
+        return {}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if ids != sorted(set(ids)) or not _BYTE_OF.keys() <= model["vocab"].keys():
+        return {}
+    return {bytes(map(_BYTE_OF.get, it)): model["vocab"][it] for it in [*_BYTE_OF, *merged]}
+
+
 class TextEncoder:
-    """The ids that a `tokenizers` file gives a text, without added special tokens, as bytes.
+    """The ids that a `tokenizers` file gives a text, without adding special tokens.
 
-    Most words of a corpus are repeats. With a byte-level vocabulary, whose tokens never cross
-    the space before a word, each distinct word is encoded once and remembered, which is several
-    times faster. Other vocabularies encode each text whole.
+    Given the file's `ranks`, tiktoken finds the same ids several times faster. Texts that hold an
+    added token, or a very long run with no word break, are left to `tokenizers` itself.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, ranks: dict[bytes, int]):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level token is written with one character per byte.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        if not self._by_word:
-            return self._ids(text).tobytes()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        head, *words = _SPACE_BEFORE_WORD.split(text)
-        new = list(set(words).difference(self._known))
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            self._known.update(self._encode_words(new[at : at + _WORDS_PER_CALL]))
-        return self._ids(head).tobytes() + b"".join(map(self._known.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
-
-    def _encode_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
-        """Encode words, each after a space, in one call, and part the ids by bytes covered."""
-        ids = self._ids(" " + " ".join(words))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        packed, ends = ids.tobytes(), (counts * TOKEN_ID.itemsize).tolist()
-        return zip(words, (packed[start:end] for start, end in pairwise([0, *ends])))
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and all(
-            re.fullmatch(r"<[!-~]+>", added.content) and not (added.lstrip or added.rstrip)
-            for added in tokenizer.get_added_tokens_decoder().values()
-        )
-    )
+        self._added = [it.content for it in self._tokenizer.get_added_tokens_decoder().values()]
+        self._fast = _encoding(ranks) if ranks else None
+
+    def encode(self, text: str) -> np.ndarray:
+        slices = (text[at : at + _LONG_RUN] for at in range(0, len(text) - _LONG_RUN, _LONG_RUN))
+        if (
+            self._fast is None
+            or any(token in text for token in self._added)
+            or any(" " not in part or part.isspace() for part in slices)
+        ):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID)
+        return self._fast.encode_to_numpy(text, disallowed_special=())

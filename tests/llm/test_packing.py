@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rxmart.llm.bin_search import best_fit, improve
 from rxmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from rxmart.llm.vocabularies import TextEncoder
+from rxmart.llm.vocabularies import TextEncoder, tiktoken_ranks
 from tests.llm.corpora import frame, prose
 
 AWKWARD_PARTS = [*"aé7_'s.<\n\t\x1c\x85\xa0́　中", " ", " ", " ", "'ll", "<|endoftext|>"]
@@ -20,16 +20,15 @@ AWKWARD_PARTS = [*"aé7_'s.<\n\t\x1c\x85\xa0́　中", " ", " ", " ", "'ll", "<|
 @cache
 def encoders(name="byte_bpe_50k.json"):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
-    return TextEncoder(definition), Tokenizer.from_buffer(definition)
+    return TextEncoder(definition, tiktoken_ranks(definition)), Tokenizer.from_buffer(definition)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=500, database=None)
 @given(text=st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=3)).map("".join))
-def test_remembering_words_changes_no_id(name, text):
-    remembering, plain = encoders(name)
-    ids = np.frombuffer(remembering.encode(text), "<u4").tolist()
-    assert ids == plain.encode(text, add_special_tokens=False).ids
+def test_the_faster_encoder_changes_no_id(name, text):
+    faster, plain = encoders(name)
+    assert faster.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_exchanges_empty_a_bin_that_best_fit_needs():
