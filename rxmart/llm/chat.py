@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.columns import digest, let, whole_text
 from rxmart.llm.shuffles import workspace
-from rxmart.storage.scratch import materialize
+from rxmart.storage.scratch import Scratch, materialize
 
 # A prefix hash is the XOR of two independent 64-bit hashes of each turn and its place.
 _HALVES = ("high", "low")
@@ -44,34 +44,34 @@ def format_chats(
     the code points of each trained turn with its closing, for a loss mask. Of equal
     conversations the smallest id stays, and `n_copies` counts them.
 
-    A part holds the turns whose numbers lie in one range of `part_turns`. Most conversations
-    are all in part 0; a giant one comes in parts that concatenate, and no task holds it whole.
+    A part holds up to `part_turns` turns. Most conversations are all in part 0; a giant one comes
+    in parts that concatenate, and no task holds it whole.
 
     A null text is empty. Roles are trimmed and lowered, and a blank or null one is the template's
-    `missing_role`. Rows with a null id are one conversation. Null turn numbers come first, and
-    equal ones are ordered by role and digest. Repeated rows count once, other columns are
+    `missing_role`. Rows with a null id are one conversation. Turn numbers only give the order:
+    null comes first, and ties go by role and digest. Repeated rows count once, other columns are
     ignored, and an empty table gives an empty result.
     """
     role = F.coalesce(
         F.nullif(F.lower(F.trim(whole_text("role"))), F.lit("")), F.lit(template.missing_role)
     )
-    part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / part_turns)
     # Inside a struct, a null id joins like any other.
     turns = turns.select(
         F.struct("conv_id").alias("chat"),
-        part.alias("part"),
         F.struct("turn", role.alias("role"), digest(whole_text()).alias("digest")).alias("order"),
         whole_text().alias("text"),
     )
     with workspace(turns.sparkSession, "chat-prefixes") as scratch:
-        prefixes = scratch.save(_prefix_hashes(turns.drop("text").distinct()))
-        maximal = _maximal(prefixes)
-        parts = prefixes.select("chat", "part").distinct().join(maximal, "chat")
-        kept = materialize(parts, "maximal-chats")
+        placed = _with_places(turns.drop("text").distinct(), scratch)
+        placed = scratch.save(placed.withColumn("part", F.floor(F.col("place") / part_turns)))
+        prefixes = scratch.save(_prefix_hashes(placed))
+        parts = placed.select("chat", "part").distinct().join(_maximal(prefixes), "chat")
+        kept = materialize(placed.join(parts, ["chat", "part"]), "maximal-chats")
 
-    ordered = F.sort_array(F.collect_set(F.struct("order", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct("order", "text")))
     return (
-        turns.join(kept, ["chat", "part"])
+        turns.dropDuplicates(["chat", "order"])
+        .join(kept, ["chat", "order"])
         .groupBy("chat", "part", "n_copies")
         .agg(F.transform(ordered, lambda turn: _render(turn, template)).alias("turns"))
         .select(
@@ -85,12 +85,22 @@ def format_chats(
     )
 
 
+def _with_places(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number each conversation's turns from 0. A giant one spreads over many sorted slabs."""
+    ranged = turns.repartitionByRange("chat", "order")
+    slabs = scratch.save(ranged.withColumn("slab", F.spark_partition_id()))
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("chat").orderBy("slab"))
+    offsets = slabs.groupBy("chat", "slab").agg((so_far - F.count("*")).alias("offset"))
+    in_slab = F.row_number().over(Window.partitionBy("chat", "slab").orderBy("order")) - 1
+    place = (F.col("offset") + in_slab).alias("place")
+    return slabs.join(offsets, ["chat", "slab"]).select("chat", "order", place)
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """The hash of the `prefix` that each turn ends, and whether that `is_whole`."""
-    in_part = Window.partitionBy("chat", "part").orderBy("order")
-    place = F.row_number().over(in_part)
+    in_part = Window.partitionBy("chat", "part").orderBy("place")
     hashed = turns.withColumns(
-        {h: F.xxhash64(F.lit(h), "part", place, "order.role", "order.digest") for h in _HALVES}
+        {h: F.xxhash64(F.lit(h), "place", "order.role", "order.digest") for h in _HALVES}
     )
     in_chat = Window.partitionBy("chat").orderBy("part")
     parts = hashed.groupBy("chat", "part").agg(*(F.bit_xor(h).alias(h) for h in _HALVES))
@@ -103,9 +113,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     rolled = (F.bit_xor(h).over(in_part).bitwiseXOR(F.col(f"carried_{h}")) for h in _HALVES)
     return hashed.join(carried, ["chat", "part"]).select(
         "chat",
-        "part",
         F.array(*rolled).alias("prefix"),
-        (F.col("is_last_part") & F.isnull(F.lead("order").over(in_part))).alias("is_whole"),
+        (F.col("is_last_part") & F.isnull(F.lead("place").over(in_part))).alias("is_whole"),
     )
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart.llm.chat import ChatTemplate, format_chats
+from tests.llm import brute_force
 from tests.llm.corpora import assert_same, table
 
 PLAIN = ChatTemplate(opening="", after_role=":", closing=";", markers=(), trained_roles=("b",))
@@ -51,3 +52,12 @@ def test_nulls_ties_repeats_gaps_and_stray_columns(spark):
     logged = logged.withColumns(dict.fromkeys(["part", "chat", "order", "n_turns"], F.lit("stray")))
     expected = [(1, 3, f"unknown:;a:{long};b:tie;"), (3, 2, "a:x;b:y;"), (None, 1, "b:x;")]
     assert_same(format_chats(logged, PLAIN).select("conv_id", "n_turns", "text"), expected)
+
+
+def test_a_giant_conversation_of_tied_turns_comes_in_bounded_parts(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, number % 2, "ab"[number % 2], str(number)) for number in range(250)]
+    parts = sorted(format_chats(table(spark, "conversations", rows), PLAIN, 100).collect())
+    assert [(part.part, part.n_turns) for part in parts] == [(0, 100), (1, 100), (2, 50)]
+    rows.sort(key=lambda row: (row[1], brute_force.sha256(row[3])))
+    assert "".join(part.text for part in parts) == "".join(f"{row[2]}:{row[3]};" for row in rows)
