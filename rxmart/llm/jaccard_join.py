@@ -161,15 +161,24 @@ def _shape_classes(
         .agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots"))
         .withColumn("root", F.array_min("roots"))
     )
-    merged = scratch.save(connected_components(linked.select("root", F.explode("roots")), scratch))
-    least = merged.groupBy("component").agg(F.min("node").alias("least"))
-    roots = merged.join(least, "component").select(F.col("node").alias("root"), "least")
-    leader = F.coalesce("least", "root", F.when(F.col("twins_link"), F.col("name")))
-    return shapes.join(linked.join(roots, "root", "left"), "name", "left").select(
+    roots = scratch.save(_merged_roots(linked, scratch))
+    linked = lookup(linked, F.col("root"), roots, "merged", spread=F.col("name"))
+    leader = F.coalesce("merged.least", "root", F.when(F.col("twins_link"), F.col("name")))
+    return shapes.join(linked, "name", "left").select(
         "shape", "n_rows", "n_docs", "twins_link", "n_links", leader.alias("leader")
     )
 
 
+def _merged_roots(linked: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each `root`: its shapes, and the `least` root of its class if it meets any other."""
+    nodes = scratch.save(connected_components(linked.select("root", F.explode("roots")), scratch))
+    members = F.count("*").alias("n_rows")
+    classes = scratch.save(nodes.groupBy("component").agg(members, F.min("node").alias("least")))
+    named = lookup(nodes, F.col("component"), classes, "class", spread=F.col("node"))
+    named = named.select(F.col("node").alias("root"), "class.least")
+    return linked.groupBy("root").agg(members).join(named, "root", "left")
+
+
 def _tiles(shapes: DataFrame, part_shapes: int, scratch: Scratch) -> DataFrame:
     """Each shape in every tile of its homes. A tile is the parts `low` and `high` of home `at`."""
     visits = shapes.withColumn("at", F.explode(F.array_distinct("home")))

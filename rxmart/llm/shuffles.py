@@ -12,6 +12,8 @@ from rxmart.llm.columns import spare_name
 from rxmart.operators.lookups import shuffle_partitions
 from rxmart.storage.scratch import Scratch
 
+# Salts fall on partitions at random, so each must be a small part of one for the load to be even.
+_SALTS_PER_PARTITION = 16
 _FEWEST_ROWS_PER_SALT = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -42,9 +44,10 @@ def hot_salts(counts: DataFrame) -> DataFrame:
     `counts` starts with a unique key and has its `n_rows`. The result has fewer than twice as
     many rows as there are shuffle partitions, so it is safe to broadcast.
     """
-    share = total(counts, "n_rows") // (2 * shuffle_partitions(counts)) + 1
-    salts = F.ceil(F.col("n_rows") / max(share, _FEWEST_ROWS_PER_SALT))
-    return F.broadcast(counts.where(salts > 1).select(counts[0], salts.alias("salts")))
+    partition = total(counts, "n_rows") / shuffle_partitions(counts)
+    salts = F.ceil(F.col("n_rows") / max(partition / _SALTS_PER_PARTITION, _FEWEST_ROWS_PER_SALT))
+    hot = counts.where((F.col("n_rows") > partition / 2) & (salts > 1))
+    return F.broadcast(hot.select(counts[0], salts.alias("salts")))
 
 
 def deal(rows: DataFrame, hot: DataFrame, key: str, salt: str, spread: Column) -> DataFrame:
