@@ -1,26 +1,28 @@
 """Quality rules, in Spark's built-in functions alone.
 
 Beside counts of words and repetition, a document is judged by how much likelier its hashed
-unigrams and bigrams are under trusted text than under the raw corpus. That is the importance
-weight of Xie et al., "Data Selection for Language Models via Importance Resampling" (2023),
-here divided by the length and cut at a threshold instead of sampled.
+n-grams are under trusted text than under the raw corpus. That is the importance weight of Xie et
+al., "Data Selection for Language Models via Importance Resampling" (2023), here divided by the
+length and cut at a threshold instead of sampled.
+
+Each word gives three n-grams: itself, the pair that it ends, and its last two characters. Endings
+are few enough to stand out in their buckets, and show the punctuation that marks much junk.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.columns import WORD, let, matches, whole_text, with_fields
+from rxmart.llm.columns import let, spare_name, whole_text, with_fields
+from rxmart.llm.words import doubling_steps
 from rxmart.operators.lookups import MAX_BROADCAST_KEYS
 
-# Runs of ASCII punctuation are tokens of their own: they say much about junk.
-_TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|\p{Punct}+"
-
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -38,18 +40,15 @@ class NgramRatio:
 
     weights: tuple[float, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean weight of a text's n-grams, or 0 if it has none."""
+    def total(self, items: Column, hashed: Callable[[Column], Column] = lambda it: it) -> Column:
+        """The summed weights of an array of n-grams."""
         # Spark folds this into one constant, where a list literal would be a node per weight.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
-        def add(so_far: Column, ngram: Column) -> Column:
-            return so_far + weights[F.pmod(ngram, len(self.weights))]
+        def add(so_far: Column, item: Column) -> Column:
+            return so_far + weights[F.pmod(hashed(item), len(self.weights))]
 
-        return let(
-            _hashed_ngrams(text),
-            lambda grams: F.aggregate(grams, F.lit(0.0), add) / F.greatest(F.size(grams), F.lit(1)),
-        )
+        return F.aggregate(items, F.lit(0.0), add)
 
 
 def fit_ngram_ratio(
@@ -64,10 +63,17 @@ def fit_ngram_ratio(
     marked = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     if trusted.count() <= MAX_BROADCAST_KEYS:
         marked = F.broadcast(marked)
+    # The n-grams of `_hash_words`, but as rows, which Spark can count in compiled code.
+    word, before = F.col("word"), F.get("words", F.col("place") - 1)
+    pair = F.xxhash64(F.when(F.isnotnull(before), F.xxhash64(before)), F.xxhash64(word))
+    ngrams = F.array(F.xxhash64(word), pair, _ending(word))
     counts = (
         docs.select("doc_id", "text")
         .join(marked, "doc_id", "left")
-        .select("trusted", F.explode(_hashed_ngrams(whole_text())).alias("ngram"))
+        .select("trusted", _words(whole_text()).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .where(F.isnotnull(word))
+        .select("trusted", F.explode(ngrams).alias("ngram"))
         .groupBy(F.pmod("ngram", buckets).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
         .collect()
@@ -90,74 +96,83 @@ def apply_quality_rules(
     - `n_dup_lines`: lines with a word that equal an earlier line;
     - `n_repeat_words`: words in a window that occurs twice or more in the text;
     - `base_failed`: too few words, or too many repeated ones, as for a null or empty text;
-    - `log_ratio`: the model's score, and `kept`: neither failed nor scored below the limit.
+    - `log_ratio`: the mean weight of the n-grams, or 0 without any;
+    - `kept`: neither failed nor scored below the limit.
 
     Nulls, repeated rows, empty tables and clashing names follow the package's rules.
     """
-
-    def measure(text: Column, words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": let(lines, _duplicates),
-            "n_repeat_words": _repeat_words(words, limits.repeat_window),
-        }
-        return F.struct(
-            *(count.cast("long").alias(name) for name, count in counts.items()),
-            model.score(text).alias("log_ratio"),
-        )
-
-    measures = let(whole_text(), lambda text: let(matches(text, WORD), lambda w: measure(text, w)))
+    # Spark compiles only what stands outside of lambdas, so the steps are columns of their own.
+    names = spare_name(docs, "words"), spare_name(docs, "hashed")
+    text, words, hashed = whole_text(), *map(F.col, names)
+    docs = docs.withColumn(names[0], _words(text))
+    docs = docs.withColumn(names[1], _hash_words(words, model, limits.repeat_window))
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_dup_lines": let(lines, _duplicates),
+        "n_repeat_words": _repeat_words(hashed.windows, limits.repeat_window),
+    }
+    measures = F.struct(
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        (hashed.weight / F.greatest(3 * F.size(words), F.lit(1))).alias("log_ratio"),
+    )
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     )
-    return with_fields(docs, measures).withColumns(
-        {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= limits.min_log_ratio)}
-    )
+    kept = ~failed & (F.col("log_ratio") >= limits.min_log_ratio)
+    measured = with_fields(docs, measures).drop(*names)
+    return measured.withColumns({"base_failed": failed, "kept": kept})
+
+
+def _words(text: Column) -> Column:
+    """Splitting at a single character is far cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
-def _hash_each(items: Column) -> Column:
-    return F.transform(items, lambda item: F.xxhash64(item))
+def _ending(word: Column) -> Column:
+    return F.xxhash64(F.substring(word, -2, 2), F.lit("ending"))
 
 
 def _hash_pairs(hashes: Column, distance: int) -> Column:
-    """A hash of each item together with the one `distance` later."""
+    """A hash of each item together with the one `distance` before it, if there is one."""
+    return let(
+        hashes, lambda it: F.transform(it, lambda own, i: F.xxhash64(F.get(it, i - distance), own))
+    )
 
-    def pairs(items: Column) -> Column:
-        later = F.slice(items, 1 + distance, F.greatest(F.size(items) - distance, F.lit(0)))
-        return F.transform(later, lambda item, place: F.xxhash64(items[place], item))
 
-    return let(hashes, pairs)
+def _hash_words(words: Column, model: NgramRatio, width: int) -> Column:
+    """The `weight` of the words' n-grams, and a hash of the `windows` that end at each word.
+
+    The windows that the text's start cuts short differ in length, and so never repeat.
+    """
 
+    def results(ones: Column, pairs: Column) -> Column:
+        windows = ones if width == 1 else pairs
+        for step in list(doubling_steps(width))[1:]:
+            windows = _hash_pairs(windows, step)
+        weight = model.total(ones) + model.total(pairs) + model.total(words, _ending)
+        return F.struct(weight.alias("weight"), windows.alias("windows"))
 
-def _hashed_ngrams(text: Column) -> Column:
-    return let(_hash_each(matches(text, _TOKEN)), lambda ones: F.concat(ones, _hash_pairs(ones, 1)))
+    each = F.transform(words, lambda word: F.xxhash64(word))
+    return let(each, lambda ones: let(_hash_pairs(ones, 1), lambda pairs: results(ones, pairs)))
 
 
 def _duplicates(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _repeat_words(words: Column, width: int) -> Column:
-    windows, covered = _hash_each(words), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        windows, covered = _hash_pairs(windows, step), covered + step
-
-    def words_covered(starts: Column) -> Column:
+def _repeat_words(windows: Column, width: int) -> Column:
+    def words_covered(places: Column) -> Column:
         # Each window adds its words up to the next one; `least` ignores the null after the last.
-        added = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
+        added = F.transform(places, lambda at, i: F.least(F.get(places, i + 1) - at, F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda so_far, more: so_far + more)
 
-    return let(
-        windows,
-        lambda hashes: F.when(_duplicates(hashes) == 0, 0).otherwise(
-            let(_places_of_repeats(hashes), words_covered)
-        ),
-    )
+    covered = let(_places_of_repeats(windows), words_covered)
+    return F.when(_duplicates(windows) > 0, covered).otherwise(0)
 
 
 def _places_of_repeats(hashes: Column) -> Column:
