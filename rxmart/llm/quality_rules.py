@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from rxmart.llm.columns import let, spare_name, whole_text, with_fields
 from rxmart.llm.words import doubling_steps
-from rxmart.operators.lookups import MAX_BROADCAST_KEYS
+
+# About 120 MB as a broadcast. More trusted ids than this are joined by a shuffle.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def fit_ngram_ratio(
     nothing. With no trusted text every weight is 0. A null id is never trusted.
     """
     marked = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    if trusted.count() <= MAX_BROADCAST_KEYS:
+    if trusted.count() <= _MAX_BROADCAST_IDS:
         marked = F.broadcast(marked)
     # The n-grams of `_hash_words`, but as rows, which Spark can count in compiled code.
     word, before = F.col("word"), F.get("words", F.col("place") - 1)
