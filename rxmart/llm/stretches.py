@@ -8,8 +8,8 @@ other windows get a *family*, which depends on their words alone:
 - if the anchor is rare, the first segment of text that has it, so that a long copied passage
   stays in one piece;
 - if it is common, the anchor itself;
-- if it is everywhere, the window's own hash, so that the many surroundings of a piece of
-  boilerplate scatter.
+- if that family has too much distinct text, as the many surroundings of a piece of boilerplate
+  can, the window's own hash.
 
 Every family is thus bounded in its distinct text, however often a passage occurs.
 """
@@ -23,10 +23,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.llm.batches import blocks, nest, run_starts
+from rxmart.llm.columns import let
 from rxmart.llm.shuffles import lookup
 from rxmart.llm.words import Words, doubling_steps, window_hashes, window_starts
 from rxmart.storage.scratch import Scratch
@@ -34,10 +35,10 @@ from rxmart.storage.scratch import Scratch
 _RARE = 32
 _SEGMENT_ANCHORS = 128
 _STRETCH_WINDOWS = 2048
-_BY_WINDOW = 0
 
 _ANCHORS = "key binary, anchor array<long>, times array<long>"
 _STRETCHES = "key binary, copies long, first_word long, n_words long, family long, text string"
+_PIECE = ("first_word", "n_words", "family", "text")
 
 
 def find_anchors(texts: DataFrame, width: int) -> DataFrame:
@@ -45,24 +46,20 @@ def find_anchors(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(partial(_list_anchors, width), _ANCHORS)
 
 
-def cut_stretches(
-    texts: DataFrame, anchors: DataFrame, width: int, ubiquitous: int, scratch: Scratch
-) -> DataFrame:
+def cut_stretches(texts: DataFrame, anchors: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Each run of a distinct text's windows that share a `family`, with its words as `text`.
 
     A stretch has the `key` and the number of `copies` of its text, its `first_word` there, and
-    its `n_words`. An anchor that occurs more than `ubiquitous` times counts as everywhere.
+    its `n_words`.
     """
     # A short hash of the key will do here: a text ignores anchors that it does not have.
     holder = F.xxhash64("key")
-    uses = anchors.select(holder.alias("holder"), F.posexplode(F.arrays_zip("anchor", "times")))
+    uses = anchors.withColumn("holder", holder)
+    uses = uses.select("holder", F.posexplode(F.arrays_zip("anchor", "times")))
     uses = uses.select("holder", "pos", "col.anchor", "col.times")
     times = F.sum("times")
-    family = (
-        F.when(times > ubiquitous, _BY_WINDOW)
-        .when(times > _RARE, F.col("anchor"))
-        .otherwise(F.min(F.col("holder").bitwiseXOR(F.floor(F.col("pos") / _SEGMENT_ANCHORS))))
-    )
+    segment = F.col("holder").bitwiseXOR(F.floor(F.col("pos") / _SEGMENT_ANCHORS))
+    family = F.when(times > _RARE, F.col("anchor")).otherwise(F.min(segment))
     repeated = scratch.save(
         uses.groupBy("anchor")
         .agg(F.count("*").alias("n_rows"), times.alias("times"), family.alias("family"))
@@ -73,11 +70,35 @@ def cut_stretches(
         .groupBy("holder")
         .agg(F.collect_set(F.struct("anchor", "found.family")).alias("routes"))
     )
-    # Copies are counted apart from the texts, so that these are shuffled once, by holder.
     copies = anchors.groupBy("key").agg(F.count("*").alias("copies"))
     wanted = copies.withColumn("holder", holder).join(routes, "holder").drop("holder")
     routed = texts.dropDuplicates(["key"]).join(wanted, "key")
-    return routed.mapInArrow(partial(_cut_blocks, width), _STRETCHES)
+    return scratch.save(routed.mapInArrow(partial(_cut_blocks, width), _STRETCHES))
+
+
+def split_crowded(stretches: DataFrame, width: int, max_words: int, scratch: Scratch) -> DataFrame:
+    """Break the families with over `max_words` of distinct text into one family per window."""
+    distinct = stretches.groupBy("family", F.xxhash64("text"), "n_words").count()
+    families = scratch.save(
+        distinct.groupBy("family").agg(
+            F.sum("count").alias("n_rows"), (F.sum("n_words") > max_words).alias("crowded")
+        )
+    )
+    if families.where("crowded").isEmpty():
+        return stretches
+
+    def windows(words: Column) -> Column:
+        def window(at: Column) -> Column:
+            text = F.array_join(F.slice(words, at + 1, width), " ")
+            values = F.col("first_word") + at, F.lit(width).cast("long"), F.xxhash64(text), text
+            return F.struct(*(value.alias(name) for value, name in zip(values, _PIECE)))
+
+        return F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
+
+    marked = lookup(stretches, F.col("family"), families, "found", spread=F.col("key"))
+    pieces = F.when(F.col("found.crowded"), let(F.split("text", " "), windows))
+    pieces = pieces.otherwise(F.array(F.struct(*_PIECE)))
+    return scratch.save(marked.select("key", "copies", F.inline(pieces)))
 
 
 def _anchored_windows(
@@ -111,33 +132,27 @@ def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for block in (block for batch in batches for block in blocks(batch)):
         words = Words(block["text"])
         rows, firsts, ends, families = _stretch_ranges(words, block["routes"], width)
-        # Scattered windows overlap, and can hold many times the words of their block.
-        groups = run_starts(np.cumsum(ends - firsts) // max(len(words.starts), 1))
-        for chosen in np.split(np.arange(len(rows)), groups[1:]):
-            row, first, end = rows[chosen], firsts[chosen], ends[chosen]
-            ranges = zip(words.starts[first].tolist(), words.ends[end - 1].tolist())
-            spaced = [b" ".join(words.data[begin:stop].split()) for begin, stop in ranges]
-            yield pa.record_batch(
-                {
-                    "key": block["key"].take(row),
-                    "copies": block["copies"].take(row),
-                    "first_word": first - words.bounds[row],
-                    "n_words": end - first,
-                    "family": families[chosen],
-                    "text": pa.array(spaced, pa.string()),
-                }
-            )
+        ranges = zip(words.starts[firsts].tolist(), words.ends[ends - 1].tolist())
+        spaced = [b" ".join(words.data[begin:stop].split()) for begin, stop in ranges]
+        yield pa.record_batch(
+            {
+                "key": block["key"].take(rows),
+                "copies": block["copies"].take(rows),
+                "first_word": firsts - words.bounds[rows],
+                "n_words": ends - firsts,
+                "family": families,
+                "text": pa.array(spaced, pa.string()),
+            }
+        )
 
 
 def _stretch_ranges(words: Words, routes: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     """The text, first word, end word and family of each stretch of a block."""
-    hashes, owners = words.hashes(), words.owners()
-    starts, anchors, _ = _anchored_windows(hashes, owners, width)
+    owners = words.owners()
+    starts, anchors, _ = _anchored_windows(words.hashes(), owners, width)
     known = pa.Table.from_struct_array(pc.list_flatten(routes)).to_pandas().drop_duplicates()
     route = pd.Index(known.anchor).get_indexer(anchors)
     starts, families = starts[route >= 0], known.family.to_numpy()[route[route >= 0]]
-    if (scattered := families == _BY_WINDOW).any():
-        families[scattered] = window_hashes(hashes, width).view(np.int64)[starts[scattered]]
 
     number = np.arange(len(starts))
     runs = run_starts(starts - number, owners[starts], families)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rxmart.llm.batches import blocks, map_texts, run_starts
 from rxmart.llm.columns import digest, spare_name, whole_text, with_fields
 from rxmart.llm.shuffles import lookup, total, workspace
-from rxmart.llm.stretches import cut_stretches, find_anchors
+from rxmart.llm.stretches import cut_stretches, find_anchors, split_crowded
 from rxmart.llm.suffix_automaton import RepeatAutomaton
 from rxmart.llm.words import Words, merge_spans
 from rxmart.operators.lookups import shuffle_partitions
@@ -40,13 +40,13 @@ class ShardSizes:
     """Bounds on memory, which never change the result.
 
     Building an automaton takes about 500 bytes per word, and a finished one 56 at most. A shard
-    aims at `shard_words`, and may get up to `ubiquitous` occurrences of one anchor on top. The
-    automata are broadcast if the whole reference has at most `broadcast_words`. Otherwise a task
-    streams about `slice_words` past its own copy of one.
+    aims at `shard_words`, and is made of families of at most `family_words`. The automata are
+    broadcast if the whole reference has at most `broadcast_words`. Otherwise a task streams about
+    `slice_words` past its own copy of one.
     """
 
     shard_words: int = 100_000
-    ubiquitous: int = 8192
+    family_words: int = 250_000
     broadcast_words: int = 2_000_000
     slice_words: int = 200_000
 
@@ -69,9 +69,10 @@ def remove_repeats(
     texts = docs.select(key.alias("key"), whole_text().alias("text"))
     with workspace(docs.sparkSession, "repeats") as scratch:
         anchors = scratch.save(find_anchors(texts, min_words))
-        stretches = cut_stretches(texts, anchors, min_words, sizes.ubiquitous, scratch)
+        stretches = cut_stretches(texts, anchors, min_words, scratch)
+        stretches = split_crowded(stretches, min_words, sizes.family_words, scratch)
         spans = (
-            _match_stretches(scratch.save(stretches), min_words, sizes, scratch)
+            _match_stretches(stretches, min_words, sizes, scratch)
             .groupBy("key")
             .agg(F.collect_list(F.array("first_word", "end_word")).alias("spans"))
         )

@@ -47,7 +47,7 @@ def repetitive_docs():
     "sizes",
     [
         ShardSizes(shard_words=5000),
-        ShardSizes(shard_words=5000, ubiquitous=50, broadcast_words=0, slice_words=2000),
+        ShardSizes(shard_words=5000, family_words=400, broadcast_words=0, slice_words=2000),
     ],
     ids=["broadcast", "joined and scattered"],
 )
