@@ -12,6 +12,8 @@ import xxhash
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
+_SHORT_WORD = 64
+
 
 class Words:
     """The words of some texts, numbered across all of them.
@@ -42,9 +44,19 @@ class Words:
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
     def hashes(self) -> np.ndarray:
-        coded = self.array().dictionary_encode()
-        distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. Short ones are hashed side by side, eight bytes a step."""
+        lengths = self.ends - self.starts
+        eight_from = np.ndarray(len(self.data), "<u8", self.data + bytes(7), strides=(1,))
+        hashes, pending = mix(lengths), np.flatnonzero(lengths <= _SHORT_WORD)
+        for done in range(0, _SHORT_WORD, 8):
+            unread = lengths[pending] - done
+            surplus_bits = (8 * np.maximum(8 - unread, 0)).view(np.uint64)
+            read = eight_from[self.starts[pending] + done] << surplus_bits
+            hashes[pending] = mix(hashes[pending] ^ read)
+            pending = pending[unread > 8]
+        for word in np.flatnonzero(lengths > _SHORT_WORD):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
     def char_spans(self, text: int, spans: list[tuple[int, int]]) -> list[list[int]]:
         """Map ranges of one text's own words to ranges of its code points. Ends are exclusive."""
