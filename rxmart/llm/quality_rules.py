@@ -42,15 +42,9 @@ class NgramRatio:
 
     weights: tuple[float, ...]
 
-    def total(self, items: Column, hashed: Callable[[Column], Column] = lambda it: it) -> Column:
-        """The summed weights of an array of n-grams."""
+    def as_array(self) -> Column:
         # Spark folds this into one constant, where a list literal would be a node per weight.
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-
-        def add(so_far: Column, item: Column) -> Column:
-            return so_far + weights[F.pmod(hashed(item), len(self.weights))]
-
-        return F.aggregate(items, F.lit(0.0), add)
+        return F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
 
 
 def fit_ngram_ratio(
@@ -152,11 +146,21 @@ def _hash_words(words: Column, model: NgramRatio, width: int) -> Column:
     The windows that the text's start cuts short differ in length, and so never repeat.
     """
 
+    def weigh(items: Column, hashed: Callable[[Column], Column] = lambda it: it) -> Column:
+        def total(weights: Column) -> Column:
+            def add(so_far: Column, item: Column) -> Column:
+                return so_far + weights[F.pmod(hashed(item), len(model.weights))]
+
+            return F.aggregate(items, F.lit(0.0), add)
+
+        # Rows given from memory are evaluated before constants are folded.
+        return let(model.as_array(), total)
+
     def results(ones: Column, pairs: Column) -> Column:
         windows = ones if width == 1 else pairs
         for step in list(doubling_steps(width))[1:]:
             windows = _hash_pairs(windows, step)
-        weight = model.total(ones) + model.total(pairs) + model.total(words, _ending)
+        weight = weigh(ones) + weigh(pairs) + weigh(words, _ending)
         return F.struct(weight.alias("weight"), windows.alias("windows"))
 
     each = F.transform(words, lambda word: F.xxhash64(word))
