@@ -132,14 +132,16 @@ def load_in_stages(
         inputs = live if months is None else live.over(_narrowed(live.source, months))
         if readers > 1:
             inputs = inputs.holding({DOCUMENTS: scratch.save(inputs.table(DOCUMENTS))})
+        load_tables(inputs, store, first, months, marks)
+
         # Snapshots cover all history, so the documents of a few months will not do for them.
-        whole, published = inputs if months is None else live, []
-        for due in (first, *later):
-            if due is not first and due:
-                inputs = whole.holding({table: store.read(table) for table in published})
+        whole = inputs if months is None else live
+        published = list(first)
+        for due in filter(None, later):
+            inputs = whole.holding({table: store.read(table) for table in published})
             load_tables(inputs, store, due, months, marks)
             published += due
-        log.info("published %s", ", ".join(table.name for table in published))
+    log.info("published %s", ", ".join(table.name for table in published))
 
 
 def _month_checksums(source: Source) -> dict[str, int]:
