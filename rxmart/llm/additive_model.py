@@ -15,9 +15,9 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """`rounds` trees of `depth` are fitted per term, and the `pairs` best pairs get a term."""
+    """Each term gets a tree of `depth` in each of `cycles`, and the best `pairs` get a term."""
 
-    rounds: int = 100
+    cycles: int = 100
     learning_rate: float = 0.05
     depth: int = 2
     bins: int = 64
@@ -107,9 +107,9 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 def _boost(
     terms: list[Term], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, how: Boosting
 ) -> None:
-    """Go round the terms, adding a small tree to each one's table and to `log_odds`."""
+    """Cycle through the terms, adding a small tree to each one's table and to `log_odds`."""
     indexed = [(term, term.cells(rows)) for term in terms]
-    for _ in range(how.rounds):
+    for _ in range(how.cycles):
         for term, cells in indexed:
             residual, curvature = (term.histogram(cells, s) for s in _slopes(labels, log_odds))
             step = how.learning_rate * _tree(residual, curvature, how.depth, how.ridge)

@@ -44,7 +44,9 @@ def find_contamination(
     - `item_ids`: the distinct items found, as sorted strings; a null id is the empty string;
     - `spans`: each stretch of hit words, in words and in code points of the original text.
 
-    Null and empty texts have no words, on either side. The package's other rules hold.
+    Null and empty texts have no words, on either side, and long ones are read whole. Repeated items
+    count once. Null ids and repeated documents pass through, an empty table stays empty, an empty
+    benchmark hits nothing, and the new columns replace any of the same name.
 
     Documents are not shuffled. The automaton takes about 500 times the bytes of its items in each
     task, so a benchmark of more than `automaton_bytes` is dealt into parts of about that size,

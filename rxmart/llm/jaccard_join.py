@@ -50,7 +50,8 @@ def jaccard_classes(
 
     A null or wordless text links with nothing, and its component is its own id. Repeated rows
     link with each other. A null id takes part, but names a component only if no other id can.
-    The package's other rules hold.
+    Long texts are read whole, an empty table stays empty, and the new columns replace any of the
+    same name.
     """
     into = spare_name(docs, "class")
     classes = _text_classes(docs, width, threshold, part_shapes)

@@ -42,8 +42,10 @@ def scan_licenses(
 
     Words are runs of ASCII letters and digits and of all other scripts, with A-Z lowered. A match
     has its `label`, its `score` (the share of the template's weight found, from `min_score` to
-    1), and its range in words and in code points. Matches may overlap. A null or empty text has
-    none, and the package's other rules hold.
+    1), and its range in words and in code points. Matches may overlap.
+
+    A null or empty text has no match, and a long one is read whole. Null ids and repeated rows pass
+    through, an empty table stays empty, and the new columns replace any of the same name.
 
     Without `idf`, a first scan takes it from all the documents. They are never shuffled.
     """

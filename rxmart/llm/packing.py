@@ -50,8 +50,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 8192
     `pool_pieces`; each pool is packed by best fit and improved by exchanges, in a task that sees
     only lengths. A pool's last bin wastes half a sequence on average, however large the corpus.
 
-    Sequence ids are not consecutive. Pieces of equal length are taken in the order of their ids.
-    A length that is null, or not from 1 to `capacity`, is an error. The package's rules hold.
+    Sequence ids are not consecutive, and the pools depend on how the input is partitioned. Pieces
+    of equal length are taken in the order of their ids, null last, and repeated rows each get a
+    place. A length that is null, or not from 1 to `capacity`, is an error. An empty table stays
+    empty, and the new columns replace any of the same name.
     """
     number, placed = spare_name(pieces, "number"), spare_name(pieces, "placed")
     # Once saved, the numbers stay with their rows whatever is recomputed.

@@ -57,8 +57,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add `score`, the probability of label 1 given the text alone, and `predicted`, 0 or 1.
 
-    A score of exactly 0.5 predicts 1. Null and empty texts get one score, that of no words. The
-    package's other rules hold, and nothing is shuffled.
+    A score of exactly 0.5 predicts 1. Null and empty texts get one score, that of no words, and
+    long ones are read whole. Null ids and repeated rows pass through, an empty table stays empty,
+    and the new columns replace any of the same name.
     """
     score = map_texts(lambda texts: model.probability(text_features(texts)), "double", whole_text())
     scored = with_fields(docs, F.struct(score.alias("score")))

@@ -95,7 +95,8 @@ def apply_quality_rules(
     - `log_ratio`: the mean weight of the n-grams, or 0 without any;
     - `kept`: neither failed nor scored below the limit.
 
-    Nulls, repeated rows, empty tables and clashing names follow the package's rules.
+    Long texts are read whole. Null ids and repeated rows pass through, an empty table stays empty,
+    and the new columns replace any of the same name.
     """
     # Spark compiles only what stands outside of lambdas, so the steps are columns of their own.
     names = spare_name(docs, "words"), spare_name(docs, "hashed")

@@ -70,7 +70,8 @@ def scan_secrets(docs: DataFrame, test: RandomnessTest = RandomnessTest()) -> Da
     - `access`: a cloud access key id; `hex`: 24 or more lower-case hex digits;
     - `random`: a string that fails the `test` and is not already inside one of those.
 
-    A null or empty text has none. The package's other rules hold, and nothing is shuffled.
+    A null or empty text has none, and a long one is read whole. Null ids and repeated rows pass
+    through, an empty table stays empty, and a column named `secrets` is replaced.
     """
     scanner = _Scanner(test, ship_vocabulary(docs.sparkSession, test.vocabulary))
     schema = "array<struct<kind string, start long, end long>>"

@@ -32,7 +32,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, resolution: int = 1024) ->
     A group that is larger than the other shards need to be gets a shard alone, and the rest stay
     even. With fewer groups than shards, the last shards are empty. Null and empty texts are one
     group. Rows that tie on text and id take neighbouring slots in no set order; otherwise the
-    result does not depend on how the input is partitioned. The package's other rules hold.
+    result does not depend on how the input is partitioned. Null ids pass through, an empty table
+    stays empty, and the new columns replace any of the same name.
 
     `resolution` bounds what the search collects, to that many rows per shard and pass.
     """

@@ -38,7 +38,22 @@ def total(rows: DataFrame, amount: str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def hot_salts(counts: DataFrame) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: Column, table: DataFrame, into: str, spread: Column, how: str = "left"
+) -> DataFrame:
+    """Add to each row, as the struct `into`, the row of `table` that has its key.
+
+    `table` starts with its unique key and counts in `n_rows` the rows that have it. It is read
+    several times, so it should be a saved table.
+    """
+    on = [spare_name(rows, "key"), spare_name(rows, "salt")]
+    hot = _hot_salts(table)
+    packed = table.select(table[0].alias(on[0]), F.struct(*table.columns[1:]).alias(into))
+    dealt = _deal(rows.withColumn(on[0], key), hot, *on, spread)
+    return dealt.join(_replicate(packed, hot, *on), on, how).drop(*on)
+
+
+def _hot_salts(counts: DataFrame) -> DataFrame:
     """The keys that fill over half a partition, and the number of salts that each needs.
 
     `counts` starts with a unique key and has its `n_rows`. The result has fewer than twice as
@@ -50,28 +65,13 @@ def hot_salts(counts: DataFrame) -> DataFrame:
     return F.broadcast(hot.select(counts[0], salts.alias("salts")))
 
 
-def deal(rows: DataFrame, hot: DataFrame, key: str, salt: str, spread: Column) -> DataFrame:
+def _deal(rows: DataFrame, hot: DataFrame, key: str, salt: str, spread: Column) -> DataFrame:
     """Give each row one of its key's salts, by `spread` and, for equal rows, by partition."""
     drawn = F.pmod(F.xxhash64(spread, F.spark_partition_id()), F.coalesce(salt, F.lit(1)))
     return rows.join(hot.toDF(key, salt), key, "left").withColumn(salt, drawn)
 
 
-def replicate(table: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
+def _replicate(table: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
     """Copy each row once for every salt of its key."""
     every = F.explode(F.sequence(F.lit(0), F.coalesce(salt, F.lit(1)) - 1))
     return table.join(hot.toDF(key, salt), key, "left").withColumn(salt, every)
-
-
-def lookup(
-    rows: DataFrame, key: Column, table: DataFrame, into: str, spread: Column, how: str = "left"
-) -> DataFrame:
-    """Add to each row, as the struct `into`, the row of `table` that has its key.
-
-    `table` starts with its unique key and counts in `n_rows` the rows that have it. It is read
-    several times, so it should be a saved table.
-    """
-    on = [spare_name(rows, "key"), spare_name(rows, "salt")]
-    hot = hot_salts(table)
-    packed = table.select(table[0].alias(on[0]), F.struct(*table.columns[1:]).alias(into))
-    dealt = deal(rows.withColumn(on[0], key), hot, *on, spread)
-    return dealt.join(replicate(packed, hot, *on), on, how).drop(*on)
