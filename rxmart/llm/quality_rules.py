@@ -60,14 +60,15 @@ def fit_ngram_ratio(
     if trusted.count() <= _MAX_BROADCAST_IDS:
         marked = F.broadcast(marked)
     # The n-grams of `_hash_words`, but as rows, which Spark can count in compiled code.
-    word, before = F.col("word"), F.get("words", F.col("place") - 1)
+    word, before = F.col("word"), F.col("before")
+    neighbours = F.arrays_zip("words", F.concat(F.array(F.lit(None).cast("string")), "words"))
     pair = F.xxhash64(F.when(F.isnotnull(before), F.xxhash64(before)), F.xxhash64(word))
     ngrams = F.array(F.xxhash64(word), pair, _ending(word))
     counts = (
         docs.select("doc_id", "text")
         .join(marked, "doc_id", "left")
         .select("trusted", _words(whole_text()).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .select("trusted", F.inline_outer(neighbours).alias("word", "before"))
         .where(F.isnotnull(word))
         .select("trusted", F.explode(ngrams).alias("ngram"))
         .groupBy(F.pmod("ngram", buckets).alias("bucket"))

@@ -30,6 +30,16 @@ def test_the_ratio_is_that_of_two_smoothed_multinomials(spark):
     assert ratios == pytest.approx({"a": np.log(2 / 1.5), "b": np.log(1 / 1.5), None: 0}, abs=1e-4)
 
 
+def test_counting_and_scoring_hash_the_same_ngrams_also_without_compiled_code(spark, configure):
+    configure({"spark.sql.codegen.wholeStage": "false"})
+    docs = frame(spark, [(1, "good text " * 20_000), (2, "junk!! mail!! " * 20_000)])
+    model = fit_ngram_ratio(docs, frame(spark, [(1, None)]), pseudo_count=1)
+    ratios = dict(apply_quality_rules(docs, model).select("doc_id", "log_ratio").collect())
+    # Scaled by a half, each junk word and pair counts 10,000 times and their one ending 20,000.
+    junk = -np.log([10_001, 10_001, 20_001]).mean()
+    assert ratios == pytest.approx({1: np.log(2), 2: junk}, abs=1e-3)
+
+
 def test_a_document_exactly_on_a_limit_is_kept(spark):
     def with_repeat(n_words):
         unique = [f"u{number}" for number in range(n_words - 9)]
