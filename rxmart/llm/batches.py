@@ -17,10 +17,10 @@ from pyspark.sql.types import DataType
 BLOCK_BYTES = 4 << 20
 
 
-def blocks(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices with about `BLOCK_BYTES` in their `text` column. A row is never cut."""
+def blocks(rows: pa.RecordBatch, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about `block_bytes` in their `text` column. A row is never cut."""
     sizes = pc.binary_length(rows["text"]).to_numpy().astype(np.int64) + 1
-    starts = run_starts((np.cumsum(sizes) - sizes) // BLOCK_BYTES)
+    starts = run_starts((np.cumsum(sizes) - sizes) // block_bytes)
     for start, count in zip(starts, np.diff(starts, append=len(rows))):
         yield rows.slice(start, count)
 

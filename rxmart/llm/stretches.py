@@ -23,11 +23,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.batches import blocks, nest, run_starts
-from rxmart.llm.columns import let
+from rxmart.llm.batches import BLOCK_BYTES, blocks, nest, run_starts
 from rxmart.llm.shuffles import lookup
 from rxmart.llm.words import Words, doubling_steps, window_hashes, window_starts
 from rxmart.storage.scratch import Scratch
@@ -37,8 +36,8 @@ _SEGMENT_ANCHORS = 128
 _STRETCH_WINDOWS = 2048
 
 _ANCHORS = "key binary, anchor array<long>, times array<long>"
-_STRETCHES = "key binary, copies long, first_word long, n_words long, family long, text string"
-_PIECE = ("first_word", "n_words", "family", "text")
+_STRETCHES = """key binary, copies long, first_word long, n_words long, overhang long,
+    family long, text string"""
 
 
 def find_anchors(texts: DataFrame, width: int) -> DataFrame:
@@ -77,7 +76,10 @@ def cut_stretches(texts: DataFrame, anchors: DataFrame, width: int, scratch: Scr
 
 
 def split_crowded(stretches: DataFrame, width: int, max_words: int, scratch: Scratch) -> DataFrame:
-    """Break the families with over `max_words` of distinct text into one family per window."""
+    """Break the families with over `max_words` of distinct text into one family per window.
+
+    A stretch that stands for a chain of equal windows covers `overhang` words more than it has.
+    """
     distinct = stretches.groupBy("family", F.xxhash64("text"), "n_words").count()
     families = scratch.save(
         distinct.groupBy("family").agg(
@@ -86,19 +88,10 @@ def split_crowded(stretches: DataFrame, width: int, max_words: int, scratch: Scr
     )
     if families.where("crowded").isEmpty():
         return stretches
-
-    def windows(words: Column) -> Column:
-        def window(at: Column) -> Column:
-            text = F.array_join(F.slice(words, at + 1, width), " ")
-            values = F.col("first_word") + at, F.lit(width).cast("long"), F.xxhash64(text), text
-            return F.struct(*(value.alias(name) for value, name in zip(values, _PIECE)))
-
-        return F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-
     marked = lookup(stretches, F.col("family"), families, "found", spread=F.col("key"))
-    pieces = F.when(F.col("found.crowded"), let(F.split("text", " "), windows))
-    pieces = pieces.otherwise(F.array(F.struct(*_PIECE)))
-    return scratch.save(marked.select("key", "copies", F.inline(pieces)))
+    calm = marked.where("not found.crowded").drop("found")
+    crowded = marked.where("found.crowded").drop("found")
+    return scratch.save(calm.unionByName(crowded.mapInArrow(partial(_scatter, width), _STRETCHES)))
 
 
 def _anchored_windows(
@@ -132,20 +125,48 @@ def _cut_blocks(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for block in (block for batch in batches for block in blocks(batch)):
         words = Words(block["text"])
         rows, firsts, ends, families = _stretch_ranges(words, block["routes"], width)
-        ranges = zip(words.starts[firsts].tolist(), words.ends[ends - 1].tolist())
-        spaced = [b" ".join(words.data[begin:stop].split()) for begin, stop in ranges]
         yield pa.record_batch(
             {
                 "key": block["key"].take(rows),
                 "copies": block["copies"].take(rows),
                 "first_word": firsts - words.bounds[rows],
                 "n_words": ends - firsts,
+                "overhang": np.zeros(len(rows), np.int64),
                 "family": families,
-                "text": pa.array(spaced, pa.string()),
+                "text": _spaced(words, firsts, ends),
             }
         )
 
 
+def _scatter(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window as a stretch. A chain of equal, touching ones, as in periodic text, is one."""
+    for block in (block for batch in batches for block in blocks(batch, BLOCK_BYTES // width)):
+        words = Words(block["text"])
+        owners, hashes = words.owners(), window_hashes(words.hashes(), width).view(np.int64)
+        starts = window_starts(owners, width)
+        starts = starts[np.argsort(hashes[starts], kind="stable")]
+        gaps = np.cumsum(np.diff(starts, prepend=0) > width)
+        heads = run_starts(hashes[starts], owners[starts], gaps)
+        counts = np.diff(heads, append=len(starts))
+        firsts, rows = starts[heads], owners[starts[heads]]
+        yield pa.record_batch(
+            {
+                "key": block["key"].take(rows),
+                "copies": block["copies"].to_numpy()[rows] * counts,
+                "first_word": block["first_word"].to_numpy()[rows] + firsts - words.bounds[rows],
+                "n_words": np.full(len(rows), width),
+                "overhang": starts[heads + counts - 1] - firsts,
+                "family": hashes[firsts],
+                "text": _spaced(words, firsts, firsts + width),
+            }
+        )
+
+
+def _spaced(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    ranges = zip(words.starts[firsts].tolist(), words.ends[ends - 1].tolist())
+    return pa.array([b" ".join(words.data[a:b].split()) for a, b in ranges], pa.string())
+
+
 def _stretch_ranges(words: Words, routes: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     """The text, first word, end word and family of each stretch of a block."""
     owners = words.owners()

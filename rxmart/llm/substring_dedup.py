@@ -61,7 +61,8 @@ def remove_repeats(
 
     `text` becomes what is left, with its white space. Adds `n_words`, `n_removed`, and `removed`:
     each maximal span, in words and in code points of the original. A null text becomes empty.
-    Repeated rows are repeats of each other. The package's other rules hold.
+    Repeated rows are repeats of each other. Long texts are read whole, null ids pass through, an
+    empty table stays empty, and the new columns replace any of the same name.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
@@ -103,7 +104,7 @@ def _match_stretches(
         .groupBy("shard")
         .applyInArrow(_build_shard, "shard long, automaton binary")
     )
-    streams = stretches.select("shard", "key", "first_word", "text")
+    streams = stretches.select("shard", "key", "first_word", "overhang", "text")
     if total(reference, "n_words") <= sizes.broadcast_words:
         shipped = stretches.sparkSession.sparkContext.broadcast(dict(automata.collect()))
         matcher = partial(_match_with_broadcast, shipped, min_words)
@@ -157,9 +158,10 @@ def _match(streams: pa.Table, automaton: bytes, min_words: int) -> pa.Table:
     statistics = RepeatAutomaton.from_bytes(automaton).matching_statistics(words.hashes())
     matched = np.minimum(statistics, read)
     lasts = np.flatnonzero((matched >= min_words) & (np.diff(matched, append=0) < 1))
-    ends = streams["first_word"].to_numpy()[owners[lasts]] + read[lasts]
-    keys = streams["key"].take(owners[lasts])
-    return pa.table({"key": keys, "first_word": ends - matched[lasts], "end_word": ends})
+    found = streams.drop_columns("text").take(owners[lasts])
+    ends = found["first_word"].to_numpy() + read[lasts]
+    spans = {"first_word": ends - matched[lasts], "end_word": ends + found["overhang"].to_numpy()}
+    return pa.table({"key": found["key"], **spans})
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> list[tuple]:

@@ -39,6 +39,7 @@ def repetitive_docs():
     texts += [edited(article, seed, 12, ["yes", "no"]) for seed in range(45)]
     texts += [" ".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(40)]
     texts += ["solo " * 12, "twin " * 13, "tick tock " * 3000, prose(3, 12), prose(3, 12)]
+    texts += [f"{prose(n, 5)} {'tick tock ' * n}{n} {'tick tock ' * 7}" for n in range(4, 30)]
     texts += [prose(4, 11)] * 100
     return list(enumerate(texts))
 
