@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.columns import digest, spare_name, whole_text
-from rxmart.storage.scratch import materialize
+from rxmart.storage.scratch import Scratch, materialize
 
 # A group's rows are numbered in this many lanes, so that no task sorts a whole hot group.
 _LANES = 256
@@ -43,7 +43,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, resolution: int = 1024) ->
     group = digest(whole_text()).alias("text")
     lane = F.pmod(F.xxhash64("doc_id"), _LANES).alias("lane")
     sized = docs.withColumns({"size": text_size(), cell: F.struct(group, lane)})
-    line = materialize(_lay_out(sized.select(F.col(cell).alias("cell"), "size")), "shards")
+    with Scratch(docs.sparkSession, "cells") as scratch:
+        loads = F.sum("size").alias("bytes"), F.count("*").alias("rows")
+        cells = scratch.save(sized.groupBy(F.col(cell).alias("cell")).agg(*loads))
+        line = materialize(_lay_out(cells), "shards")
     cuts = _minimax_cuts(line.select("end"), shards, resolution)
 
     shard = F.size(F.filter(_longs(cuts), lambda cut: cut < F.col("end")))
@@ -68,27 +71,23 @@ def _longs(values: list[int]) -> Column:
     return F.lit(values).cast("array<long>")
 
 
-def _lay_out(rows: DataFrame) -> DataFrame:
+def _lay_out(cells: DataFrame) -> DataFrame:
     """For each cell, the byte at which its whole group will `end`, and its own first `row`."""
-    cells = (
-        rows.groupBy("cell")
-        .agg(F.struct(F.sum("size").alias("bytes"), F.count("*").alias("rows")).alias("load"))
-        .withColumn("page", F.substring(F.hex("cell.text"), 1, _PAGE_DIGITS))
-    )
+    cells = cells.withColumn("page", F.substring(F.hex("cell.text"), 1, _PAGE_DIGITS))
     earlier = Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     pages = cells.groupBy("page").agg(
         *(
-            F.coalesce(F.sum(F.sum(f"load.{unit}")).over(earlier), F.lit(0)).alias(unit)
+            F.coalesce(F.sum(F.sum(unit)).over(earlier), F.lit(0)).alias(f"earlier_{unit}")
             for unit in ("bytes", "rows")
         )
     )
     on_page = Window.partitionBy("page")
-    group_end = F.sum("load.bytes").over(on_page.orderBy("cell.text"))
-    cell_end = F.sum("load.rows").over(on_page.orderBy("cell.text", "cell.lane"))
+    group_end = F.sum("bytes").over(on_page.orderBy("cell.text"))
+    cell_end = F.sum("rows").over(on_page.orderBy("cell.text", "cell.lane"))
     return cells.join(F.broadcast(pages), "page").select(
         "cell",
-        (F.col("bytes") + group_end).alias("end"),
-        (F.col("rows") + cell_end - F.col("load.rows")).alias("row"),
+        (F.col("earlier_bytes") + group_end).alias("end"),
+        (F.col("earlier_rows") + cell_end - F.col("rows")).alias("row"),
     )
 
 
