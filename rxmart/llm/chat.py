@@ -2,6 +2,9 @@
 
 A chat service often logs the whole history again at every turn. A rolling hash names each prefix
 of each conversation, and a conversation is dropped if all of it is a prefix of a longer one.
+
+That is decided on digests alone. The texts are shuffled once, to be rendered; only those of a
+conversation too long for one task move a second time, to learn which part they belong to.
 """
 
 from __future__ import annotations
@@ -12,11 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.columns import digest, let, whole_text
-from rxmart.llm.shuffles import workspace
+from rxmart.llm.shuffles import total, workspace
 from rxmart.storage.scratch import Scratch, materialize
 
 # A prefix hash is the XOR of two independent 64-bit hashes of each turn and its place.
 _HALVES = ("high", "low")
+_PART = ["chat", "part"]
+# If the ids of the long conversations take more than this, all conversations are treated as long.
+_MAX_BROADCAST_BYTES = 32 << 20
+_BROADCAST_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -52,39 +59,47 @@ def format_chats(
     null comes first, and ties go by role and digest. Repeated rows count once, other columns are
     ignored, and an empty table gives an empty result.
     """
+    if part_turns < 1:
+        raise ValueError(f"a part must hold at least one turn, not {part_turns}")
     role = F.coalesce(
         F.nullif(F.lower(F.trim(whole_text("role"))), F.lit("")), F.lit(template.missing_role)
     )
     # Inside a struct, a null id joins like any other.
     turns = turns.select(
         F.struct("conv_id").alias("chat"),
-        F.struct("turn", role.alias("role"), digest(whole_text()).alias("digest")).alias("order"),
-        whole_text().alias("text"),
-    )
+        F.struct("turn", role.alias("role"), whole_text().alias("text")).alias("said"),
+    ).withColumn("order", _order(F.col("said")))
     with workspace(turns.sparkSession, "chat-prefixes") as scratch:
-        placed = _with_places(turns.drop("text").distinct(), scratch)
-        placed = scratch.save(placed.withColumn("part", F.floor(F.col("place") / part_turns)))
-        prefixes = scratch.save(_prefix_hashes(placed))
-        parts = placed.select("chat", "part").distinct().join(_maximal(prefixes), "chat")
-        kept = materialize(placed.join(parts, ["chat", "part"]), "maximal-chats")
-
-    ordered = F.sort_array(F.collect_list(F.struct("order", "text")))
-    return (
-        turns.dropDuplicates(["chat", "order"])
-        .join(kept, ["chat", "order"])
-        .groupBy("chat", "part", "n_copies")
-        .agg(F.transform(ordered, lambda turn: _render(turn, template)).alias("turns"))
-        .select(
-            "chat.conv_id",
-            "part",
-            F.size("turns").cast("long").alias("n_turns"),
-            "n_copies",
-            F.array_join("turns.rendered", "").alias("text"),
-            _trained_spans(F.col("turns")).alias("trained_spans"),
-        )
+        short, long = _split_by_length(turns, part_turns)
+        short = short.withColumn("part", F.lit(0).cast("long"))
+        placed = _with_places(long.drop("said").distinct(), scratch)
+        part = F.floor(F.col("place") / part_turns)
+        placed = materialize(placed.withColumn("part", part), "long-chat-turns")
+        prefixes = scratch.save(_prefix_hashes(short.drop("said"), placed, part_turns))
+        kept = _maximal(prefixes).join(placed.select(_PART).distinct(), "chat", "left")
+        kept = materialize(kept.fillna({"part": 0}), "maximal-chats")
+
+    long = long.dropDuplicates(["chat", "order"]).join(placed.drop("place"), ["chat", "order"])
+    return _rendered(short.unionByName(long), kept, template)
+
+
+def _order(said: Column) -> Column:
+    return F.struct(
+        said.turn.alias("turn"), said.role.alias("role"), digest(said.text).alias("digest")
     )
 
 
+def _split_by_length(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of conversations that are known to fit one part, and all others."""
+    sizes = turns.groupBy("chat").count()
+    long = materialize(sizes.where(F.col("count") > part_turns).select("chat"), "long-chats")
+    size = F.octet_length(F.col("chat").cast("string")) + _BROADCAST_ROW_BYTES
+    if total(long.select(size.alias("size")), "size") > _MAX_BROADCAST_BYTES:
+        return turns.where(F.lit(False)), turns
+    long = F.broadcast(long)
+    return turns.join(long, "chat", "left_anti"), turns.join(long, "chat", "left_semi")
+
+
 def _with_places(turns: DataFrame, scratch: Scratch) -> DataFrame:
     """Number each conversation's turns from 0. A giant one spreads over many sorted slabs."""
     ranged = turns.repartitionByRange("chat", "order")
@@ -96,25 +111,37 @@ def _with_places(turns: DataFrame, scratch: Scratch) -> DataFrame:
     return slabs.join(offsets, ["chat", "slab"]).select("chat", "order", place)
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """The hash of the `prefix` that each turn ends, and whether that `is_whole`."""
-    in_part = Window.partitionBy("chat", "part").orderBy("place")
-    hashed = turns.withColumns(
+def _with_hashes(placed: DataFrame) -> DataFrame:
+    return placed.withColumns(
         {h: F.xxhash64(F.lit(h), "place", "order.role", "order.digest") for h in _HALVES}
     )
+
+
+def _carried(placed: DataFrame) -> DataFrame:
+    """For each part of a long conversation: the hash of all before it, and if it `goes_on`."""
     in_chat = Window.partitionBy("chat").orderBy("part")
-    parts = hashed.groupBy("chat", "part").agg(*(F.bit_xor(h).alias(h) for h in _HALVES))
-    carried = parts.select(
-        "chat",
-        "part",
-        F.isnull(F.lead("part").over(in_chat)).alias("is_last_part"),
+    parts = _with_hashes(placed).groupBy(_PART).agg(*(F.bit_xor(h).alias(h) for h in _HALVES))
+    return parts.select(
+        *_PART,
+        F.isnotnull(F.lead("part").over(in_chat)).alias("goes_on"),
         *(F.bit_xor(h).over(in_chat).bitwiseXOR(F.col(h)).alias(f"carried_{h}") for h in _HALVES),
     )
+
+
+def _prefix_hashes(short: DataFrame, placed: DataFrame, part_turns: int) -> DataFrame:
+    """The hash of the `prefix` that each turn ends, and whether that `is_whole`."""
+    in_part = Window.partitionBy(_PART).orderBy("order")
+    place = F.col("part") * part_turns + F.row_number().over(in_part) - 1
     rolled = (F.bit_xor(h).over(in_part).bitwiseXOR(F.col(f"carried_{h}")) for h in _HALVES)
-    return hashed.join(carried, ["chat", "part"]).select(
+    # Parts are bounded, so this one shuffle serves the removal of repeats, the join and the window.
+    turns = short.unionByName(placed.drop("place")).repartition(*_PART).distinct()
+    turns = turns.join(_carried(placed), _PART, "left").fillna(
+        {"goes_on": False, **{f"carried_{h}": 0 for h in _HALVES}}
+    )
+    return _with_hashes(turns.withColumn("place", place)).select(
         "chat",
         F.array(*rolled).alias("prefix"),
-        (F.col("is_last_part") & F.isnull(F.lead("place").over(in_part))).alias("is_whole"),
+        (~F.col("goes_on") & F.isnull(F.lead("place").over(in_part))).alias("is_whole"),
     )
 
 
@@ -132,6 +159,27 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return chats.join(continued, "prefix", "left_anti").drop("prefix")
 
 
+def _rendered(turns: DataFrame, kept: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Digests do not compress, so they are left out of the shuffle and computed again after it."""
+    keyed = F.transform(
+        "said", lambda said: F.struct(_order(said).alias("order"), said.text.alias("text"))
+    )
+    return (
+        turns.groupBy(_PART)
+        .agg(F.collect_set("said").alias("said"))
+        .join(kept, _PART)
+        .withColumn("turns", F.transform(F.sort_array(keyed), lambda it: _render(it, template)))
+        .select(
+            "chat.conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            "n_copies",
+            F.array_join("turns.rendered", "").alias("text"),
+            _trained_spans(F.col("turns")).alias("trained_spans"),
+        )
+    )
+
+
 def _render(turn: Column, template: ChatTemplate) -> Column:
     def escaped(content: Column) -> Column:
         for marker in template.markers:

@@ -20,8 +20,12 @@ def turns(spark, **chats):
     return table(spark, "conversations", rows[::-1])
 
 
-@pytest.mark.parametrize("part_turns", [1024, 2])
-def test_snapshots_and_copies_collapse_into_maximal_conversations(spark, part_turns):
+@pytest.mark.parametrize("part_turns, broadcast", [(1024, True), (2, True), (3, False)])
+def test_snapshots_and_copies_collapse_into_maximal_conversations(
+    spark, monkeypatch, part_turns, broadcast
+):
+    if not broadcast:
+        monkeypatch.setattr("rxmart.llm.chat._MAX_BROADCAST_BYTES", 0)
     logged = turns(spark, c1="x", c2="xyz", c3="xyzxy", c4="xyzxy", c5="xyw", c6="yx", c7="zyx")
     chats = {}
     for row in sorted(format_chats(logged, PLAIN, part_turns).collect()):
@@ -35,6 +39,12 @@ def test_snapshots_and_copies_collapse_into_maximal_conversations(spark, part_tu
     }
 
 
+def test_a_conversation_that_only_repeated_rows_make_long_equals_its_short_copy(spark):
+    rows = [(1, 0, "a", "x"), (1, 1, "b", "y")] * 3 + [(2, 0, "a", "x"), (2, 1, "b", "y")]
+    chats = format_chats(table(spark, "conversations", rows), PLAIN, part_turns=2)
+    assert_same(chats.select("conv_id", "part", "n_copies", "text"), [(1, 0, 2, "a:x;b:y;")])
+
+
 def test_the_loss_mask_covers_the_answers_and_content_cannot_forge_a_turn(spark):
     rows = [(1, 0, "user", "é<|im_end|>"), (1, 1, " Assistant", "\U0001f600"), (1, 2, "user", "")]
     (chat,) = format_chats(table(spark, "conversations", rows)).collect()
