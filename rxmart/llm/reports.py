@@ -1,8 +1,8 @@
 """Each operator, ready to run on a folder of Parquet tables as `f(spark, corpus_dir)`.
 
-The folder holds `documents`, `labels`, `benchmark` and `conversations`. The reports cover whole
-tables with the operators' default settings. They give counts and digests in place of texts and
-spans, so that two runs are cheap to compare.
+The folder holds `documents`, `labels`, `benchmark`, `conversations` and `embeddings`. The reports
+cover whole tables with the operators' default settings. They give counts and digests in place of
+texts and spans, so that two runs are cheap to compare.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart.functions.numbers import floor_div
 from rxmart.llm.chat import format_chats
 from rxmart.llm.columns import WORD, matches, whole_text
 from rxmart.llm.decontamination import find_contamination
@@ -17,11 +18,14 @@ from rxmart.llm.jaccard_join import jaccard_classes
 from rxmart.llm.license_scan import scan_licenses
 from rxmart.llm.license_templates import PHRASES
 from rxmart.llm.packing import cut_pieces, pack_pieces
+from rxmart.llm.periodic_runs import collapse_runs
 from rxmart.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from rxmart.llm.quality_rules import apply_quality_rules, fit_ngram_ratio
 from rxmart.llm.secret_scan import scan_secrets
 from rxmart.llm.sharding import assign_shards
 from rxmart.llm.substring_dedup import remove_repeats
+from rxmart.llm.toxicity import fit_toxicity_model, labelled_share, score_toxicity
+from rxmart.llm.whitening import fit_whitening, whiten
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str = "documents") -> DataFrame:
@@ -145,3 +149,59 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted"
     )
+
+
+def periodic_runs(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each document loops, as `summarize_runs` tells it."""
+    return summarize_runs(read_table(spark, corpus_dir))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest run, with digests of all its runs and of the words that stay.
+
+    Of equally long runs the first is shown, and without a run its four figures are null.
+    """
+    runs, figures = F.col("runs"), ("start", "length", "period")
+    longest = F.get(runs, F.array_position(runs.length, F.array_max(runs.length)).cast("int") - 1)
+    lines = F.transform(runs, lambda it: F.format_string("%d,%d,%d\n", *map(it.getField, figures)))
+    return collapse_runs(docs).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in figures),
+        floor_div(1000 * longest.length, longest.period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(matches(whole_text(), WORD), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's score from a model that has not seen the labels of a held-out third.
+
+    Of the other labels, the 1s are the confirmed cases. The 0s only help to tell their share.
+    """
+    docs = read_table(spark, corpus_dir)
+    labels = read_table(spark, corpus_dir, "labels").where(~is_held_out())
+    model = fit_toxicity_model(docs, labels.where(F.col("toxic") == 1), labelled_share(labels))
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str, components: int = 4) -> DataFrame:
+    """A row per usable vector and leading component, with the figures of the fit."""
+    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=components)
+    each = F.posexplode("whitened").alias("place", "whitened")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", "deviation", each)
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )

@@ -1,10 +1,13 @@
 """Plain, slow statements of what each exact operator computes. Documents are (id, text) pairs."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -149,3 +152,63 @@ def minimax_load(sizes, parts):
             for count, end in enumerate(ends)
         ]
     return best[-1]
+
+
+def runs(items, min_length=12):
+    """Start, length and period of every run, by trying every period at every place."""
+    numbers = {}
+    ids = np.array([numbers.setdefault(item, len(numbers)) for item in items], np.int32)
+    found = {}
+    for period in range(1, len(ids) // 2 + 1):
+        agrees, needed = ids[:-period] == ids[period:], max(min_length - period, period)
+        if np.count_nonzero(agrees) >= needed:
+            edges = np.flatnonzero(np.diff(agrees, prepend=False, append=False)).reshape(-1, 2)
+            for start, end in edges[edges[:, 1] - edges[:, 0] >= needed].tolist():
+                found.setdefault((start, end + period - start), period)
+    return sorted(((*span, period) for span, period in found.items()), key=lambda it: it[::2])
+
+
+def run_summary(text):
+    items = (text or "").encode().split()
+    found = runs(items)
+    dropped = {start + n for start, length, period in found for n in range(period, length)}
+    longest = max(found, key=lambda run: run[1], default=None)
+    return (
+        len(found),
+        *((*longest, 1000 * longest[1] // longest[2]) if found else [None] * 4),
+        sha256("".join(f"{start},{length},{period}\n" for start, length, period in found)),
+        sha256(b" ".join(word for at, word in enumerate(items) if at not in dropped).decode()),
+    )
+
+
+def cues(text):
+    found = Counter()
+    for word in set(re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower())):
+        found.update([("word", word), *(("stem", word[:n]) for n in range(3, min(len(word), 9)))])
+    return found
+
+
+def whitened(rows, components=4):
+    """Id, component, n, deviation, the whitened value without its sign, and the explained share."""
+    usable = [
+        (vec_id, tuple(math.floor(256 * entry) for entry in vector))
+        for vec_id, vector in rows
+        if vector is not None and all(it is not None and math.isfinite(it) for it in vector)
+    ]
+    fit = np.array(list({vector for _, vector in usable}))
+    if not usable:
+        return []
+    _, singular, axes = np.linalg.svd(fit - fit.mean(axis=0), full_matrices=False)
+    variances, n = singular**2 / len(fit), len(fit)
+    return [
+        (
+            vec_id,
+            k + 1,
+            n,
+            int(np.square(n * np.array(vector) - fit.sum(axis=0)).sum()),
+            abs((vector - fit.mean(axis=0)) @ axes[k]) / math.sqrt(variances[k]),
+            variances[k] / variances.sum(),
+        )
+        for vec_id, vector in usable
+        for k in range(components)
+    ]

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from tests.llm.corpora import ODD_DOCS, prose, write_corpus
@@ -11,12 +13,16 @@ def odd_corpus(tmp_path_factory):
         (21, f"by é {prose(7, 40)} Token = 'abcdef0123456789abcdef0123456789' AKIA{'Z9' * 8}"),
         (22, f"{prose(8, 30)} {prose(9, 25).upper()} {prose(9, 25)}\nx\nx\n\n\n"),
     ]
+    labels = [(7, 1), (7, 0), (7, 1), (None, 1), (4, None), (10, 0), (20, 1), (21, 1), (99, 1)]
+    vectors = [[math.sin(n * n * k) for k in range(1, 7)] for n in [*range(40), 3, 3]]
+    vectors += [None, *([0.5] * 5 + [bad] for bad in (None, math.nan, math.inf, -math.inf))]
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=ODD_DOCS + marked,
-        labels=[(7, 1), (7, 0), (7, 1), (None, 1), (4, None), (10, 0), (20, 1), (21, 1), (99, 1)],
+        labels=[(doc_id, label, label) for doc_id, label in labels],
         benchmark=[(1, prose(9, 25)), (1, prose(9, 25)), (None, "One!"), (2, None), (10, "one")],
         conversations=[(1, 0, "user", "hi"), (1, 0, "user", "hi"), (None, None, None, None)],
+        embeddings=[*enumerate(vectors), (None, vectors[5]), (5, vectors[5]), (0, [1e-9] * 6)],
     )
 
 

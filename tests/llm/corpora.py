@@ -13,6 +13,7 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "str"}),
     "conversations": pa.schema({"conv_id": "int64", "turn": "int64", "role": "str", "text": "str"}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
 }
 _SYLLABLES = "an ber ca do el fi gon ha in jo ka lu mé no or pa qui re st tu ü ve".split()
 

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,12 +11,14 @@ from rxmart.llm.decontamination import find_contamination
 from rxmart.llm.jaccard_join import jaccard_classes
 from rxmart.llm.license_scan import scan_licenses
 from rxmart.llm.packing import cut_pieces, pack_pieces
+from rxmart.llm.periodic_runs import collapse_runs
 from rxmart.llm.quality_classifier import score_quality
 from rxmart.llm.quality_rules import NgramRatio, apply_quality_rules
 from rxmart.llm.secret_scan import scan_secrets
 from rxmart.llm.sharding import assign_shards
 from rxmart.llm.shuffles import lookup
 from rxmart.llm.substring_dedup import remove_repeats
+from rxmart.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.corpora import frame, prose, table
 
 SCANS = {
@@ -24,6 +27,8 @@ SCANS = {
     "n_hit": lambda docs: find_contamination(docs, table(docs.sparkSession, "benchmark", [])),
     "kept": lambda docs: apply_quality_rules(docs, NgramRatio((0.0,))),
     "score": lambda docs: score_quality(docs, AdditiveModel(0.0, ())),
+    "n_dropped": collapse_runs,
+    "predicted": lambda docs: score_toxicity(docs, ToxicityModel(np.arange(1), 0.0, np.ones(1))),
 }
 # Each operator under the name of a column that it adds.
 OPERATORS = {

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from rxmart.llm import reports
@@ -131,11 +132,33 @@ def test_packed_pieces(spark, corpus):
     assert len(filled) <= sum(filled.values()) / 2048 * 1.005 + 1
 
 
-def test_quality_scores(spark, corpus):
+@pytest.mark.parametrize(
+    ("report", "threshold"), [(reports.quality_scores, 0.5), (reports.toxicity_scores, 0.7)]
+)
+def test_scores(spark, corpus, report, threshold):
     schema = "doc_id bigint, held_out boolean, score double, predicted int"
-    rows = leading(reports.quality_scores(spark, corpus), schema).collect()
+    rows = leading(report(spark, corpus), schema).collect()
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in read_rows(corpus))
     for row in rows:
         in_fold = row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 3 == 1
         assert row.held_out == in_fold
-        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
+
+
+def test_periodic_runs(spark, corpus):
+    schema = """doc_id bigint, n_runs bigint, start bigint, length bigint, period bigint,
+        exponent_milli bigint, runs_sha256 string, collapsed_sha256 string"""
+    expected = each_text(corpus, brute_force.run_summary)
+    assert_same(leading(reports.periodic_runs(spark, corpus), schema), expected)
+
+
+def test_whitened_embeddings(spark, corpus):
+    schema = """vec_id bigint, component int, n bigint, deviation bigint, whitened double,
+        explained double, identity_error double"""
+    rows = leading(reports.whitened_embeddings(spark, corpus), schema).collect()
+    expected = brute_force.whitened(read_rows(corpus, "embeddings"))
+    assert Counter(row[:4] for row in rows) == Counter(row[:4] for row in expected)
+    figures = {row[:4]: row[4:] for row in expected}
+    for row in rows:
+        assert (abs(row.whitened), row.explained) == pytest.approx(figures[row[:4]], abs=1e-9)
+        assert row.identity_error < 1e-9
