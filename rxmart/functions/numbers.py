@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -52,3 +53,36 @@ def checksum(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so a value could otherwise move to a neighbouring column unnoticed.
     row = F.xxhash64(*columns, *map(F.isnull, columns))
     return F.bit_xor(row).alias("checksum")
+
+
+def one_of(value: Column, wanted: Sequence) -> Column:
+    """Whether a value is among those wanted, in a form by which a scan can skip for each of them.
+
+    Of a list of more than ten, Parquet's statistics would see only the least and the greatest.
+    """
+    if len(wanted) <= 10:
+        return value.isin(*wanted)
+    middle = len(wanted) // 2
+    return one_of(value, wanted[:middle]) | one_of(value, wanted[middle:])
+
+
+def count_up_to(value: Column, bounds: Sequence[int]) -> Column:
+    """How many of the ascending bounds are at most the value, by binary search."""
+    # Spark folds this into one constant, where a list literal would be a node per bound.
+    listed = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def z_order(first: str, second: str, bits: int = 12) -> Column:
+    """A place on the Z-order curve through two columns' hashes, which need no quantiles."""
+    terms = (
+        f"shiftleft(xxhash64({name}) & {1 << bit}, {bit + offset})"
+        for offset, name in enumerate((first, second))
+        for bit in range(bits)
+    )
+    return F.expr(" | ".join(terms))

@@ -23,6 +23,17 @@ def _all_present(columns: Sequence[str]) -> Column:
     return reduce(and_, [F.isnotnull(name) for name in columns])
 
 
+def row_checks(
+    required: Sequence[str], domains: Mapping[str, Sequence[object]]
+) -> list[tuple[str, str, Column]]:
+    """Rule, column and count of violations for the checks that look at one row at a time."""
+    nulls = [("required", name, F.count_if(F.isnull(name))) for name in required]
+    return nulls + [
+        ("domain", name, F.count_if(~F.col(name).isin(*allowed)))
+        for name, allowed in domains.items()
+    ]
+
+
 def count_violations(
     rows: DataFrame,
     unique: Sequence[Sequence[str]] = (),
@@ -38,11 +49,7 @@ def count_violations(
         ("unique", ",".join(key), F.count_if(_all_present(key)) - F.count_distinct(*key))
         for key in unique
     ]
-    checks += [("required", name, F.count_if(F.isnull(name))) for name in required]
-    checks += [
-        ("domain", name, F.count_if(~F.col(name).isin(*allowed)))
-        for name, allowed in (domains or {}).items()
-    ]
+    checks += row_checks(required, domains or {})
     if not checks:
         raise ValueError("give at least one key, required column or domain to check")
     findings = [

@@ -15,6 +15,8 @@ from rxmart.functions.numbers import floor_div, within_any
 # Hot keys, each with its share of the rows.
 Shares = Mapping[object, float]
 
+SALT = "_salt"
+
 # Ten million 64-bit keys make a broadcast hash table of a few hundred megabytes.
 MAX_BROADCAST_KEYS = 10_000_000
 
@@ -40,7 +42,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> Shares:
+def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> Shares:
     """The values of a column, null included, that would fill half a shuffle partition alone."""
     hits = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(key)
     counted = hits.agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
@@ -48,7 +50,7 @@ def hot_keys(rows: DataFrame, key: str) -> Shares:
     if not leading:
         return {}
     probed = leading[0].hits
-    least = max(probed / shuffle_partitions(rows) / 2, _MIN_HITS)
+    least = max(probed / (partitions or shuffle_partitions(rows)) / 2, _MIN_HITS)
     return {row[key]: row.hits / probed for row in leading[1:] if row.hits >= least}
 
 
@@ -63,17 +65,27 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: Shares, how: str = "left
     Rows with a hot key are dealt over many partitions, and only their few matches are copied.
     Which keys count as hot decides where a row is joined, never the result.
     """
-    row_id, key = rows.columns[0], table.columns[0]
+    key = table.columns[0]
     columns, on = [*rows.columns, *table.columns[1:]], [key]
     if hot:
-        salts = _salts(F.col(key), salts_per_key(hot, shuffle_partitions(rows)))
-        # Salting by id rather than at random sends a row the same way when its task is retried.
-        rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        on.append("_salt")
+        salts = salts_per_key(hot, shuffle_partitions(rows))
+        rows, table = deal_salts(rows, key, salts), copy_per_salt(table, key, salts)
+        on.append(SALT)
     return rows.join(table, on, how).select(columns)
 
 
+def deal_salts(rows: DataFrame, key: str, salts: Mapping[object, int]) -> DataFrame:
+    """Give each row one of its key's salts; a key that is not listed has only the salt 0."""
+    # Salting by id rather than at random sends a row the same way when its task is retried.
+    return rows.withColumn(SALT, F.pmod(F.hash(rows.columns[0]), _salts(F.col(key), dict(salts))))
+
+
+def copy_per_salt(table: DataFrame, key: str, salts: Mapping[object, int]) -> DataFrame:
+    """Each row once for every salt of its key."""
+    last = _salts(F.col(key), dict(salts)) - 1
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
 def _salts(key: Column, counts: dict[object, int]) -> Column:
     salts = F.when(F.isnull(key), counts.pop(None, 1))
     if counts:
@@ -104,25 +116,21 @@ def join_chain(
     for step, (referring, table) in enumerate(pairwise(tables)):
         key = table.columns[0]
         if step < shuffled and key not in probed:
-            shares = Counter(hot_keys(referring, key))
-            if step:
-                shares.update(_inherited(referring, hot, key))
-                # Every row that found no match at an earlier step arrives with a null key. It
-                # matches nothing, so it can have all the salts at no cost.
-                shares[None] = 1
-            probed[key] = dict(shares)
+            probed[key] = hot_keys_beyond(referring, hot, key) if step else hot_keys(referring, key)
         hot = probed[key] if step < shuffled else {}
         rows = salted_join(rows, table, hot, how)
     return rows
 
 
-def _inherited(table: DataFrame, hot: Shares, key: str) -> Shares:
-    """The shares that the hot rows of a table pass on to the keys that they refer to."""
-    shares = Counter()
+def hot_keys_beyond(table: DataFrame, hot: Shares, key: str) -> Shares:
+    """The hot values of a table's `key` among rows that were joined to it by their `hot` keys."""
+    shares = Counter(hot_keys(table, key))
     if ids := [value for value in hot if value is not None]:
         for own, value in table.where(table[0].isin(ids)).select(table[0], key).collect():
             shares[value] += hot[own]
-    return shares
+    # Every row that found no match in the table arrives with a null key. It matches nothing, so
+    # it can have all the salts at no cost.
+    return {**shares, None: 1}
 
 
 def narrow_to_batch(

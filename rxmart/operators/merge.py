@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.functions.numbers import total
@@ -16,6 +16,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A handful of rows as literals, which unlike `createDataFrame` need no Python worker."""
+    listed = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{ddl}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(f"array<struct<{ddl}>>")))
+
+
 def sum_by_key(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with every other column summed; with keys only, the distinct keys."""
     measures = [total(name) for name in partials.columns if name not in keys]
