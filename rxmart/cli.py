@@ -14,16 +14,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
-from rxmart.jobs import backfill, emissions, extract, registry, setup
-from rxmart.jobs.refresh import monthly_control_totals, refresh
+from rxmart.jobs import backfill, emissions, extract, landing, registry, setup
+from rxmart.jobs.corrections import apply_corrections
+from rxmart.jobs.refresh import CHANGES_ONLY, monthly_control_totals, refresh
 from rxmart.jobs.run_log import KINDS
 from rxmart.mart import PublishedMart
 from rxmart.plans.dimensions import CALENDAR_START
 from rxmart.scope import Scope
 from rxmart.session import build_session
 from rxmart.sources import JdbcSource, ParquetSource, Source
+from rxmart.sources.corrections import read_corrections
+from rxmart.sources.landed import LandedSource, landed_table
 from rxmart.sources.ranges import BATCH_IDS
-from rxmart.storage import Store
+from rxmart.storage import Store, Table
+from rxmart.storage.figures import Gate
 from rxmart.storage.scratch import keeping_results
 from rxmart.storage.store import MissingTableError
 from rxmart.streaming.doctor_activity import follow_doctor_activity
@@ -31,7 +35,9 @@ from rxmart.streaming.documents_daily import follow_documents_daily
 from rxmart.streaming.ingredient_monthly import follow_ingredient_monthly
 from rxmart.streaming.peak_days import follow_peak_days
 from rxmart.streaming.runner import read_feed
-from rxmart.views import bundles, operations
+from rxmart.views import bundles, operations, workplaces
+from rxmart.views.bundles import Bundle
+from rxmart.views.serving import as_records, serve
 
 _TABLES = {table.name: table for table in tables.REFRESHED}
 
@@ -55,9 +61,17 @@ _VIEWS = {
     "institution": lambda mart, args: bundles.institution_view(
         mart, _given(args, "institution"), _scope(args)
     ),
-    "filters": lambda mart, args: {"options": operations.filter_options(mart)},
-    "loads": lambda mart, args: {"runs": operations.recent_loads(mart.table(tables.LOAD_RUNS))},
-    "logins": lambda mart, args: {"log": operations.recent_logins(mart.table(tables.ACCESS_LOG))},
+    "unit": lambda mart, args: Bundle(
+        doctors=lambda: workplaces.doctors_of_unit(mart, _given(args, "unit"), _scope(args))
+    ),
+    "filters": lambda mart, args: Bundle(options=lambda: operations.filter_options(mart)),
+    "loads": lambda mart, args: Bundle(
+        runs=lambda: operations.recent_loads(mart.table(tables.LOAD_RUNS))
+    ),
+    "logins": lambda mart, args: Bundle(
+        log=lambda: operations.recent_logins(mart.table(tables.ACCESS_LOG))
+    ),
+    "overview": lambda mart, args: bundles.overview(mart),
     "status": lambda mart, args: bundles.status_view(mart),
 }
 
@@ -74,7 +88,13 @@ def _scope(args: Namespace) -> Scope:
     return Scope(args.start, args.end, args.state, args.type)
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.mart, Gate(args.max_shrink_pct, args.max_violation_pct))
+
+
 def _source(store: Store, args: Namespace) -> Source:
+    if args.landed:
+        return LandedSource(Store(store.spark, args.source))
     if not args.source.startswith("jdbc:"):
         return ParquetSource(store.spark, args.source)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None
@@ -83,12 +103,17 @@ def _source(store: Store, args: Namespace) -> Source:
 
 def _print(**results: DataFrame) -> None:
     """Print result sets of the size of a dashboard panel as one JSON object."""
-    page = {name: [] for name in results}
-    for _, name, row in bundles.as_json_rows({"page": results}).collect():
-        page[name].append(json.loads(row))
-    for rows in page.values():
-        rows.sort(key=lambda row: [row.get(name, 0) for name in ("position", "band_no", "month")])
-    print(json.dumps(page, ensure_ascii=False, indent=2))
+    _print_json({name: as_records(result) for name, result in results.items()})
+
+
+def _print_json(content: object) -> None:
+    print(json.dumps(content, ensure_ascii=False, indent=2))
+
+
+def _print_loaded(store: Store, loaded: Sequence[Table]) -> None:
+    """Print what was counted during the load, which takes no further scan."""
+    status = quality.table_status(PublishedMart(store), loaded, recount=False)
+    _print(tables=status, violations=quality.noted_violations(store, loaded))
 
 
 def _setup(store: Store, args: Namespace) -> None:
@@ -103,7 +128,20 @@ def _refresh(store: Store, args: Namespace) -> None:
     only = [_TABLES[name] for name in args.only or _TABLES]
     options = args.since, args.kind, args.requested_by, args.calendar_start
     refresh(_source(store, args), store, args.today, only, *options)
-    _print(tables=quality.table_status(PublishedMart(store), only))
+    _print_loaded(store, only)
+
+
+def _correct(store: Store, args: Namespace) -> None:
+    """Apply the source's correction feeds to a mart that was built from its export."""
+    source = _source(store, args)
+    rebuilt = apply_corrections(source, store, read_corrections(source), args.today)
+    _print_json({fact.name: sorted(months) for fact, months in rebuilt.items()})
+
+
+def _land(store: Store, args: Namespace) -> None:
+    """Copy the source in buckets to a folder of its own, for later jobs to read as --landed."""
+    landing.land(_source(store, args), store, buckets=args.buckets)
+    _print_loaded(store, [landed_table(name) for name in landing.OPERATIONAL])
 
 
 def _backfill(store: Store, args: Namespace) -> None:
@@ -118,14 +156,14 @@ def _emissions(store: Store, args: Namespace) -> None:
         emissions.load_all(_source(store, args), store, args.batch_ids, args.batches_per_leg)
     else:
         emissions.load_recent(_source(store, args), store, args.batch_ids, args.lookback)
-    _print(tables=quality.table_status(PublishedMart(store), [tables.EMISSIONS]))
+    _print_loaded(store, [tables.EMISSIONS])
 
 
 def _extract(store: Store, args: Namespace) -> None:
     """Copy the source's documents out in id ranges, carrying on where the last run stopped."""
     sizes = {"batch_ids": args.batch_ids, "batches_per_leg": args.batches_per_leg}
-    extract.extract(_source(store, args), store, **sizes)
-    _print(tables=quality.table_status(PublishedMart(store), [extract.LANDED_DOCUMENTS]))
+    extract.extract(_source(store, args), store, **sizes, equal_depth=args.equal_depth)
+    _print_loaded(store, [extract.LANDED_DOCUMENTS])
 
 
 def _registry(store: Store, args: Namespace) -> None:
@@ -142,7 +180,8 @@ def _stream(store: Store, args: Namespace) -> None:
 
 def _view(store: Store, args: Namespace) -> None:
     """Print the result sets of a dashboard page or drill-down."""
-    _print(**_VIEWS[args.name](PublishedMart(store), args))
+    served = serve(store, lambda mart: _VIEWS[args.name](mart, args), timeout=args.timeout)
+    _print_json({name: result.value for name, result in served.items()})
 
 
 def _check(store: Store, args: Namespace) -> None:
@@ -176,12 +215,15 @@ def _parser() -> ArgumentParser:
 
     def command(run, reads_source: bool = True):
         sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=lambda spark, args: run(Store(spark, args.mart), args))
+        sub.set_defaults(run=lambda spark, args: run(_store(spark, args), args), **vars(Gate()))
         sub.add_argument("--mart", required=True, help="folder that holds the published tables")
         if reads_source:
             sub.add_argument("--source", required=True, help="folder of Parquet tables or JDBC URL")
             sub.add_argument("--jdbc-namespace", help="database schema that holds the tables")
             sub.add_argument("--jdbc-options", type=Path, help="JSON file of JDBC reader options")
+            sub.add_argument("--landed", action="store_true", help="the source was made by `land`")
+            sub.add_argument("--max-shrink-pct", type=float, help="refuse tables that shrink more")
+            sub.add_argument("--max-violation-pct", type=float, help="or that break a rule more")
         return sub.add_argument
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -193,11 +235,19 @@ def _parser() -> ArgumentParser:
     option = command(_refresh)
     option("--only", nargs="+", choices=_TABLES, metavar="TABLE", help="build just these tables")
     option("--since", **day, help="rebuild from its month on, and older months that changed")
+    changes_only = {"action": "store_const", "const": CHANGES_ONLY, "dest": "since"}
+    option("--changed", **changes_only, help="rebuild only the months that a change reaches")
     option("--calendar-start", **day, default=CALENDAR_START, help="first day of the calendar")
     option("--today", **day, help="last day of the calendar")
     option("--kind", choices=KINDS, default=KINDS[0], help="for the run log")
     option("--requested-by", help="for the run log")
 
+    option = command(_correct)
+    option("--today", **day, help="last day of the calendar")
+
+    option = command(_land)
+    option("--buckets", type=int, help="files per table; by default one per shuffle partition")
+
     option = command(_backfill)
     option("--start", **day, help="first day of the history to check, and of the calendar")
     option("--end", **day, help="last day of the history to check")
@@ -212,6 +262,7 @@ def _parser() -> ArgumentParser:
     option("--lookback", type=int, default=emissions.LOOKBACK_BATCHES, help="batches to reread")
 
     option = command(_extract)
+    option("--equal-depth", action="store_true", help="cut even dense ids at their quantiles")
     option("--batch-ids", **batch)
     option("--batches-per-leg", **leg)
 
@@ -234,6 +285,8 @@ def _parser() -> ArgumentParser:
     option("--type", type=int, help="document type code")
     option("--limit", help="rows per audit ranking")
     option("--doctor", help="doctor id")
+    option("--unit", type=int, help="unit id")
+    option("--timeout", type=float, help="seconds after which the page is cancelled")
     option("--day", metavar="YYYY-MM-DD")
     option("--institution", help="UNIDADE:<unit id>, CNES:<facility code> or digits")
 

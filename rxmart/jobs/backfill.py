@@ -21,7 +21,7 @@ from rxmart.mart import PublishedMart
 from rxmart.operators.merge import stack
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
-from rxmart.scope import EVERYTHING, Periods, Scope
+from rxmart.scope import EVERYTHING, Scope
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS
 from rxmart.storage import Store, Table
@@ -30,6 +30,8 @@ from rxmart.storage.scratch import Scratch
 CHECKED = (tables.DOCUMENTS_DAILY, tables.DOCTOR_PATIENT_DAILY, tables.EMISSIONS)
 BEFORE, AFTER = "before", "after"
 
+_SPARSE_BATCHES = 256
+
 MONTH_CHECKS = Table(
     "month_checks",
     "check_no bigint, phase string, fact string, month string, source_total bigint, "
@@ -64,6 +66,9 @@ def reconcile_and_backfill(
     if history.start:
         calendar = LiveMart(source, today, calendar_start=history.start)
         store.replace(tables.DIM_DATE, calendar.table(tables.DIM_DATE))
+    if store.open(tables.EMISSIONS).table.cuts and (ids := source.id_bounds("issued_documents")):
+        # The ids are sparse, so ordinary batches would hold one document each.
+        batch_ids = max(batch_ids, (ids.high - ids.low) // _SPARSE_BATCHES)
     check_no = store.open(MONTH_CHECKS).marks.get("check_no", 0) + 1
 
     with Scratch(store.spark, "backfill") as scratch:
@@ -80,7 +85,7 @@ def reconcile_and_backfill(
                     source, store, batches, batch_ids, batches_per_leg, retry_seconds
                 )
             elif months:
-                load_tables(live, store, [fact], Periods.of_months(months))
+                load_tables(live, store, [fact], {fact: months})
         after = _check(mart, due, window, check_no, AFTER)
 
     final = after.select("fact", "month", F.col("stored_total").alias("final_total"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.functions.numbers import within_any
+from rxmart.jobs.id_ranges import extend_cuts, greatest_id
 from rxmart.jobs.retries import RETRY_SECONDS, publish_with_retries
 from rxmart.operators.merge import stack
 from rxmart.plans import LiveMart
@@ -36,6 +37,7 @@ def load_all(
     A leg replaces its whole range, and the outer legs also what lies beyond the source's ids, so
     no leftover row survives. It gets three attempts, and is published together with the id at
     which the next one starts, so a stopped load carries on from there with no gap and no double.
+    Legs end where partitions do, so no partition is written twice.
     """
     store.create(EMISSIONS)
     ids = source.id_bounds("issued_documents")
@@ -44,7 +46,9 @@ def load_all(
         return
     start = store.open(EMISSIONS).marks.get(_RESUME_AT)
     start = EVERY_ID.low if start is None else min(start, ids.high)
-    for leg in IdRange(max(start, ids.low), ids.high).legs(batch_ids, batches_per_leg):
+    cuts = extend_cuts(source, store, EMISSIONS, ids, batch_ids=batch_ids)
+    left = IdRange(max(start, ids.low), ids.high)
+    for leg in left.legs(batch_ids, batches_per_leg, cuts, EMISSIONS.partitioning.width):
         is_last = leg.high == ids.high
         replaced = IdRange(start, EVERY_ID.high if is_last else leg.high)
         start = None if is_last else leg.high + 1
@@ -82,7 +86,9 @@ def load_recent(
     ids = source.id_bounds("issued_documents")
     if ids is None:
         return
-    for leg in IdRange(incremental_start(store, batch_ids, lookback), ids.high).legs(batch_ids):
+    recent = IdRange(incremental_start(store, batch_ids, lookback), ids.high)
+    cuts = extend_cuts(source, store, EMISSIONS, recent, batch_ids=batch_ids)
+    for leg in recent.legs(batch_ids, cuts=cuts):
         upsert_into(store, EMISSIONS, _within(source, [leg], batch_ids))
 
 
@@ -90,12 +96,8 @@ def incremental_start(
     store: Store, batch_ids: int = BATCH_IDS, lookback: int = LOOKBACK_BATCHES
 ) -> int:
     """The start of the batch that lies `lookback` batches before the greatest stored id's."""
-    version = store.open(EMISSIONS)
-    if not version.partitions():
-        return 1
-    newest = version.read([max(version.partitions(), key=int)])
-    (greatest,) = newest.agg(F.max("document_id")).first()
-    return max(1, (greatest // batch_ids - lookback) * batch_ids)
+    greatest = greatest_id(store.open(EMISSIONS))
+    return 1 if greatest is None else max(1, (greatest // batch_ids - lookback) * batch_ids)
 
 
 def _stage(

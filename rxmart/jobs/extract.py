@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.jobs.id_ranges import extend_cuts
 from rxmart.jobs.retries import RETRY_SECONDS, publish_with_retries
+from rxmart.operators.ranking import numbered
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS, IdRange, batch_number
 from rxmart.sources.schemas import DOCUMENT_FIELDS
 from rxmart.storage import Store, Table
-from rxmart.storage.store import Draft
+from rxmart.storage.store import Draft, Version
 from rxmart.tables import BY_DOCUMENT_ID
 
 # The clinical report text is not listed, so it is never read.
@@ -29,23 +31,27 @@ def extract(
     batch_ids: int = BATCH_IDS,
     batches_per_leg: int | None = None,
     retry_seconds: float = RETRY_SECONDS,
+    equal_depth: bool = False,
 ) -> None:
     """Append the landing table's columns for every id from 1 up that has not landed yet.
 
     A leg of consecutive batches is read in parallel and published together with its last id.
     A failed attempt publishes nothing, so neither a retry nor a resumed run doubles any row.
+    If the ids are sparse, or with `equal_depth`, a batch and a folder hold `batch_ids` rows each.
     """
     store.create(landing)
     ids = source.id_bounds(name)
     if ids is None:
         return
     first = store.open(landing).marks.get(_COPIED_THROUGH, 0) + 1
+    left = IdRange(max(first, ids.low), ids.high)
+    cuts = extend_cuts(source, store, landing, left, name, batch_ids, equal_depth)
 
     def copy(leg: IdRange) -> Draft:
         rows = source.id_range(name, leg, batch_ids).select(landing.columns)
         return store.open(landing).stage_append(rows, {_COPIED_THROUGH: leg.high})
 
-    for leg in IdRange(first, ids.high).legs(batch_ids, batches_per_leg):
+    for leg in IdRange(first, ids.high).legs(batch_ids, batches_per_leg, cuts):
         publish_with_retries(partial(copy, leg), f"{leg} of {name}", retry_seconds)
 
 
@@ -70,3 +76,16 @@ def document_manifest(landed: DataFrame, batch_ids: int = BATCH_IDS) -> DataFram
             "last_issued_at",
         )
     )
+
+
+def folder_manifest(landed: Version) -> DataFrame:
+    """One row per stored range of ids, numbered from 1: its ids, its size and its time span."""
+    folders = landed.read().groupBy(landed.table.partitioning.label().alias("folder"))
+    figures = folders.agg(
+        F.min("document_id").alias("first_id"),
+        F.max("document_id").alias("last_id"),
+        F.count("*").alias("documents"),
+        F.min("issued_at").alias("first_issued_at"),
+        F.max("issued_at").alias("last_issued_at"),
+    )
+    return numbered(figures, ["folder"], name="range_no").drop("folder")

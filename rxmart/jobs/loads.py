@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rxmart import tables
+from rxmart.jobs.id_ranges import planned_cuts
 from rxmart.operators.merge import unseen, upsert
 from rxmart.plans import LiveMart, workforce
 from rxmart.scope import Periods
-from rxmart.storage import ByCalendar, Store, Table
+from rxmart.storage import ByCalendar, ByIdRange, Store, Table
 from rxmart.storage.store import Draft, MissingTableError, Version
 from rxmart.storage.together import publish_in_order
 
+# The yyyy-MM labels of the months to rebuild in each partitioned fact.
+Months = Mapping[Table, Collection[str]]
+
 # These keep members that have left the source, because older facts still point at them.
 _UPSERTED = (*tables.DIMENSIONS, tables.DOCTOR_CENSUS)
 
@@ -23,7 +27,7 @@ def load_tables(
     live: LiveMart,
     store: Store,
     wanted: Iterable[Table],
-    months: Periods | None = None,
+    months: Months | None = None,
     marks: Mapping[str, object] | None = None,
 ) -> None:
     """Derive tables from the source and publish them, stopping at the first that fails.
@@ -42,19 +46,24 @@ def _stage(
     live: LiveMart,
     store: Store,
     table: Table,
-    months: Periods | None,
+    months: Months | None,
     marks: Mapping[str, object] | None,
 ) -> Draft:
     version = store.open(table)
     if not table.partitioning:
         return version.stage(_next_content(live, version), check_key=True)
     if months is None:
+        if isinstance(table.partitioning, ByIdRange):
+            version.recut(planned_cuts(live.source, table))
         return version.stage(live.table(table), marks=marks, check_key=True)
     if not version.exists:
         raise MissingTableError(f"{table.name} needs a full load before months can be replaced")
+    if not months[table]:
+        return version.stage(None, (), marks)
 
-    fresh, outside = months.apply(live.table(table)), ~months.condition(table.columns)
-    touched = version.partitions_during(months.spans)
+    due = Periods.of_months(months[table])
+    fresh, outside = due.apply(live.table(table)), ~due.condition(table.columns)
+    touched = version.partitions_during(due.spans)
     if isinstance(table.partitioning, ByCalendar):
         rows = version.read(touched).where(outside).unionByName(fresh)
     else:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart import tables
 from rxmart.functions.dates import month_label, month_of
-from rxmart.functions.numbers import checksum, within_any
-from rxmart.jobs.loads import load_tables
+from rxmart.functions.numbers import within_any
+from rxmart.jobs import fingerprints
+from rxmart.jobs.loads import Months, load_tables
+from rxmart.jobs.patient_sets import update_patient_sets
 from rxmart.jobs.run_log import recorded_run
 from rxmart.mart import Mart
 from rxmart.operators.lookups import narrow_to_batch
@@ -20,6 +23,7 @@ from rxmart.operators.merge import stack, sum_by_key
 from rxmart.plans import LiveMart
 from rxmart.plans.dimensions import CALENDAR_START
 from rxmart.plans.documents import DOCUMENTS
+from rxmart.pools import side_by_side
 from rxmart.scope import Periods
 from rxmart.sources import Source
 from rxmart.storage import Store, Table
@@ -27,7 +31,8 @@ from rxmart.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_BUILT_FROM = "document_checksums"
+# As `since`, this rebuilds the months that changed and no others.
+CHANGES_ONLY = date.max
 
 _DOCUMENT_FACTS = (
     tables.DOCUMENTS_DAILY,
@@ -39,8 +44,15 @@ _DOCUMENT_FACTS = (
     tables.UNIT_PATIENT_DAILY,
     tables.MEDICATION_MONTHLY,
     tables.EMISSIONS,
+    tables.MONTHLY_PEAKS,
 )
 
+# The snapshots that count patients from a fact's monthly sets, if both are built together.
+_FROM_SETS = {
+    tables.DOCTOR_PATIENT_DAILY: tables.SNAP_DOCTOR_PATIENTS,
+    tables.UNIT_PATIENT_DAILY: tables.SNAP_INSTITUTIONS,
+}
+
 # A table reads only the source and tables of earlier stages.
 STAGES = (
     (
@@ -58,11 +70,14 @@ STAGES = (
         tables.ACTIVITY_SPANS,
         tables.PEAK_DAYS,
         tables.SNAP_DOCTOR_TYPE,
+        tables.SNAP_MEDICATION_TOP,
+    ),
+    (
         tables.SNAP_DOCTOR_PATIENTS,
         tables.SNAP_INSTITUTIONS,
-        tables.SNAP_MEDICATION_TOP,
+        tables.SNAP_SPECIALTY,
+        tables.SNAP_SPECIALTY_WORKFORCE,
     ),
-    (tables.SNAP_SPECIALTY, tables.SNAP_SPECIALTY_WORKFORCE),
 )
 
 # The figures of `monthly_control_totals`, by the table that each is taken from.
@@ -103,64 +118,62 @@ def build(live: LiveMart, store: Store, only: Collection[Table], since: date | N
     The run stops at the first table that fails, and every table keeps its last good content.
 
     With `since`, facts about documents are rebuilt from the start of that month on, and in each
-    older month whose documents have changed since the fact was built. A document that moved has
-    changed both of its months. Finding them takes a scan of the documents but no join, and the
-    snapshots still read the whole of their facts. A change to an old visit, link, specialty or
-    prescription line alone waits for the next full build.
+    older month that a change reaches: to a document, visit, link, unit, specialty entry or
+    prescription line. The result equals a full build. `CHANGES_ONLY` forces no month at all.
     """
     facts = [table for table in only if table.partitioning]
-    checksums = _month_checksums(live.source) if facts else {}
-    months = _due_months(store, facts, checksums, since) if since and facts else None
-    load_in_stages(live, store, only, months, {_BUILT_FROM: checksums})
+    if not facts:
+        load_in_stages(live, store, only)
+        return
+    record = fingerprints.record_source(live.source, store)
+    months = since and fingerprints.changed_months(live.source, store, facts, record)
+    if months:
+        present = fingerprints.months_with_documents(store, record)
+        recent = {month for month in present if month >= month_label(since)}
+        months = {fact: changed | recent for fact, changed in months.items()}
+    load_in_stages(live, store, only, months, {fingerprints.BUILT_FROM: record})
 
 
 def load_in_stages(
     live: LiveMart,
     store: Store,
     only: Collection[Table],
-    months: Periods | None = None,
+    months: Months | None = None,
     marks: Mapping[str, object] | None = None,
 ) -> None:
     """Like `load_tables`, for tables that share work.
 
     The join from document to visit, link and unit is by far the largest step, so it is done once
-    and saved if several tables need it.
+    and saved if several tables need it. The patient sets are updated beside the second stage.
     """
-    first, *later = ([table for table in stage if table in only] for stage in STAGES)
-    readers = sum(table in _DOCUMENT_FACTS for table in first) + sum(map(len, later))
+    first, second, third = ([table for table in stage if table in only] for stage in STAGES)
+    readers = sum(table in _DOCUMENT_FACTS for table in first) + len(second) + len(third)
+    summarised = [fact for fact, snapshot in _FROM_SETS.items() if {fact, snapshot} <= {*only}]
+
+    def load(due: list[Table], inputs: LiveMart, published: Iterable[Table] = ()) -> None:
+        if due:
+            inputs = inputs.holding({table: store.read(table) for table in published})
+            load_tables(inputs, store, due, months, marks)
+
     with Scratch(live.spark, "refresh") as scratch:
-        inputs = live if months is None else live.over(_narrowed(live.source, months))
+        inputs = live
+        if months is not None:
+            needed = {month for table in first for month in months.get(table, ())}
+            inputs = live.over(_narrowed(live.source, Periods.of_months(needed)))
         if readers > 1:
             inputs = inputs.holding({DOCUMENTS: scratch.save(inputs.table(DOCUMENTS))})
-        load_tables(inputs, store, first, months, marks)
+        load(first, inputs)
 
         # Snapshots cover all history, so the documents of a few months will not do for them.
         whole = inputs if months is None else live
-        published = list(first)
-        for due in filter(None, later):
-            inputs = whole.holding({table: store.read(table) for table in published})
-            load_tables(inputs, store, due, months, marks)
-            published += due
-    log.info("published %s", ", ".join(table.name for table in published))
-
-
-def _month_checksums(source: Source) -> dict[str, int]:
-    """For each month, a number that changes with any change to its documents."""
-    documents = source.table("issued_documents").drop("report_text")
-    month = month_of(F.col("issued_at").cast("date"))
-    return dict(documents.groupBy(month).agg(checksum(documents.columns)).collect())
-
-
-def _due_months(
-    store: Store, facts: list[Table], checksums: dict[str, int], since: date
-) -> Periods | None:
-    """The months to rebuild; None for all, if a fact does not say what it was built from."""
-    due = {month for month in checksums if month >= month_label(since)}
-    for version in filter(lambda version: version.exists, map(store.open, facts)):
-        if _BUILT_FROM not in version.marks:
-            return None
-        due |= {month for month, _ in version.marks[_BUILT_FROM].items() ^ checksums.items()}
-    return Periods.of_months(due)
+        steps = {
+            "derived_tables": partial(load, second, whole, first),
+            "patient_sets": partial(update_patient_sets, store, summarised),
+        }
+        side_by_side(live.spark, steps)
+        sets = [tables.PATIENT_SETS[fact] for fact in summarised]
+        load(third, whole, first + second + sets)
+    log.info("published %s", ", ".join(table.name for table in first + second + third))
 
 
 def _narrowed(source: Source, months: Periods) -> Source:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rxmart.jobs.id_ranges import planned_cuts
+from rxmart.sources import Source
 from rxmart.sources.changes import latest_changes
 from rxmart.sources.schemas import DOCUMENT_FIELDS, SCHEMAS
 from rxmart.storage import Store, Table
@@ -31,3 +33,9 @@ def apply_changes(store: Store, changes: DataFrame) -> None:
 def record_first_versions(store: Store, changes: DataFrame) -> None:
     """Append the earliest version of each document that has not been seen before."""
     append_new(store, FIRST_SEEN_DOCUMENTS, changes, first_by=["change_id"])
+
+
+def start_from_export(source: Source, store: Store, table: Table) -> None:
+    """Fill one of the two copies with the source's documents, unless it exists."""
+    if not (version := store.open(table)).exists:
+        version.recut(planned_cuts(source, table)).stage(source.table("issued_documents")).publish()

@@ -3,12 +3,35 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxmart import tables
 from rxmart.scope import EVERYTHING, Periods, Scope
 from rxmart.storage import ByCalendar, Store, Table
+from rxmart.storage.figures import Figures
+from rxmart.storage.store import Version
+
+# The mark by which monthly sets note the folders of the fact that each month was built from.
+SUMMARISED_FOLDERS = "summarised_folders"
+
+_FACT_OF_SETS = {sets: fact for fact, sets in tables.PATIENT_SETS.items()}
+
+
+def stale_months(sets: Version, fact: Version) -> list[str]:
+    """The months in which the fact was written to after the sets were built from it."""
+    noted, current = sets.marks.get(SUMMARISED_FOLDERS, {}), fact.folders()
+    return sorted(month for month in {*noted, *current} if noted.get(month) != current.get(month))
+
+
+class Leaders(NamedTuple):
+    """At most a thousand leading `rows` of a ranking, and whether they are all that it has."""
+
+    rows: DataFrame
+    is_whole: bool
 
 
 class Mart(ABC):
@@ -40,6 +63,14 @@ class Mart(ABC):
         """The last day of a daily fact, as a value for use in any plan."""
         return self.rows(fact, "day").agg(F.max("day")).scalar()
 
+    def leaders(self, ranking: Table, level: str | None, at_least: int) -> Iterator[Leaders]:
+        """Ever longer heads of a stored ranking, of one level or of all; none if none is known."""
+        return iter(())
+
+    def figures(self, table: Table) -> Figures | None:
+        """What was counted while the table was written, if that is known."""
+        return None
+
 
 class PublishedMart(Mart):
     """The tables of a store. It never touches the operational source."""
@@ -63,7 +94,19 @@ class PublishedMart(Mart):
         return periods.apply(version.read(version.partitions_during(periods.spans)))
 
     def holds(self, table: Table) -> bool:
-        return self.store.open(table).exists
+        version = self.store.open(table)
+        if version.exists and table in _FACT_OF_SETS:
+            return not stale_months(version, self.store.open(_FACT_OF_SETS[table]))
+        return version.exists
+
+    def leaders(self, ranking: Table, level: str | None, at_least: int) -> Iterator[Leaders]:
+        version, order = self.store.published(ranking), ranking.arrangement
+        for head in version.heads:
+            if head.level == level and (head.rows >= at_least or head.is_whole):
+                yield Leaders(version.read().where(order.within(head)), head.is_whole)
+
+    def figures(self, table: Table) -> Figures | None:
+        return self.store.published(table).figures
 
     def latest_day(self, fact: Table) -> Column:
         if not isinstance(fact.partitioning, ByCalendar):

@@ -47,13 +47,18 @@ def documents(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFra
 
     Every join is many-to-one and outer, so each document survives exactly once. Spark cannot
     know that and would not drop an unused join by itself. Other columns pass through uncleaned.
-    Beyond the table's columns, the doctor's `person_id` can be asked for.
+    Beyond the table's columns, the doctor's `person_id` can be asked for. Documents that lie in
+    buckets meet their visits there, without a shuffle.
     """
     source, probed = inputs.source, inputs.hot_keys
     wanted = {*columns, *scope.columns}
     chain = [source.table("issued_documents")]
-    if wanted & _FROM_VISIT:
-        visits = source.table("visits").select("visit_id", "link_id", *wanted & {"patient_id"})
+    visit_columns = ("visit_id", "link_id", *wanted & {"patient_id"})
+    if wanted & _FROM_VISIT and (stored := source.bucketed("issued_documents")):
+        visits = source.bucketed("visits") or source.table("visits")
+        chain = [stored.join(visits.select(*visit_columns))]
+    elif wanted & _FROM_VISIT:
+        visits = source.table("visits").select(*visit_columns)
         if scope.state not in (None, UNKNOWN_STATE) and not fits_broadcast(visits):
             # Other states' visits need no shuffle, and those that are left have other hot keys.
             visits, probed = narrow_to_batch(visits, _links_in(source, scope.state), "link_id"), {}

@@ -72,11 +72,14 @@ def prescribed_items(inputs: Inputs, columns: Collection[str], scope: Scope) ->
     """
     carried = [name for name in ("state", "type_code") if name in columns]
     month = [month_of("day")] if "month" in columns else []
-    lines = inputs.source.table("prescription_lines")
     documents = inputs.rows(DOCUMENTS, "document_id", "day", *carried, scope=scope)
+    if stored := inputs.source.bucketed("prescription_lines"):
+        items = stored.join(documents, "inner")
+    else:
+        lines = inputs.source.table("prescription_lines")
+        items = join_chain([lines, documents], inputs.hot_keys, "inner")
     return (
-        join_chain([lines, documents], inputs.hot_keys, "inner")
-        .groupBy(*month, *carried, "medication")
+        items.groupBy(*month, *carried, "medication")
         .agg(F.count("*").alias("items"))
         .withColumn("medication", medication_text("medication"))
     )
@@ -118,7 +121,18 @@ def busiest_day(days: DataFrame, keys: Sequence[str], *tie_breaks: str) -> DataF
     return least_per_group(days.where(documents > 0), keys, [-documents, "day", *tie_breaks])
 
 
+def monthly_peaks(inputs: Inputs) -> DataFrame:
+    """Each doctor's busiest day of signed documents in each state and month."""
+    keys = ["doctor_id", "state"]
+    return busiest_day(daily_work(inputs, keys).select("*", month_of("day")), [*keys, "month"])
+
+
 def peak_days(inputs: Inputs) -> DataFrame:
-    """Each doctor's busiest day of signed documents in each state."""
+    """Each doctor's busiest day of signed documents in each state.
+
+    It is the best of the monthly peaks, so a refresh of a few months need not reread the others.
+    """
     keys = ["doctor_id", "state"]
+    if inputs.holds(tables.MONTHLY_PEAKS):
+        return busiest_day(inputs.table(tables.MONTHLY_PEAKS), keys)
     return busiest_day(daily_work(inputs, keys), keys)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rxmart import tables
 from rxmart.functions.text import is_yes, known_state, null_if_empty, unit_label
 from rxmart.mart import Mart
+from rxmart.operators.bitmaps import WORD, members, union_bits, unseated_words
 from rxmart.operators.lookups import join_chain
+from rxmart.plans.patients import answers_from_sets, patient_words
 from rxmart.scope import EVERYTHING, Scope
 
 KEY = "institution_key"
@@ -81,13 +83,18 @@ def active_links(mart: Mart) -> DataFrame:
 def institutions(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """Institutions with their attending units and distinct patients in scope.
 
-    `doctors` counts today's active links, whatever the scope. The patient fact is read once:
-    two grouping sets yield each institution's distinct units and its distinct patients.
+    `doctors` counts today's active links, whatever the scope. The patients are read once, from
+    their monthly sets if possible: two grouping sets yield each institution's distinct units and
+    the union of their patients.
     """
-    members = attendance(mart, scope).groupingSets(
-        [[KEY, "unit_id"], [KEY, "patient_id"]], KEY, "unit_id", "patient_id"
-    )
-    counts = members.count().groupBy(KEY, "unit_id").agg(F.count("patient_id").alias("patients"))
+    if answers_from_sets(mart, tables.UNIT_PATIENT_DAILY, scope):
+        sets = patient_words(mart, tables.UNIT_PATIENT_DAILY, "unit_id", scope=scope)
+        words = keyed(join_chain([sets.select(F.hash(*WORD).alias("id"), "*"), _codes(mart)], {}))
+    else:
+        words = unseated_words(attendance(mart, scope), "patient_id")
+    merged = words.groupingSets([[KEY, "unit_id"], [KEY, *WORD]], KEY, "unit_id", *WORD)
+    patients = members(F.when(F.isnull("unit_id"), F.col("bits"))).alias("patients")
+    counts = merged.agg(union_bits()).groupBy(KEY, "unit_id").agg(patients)
     doctors = active_links(mart).groupBy(KEY).agg(F.count_distinct("doctor_id").alias("doctors"))
     return (
         describe(counts, mart)

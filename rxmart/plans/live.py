@@ -48,6 +48,7 @@ _WHOLE = {
     tables.SYNONYMS: medications.synonyms,
     tables.CATEGORIES: medications.categories,
     tables.DOCTOR_UNITS: facts.doctor_units,
+    tables.MONTHLY_PEAKS: facts.monthly_peaks,
     tables.PEAK_DAYS: facts.peak_days,
     tables.DOCTOR_CENSUS: workforce.census,
     tables.ACTIVITY_SPANS: workforce.activity_spans,
@@ -79,7 +80,7 @@ class LiveMart(Inputs):
         self.source = source
         self.today = today or date.today()
         self.calendar_start = calendar_start
-        self.hot_keys = {}
+        self.hot_keys = source.known_hot_keys()
         self._computed = dict(computed or {})
 
     def over(self, source: Source) -> LiveMart:

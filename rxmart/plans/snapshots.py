@@ -10,10 +10,12 @@ from rxmart.functions.numbers import total
 from rxmart.functions.text import or_not_informed
 from rxmart.markers import ALL_STATES, ALL_TYPES, AVAILABLE, USED
 from rxmart.mart import Mart
+from rxmart.operators.bitmaps import count_members
 from rxmart.operators.merge import sum_by_key
 from rxmart.operators.ranking import top_k_per_group
 from rxmart.operators.totals import with_totals
 from rxmart.plans.inputs import Inputs
+from rxmart.plans.patients import patient_words
 from rxmart.plans.workforce import with_person
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage import Table
@@ -35,9 +37,9 @@ def specialty(mart: Mart) -> DataFrame:
 
 def doctor_patients(mart: Mart) -> DataFrame:
     """Distinct patients per doctor, by state and over all states."""
-    seen = mart.rows(tables.DOCTOR_PATIENT_DAILY, "doctor_id", "state", "patient_id")
-    patients = F.count_distinct("patient_id").alias("patients")
-    return with_totals(seen, ["doctor_id"], {"state": ALL_STATES}, patients)
+    seen = patient_words(mart, tables.DOCTOR_PATIENT_DAILY, "doctor_id", "state")
+    counted = count_members(seen, "patients", ["doctor_id", "state"], ["doctor_id"])
+    return counted.fillna({"state": ALL_STATES})
 
 
 def specialty_entries(mart: Mart, scope: Scope, *keys: str) -> DataFrame:

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from rxmart import tables
 from rxmart.functions.numbers import or_zero, total
-from rxmart.markers import ALL_STATES, AVAILABLE, NO, USED, YES
+from rxmart.markers import ALL_STATES
 from rxmart.mart import Mart
 from rxmart.operators.constraints import count_violations
-from rxmart.operators.merge import stack
+from rxmart.operators.merge import constant_rows, stack
 from rxmart.operators.ranking import top_k
 from rxmart.plans import LiveMart
 from rxmart.plans.documents import DOCUMENTS
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS, batch_number
-from rxmart.storage import Table
+from rxmart.sources.schemas import SOURCE_RULES
+from rxmart.storage import Store, Table
+from rxmart.storage.figures import CONTROL_TOTAL, ROWS, violations
 
 MAIN_TABLES = (
     *tables.DIMENSIONS,
@@ -30,28 +32,6 @@ MAIN_TABLES = (
     tables.DOCTOR_CENSUS,
 )
 
-# Figures that an operator can compare with the source at a glance.
-_CONTROL_TOTALS = {
-    tables.DOCUMENTS_DAILY: "coalesce(sum(documents), 0)",
-    tables.SIGNUPS_DAILY: "count_if(new_doctors > 0)",
-    tables.NUMBER_POOL: "coalesce(sum(available + used), 0)",
-}
-
-_FLAG = (YES, NO)
-
-# What the issuing service is meant to guarantee about its tables.
-SOURCE_RULES = {
-    "issued_documents": {
-        "unique": [["document_id"], ["qr_code"]],
-        "required": ["visit_id"],
-        "domains": {"signed": _FLAG, "cancelled": _FLAG},
-    },
-    "document_changes": {"unique": [["change_id"]], "domains": {"signed": _FLAG}},
-    "unit_links": {"unique": [["doctor_id", "unit_id"]], "domains": {"active": _FLAG}},
-    "doctors": {"unique": [["license_no", "state"]], "required": ["person_id"]},
-    "reserved_numbers": {"required": ["doctor_id"], "domains": {"status": (AVAILABLE, USED)}},
-}
-
 
 def daily_fact_summary(mart: Mart, states: int = 5) -> DataFrame:
     """Size and date window of the daily fact at position 0, then of its busiest states."""
@@ -67,16 +47,41 @@ def daily_fact_summary(mart: Mart, states: int = 5) -> DataFrame:
     return overall.unionByName(busiest)
 
 
-def table_status(mart: Mart, listed: Iterable[Table] = MAIN_TABLES) -> DataFrame:
-    """The number of rows in each table, with a control total for the tables that have one."""
-    return stack(
-        mart.table(table).agg(
+def table_status(
+    mart: Mart, listed: Iterable[Table] = MAIN_TABLES, recount: bool = True
+) -> DataFrame:
+    """The number of rows in each table, with a control total for the tables that have one.
+
+    Without `recount`, a table is read only if its figures were not noted when it was written.
+    """
+
+    def status(table: Table) -> DataFrame:
+        if noted := not recount and mart.figures(table):
+            row = (table.name, noted[ROWS], noted.get(CONTROL_TOTAL))
+            layout = "table_name string, row_count bigint, control_total bigint"
+            return constant_rows(mart.spark, [row], layout)
+        control = table.rules and table.rules.control_total
+        return mart.table(table).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.expr(_CONTROL_TOTALS.get(table, "CAST(NULL AS bigint)")).alias("control_total"),
+            F.expr(f"coalesce({control}, 0)" if control else "bigint(NULL)").alias("control_total"),
         )
-        for table in listed
-    )
+
+    return stack(map(status, listed))
+
+
+def noted_violations(store: Store, listed: Iterable[Table]) -> DataFrame:
+    """The nulls and stray values that were counted while the tables were written, without a scan.
+
+    Only a table that was last replaced whole under other rules has to be read.
+    """
+    found = []
+    for table in listed:
+        version = store.published(table)
+        figures = version.figures or table.rules.measure(version.read())
+        found += [(table.name, *violation) for violation in violations(figures)]
+    layout = "table_name string, rule string, column_names string, violations bigint"
+    return constant_rows(store.spark, found, layout)
 
 
 def pool_totals(mart: Mart) -> DataFrame:

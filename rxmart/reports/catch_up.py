@@ -19,7 +19,7 @@ from rxmart.plans import LiveMart
 from rxmart.reports.presets import LAST_30_DAYS, open_store
 from rxmart.sources import ParquetSource
 from rxmart.sources.changes import with_changes_applied
-from rxmart.sources.ranges import BATCH_IDS
+from rxmart.sources.ranges import BATCH_IDS, EVERY_ID, IdRange
 
 
 def extract_id_ranges(
@@ -31,6 +31,16 @@ def extract_id_ranges(
     return extract.document_manifest(store.read(extract.LANDED_DOCUMENTS), batch_ids)
 
 
+def extract_even_ranges(
+    spark: SparkSession, source_dir: str, mart_dir: str | None = None, ranges: int = 16
+) -> DataFrame:
+    """Copy the documents out in so many id ranges of equal depth, and list what each holds."""
+    source, store = ParquetSource(spark, source_dir), open_store(spark, mart_dir)
+    documents = source.id_count("issued_documents", IdRange(1, EVERY_ID.high))
+    extract.extract(source, store, batch_ids=max(-(-documents // ranges), 1), equal_depth=True)
+    return extract.folder_manifest(store.published(extract.LANDED_DOCUMENTS))
+
+
 def load_emissions_incremental(
     spark: SparkSession,
     source_dir: str,
@@ -68,8 +78,7 @@ def upsert_document_changes(
 ) -> DataFrame:
     """A full copy of the documents after the change feed was upserted into it."""
     source, store = ParquetSource(spark, source_dir), open_store(spark, mart_dir)
-    if not store.open(replica.CURRENT_DOCUMENTS).exists:
-        store.replace(replica.CURRENT_DOCUMENTS, source.table("issued_documents"))
+    replica.start_from_export(source, store, replica.CURRENT_DOCUMENTS)
     replica.apply_changes(store, source.table("document_changes"))
     return store.read(replica.CURRENT_DOCUMENTS)
 
@@ -79,8 +88,7 @@ def append_new_documents(
 ) -> DataFrame:
     """Each document as it was first seen; `appended` marks those that came by the feed."""
     source, store = ParquetSource(spark, source_dir), open_store(spark, mart_dir)
-    if not store.open(replica.FIRST_SEEN_DOCUMENTS).exists:
-        store.replace(replica.FIRST_SEEN_DOCUMENTS, source.table("issued_documents"))
+    replica.start_from_export(source, store, replica.FIRST_SEEN_DOCUMENTS)
     replica.record_first_versions(store, source.table("document_changes"))
     stored = store.read(replica.FIRST_SEEN_DOCUMENTS)
     return stored.withColumn("appended", F.isnotnull("change_id")).drop("change_id")

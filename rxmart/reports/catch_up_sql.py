@@ -10,6 +10,17 @@ SELECT (document_id - 1) // 2000000 + 1 AS batch_no, (batch_no - 1) * 2000000 +
 FROM issued_documents WHERE document_id >= 1 GROUP BY batch_no
 """
 
+EVEN_RANGES = """
+SELECT ((place - 1) // ((total + 15) // 16) + 1)::INT AS range_no,
+       min(document_id) AS first_id, max(document_id) AS last_id, count(*) AS documents,
+       min(issued_at) AS first_issued_at, max(issued_at) AS last_issued_at
+FROM (
+    SELECT *, row_number() OVER (ORDER BY document_id) AS place, count(*) OVER () AS total
+    FROM issued_documents WHERE document_id >= 1
+)
+GROUP BY range_no
+"""
+
 EMISSIONS_AFTER_RELOAD = f"""{WITH}, reread AS (
     SELECT {EMISSION_COLUMNS} FROM current_docs
     WHERE doctor_id IS NOT NULL AND document_id >= (

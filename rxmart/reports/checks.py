@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
 from rxmart.plans import LiveMart
-from rxmart.reports.presets import publish
+from rxmart.reports.presets import land_missing, publish
 from rxmart.sources import ParquetSource
 from rxmart.sources.changes import with_changes_applied
+from rxmart.sources.landed import landed_table
+from rxmart.sources.profile import source_profile
+from rxmart.sources.schemas import SOURCE_RULES
 
 
 def validate_mart(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -45,3 +48,29 @@ def audit_specialties(
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated keys, missing values and stray codes in the source tables."""
     return quality.source_violations(ParquetSource(spark, source_dir))
+
+
+def observe_mart_status(
+    spark: SparkSession, source_dir: str, mart_dir: str | None = None
+) -> DataFrame:
+    """Load the main tables, and report the row counts and control totals taken on the way."""
+    mart = publish(spark, source_dir, mart_dir, *quality.MAIN_TABLES)
+    return quality.table_status(mart, recount=False)
+
+
+def observe_source_violations(
+    spark: SparkSession, source_dir: str, landing_dir: str | None = None
+) -> DataFrame:
+    """Land the source tables, and report the missing values and stray codes met on the way."""
+    landed = land_missing(spark, source_dir, landing_dir, *SOURCE_RULES)
+    return quality.noted_violations(landed.store, map(landed_table, SOURCE_RULES))
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source column's fill, distinct and commonest values, dates and broken references."""
+    return source_profile(ParquetSource(spark, source_dir)).columns()
+
+
+def profile_source_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows with each value of the source's codes and flags, which shows the stray ones."""
+    return source_profile(ParquetSource(spark, source_dir)).values()

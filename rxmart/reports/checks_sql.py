@@ -100,3 +100,51 @@ SOURCE_VIOLATIONS = " UNION ALL ".join(
         _domain("reserved_numbers", "status", "'D', 'U'"),
     ]
 )
+
+ROW_VIOLATIONS = f"SELECT * FROM ({SOURCE_VIOLATIONS}) WHERE rule <> 'unique'"
+
+# The profiled columns of each table; `a>b` says that column a refers to table b.
+_PROFILED = {
+    "issued_documents": (
+        "document_id visit_id>visits type_code issued_at signed cancelled platform app_version "
+        "qr_code"
+    ),
+    "visits": "visit_id link_id>unit_links patient_id>persons visited_on",
+    "prescription_lines": "line_id document_id>issued_documents medication",
+    "unit_links": "link_id doctor_id>doctors unit_id>care_units active linked_on",
+    "doctors": "doctor_id person_id>persons license_no state status kind",
+    "care_units": "unit_id>persons state facility_code",
+    "persons": "person_id name tax_id accepted_on",
+    "doctor_specialties": "specialty_id doctor_id>doctors specialty certificate_no active",
+    "reserved_numbers": "doctor_id>doctors type_code status",
+}
+_COLUMNS = [(table, *it.split(">")) for table, listed in _PROFILED.items() for it in listed.split()]
+_CODES = "type_code signed cancelled platform app_version state status kind active".split()
+
+
+def _value_counts(table: str, column: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS value,
+           count(*) AS row_count
+    FROM {table} GROUP BY {column}"""
+
+
+def _column_profile(table: str, column: str, target: str | None = None) -> str:
+    present = f"({_value_counts(table, column)}) WHERE value IS NOT NULL"
+    top = f"(SELECT value FROM {present} ORDER BY row_count DESC, value LIMIT 1)"
+    day = column if column.endswith(("_at", "_on")) else "NULL"
+    orphans = f"count({column}) FILTER ({column} NOT IN (SELECT #1 FROM {target}))"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count({column}) AS nulls, count(*) FILTER ({column}::VARCHAR = '') AS empties,
+       count(DISTINCT {column}) AS distinct_values,
+       (SELECT coalesce(max(row_count), 0) FROM {present}) AS top_rows,
+       {top if column in _CODES else "NULL::VARCHAR"} AS top_value,
+       min({day}::DATE) AS first_day, max({day}::DATE) AS last_day,
+       {orphans if target else "NULL::BIGINT"} AS orphans
+FROM {table}"""
+
+
+SOURCE_PROFILE = " UNION ALL ".join(_column_profile(*column) for column in _COLUMNS)
+
+SOURCE_CODES = " UNION ALL ".join(_value_counts(*it) for it in _COLUMNS if it[1] in _CODES)

@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxmart import tables
+from rxmart.operators.merge import stack
 from rxmart.reports.presets import LAST_YEAR, REPORT_DAY, live_mart, publish_missing
 from rxmart.scope import Scope
+from rxmart.storage.scratch import Scratch
 from rxmart.views import bundles, operations
+from rxmart.views.serving import serve
+
+_OVERVIEW_TABLES = (
+    *tables.LOOKUPS,
+    tables.DIM_SPECIALTY,
+    tables.ACTIVITY_SPANS,
+    tables.DOCTOR_CENSUS,
+    tables.DOCTOR_DAILY,
+    tables.VERSION_DAILY,
+    tables.SNAP_MEDICATION_TOP,
+    tables.SNAP_SPECIALTY,
+)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,3 +46,13 @@ def dashboard_view_bundles(
             "audit": bundles.audit_view(mart, scope),
         }
     )
+
+
+def serve_overview(spark: SparkSession, source_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """The front page's four all-time panels, run side by side on the mart and saved.
+
+    The source is read only for tables that `mart_dir` does not hold yet.
+    """
+    mart = publish_missing(spark, source_dir, mart_dir, *_OVERVIEW_TABLES)
+    served = serve(mart.store, bundles.overview, Scratch.lasting(spark, "overview").save)
+    return stack(rows.select(F.lit(name).alias("panel"), "*") for name, (rows, _) in served.items())

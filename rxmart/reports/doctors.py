@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxmart.operators.totals import EACH
 from rxmart.reports.presets import LAST_YEAR, REPORT_DAY, live_mart
 from rxmart.scope import Scope
-from rxmart.views import doctors
+from rxmart.views import cohorts, doctors
 from rxmart.views.doctors import State
 
 
@@ -50,3 +50,8 @@ def specialty_workforce(
 ) -> DataFrame:
     """The fifteen specialties with the most issuing persons."""
     return doctors.specialty_workforce(live_mart(spark, source_dir), scope)
+
+
+def prescriber_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's sign-ups through time: who starts to issue, keeps on, lapses and returns."""
+    return cohorts.prescriber_cohorts(live_mart(spark, source_dir))

@@ -78,3 +78,29 @@ SELECT row_number() OVER (ORDER BY persons DESC, specialty)::INT AS position, *,
        floor(documents / nullif(persons, 0) + 0.5)::BIGINT AS documents_per_person
 FROM counted QUALIFY position <= 15
 """
+
+PRESCRIBER_COHORTS = f"""{WITH}, members AS (
+    SELECT DISTINCT person_id, date_trunc('month', accepted_on)::DATE AS joined
+    FROM named_doctors WHERE accepted_on IS NOT NULL
+), issuing AS (
+    SELECT DISTINCT person_id, joined, date_trunc('month', day)::DATE AS period,
+           min(period) OVER (PARTITION BY person_id) AS first_period
+    FROM registered JOIN members USING (person_id)
+), month_after AS (
+    SELECT person_id, joined, (period + INTERVAL 1 MONTH)::DATE AS period, true AS was_active
+    FROM issuing WHERE period < (SELECT date_trunc('month', max(day)) FROM linked)
+), states AS (
+    SELECT * FROM issuing FULL JOIN month_after USING (person_id, joined, period)
+    UNION ALL BY NAME
+    SELECT joined, joined AS period FROM members
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, strftime(period, '%Y-%m') AS month,
+       date_diff('month', joined, period)::INT AS months_since,
+       (SELECT count(*) FROM members m WHERE m.joined = s.joined) AS cohort_size,
+       count(first_period) AS active, count(*) FILTER (period = first_period) AS first_time,
+       count(first_period) FILTER (was_active) AS retained,
+       count(*) FILTER (period > first_period AND was_active IS NULL) AS returned,
+       count(was_active) FILTER (first_period IS NULL) AS lapsed,
+       100 * active / (SELECT count(*) FROM members m WHERE m.joined = s.joined) AS active_pct
+FROM states s GROUP BY joined, period
+"""

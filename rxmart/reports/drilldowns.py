@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmart.reports.presets import LAST_YEAR, live_mart
+from rxmart.reports.presets import LAST_120_DAYS, LAST_YEAR, live_mart, publish_missing
 from rxmart.scope import EVERYTHING, Scope
-from rxmart.views import doctor_drill, institution_drill
+from rxmart.views import doctor_drill, institution_drill, workplaces
 from rxmart.views.doctor_drill import Day, DoctorId
 
 
@@ -83,3 +83,25 @@ def institution_type_mix(
 ) -> DataFrame:
     """An institution's signed documents by type name, with small slices folded together."""
     return institution_drill.type_mix(live_mart(spark, source_dir), key, scope)
+
+
+def doctor_unit_activity(
+    spark: SparkSession,
+    source_dir: str,
+    mart_dir: str | None = None,
+    scope: Scope = LAST_120_DAYS,
+    doctor_id: int | None = None,
+    unit_id: int | None = None,
+) -> DataFrame:
+    """Who issued where, against the registered links; for all, or for one doctor or one unit.
+
+    It is served by the mart. The source is read only for tables that `mart_dir` does not hold yet.
+    """
+    if doctor_id is not None and unit_id is not None:
+        raise ValueError("name a doctor or a unit, not both")
+    mart = publish_missing(spark, source_dir, mart_dir, *workplaces.TABLES)
+    if doctor_id is not None:
+        return workplaces.units_of_doctor(mart, doctor_id, scope)
+    if unit_id is not None:
+        return workplaces.doctors_of_unit(mart, unit_id, scope)
+    return workplaces.all_pairs(mart, scope)

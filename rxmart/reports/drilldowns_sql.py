@@ -1,6 +1,6 @@
 """The audit drill-downs, in SQL."""
 
-from rxmart.reports.common_sql import LAST_YEAR, WITH, folded_types
+from rxmart.reports.common_sql import LAST_120_DAYS, LAST_YEAR, WITH, folded_types
 
 _WITH_SIGNED = f"{WITH}, signed_docs AS (SELECT * FROM linked WHERE signed = 'S')"
 
@@ -88,3 +88,17 @@ INSTITUTION_TYPE_MIX = f"""{_WITH_SIGNED}
 SELECT owner AS institution_key, position, type_name, documents, pct, total_documents
 FROM ({folded_types("signed_docs", "institution_key")})
 """
+
+DOCTOR_UNIT_ACTIVITY = f"""{_WITH_SIGNED}, worked AS (
+    SELECT doctor_id, unit_id, coalesce(units.state, '--') AS state,
+           coalesce(first_links.active = 'S', false) AS active, count(day) AS documents,
+           count(DISTINCT day) AS days, min(day) AS first_day, max(day) AS last_day
+    FROM first_links LEFT JOIN units USING (unit_id)
+    LEFT JOIN (FROM signed_docs WHERE {LAST_120_DAYS}) USING (doctor_id, unit_id)
+    GROUP BY ALL
+)
+SELECT *,
+       100 * documents / greatest(sum(documents) OVER (PARTITION BY doctor_id), 1) AS pct_of_doctor,
+       100 * documents / greatest(sum(documents) OVER (PARTITION BY unit_id), 1) AS pct_of_unit
+FROM worked WHERE active OR documents > 0
+"""

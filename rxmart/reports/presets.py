@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from rxmart.jobs.landing import land
 from rxmart.jobs.refresh import load_in_stages
 from rxmart.mart import PublishedMart
 from rxmart.plans import LiveMart
 from rxmart.scope import Scope
 from rxmart.sources import ParquetSource
+from rxmart.sources.landed import LandedSource, landed_table
 from rxmart.storage import Store, Table
 from rxmart.storage.scratch import Scratch
 
@@ -50,3 +52,13 @@ def publish_missing(
     store = open_store(spark, mart_dir)
     missing = [table for table in wanted if not store.open(table).exists]
     return publish(spark, source_dir, store.root, *missing)
+
+
+def land_missing(
+    spark: SparkSession, source_dir: str, landing_dir: str | None, *names: str
+) -> LandedSource:
+    """Copy those of some source tables that have not landed yet, and return the copy."""
+    store = open_store(spark, landing_dir)
+    missing = [name for name in names if not store.open(landed_table(name)).exists]
+    land(ParquetSource(spark, source_dir), store, missing)
+    return LandedSource(store)

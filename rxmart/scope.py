@@ -60,6 +60,17 @@ class Scope:
             end=end and end.replace(day=calendar.monthrange(end.year, end.month)[1]),
         )
 
+    def split_months(self) -> tuple[Scope, list[Scope]]:
+        """The whole months of a period that has some, and the odd days before and after them."""
+        whole, inner, ends = self.whole_months(), self, []
+        if self.start != whole.start:
+            ends.append(replace(self, end=Scope(end=self.start).whole_months().end))
+            inner = replace(inner, start=ends[-1].end + timedelta(days=1))
+        if self.end != whole.end:
+            ends.append(replace(self, start=self.end.replace(day=1)))
+            inner = replace(inner, end=ends[-1].start - timedelta(days=1))
+        return inner, ends
+
     def at_grain(self, columns: Collection[str]) -> Scope:
         """The filters that a table with these columns can answer.
 

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh or a page of views compiles far more code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each result set of a page has its own pool, and gets cores even while a refresh runs.
+    "spark.scheduler.mode": "FAIR",
+    # A fact has a folder per month. The driver lists ten years of them faster than a job could.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,8 +12,8 @@ from rxmart.sources.ranges import BATCH_IDS, IdRange
 from rxmart.sources.schemas import ID_COLUMNS, SCHEMAS
 from rxmart.sources.source import Source
 
-# Very sparse ids would otherwise turn into an endless list of empty queries.
-_MAX_QUERIES = 100_000
+# Ids that span more batches than this are taken to be sparse, and are cut at their quantiles.
+_MAX_EVEN_QUERIES = 10_000
 
 # The reader options that make each kind of database refuse writes from the session.
 _READ_ONLY = {
@@ -66,18 +66,38 @@ class JdbcSource(Source):
         within = F.col(ID_COLUMNS[name]).between(*ids)
         return self._scan(name, ids, batch_ids).where(within).coalesce(self._connections)
 
+    def id_count(self, name: str, ids: IdRange) -> int:
+        return int(self._load(query=f"SELECT COUNT(*) AS n {self._within(name, ids)}").first()[0])
+
+    def _every_nth_id(self, name: str, ids: IdRange, step: int) -> list[int]:
+        """The database walks its index once, so that only the bounds cross the network."""
+        column = ID_COLUMNS[name]
+        numbered = f"SELECT {column} AS id, ROW_NUMBER() OVER (ORDER BY {column}) AS place"
+        query = f"SELECT id FROM ({numbered} {self._within(name, ids)}) numbered"
+        starts = self._load(query=f"{query} WHERE MOD(place - 1, {step}) = 0").collect()
+        return sorted({int(start) for (start,) in starts})
+
+    def _within(self, name: str, ids: IdRange) -> str:
+        column = ID_COLUMNS[name]
+        return f"FROM {self._prefix}{name} WHERE {column} BETWEEN {ids.low} AND {ids.high}"
+
+    def _queries(self, name: str, ids: IdRange, batch_ids: int) -> dict[str, object]:
+        column = ID_COLUMNS[name]
+        if (batches := ids.batches(batch_ids)) <= _MAX_EVEN_QUERIES:
+            bounds = {"lowerBound": ids.low, "upperBound": ids.high}
+            return {"partitionColumn": column, **bounds, "numPartitions": batches}
+        ranges = ids.legs(batch_ids, 1, [ids.low, *self.range_starts(name, ids, batch_ids)[1:]])
+        tests = [f"{column} BETWEEN {low} AND {high}" for low, high in ranges]
+        return {"predicates": [*tests, f"{column} IS NULL"]}
+
     def _scan(self, name: str, ids: IdRange | None, batch_ids: int) -> DataFrame:
-        cuts = {}
-        if ids is not None:
-            cuts = {
-                "partitionColumn": ID_COLUMNS[name],
-                "lowerBound": ids.low,
-                "upperBound": ids.high,
-                "numPartitions": min(ids.batches(batch_ids), _MAX_QUERIES),
-            }
-        rows = self._load(dbtable=f"{self._prefix}{name}", **cuts)
+        queries = {} if ids is None else self._queries(name, ids, batch_ids)
+        rows = self._load(dbtable=f"{self._prefix}{name}", **queries)
         declared = StructType.fromDDL(SCHEMAS[name])
         return rows.select([F.col(field.name).cast(field.dataType) for field in declared])
 
-    def _load(self, **options) -> DataFrame:
+    def _load(self, predicates: list[str] | None = None, **options) -> DataFrame:
+        if predicates:
+            url, table = self.options["url"], options["dbtable"]
+            return self.spark.read.jdbc(url, table, predicates=predicates, properties=self.options)
         return self.spark.read.format("jdbc").options(**self.options, **options).load()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -16,6 +17,9 @@ BATCH_IDS = 2_000_000
 BATCHES_PER_CORE = 4
 MAX_LEGS = 64
 
+# The most ranges of equal depth that one plan makes. Beyond it, each holds more than a batch.
+MAX_RANGES = 16_384
+
 
 def leg_batches(batches: int) -> int:
     """How many of a load's batches go into one leg on the active session's cluster."""
@@ -25,7 +29,7 @@ def leg_batches(batches: int) -> int:
 
 def batch_number(ids: Column, batch_ids: int) -> Column:
     """`batch_no`: batch 1 holds the ids from 1 through `batch_ids`."""
-    return (floor_div(ids - 1, batch_ids) + 1).alias("batch_no")
+    return (floor_div(ids, batch_ids) + (ids % batch_ids != 0).cast("long")).alias("batch_no")
 
 
 class IdRange(NamedTuple):
@@ -40,14 +44,29 @@ class IdRange(NamedTuple):
             raise ValueError(f"a batch must hold at least one id, not {batch_ids}")
         return max(0, (self.high - self.low) // batch_ids + 1)
 
-    def legs(self, batch_ids: int, batches_per_leg: int | None = None) -> list[IdRange]:
-        """Divide the range into runs of whole batches, each to be loaded by one Spark job."""
-        batches = self.batches(batch_ids)
+    def legs(
+        self,
+        batch_ids: int,
+        batches_per_leg: int | None = None,
+        cuts: Sequence[int] = (),
+        align: int = 1,
+    ) -> list[IdRange]:
+        """Divide the range into runs of whole batches, each to be loaded by one Spark job.
+
+        From the first of the `cuts` on, a batch starts at each cut. Below that it has `batch_ids`
+        ids, and a leg is lengthened so that the next one starts at a multiple of `align`.
+        """
+        fixed = IdRange(self.low, min(self.high, cuts[0] - 1)) if cuts else self
+        batches = fixed.batches(batch_ids)
         stride = batch_ids * (batches_per_leg or leg_batches(batches))
-        return [
-            IdRange(low, min(low + stride - 1, self.high))
-            for low in range(self.low, self.high + 1, stride)
-        ]
+        starts, low = [], fixed.low
+        while low <= fixed.high:
+            starts.append(low)
+            low = -(-(low + stride) // align) * align
+        if (first := max(self.low, fixed.high + 1)) <= self.high:
+            cut = [first, *(start for start in cuts if first < start <= self.high)]
+            starts += cut[:: batches_per_leg or leg_batches(len(cut))]
+        return [IdRange(low, end - 1) for low, end in pairwise([*starts, self.high + 1])]
 
 
 EVERY_ID = IdRange(-(2**63), 2**63 - 1)

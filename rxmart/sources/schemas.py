@@ -1,5 +1,7 @@
 """Declared layouts of the operational tables. Nothing is ever inferred from the data."""
 
+from rxmart.markers import AVAILABLE, NO, USED, YES
+
 DOCUMENT_FIELDS = (
     "document_id bigint, visit_id bigint, type_code int, issued_at timestamp_ntz, "
     "signed string, cancelled string, platform string, app_version string, qr_code string"
@@ -31,6 +33,17 @@ SCHEMAS = {
     ),
 }
 
+# Rows that were corrected or added since the export. One feed serves both units and specialties.
+CORRECTION_FEEDS = {
+    "visit_corrections": SCHEMAS["visits"],
+    "link_corrections": SCHEMAS["unit_links"],
+    "register_corrections": (
+        f"correction_id bigint, {SCHEMAS['care_units']}, {SCHEMAS['doctor_specialties']}"
+    ),
+    "line_corrections": SCHEMAS["prescription_lines"],
+}
+SCHEMAS |= CORRECTION_FEEDS
+
 # The numeric column by which each large table can be read in ranges.
 ID_COLUMNS = {
     "issued_documents": "document_id",
@@ -45,3 +58,18 @@ ID_COLUMNS = {
     "reserved_numbers": "doctor_id",
     "drug_registry_records": "record_id",
 }
+
+_FLAG = (YES, NO)
+
+# What the issuing service is meant to guarantee about its tables.
+SOURCE_RULES = {
+    "issued_documents": {
+        "unique": [["document_id"], ["qr_code"]],
+        "required": ["visit_id"],
+        "domains": {"signed": _FLAG, "cancelled": _FLAG},
+    },
+    "document_changes": {"unique": [["change_id"]], "domains": {"signed": _FLAG}},
+    "unit_links": {"unique": [["doctor_id", "unit_id"]], "domains": {"active": _FLAG}},
+    "doctors": {"unique": [["license_no", "state"]], "required": ["person_id"]},
+    "reserved_numbers": {"required": ["doctor_id"], "domains": {"status": (AVAILABLE, USED)}},
+}

@@ -8,8 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.operators.lookups import fits_broadcast, narrow_to_batch
-from rxmart.sources.ranges import BATCH_IDS, IdRange
+from rxmart.operators.buckets import BucketedRows
+from rxmart.operators.lookups import Shares, fits_broadcast, narrow_to_batch
+from rxmart.operators.merge import upsert
+from rxmart.operators.quantiles import every_nth
+from rxmart.sources.ranges import BATCH_IDS, MAX_RANGES, IdRange
 from rxmart.sources.schemas import ID_COLUMNS, SCHEMAS
 
 
@@ -36,6 +39,40 @@ class Source(ABC):
         """The rows within a range of ids. A database is asked for `batch_ids` ids at a time."""
         return self.table(name).where(F.col(ID_COLUMNS[name]).between(*ids))
 
+    def id_count(self, name: str, ids: IdRange) -> int:
+        return self._ids(name, ids).count()
+
+    def range_starts(self, name: str, ids: IdRange, rows: int) -> list[int]:
+        """The first id of each run of `rows` rows within a range, in at most `MAX_RANGES` runs."""
+        count = ids.low <= ids.high and self.id_count(name, ids)
+        return self._every_nth_id(name, ids, max(rows, -(-count // MAX_RANGES))) if count else []
+
+    def _every_nth_id(self, name: str, ids: IdRange, step: int) -> list[int]:
+        return every_nth(self._ids(name, ids), step)
+
+    def _ids(self, name: str, ids: IdRange) -> DataFrame:
+        column = F.col(ID_COLUMNS[name])
+        return self.table(name).select(column).where(column.between(*ids))
+
+    def bucketed(self, name: str) -> BucketedRows | None:
+        """A table as it lies in buckets by its join key, if it does."""
+        return None
+
+    def known_hot_keys(self) -> dict[str, Shares]:
+        """The hot values of the key columns that need no probing."""
+        return {}
+
+    def upserting(self, **batches: DataFrame) -> Source:
+        """This source with batches of whole rows laid over some of its tables, by their id."""
+        return _Upserted(self, batches)
+
+    def rows_replaced_by(self, name: str, batch: DataFrame) -> DataFrame:
+        """The rows of a table that have the ids of a batch."""
+        rows, key = self.table(name), ID_COLUMNS[name]
+        if not fits_broadcast(rows):
+            rows = narrow_to_batch(rows, batch, key)
+        return rows.join(batch, key, "left_semi")
+
     def replacing(self, **tables: DataFrame) -> Source:
         """This source with some of its tables swapped for the given rows."""
         return _Overlay(self, tables)
@@ -56,6 +93,28 @@ class _Overlay(Source):
     def table(self, name: str) -> DataFrame:
         return self._tables[name] if name in self._tables else self._base.table(name)
 
+    def bucketed(self, name: str) -> BucketedRows | None:
+        return None if name in self._tables else self._base.bucketed(name)
+
+
+class _Upserted(Source):
+    def __init__(self, base: Source, batches: Mapping[str, DataFrame]):
+        super().__init__(base.spark)
+        self._base, self._batches = base, batches
+
+    def table(self, name: str) -> DataFrame:
+        rows, batch = self._base.table(name), self._batches.get(name)
+        if batch is None:
+            return rows
+        return upsert(rows.select(batch.columns), batch, [ID_COLUMNS[name]])
+
+    def bucketed(self, name: str) -> BucketedRows | None:
+        stored = self._base.bucketed(name)
+        return stored.upsert(self._batches[name]) if stored and name in self._batches else stored
+
+    def known_hot_keys(self) -> dict[str, Shares]:
+        return self._base.known_hot_keys()
+
 
 class ParquetSource(Source):
     """A folder with one `<table>.parquet` file or directory per table."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from typing import Literal
@@ -11,7 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmart.functions.numbers import floor_div
+from rxmart.functions.numbers import count_up_to, floor_div
+from rxmart.storage.arrangement import Arrangement, Sorted
+from rxmart.storage.figures import Rules
 
 
 @dataclass(frozen=True)
@@ -36,33 +40,50 @@ class ByCalendar:
 
 @dataclass(frozen=True)
 class ByIdRange:
-    """One partition per `width` consecutive ids. As ids rise, old partitions come to rest."""
+    """One partition per `width` consecutive ids. As ids rise, old partitions come to rest.
+
+    A stored table may have ascending `cuts`. From the first on, a partition starts at each cut.
+    """
 
     column: str
     width: int
+    cuts: tuple[int, ...] = field(default=(), compare=False)
 
     def label(self) -> Column:
-        return floor_div(F.col(self.column), self.width)
+        ids = F.col(self.column)
+        if not self.cuts:
+            return floor_div(ids, self.width)
+        by_cuts = count_up_to(ids, self.cuts).cast("long") + self._last_fixed_label
+        return F.when(ids < self.cuts[0], floor_div(ids, self.width)).otherwise(by_cuts)
 
     def overlaps(self, label: str, low: int | None, high: int | None) -> bool:
-        return (low is None or int(label) >= low // self.width) and (
-            high is None or int(label) <= high // self.width
+        return (low is None or int(label) >= self._label_of(low)) and (
+            high is None or int(label) <= self._label_of(high)
         )
 
+    def _label_of(self, value: int) -> int:
+        passed = bisect_right(self.cuts, value)
+        return self._last_fixed_label + passed if passed else value // self.width
+
+    @property
+    def _last_fixed_label(self) -> int:
+        return max(self.cuts[0] // self.width, 0)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Files are sorted by `sort_by`, or else by the key, so scans can skip.
+    """A stored table, with the `arrangement` of its files and the `rules` that its writes count.
 
     A table that is partitioned by id and has a `day` notes each partition's first and last day,
-    so that a period need not open them all.
+    so that a period need not open them all. With `rules=None`, not even its rows are counted.
     """
 
     name: str
     ddl: str
     keys: tuple[str, ...] = ()
     partitioning: ByCalendar | ByIdRange | None = None
-    sort_by: tuple[str, ...] = ()
+    arrangement: Arrangement = Sorted()
+    rules: Rules | None = field(default_factory=Rules, compare=False)
 
     def __post_init__(self):
         if self.keys and self.partitioning and self.partitioning.column not in self.keys:
@@ -79,3 +100,12 @@ class Table:
     @property
     def notes_days(self) -> bool:
         return isinstance(self.partitioning, ByIdRange) and "day" in self.columns
+
+    @property
+    def cuts(self) -> tuple[int, ...]:
+        return self.partitioning.cuts if isinstance(self.partitioning, ByIdRange) else ()
+
+    def cut_at(self, cuts: Sequence[int]) -> Table:
+        if tuple(cuts) == self.cuts:
+            return self
+        return replace(self, partitioning=replace(self.partitioning, cuts=tuple(cuts)))

@@ -11,8 +11,8 @@ never named, so it is never read; published files are never altered or removed.
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from itertools import chain
@@ -21,14 +21,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmart.operators.constraints import conform, enforce_key
+from rxmart.operators.constraints import conform
+from rxmart.storage.arrangement import Head
+from rxmart.storage.figures import Figures, Gate, combined
 from rxmart.storage.files import Folder
-from rxmart.storage.layout import ByCalendar, ByIdRange, Table
+from rxmart.storage.layout import ByCalendar, Table
+from rxmart.storage.writing import PART, write_files
 
 # The most folders that one partition is spread over.
 MAX_FOLDERS = 64
 
-_PART = "part"
 _WHOLE_TABLE = ""
 
 
@@ -72,17 +74,19 @@ class Version:
     """A table as it stood when it was opened.
 
     `marks` are notes on progress that a job published together with the data, such as the last
-    id copied or the last stream batch counted.
+    id copied or the last stream batch counted. `figures` and `heads` were noted by its writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Table):
-        self.spark, self.table = spark, table
+    def __init__(self, spark: SparkSession, path: str, table: Table, gate: Gate):
+        self.spark, self._gate = spark, gate
         self._data = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         newest = max(self._versions.names(), default="")
         self.number = int(newest.removesuffix(".json")) if newest.endswith(".json") else 0
         content = json.loads(self._versions.read_text(newest)) if self.exists else {}
-        self.marks = content.get("marks", {})
+        self.table, self.marks = table.cut_at(content.get("cuts", ())), content.get("marks", {})
+        self.figures = table.rules and table.rules.recognised(content.get("figures"))
+        self.heads = [Head(*head) for head in content.get("heads", [])]
         self._writes = [_Write(**write) for write in content.get("writes", [])]
 
     @property
@@ -117,6 +121,14 @@ class Version:
         found = rows.where(label.isin(stored)).select(label).distinct()
         return sorted(label for (label,) in found.collect())
 
+    def folders(self) -> dict[str, list[str]]:
+        """The writes that make up each partition. As files never change, they identify it."""
+        found = defaultdict(list)
+        for write in self._writes:
+            for label in write.partitions:
+                found[label].append(write.folder)
+        return dict(found)
+
     def paths(self, partitions: Iterable[str]) -> dict[str, list[str]]:
         """The folders of the given partitions, by the layout that they were written in."""
         wanted, found = set(partitions), defaultdict(list)
@@ -149,59 +161,50 @@ class Version:
             replace(write, partitions=sorted(set(write.partitions) - dropped))
             for write in self._writes
         ]
+        writes = [write for write in writes if write.partitions]
+        figures, heads = self._figures_without(dropped), []
         if rows is not None:
-            writes.append(self._write(conform(rows, self.table.schema), check_key))
+            folder = f"{self.number + 1:010d}-{uuid4().hex}"
+            written = write_files(rows, self.table, self._path(folder), check_key)
+            figures, heads = combined(figures, written.figures), [] if writes else written.heads
+            labels = self._labels_in(folder) if self.table.partitioning else [_WHOLE_TABLE]
+            writes.append(_Write(folder, self.table.ddl, labels, written.days))
+        self._gate.check(self.table.name, self.figures, figures)
         content = {
             "layout": self.table.ddl,
+            "cuts": self.table.cuts,
             "writes": [asdict(write) for write in writes if write.partitions],
+            "figures": figures,
+            "heads": heads,
             "marks": {**({} if replacing is None else self.marks), **(marks or {})},
         }
         return Draft(self._versions, self.number + 1, content)
 
     def stage_append(self, rows: DataFrame, marks: Mapping[str, object] | None = None) -> Draft:
         """Add rows. Partitions that many appends have splintered are rewritten along the way."""
-        folders = Counter(label for write in self._writes for label in write.partitions)
-        splintered = [label for label, count in folders.items() if count >= MAX_FOLDERS]
+        splintered = [label for label, held in self.folders().items() if len(held) >= MAX_FOLDERS]
         added = self.read(splintered).unionByName(conform(rows, self.table.schema))
         return self.stage(added, splintered, marks)
 
-    def _write(self, rows: DataFrame, check_key: bool) -> _Write:
-        table, scheme = self.table, self.table.partitioning
-        folder = f"{self.number + 1:010d}-{uuid4().hex}"
-        path = self._path(folder)
-        # Aggregates arrive distributed by their key and are checked in passing. A row per id
-        # would have to be shuffled whole for that, so there the id column is read back instead.
-        by_id = isinstance(scheme, ByIdRange)
-        if check_key and not by_id:
-            rows = enforce_key(rows, table.keys, table.name)
-        part = {_PART: scheme.label()} if scheme else {}
-        # Rebalancing gathers a small partition into one file and splits a large one over many.
-        rows = rows.withColumns(part).hint("rebalance", *part)
-        if order := [*part, *(table.sort_by or table.keys)]:
-            rows = rows.sortWithinPartitions(order)
-        rows.write.parquet(path, partitionBy=list(part))
-        days = self._read_back(path, check_key) if by_id else {}
-        labels = self._labels_in(folder) if scheme else [_WHOLE_TABLE]
-        return _Write(folder, table.ddl, labels, days)
-
-    def _read_back(self, path: str, check_key: bool) -> dict[str, list[str]]:
-        """Check the written ids if asked to, and in the same pass find each partition's days."""
-        table = self.table
-        if not (check_key or table.notes_days):
-            return {}
-        day = F.col("day") if table.notes_days else F.lit(None).cast("date").alias("day")
-        written = self.spark.read.schema(table.ddl).parquet(path).select(*table.keys, day)
-        if check_key:
-            written = enforce_key(written, table.keys, table.name)
-        spans = written.groupBy(table.partitioning.label()).agg(F.min("day"), F.max("day"))
-        return {str(label): [str(low), str(high)] for label, low, high in spans.collect() if low}
+    def recut(self, cuts: Sequence[int]) -> Version:
+        """Stage with other id ranges, under which the rows that stay must keep their labels."""
+        self.table = self.table.cut_at(cuts)
+        return self
+
+    def _figures_without(self, dropped: set[str]) -> Figures | None:
+        rules, stored = self.table.rules, set(self.partitions())
+        if not rules or stored <= dropped:
+            return rules and rules.of_no_rows()
+        if not self.figures or not stored & dropped:
+            return self.figures
+        return combined(self.figures, rules.measure(self.read(dropped)), -1)
 
     def _labels_in(self, folder: str) -> list[str]:
         names = Folder(self.spark, self._path(folder)).names()
-        return [name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")]
+        return [name.partition("=")[2] for name in names if name.startswith(f"{PART}=")]
 
     def _path(self, folder: str, label: str = _WHOLE_TABLE) -> str:
-        return f"{self._data}/{folder}" + ("" if label == _WHOLE_TABLE else f"/{_PART}={label}")
+        return f"{self._data}/{folder}" + ("" if label == _WHOLE_TABLE else f"/{PART}={label}")
 
     def unused_folders(self) -> list[str]:
         """What failed writes and replaced partitions left behind, for a retention policy to clear.
@@ -220,14 +223,14 @@ class Version:
 
 
 class Store:
-    """A folder of published tables. Each table takes one writer at a time."""
+    """A folder of published tables. Each takes one writer at a time, who must pass the `gate`."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, gate: Gate = Gate()):
+        self.spark, self.gate = spark, gate
         self.root = str(root).rstrip("/")
 
     def open(self, table: Table) -> Version:
-        return Version(self.spark, f"{self.root}/{table.name}", table)
+        return Version(self.spark, f"{self.root}/{table.name}", table, self.gate)
 
     def published(self, table: Table) -> Version:
         """Open a table that has to exist."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.jobs.id_ranges import planned_cuts
 from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import stack, upsert
 from rxmart.operators.ranking import greatest_per_group
@@ -14,11 +15,14 @@ from rxmart.scope import EVERYTHING, Periods
 from rxmart.sources import Source
 from rxmart.sources.changes import latest_changes
 from rxmart.storage import Store, Table
+from rxmart.storage.arrangement import Sorted
 from rxmart.storage.keyed import upsert_into
 from rxmart.streaming.runner import Batch
 from rxmart.tables import BY_DOCUMENT_ID
 
 _KEY = ("document_id",)
+# Ids roughly follow the days, so this order lets a scan skip row groups by either.
+_BY_DAY = Sorted(("day", "document_id"))
 
 
 class DocumentVersions:
@@ -31,14 +35,17 @@ class DocumentVersions:
 
     def __init__(self, name: str, fields: str):
         ddl = f"document_id bigint, change_id bigint, {fields}"
-        self.exported = Table(f"{name}_exported", ddl, _KEY, BY_DOCUMENT_ID)
-        self.revised = Table(f"{name}_revised", ddl, _KEY, BY_DOCUMENT_ID)
+        self.exported = Table(f"{name}_exported", ddl, _KEY, BY_DOCUMENT_ID, _BY_DAY, None)
+        self.revised = Table(f"{name}_revised", ddl, _KEY, BY_DOCUMENT_ID, rules=None)
 
     def start_from(self, source: Source, store: Store) -> DataFrame:
         """Store the source's documents as the exported versions, and return the latest ones."""
         columns = [name for name in self.exported.columns if name != "change_id"]
-        store.replace(self.exported, LiveMart(source).rows(DOCUMENTS, *columns))
-        store.create(self.revised)
+        # Both tables have the same id ranges, so that a partition's label means one thing.
+        if not (revised := store.open(self.revised)).exists:
+            revised.recut(planned_cuts(source, self.revised)).stage(None).publish()
+        exported = store.open(self.exported).recut(revised.table.cuts)
+        exported.stage(LiveMart(source).rows(DOCUMENTS, *columns)).publish()
         return self.latest(store)
 
     def latest(self, store: Store) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Every table of the mart: six dimensions, sixteen facts, seven snapshots, lookups and logs.
+"""Every table of the mart: six dimensions, seventeen facts, seven snapshots, lookups and logs.
 
 No table has a column for a tax id or a report text. In facts about documents, `state` is that of
 the issuing unit; in the census, the sign-ups and the number pool it is the registration's.
 """
 
+from rxmart.markers import NO, YES
+from rxmart.storage.arrangement import Clustered, Indexed, Ranked, Sorted
+from rxmart.storage.figures import Rules
 from rxmart.storage.layout import ByCalendar, ByIdRange, Table
 
 # Facts by doctor, patient or text grow with the source and get a folder per month. Facts by
@@ -11,6 +14,7 @@ from rxmart.storage.layout import ByCalendar, ByIdRange, Table
 # crowd of tiny files.
 BY_MONTH = ByCalendar("day", "month")
 BY_YEAR = ByCalendar("day", "year")
+MONTHS_BY_YEAR = ByCalendar("month", "year")
 BY_DOCUMENT_ID = ByIdRange("document_id", 20_000_000)
 BY_DOCTOR_ID = ByIdRange("doctor_id", 1_000_000)
 
@@ -26,6 +30,8 @@ DIM_DOCTOR = Table(
     "doctor_id bigint, person_id bigint, name string, license_no string, license_state string, "
     "status string, kind string",
     ("doctor_id",),
+    arrangement=Indexed("doctor_id"),
+    rules=Rules(required=("license_state",)),
 )
 DIM_SPECIALTY = Table(
     "dim_specialty",
@@ -43,6 +49,7 @@ DOCUMENTS_DAILY = Table(
     "day date, state string, type_code int, documents bigint, signed bigint, cancelled bigint",
     ("day", "state", "type_code"),
     BY_YEAR,
+    rules=Rules(control_total="sum(documents)"),
 )
 PLATFORM_DAILY = Table(
     "platform_daily",
@@ -73,26 +80,27 @@ DOCTOR_TYPE_DAILY = Table(
     "day date, state string, doctor_id bigint, type_code int, documents bigint",
     ("day", "state", "doctor_id", "type_code"),
     BY_MONTH,
-    sort_by=("doctor_id", "day"),
+    Sorted(("doctor_id", "day")),
 )
 DOCTOR_PATIENT_DAILY = Table(
     "doctor_patient_daily",
     "day date, state string, doctor_id bigint, patient_id bigint",
     ("day", "state", "doctor_id", "patient_id"),
     BY_MONTH,
-    sort_by=("doctor_id", "patient_id"),
+    Sorted(("doctor_id", "patient_id")),
 )
 UNIT_PATIENT_DAILY = Table(
     "unit_patient_daily",
     "day date, state string, unit_id bigint, patient_id bigint",
     ("day", "state", "unit_id", "patient_id"),
     BY_MONTH,
-    sort_by=("unit_id", "patient_id"),
+    Sorted(("unit_id", "patient_id")),
 )
 DOCTOR_UNITS = Table(
     "doctor_units",
     "doctor_id bigint, unit_id bigint, active string, linked_on date",
     ("doctor_id", "unit_id"),
+    rules=Rules(domains={"active": (YES, NO)}),
 )
 MEDICATION_MONTHLY = Table(
     "medication_monthly",
@@ -106,13 +114,17 @@ EMISSIONS = Table(
     "type_code int, unit_id bigint, signed string, cancelled string, qr_code string",
     ("document_id",),
     BY_DOCUMENT_ID,
-    sort_by=("day", "doctor_id"),
+    Clustered("day", ("doctor_id", "unit_id")),
+    Rules(("issued_at", "type_code", "unit_id"), {"signed": (YES, NO), "cancelled": (YES, NO)}),
 )
 DOCTOR_CENSUS = Table(
     "doctor_census", "state string, registrations bigint, signed_up bigint", ("state",)
 )
 SIGNUPS_DAILY = Table(
-    "signups_daily", "day date, state string, new_doctors bigint, issuers bigint", ("day", "state")
+    "signups_daily",
+    "day date, state string, new_doctors bigint, issuers bigint",
+    ("day", "state"),
+    rules=Rules(control_total="count_if(new_doctors > 0)"),
 )
 ISSUERS_MONTHLY = Table(
     "issuers_monthly", "month string, state string, persons bigint", ("month", "state")
@@ -122,6 +134,12 @@ ACTIVITY_SPANS = Table(
     "state string, person_id bigint, first_day date, last_day date",
     ("state", "person_id"),
 )
+MONTHLY_PEAKS = Table(
+    "monthly_peaks",
+    "month string, doctor_id bigint, state string, day date, documents bigint, patients bigint",
+    ("month", "doctor_id", "state"),
+    MONTHS_BY_YEAR,
+)
 PEAK_DAYS = Table(
     "peak_days",
     "doctor_id bigint, state string, day date, documents bigint, patients bigint",
@@ -137,12 +155,14 @@ SNAP_DOCTOR_PATIENTS = Table(
     "snap_doctor_patients",
     "doctor_id bigint, state string, patients bigint",
     ("state", "doctor_id"),
+    arrangement=Ranked("doctor_id", "patients", "state"),
 )
 SNAP_INSTITUTIONS = Table(
     "snap_institutions",
     "institution_key string, name string, facility_code string, state string, units bigint, "
     "doctors bigint, patients bigint",
     ("institution_key",),
+    arrangement=Ranked("institution_key", "patients", "state"),
 )
 SNAP_SPECIALTY = Table(
     "snap_specialty",
@@ -163,6 +183,30 @@ NUMBER_POOL = Table(
     "number_pool",
     "doctor_id bigint, type_code int, state string, available bigint, used bigint",
     ("doctor_id", "type_code"),
+    rules=Rules(control_total="sum(available + used)"),
+)
+
+# The two patient facts once more, as a bitmap per month; see `rxmart.operators.bitmaps`.
+PATIENT_SEATS = Table(
+    "patient_seats", "patient_id bigint, home bigint, seat bigint", ("patient_id",)
+)
+PATIENT_SETS = {
+    fact: Table(
+        f"{owner}_patient_sets",
+        f"{owner}_id bigint, month string, state string, home bigint, word_no bigint, bits bigint",
+        (f"{owner}_id", "month", "state", "home", "word_no"),
+        MONTHS_BY_YEAR,
+    )
+    for owner, fact in (("doctor", DOCTOR_PATIENT_DAILY), ("unit", UNIT_PATIENT_DAILY))
+}
+
+# Checksums of the source as it was when the facts were built; see `rxmart.jobs.fingerprints`.
+SOURCE_FINGERPRINTS = Table(
+    "source_fingerprints",
+    "record_no bigint, input string, key bigint, checksum bigint",
+    ("record_no", "input", "key"),
+    ByIdRange("record_no", 1),
+    rules=None,
 )
 
 # Curated lookups: medication text to ingredient, and ingredient to therapeutic category.
@@ -207,6 +251,7 @@ FACTS = (
     SIGNUPS_DAILY,
     ISSUERS_MONTHLY,
     ACTIVITY_SPANS,
+    MONTHLY_PEAKS,
     PEAK_DAYS,
 )
 SNAPSHOTS = (
@@ -220,6 +265,7 @@ SNAPSHOTS = (
 )
 LOOKUPS = (SYNONYMS, CATEGORIES)
 
-# What a refresh builds from the operational tables, and everything that a mart holds.
+# What a refresh builds from the source, what it keeps to save work, and all that a mart holds.
 REFRESHED = (*DIMENSIONS, *LOOKUPS, *FACTS, *SNAPSHOTS)
-ALL = (*REFRESHED, DRUG_REGISTRY, LOAD_RUNS, ACCESS_LOG)
+HELPERS = (PATIENT_SEATS, *PATIENT_SETS.values(), SOURCE_FINGERPRINTS)
+ALL = (*REFRESHED, *HELPERS, DRUG_REGISTRY, LOAD_RUNS, ACCESS_LOG)

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart import tables
+from rxmart.functions.numbers import one_of
 from rxmart.markers import ALL_STATES
 from rxmart.mart import Mart
+from rxmart.operators.bitmaps import count_members
 from rxmart.operators.merge import sum_by_key
 from rxmart.operators.ranking import top_k
 from rxmart.operators.totals import select_level
 from rxmart.plans.facts import busiest_day, daily_work
 from rxmart.plans.institutions import KEY, institutions
+from rxmart.plans.patients import patient_words
 from rxmart.scope import EVERYTHING, Scope
 
 DEFAULT_LIMIT = 20
@@ -38,11 +41,14 @@ def doctor_type_rows(mart: Mart, scope: Scope, *columns: str) -> DataFrame:
     return mart.rows(table, *columns, scope=scope)
 
 
+def _doctors(mart: Mart) -> DataFrame:
+    return mart.rows(tables.DIM_DOCTOR, "doctor_id", "license_no", "license_state", "name")
+
+
 def _rank_doctors(scores: DataFrame, mart: Mart, limit: Limit, *measures: str) -> DataFrame:
     """Registered doctors by their measures, greatest first. Registrations rank separately."""
-    doctors = mart.rows(tables.DIM_DOCTOR, "doctor_id", "license_no", "license_state", "name")
     order = [*map(F.desc, measures), "doctor_id"]
-    return top_k(doctors.join(scores, "doctor_id"), order, clamp_limit(limit))
+    return top_k(_doctors(mart).join(scores, "doctor_id"), order, clamp_limit(limit))
 
 
 def rank_by_documents(mart: Mart, scope: Scope = EVERYTHING, limit: Limit = None) -> DataFrame:
@@ -54,12 +60,26 @@ def rank_by_documents(mart: Mart, scope: Scope = EVERYTHING, limit: Limit = None
 def rank_by_patients(mart: Mart, scope: Scope = EVERYTHING, limit: Limit = None) -> DataFrame:
     """Doctors by their exact number of distinct patients."""
     if mart.answers_from(tables.SNAP_DOCTOR_PATIENTS, scope):
-        stored = mart.table(tables.SNAP_DOCTOR_PATIENTS)
-        scores = select_level(stored, "state", scope.state, ALL_STATES).drop("state")
-    else:
-        seen = mart.rows(tables.DOCTOR_PATIENT_DAILY, "doctor_id", "patient_id", scope=scope)
-        scores = seen.groupBy("doctor_id").agg(F.count_distinct("patient_id").alias("patients"))
-    return _rank_doctors(scores, mart, limit, "patients")
+        return _rank_by_stored_patients(mart, scope.state, clamp_limit(limit))
+    seen = patient_words(mart, tables.DOCTOR_PATIENT_DAILY, "doctor_id", scope=scope)
+    return _rank_doctors(count_members(seen, "patients", ["doctor_id"]), mart, limit, "patients")
+
+
+def _rank_by_stored_patients(mart: Mart, state: str | None, limit: int) -> DataFrame:
+    """Read the head of the snapshot, and look up only its doctors.
+
+    Doctors who are not on the register drop out. If too few are left, a longer head is tried, and
+    after the longest the whole snapshot, so the result is always that of the full join.
+    """
+    level = ALL_STATES if state is None else state
+    for leaders in mart.leaders(tables.SNAP_DOCTOR_PATIENTS, level, limit):
+        ids = [doctor_id for (doctor_id,) in leaders.rows.select("doctor_id").collect()]
+        registered = _doctors(mart).where(one_of(F.col("doctor_id"), ids))
+        if leaders.is_whole or len(registered.select("doctor_id").collect()) >= limit:
+            candidates = registered.join(F.broadcast(leaders.rows.drop("state")), "doctor_id")
+            return top_k(candidates, [F.desc("patients"), "doctor_id"], limit)
+    scores = select_level(mart.table(tables.SNAP_DOCTOR_PATIENTS), "state", state, ALL_STATES)
+    return _rank_doctors(scores.drop("state"), mart, limit, "patients")
 
 
 def rank_by_peak_day(mart: Mart, scope: Scope = EVERYTHING, limit: Limit = None) -> DataFrame:
@@ -95,7 +115,10 @@ def rank_institutions_all_time(
 ) -> DataFrame:
     """Institutions by their stored distinct patients.
 
-    An institution that spans states is counted whole, and listed under the greatest of them.
+    An institution that spans states is counted whole, and listed under the greatest of them. Of a
+    published snapshot, only the head is read.
     """
+    if leaders := next(mart.leaders(tables.SNAP_INSTITUTIONS, state, clamp_limit(limit)), None):
+        return _rank_institutions(leaders.rows, limit)
     stored = mart.table(tables.SNAP_INSTITUTIONS)
     return _rank_institutions(Scope(state=state).apply(stored), limit)

@@ -5,10 +5,11 @@ Without a period, a page is served from the all-time snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmart.mart import Mart
@@ -25,113 +26,154 @@ from rxmart.views import (
     medications,
     operations,
     pool,
+    workplaces,
 )
 
-Bundle = dict[str, DataFrame]
+
+class Bundle(Mapping[str, DataFrame]):
+    """Result sets by name. Each is planned when it is asked for, so that threads can share that."""
+
+    def __init__(self, **plans: Callable[[], DataFrame]):
+        self._plans = plans
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._plans[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._plans)
+
+    def __len__(self) -> int:
+        return len(self._plans)
 
 
 def documents_view(mart: Mart, scope: Scope = EVERYTHING) -> Bundle:
-    if scope.all_time:
+    def prescribed(in_period: Callable, all_time: Callable) -> DataFrame:
         level = {"state": scope.state, "type_code": scope.type_code}
-        texts = medications.top_medications_all_time(mart, **level).drop(*level)
-        ingredients = medications.top_ingredients_all_time(mart, **level).drop(*level)
-    else:
-        texts = medications.top_medications(mart, scope)
-        ingredients = medications.top_ingredients(mart, scope)
-    return {
-        "kpis": documents.kpis(mart, scope),
-        "by_month": documents.by_month(mart, scope),
-        "by_type": documents.by_type(mart, scope),
-        "by_state": documents.by_state(mart, scope),
-        "by_version": documents.by_version(mart, scope),
-        "top_specialties": documents.top_specialties(mart, scope),
-        "platform_by_month": documents.platform_by_month(mart, scope),
-        "platform_matrix": documents.platform_matrix(mart, scope),
-        "platform_share": documents.platform_share(mart, scope),
-        "top_medications": texts,
-        "top_ingredients": ingredients,
-    }
+        return all_time(mart, **level).drop(*level) if scope.all_time else in_period(mart, scope)
+
+    texts = medications.top_medications, medications.top_medications_all_time
+    ingredients = medications.top_ingredients, medications.top_ingredients_all_time
+    return Bundle(
+        kpis=partial(documents.kpis, mart, scope),
+        by_month=partial(documents.by_month, mart, scope),
+        by_type=partial(documents.by_type, mart, scope),
+        by_state=partial(documents.by_state, mart, scope),
+        by_version=partial(documents.by_version, mart, scope),
+        top_specialties=partial(documents.top_specialties, mart, scope),
+        platform_by_month=partial(documents.platform_by_month, mart, scope),
+        platform_matrix=partial(documents.platform_matrix, mart, scope),
+        platform_share=partial(documents.platform_share, mart, scope),
+        top_medications=partial(prescribed, *texts),
+        top_ingredients=partial(prescribed, *ingredients),
+    )
 
 
 def doctors_view(mart: Mart, scope: Scope = EVERYTHING, today: date | None = None) -> Bundle:
-    return {
-        "kpis": doctors.kpis(mart, scope.state),
-        "new_doctors_by_month": doctors.new_doctors_by_month(mart, scope.state),
-        "issuers_by_state": doctors.issuers_by_state(mart, scope),
-        "inactivity_bands": doctors.inactivity_bands(mart, scope.state),
-        "issuers_by_month": doctors.issuers_by_month(mart, scope),
-        "issuer_trend": doctors.issuer_trend(mart, scope, today=today),
-        "specialty_workforce": doctors.specialty_workforce(mart, scope),
-    }
+    return Bundle(
+        kpis=partial(doctors.kpis, mart, scope.state),
+        new_doctors_by_month=partial(doctors.new_doctors_by_month, mart, scope.state),
+        issuers_by_state=partial(doctors.issuers_by_state, mart, scope),
+        inactivity_bands=partial(doctors.inactivity_bands, mart, scope.state),
+        issuers_by_month=partial(doctors.issuers_by_month, mart, scope),
+        issuer_trend=partial(doctors.issuer_trend, mart, scope, today=today),
+        specialty_workforce=partial(doctors.specialty_workforce, mart, scope),
+    )
 
 
 def pool_view(
     mart: Mart, scope: Scope = EVERYTHING, types: Collection[int] = pool.NUMBERED_TYPES
 ) -> Bundle:
-    return {
-        "kpis": pool.kpis(mart, scope, types),
-        "by_type": pool.by_type(mart, scope.state),
-        "coverage": pool.coverage(mart, scope, types),
-        "largest_pools": pool.largest_pools(mart, scope.state),
-        "largest_consumers": pool.largest_consumers(mart, scope.state),
-    }
+    return Bundle(
+        kpis=partial(pool.kpis, mart, scope, types),
+        by_type=partial(pool.by_type, mart, scope.state),
+        coverage=partial(pool.coverage, mart, scope, types),
+        largest_pools=partial(pool.largest_pools, mart, scope.state),
+        largest_consumers=partial(pool.largest_consumers, mart, scope.state),
+    )
 
 
 def audit_view(mart: Mart, scope: Scope = EVERYTHING, limit: audit.Limit = None) -> Bundle:
     if scope.all_time:
-        peak_days = audit.rank_by_peak_day_all_time(mart, scope.state, limit)
-        institutions = audit.rank_institutions_all_time(mart, scope.state, limit)
+        peak_days = partial(audit.rank_by_peak_day_all_time, mart, scope.state, limit)
+        institutions = partial(audit.rank_institutions_all_time, mart, scope.state, limit)
     else:
-        peak_days = audit.rank_by_peak_day(mart, scope, limit)
-        institutions = audit.rank_institutions(mart, scope, limit)
-    return {
-        "by_documents": audit.rank_by_documents(mart, scope, limit),
-        "by_patients": audit.rank_by_patients(mart, scope, limit),
-        "by_peak_day": peak_days,
-        "institutions": institutions,
-    }
+        peak_days = partial(audit.rank_by_peak_day, mart, scope, limit)
+        institutions = partial(audit.rank_institutions, mart, scope, limit)
+    return Bundle(
+        by_documents=partial(audit.rank_by_documents, mart, scope, limit),
+        by_patients=partial(audit.rank_by_patients, mart, scope, limit),
+        by_peak_day=peak_days,
+        institutions=institutions,
+    )
 
 
 def doctor_view(mart: Mart, doctor_id: int | str, scope: Scope = EVERYTHING) -> Bundle:
-    return {
-        "profile": doctor_drill.profile(mart, doctor_id),
-        "type_mix": doctor_drill.type_mix(mart, doctor_id, scope),
-        "documents_by_month": doctor_drill.documents_by_month(mart, doctor_id, scope),
-        "patients_by_month": doctor_drill.patients_by_month(mart, doctor_id, scope),
-    }
+    doctor_id = doctor_drill.parse_doctor_id(doctor_id)
+    return Bundle(
+        profile=partial(doctor_drill.profile, mart, doctor_id),
+        type_mix=partial(doctor_drill.type_mix, mart, doctor_id, scope),
+        documents_by_month=partial(doctor_drill.documents_by_month, mart, doctor_id, scope),
+        patients_by_month=partial(doctor_drill.patients_by_month, mart, doctor_id, scope),
+        patient_growth=partial(doctor_drill.patient_growth, mart, doctor_id, scope),
+        units=partial(workplaces.units_of_doctor, mart, doctor_id, scope),
+    )
 
 
 def doctor_day_view(mart: Mart, doctor_id: int | str, day: date | str) -> Bundle:
-    return {
-        "profile": doctor_drill.profile(mart, doctor_id),
-        "summary": doctor_drill.day_summary(mart, doctor_id, day),
-        "type_mix": doctor_drill.day_type_mix(mart, doctor_id, day),
-        "documents": doctor_drill.day_documents(mart, doctor_id, day),
-    }
+    doctor_id, day = doctor_drill.parse_doctor_id(doctor_id), doctor_drill.parse_day(day)
+    return Bundle(
+        profile=partial(doctor_drill.profile, mart, doctor_id),
+        summary=partial(doctor_drill.day_summary, mart, doctor_id, day),
+        type_mix=partial(doctor_drill.day_type_mix, mart, doctor_id, day),
+        documents=partial(doctor_drill.day_documents, mart, doctor_id, day),
+    )
 
 
 def institution_view(mart: Mart, key: str, scope: Scope = EVERYTHING) -> Bundle:
-    return {
-        "summary": institution_drill.summary(mart, key, scope),
-        "patients_by_month": institution_drill.patients_by_month(mart, key, scope),
-        "units": institution_drill.units(mart, key, scope),
-        "type_mix": institution_drill.type_mix(mart, key, scope),
-    }
+    return Bundle(
+        summary=partial(institution_drill.summary, mart, key, scope),
+        patients_by_month=partial(institution_drill.patients_by_month, mart, key, scope),
+        units=partial(institution_drill.units, mart, key, scope),
+        type_mix=partial(institution_drill.type_mix, mart, key, scope),
+    )
 
 
 def status_view(mart: Mart) -> Bundle:
     """The header of every page: how the last load went, and how fresh the data is."""
-    return {
-        "last_load": operations.recent_loads(mart.table(LOAD_RUNS), limit=1),
-        "freshness": daily_fact_summary(mart, states=0).select("documents", "last_day"),
-    }
+    return Bundle(
+        last_load=lambda: operations.recent_loads(mart.table(LOAD_RUNS), limit=1),
+        freshness=lambda: daily_fact_summary(mart, states=0).select("documents", "last_day"),
+    )
+
+
+def overview(mart: Mart) -> Bundle:
+    """Four all-time panels for a front page, each as a `position`, a `label` and a `figure`."""
+
+    def workforce() -> DataFrame:
+        names = ("registrations", "signed_up", "active_30_days")
+        rows = (F.struct(F.lit(n), F.lit(name), F.col(name)) for n, name in enumerate(names, 1))
+        layout = "struct<position int, label string, figure long>"
+        return doctors.kpis(mart).select(F.inline(F.array(*(row.cast(layout) for row in rows))))
+
+    def panel(view: Callable[[Mart], DataFrame], label: str, figure: str) -> DataFrame:
+        return view(mart).select("position", label, figure).toDF("position", "label", "figure")
+
+    return Bundle(
+        doctors=workforce,
+        specialties=partial(panel, documents.top_specialties, "specialty", "documents"),
+        versions=partial(panel, documents.by_version, "app_version", "documents"),
+        medications=partial(panel, medications.top_medications_all_time, "medication", "items"),
+    )
+
+
+def json_row() -> Column:
+    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
 
 
-def as_json_rows(views: Mapping[str, Bundle]) -> DataFrame:
+def as_json_rows(views: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """Bundles as one table of `view`, `result_set` and a JSON `row`, for a single action."""
-    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     return stack(
-        result.select(F.lit(view), F.lit(name), row).toDF("view", "result_set", "row")
+        result.select(F.lit(view), F.lit(name), json_row()).toDF("view", "result_set", "row")
         for view, bundle in views.items()
         for name, result in bundle.items()
     )

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart import tables
-from rxmart.functions.dates import millisecond_text, month_of
+from rxmart.functions.dates import millisecond_text
 from rxmart.functions.text import is_yes, unit_label
 from rxmart.mart import Mart
+from rxmart.operators.bitmaps import count_members, members, with_first_seen
 from rxmart.operators.merge import stack, sum_by_key
 from rxmart.operators.ranking import numbered, top_k_per_group
 from rxmart.operators.series import running_total, sum_by_month
 from rxmart.operators.shares import fold_small_slices
 from rxmart.plans.facts import busiest_day, daily_work
 from rxmart.plans.institutions import unit_details
+from rxmart.plans.patients import patient_words
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage.scratch import materialize
 from rxmart.views.labels import documents_per_type_name, single_row, with_type_name
@@ -98,18 +100,32 @@ def patients_by_month(
     mart: Mart, doctor_id: DoctorId = None, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Distinct patients per month and, recounted rather than summed, in the whole period."""
-    days = mart.rows(tables.DOCTOR_PATIENT_DAILY, "doctor_id", "day", "patient_id", scope=scope)
-    counted = (
-        _of_doctor(days, doctor_id)
-        .select("doctor_id", month_of("day"), "patient_id")
-        .groupingSets([["doctor_id", "month"], ["doctor_id"]], "doctor_id", "month")
-        .agg(F.count_distinct("patient_id").alias("patients"))
-    )
+    seen = _monthly_patients(mart, doctor_id, scope)
+    counted = count_members(seen, "patients", ["doctor_id", "month"], ["doctor_id"])
     # No month has more patients than the row for all months.
     overall = F.max("patients").over(Window.partitionBy("doctor_id"))
     return counted.withColumn("total_patients", overall).where(F.isnotnull("month"))
 
 
+def patient_growth(mart: Mart, doctor_id: DoctorId = None, scope: Scope = EVERYTHING) -> DataFrame:
+    """Each month's patients, how many of them are new in the period, and the distinct ones so far.
+
+    A practice sees its patients again. One that only ever issues to new ones stands out here.
+    """
+    sets = with_first_seen(_monthly_patients(mart, doctor_id, scope), ["doctor_id"], "month")
+    counted = sets.groupBy("doctor_id", "month").agg(
+        members().alias("patients"), members("first_seen").alias("new_patients")
+    )
+    grown = running_total(counted, "new_patients", ["doctor_id"])
+    return grown.withColumnRenamed("running_total", "patients_so_far")
+
+
+def _monthly_patients(mart: Mart, doctor_id: DoctorId, scope: Scope) -> DataFrame:
+    only = None if doctor_id is None else F.col("doctor_id") == parse_doctor_id(doctor_id)
+    fact = tables.DOCTOR_PATIENT_DAILY
+    return patient_words(mart, fact, "doctor_id", "month", scope=scope, only=only)
+
+
 def day_summary(mart: Mart, doctor_id: DoctorId = None, day: Day = None) -> DataFrame:
     """Signed documents and distinct patients per day; zeros for a requested day without any."""
     days = _of_doctor(daily_work(mart, ["doctor_id"], _on_day(day)), doctor_id)

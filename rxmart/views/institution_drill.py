@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxmart import tables
 from rxmart.functions.dates import month_of
+from rxmart.functions.numbers import one_of
 from rxmart.functions.text import is_yes, unit_label
 from rxmart.markers import FACILITY_PREFIX, UNIT_PREFIX
 from rxmart.mart import Mart
@@ -25,6 +26,7 @@ from rxmart.scope import EVERYTHING, Scope
 from rxmart.views.labels import documents_per_type_name, single_row
 
 LISTED_UNITS = 50
+_MAX_NAMED_UNITS = 200
 
 
 class Selection(NamedTuple):
@@ -52,8 +54,24 @@ def _of_institution(rows: DataFrame, key: str | None) -> DataFrame:
     return rows.where(F.col(column) == value).withColumn(KEY, F.lit(key))
 
 
+def _of_member_units(rows: DataFrame, mart: Mart, key: str) -> DataFrame:
+    """Name a facility's units, so that a scan of stored rows can skip the row groups without them.
+
+    A facility with very many units is in most row groups anyway, and is left to the join.
+    """
+    column, value = parse_institution_key(key)
+    if column == "unit_id":
+        return rows
+    members = mart.table(tables.DIM_UNIT).where(F.col(column) == value).select("unit_id")
+    ids = [unit_id for (unit_id,) in members.orderBy("unit_id").take(_MAX_NAMED_UNITS + 1)]
+    return rows if len(ids) > _MAX_NAMED_UNITS else rows.where(one_of(F.col("unit_id"), ids))
+
+
 def _attendance(mart: Mart, key: str | None, scope: Scope, *columns: str) -> DataFrame:
-    return _of_institution(attendance(mart, scope.period_only(), *columns), key)
+    rows = attendance(mart, scope.period_only(), *columns)
+    if key is not None and mart.holds(tables.UNIT_PATIENT_DAILY):
+        rows = _of_member_units(rows, mart, key)
+    return _of_institution(rows, key)
 
 
 def summary(mart: Mart, key: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
@@ -117,6 +135,8 @@ def type_mix(mart: Mart, key: str | None = None, scope: Scope = EVERYTHING) -> D
     if key is None:
         # For all institutions, count before the join; for one, the join is what filters.
         signed = sum_by_key(signed, ["unit_id", "type_code"])
+    elif mart.holds(tables.EMISSIONS):
+        signed = _of_member_units(signed, mart, key)
     members = _of_institution(with_institution(signed, mart), key)
     slices = documents_per_type_name(members, mart, KEY)
     return (

@@ -22,4 +22,5 @@ def documents_per_type_name(rows: DataFrame, mart: Mart, *keys: str) -> DataFram
 
 def single_row(mart: Mart, **values: object) -> DataFrame:
     """One row of constants, aggregated along with the figures so that an answer always exists."""
-    return mart.spark.range(1).select([F.lit(value).alias(name) for name, value in values.items()])
+    constants = [F.lit(value).alias(name) for name, value in values.items()]
+    return mart.spark.range(1, numPartitions=1).select(constants)
