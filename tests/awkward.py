@@ -170,4 +170,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
             (n, record.encode("latin-1")) for n, record in enumerate(REGISTRY_RECORDS)
         ],
         "lookups": _LOOKUPS,
+        "visit_corrections": [
+            (n, maybe(rng.randrange(95)), maybe(rng.randrange(-5, 1060, 5)))
+            for n in (4, 7, 11, 200, 405, 999)
+        ],
+        "link_corrections": [(5, 3, 41, "S"), (88, 1, 1, "S"), (92, 2, 1, None), (999, 1, 1, "S")],
+        "register_corrections": [
+            (3, 7, None, "111"),
+            (1, 7, "XB", "333"),
+            (2, 42, "XC", None, 4, 9, "Moved", None, "S"),
+            (4, None, None, None, 5, None, None, None, "S"),
+            (6, None, None, None, 999, 12, "Added", None, "S"),
+            (5, None, None, None, 999, 1, "Overruled", None, "S"),
+            (7,),
+        ],
+        "line_corrections": [
+            (n, maybe(pick([*ids, 46_000_000])), pick(texts)) for n in range(894, 906)
+        ],
     }

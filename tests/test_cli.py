@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from rxmart import cli, tables
+from rxmart import Store, cli, tables
 from rxmart.sources.registry import HEADERS
 from rxmart.streaming.ingredient_monthly import INGREDIENT_MONTHLY
 from tests.builders import doc, issuing, write_table
@@ -48,6 +48,17 @@ def test_the_single_loads(run, source_of, store, tmp_path):
     assert store.read(INGREDIENT_MONTHLY).count() == 1
 
 
+def test_from_a_landed_source_through_the_gate(run, source_of, store, tmp_path, capsys):
+    landing = Store(store.spark, tmp_path / "landing")
+    landed = run("land --buckets 2", landing, source_of(**issuing(doc(), doc(signed="?"))))
+    assert [row["column_names"] for row in landed["violations"] if row["violations"]] == ["signed"]
+    loaded = run(f"refresh --only emissions --landed --source {landing.root}", store)
+    assert loaded["tables"][0]["row_count"] == 2
+    with pytest.raises(SystemExit):
+        run("refresh --only emissions --changed --max-shrink-pct 10", store, source_of())
+    assert "would shrink from 2 rows to 0" in capsys.readouterr().err
+
+
 def test_a_report_is_written_as_parquet(run, spark, awkward_dir, tmp_path):
     output = str(tmp_path / "report")
     cli.main(["report", "documents.document_kpis", "--source", awkward_dir, "--output", output])

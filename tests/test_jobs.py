@@ -56,6 +56,7 @@ def test_a_resumed_full_load_equals_an_uninterrupted_one(awkward_source, awkward
     watched = WatchedSource(awkward_source)
     emissions.load_all(watched, store, batches_per_leg=8)
     assert watched.ranges[0].low > stopped_at
+    assert not [path for path in store.open(tables.EMISSIONS).unused_folders() if "part=" in path]
     assert_same_rows(store.read(tables.EMISSIONS), awkward_live.table(tables.EMISSIONS))
 
 
@@ -66,6 +67,9 @@ def test_a_resumed_full_load_equals_an_uninterrupted_one(awkward_source, awkward
 )
 def test_by_default_a_late_failure_costs_only_its_own_leg(spark, source_of, store, load, table):
     width = BATCH_IDS * BATCHES_PER_CORE * spark.sparkContext.defaultParallelism
+    if table == tables.EMISSIONS:
+        # This load replaces partitions, so its leg runs on to the end of one.
+        width += -(width + 1) % tables.BY_DOCUMENT_ID.width
     first, second = (1, width), (width + 1, width + 5)
     source = source_of(**numbered(1, 2, width + 5))
     stopped = WatchedSource(source, failures=3, sound=1)

@@ -23,18 +23,10 @@ from rxmart.views import (
     institution_drill,
 )
 from tests.builders import doc, issuing
+from tests.inspection import AS_ON_A_CLUSTER, plan
 
 JUNE = Scope(date(2025, 6, 1), date(2025, 6, 30))
 PAGES = [bundles.documents_view, bundles.doctors_view, bundles.pool_view, bundles.audit_view]
-AS_ON_A_CLUSTER = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.enabled": "false",
-}
-
-
-def plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def tables_read(rows) -> set[str]:

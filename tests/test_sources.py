@@ -10,7 +10,7 @@ from rxmart.jobs.registry import load_registry_files
 from rxmart.sources.ranges import IdRange
 from rxmart.sources.registry import HEADERS, clean_registry, parse_registry_records
 from tests.awkward import REGISTRY_RECORDS
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 
 
 def export(path, *lines, ending="\r\n"):
@@ -110,6 +110,29 @@ def test_the_database_finds_a_large_table_s_bounds_itself(awkward_source):
     assert lookups == {"dbtable": "clinic.lookups"}
 
 
+class AnsweringJdbcSource(RecordedJdbcSource):
+    """Has DuckDB answer the statements, which are standard SQL."""
+
+    def _load(self, **options):
+        if "query" not in options:
+            return super()._load(**options)
+        with connect(self.files.folder) as connection:
+            answer = connection.execute(options["query"].replace("clinic.", "")).fetchall()
+        return self.spark.createDataFrame(answer)
+
+
+def test_sparse_ids_are_fetched_in_queries_of_equal_depth(source_of):
+    ids = [-(2**62), 1, 2, 3, 2**50, 2**62]
+    database = AnsweringJdbcSource(source_of(visits=[(n,) for n in ids]))
+    database.id_range("visits", database.id_bounds("visits"), batch_ids=2)
+    assert database.requests[-1]["predicates"] == [
+        f"visit_id BETWEEN {-(2**62)} AND 1",
+        f"visit_id BETWEEN 2 AND {2**50 - 1}",
+        f"visit_id BETWEEN {2**50} AND {2**62}",
+        "visit_id IS NULL",
+    ]
+
+
 def test_database_sessions_are_read_only(spark):
     # Made-up addresses; nothing connects to them.
     assert JdbcSource(spark, "jdbc:postgresql://nowhere/db").options["readOnly"] == "true"
