@@ -13,9 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.operators.lookups import SALT, copy_per_salt, deal_salts
+from rxmart.operators.lookups import SALT, copy_per_salt, deal_salts, estimated_bytes
 from rxmart.operators.merge import unseen
 
+# A bucket of so many bytes on disk makes a hash table of some 100 MB, and then needs no sort.
+# Without a shuffle to measure, Spark would not find that out for itself.
+_MAX_HASHED_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Placement:
@@ -60,6 +64,8 @@ class BucketedRows:
             matches = table.salted
         else:
             return self.join(table.rows(), how)
+        if estimated_bytes(matches) <= _MAX_HASHED_BYTES * self.placement.buckets:
+            matches = matches.hint("shuffle_hash")
         on = [self.placement.key, SALT]
         columns = [*self.salted.drop(SALT).columns, *matches.drop(*on).columns]
         return self.salted.join(matches, on, how).select(columns)

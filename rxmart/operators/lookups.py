@@ -31,11 +31,14 @@ _SALTS_PER_PARTITION = 16
 _MAX_RANGES = 32
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's own limit for broadcasting."""
-    execution = table._jdf.queryExecution()
-    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+    settings = table._jdf.sparkSession().sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -13,8 +13,9 @@ from rxmart.operators.merge import stack
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage import Table
 
-# The odd days at a period's ends need their patients' seats. That pays only for a long period.
-MIN_RAGGED_DAYS = 90
+# The odd days at a period's ends need their patients' seats, and finding those costs about as much
+# as counting a year and a half from the daily fact.
+MIN_RAGGED_DAYS = 540
 
 
 def answers_from_sets(mart: Mart, fact: Table, scope: Scope) -> bool:

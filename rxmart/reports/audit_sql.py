@@ -44,6 +44,7 @@ RANK_BY_DOCUMENTS = _by_documents(f"{LAST_120_DAYS} AND type_code = 6")
 RANK_BY_DOCUMENTS_ALL_TIME = _by_documents("true")
 RANK_BY_PATIENTS = _by_patients(LAST_120_DAYS)
 RANK_BY_PATIENTS_ALL_TIME = _by_patients("true")
+RANK_BY_PATIENTS_OF_MONTHS = _by_patients("month BETWEEN '2024-08' AND '2025-08'")
 RANK_BY_PEAK_DAY = _by_peak_day(LAST_120_DAYS, "day")
 RANK_BY_PEAK_DAY_ALL_TIME = _by_peak_day("true", "day, state")
 RANK_INSTITUTIONS = _institution_ranking(f"{LAST_120_DAYS} AND a.state = 'XA'")

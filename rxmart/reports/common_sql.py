@@ -79,6 +79,7 @@ def folded_types(documents: str, key: str) -> str:
 LAST_90_DAYS = "day BETWEEN DATE '2025-05-26' AND DATE '2025-08-24'"
 LAST_120_DAYS = "day BETWEEN DATE '2025-04-26' AND DATE '2025-08-24'"
 LAST_YEAR = "day BETWEEN DATE '2024-08-24' AND DATE '2025-08-24'"
+LAST_TWO_YEARS = "day BETWEEN DATE '2023-08-24' AND DATE '2025-08-24'"
 
 WITH = f"""
 WITH RECURSIVE units AS (

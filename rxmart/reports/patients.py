@@ -11,7 +11,7 @@ from rxmart import tables
 from rxmart.jobs.patient_sets import update_patient_sets
 from rxmart.mart import PublishedMart
 from rxmart.plans.institutions import institutions
-from rxmart.reports.presets import FOCUS_STATE, LAST_YEAR, publish_missing
+from rxmart.reports.presets import FOCUS_STATE, LAST_TWO_YEARS, LAST_YEAR, publish_missing
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage import Table
 from rxmart.views import audit, doctor_drill
@@ -40,7 +40,7 @@ def doctor_patient_growth(
 
 
 def institutions_from_sets(
-    spark: SparkSession, source_dir: str, mart_dir: str | None = None, scope: Scope = LAST_YEAR
+    spark: SparkSession, source_dir: str, mart_dir: str | None = None, scope: Scope = LAST_TWO_YEARS
 ) -> DataFrame:
     """Every institution's units, doctors and patients in a period that need not be whole months."""
     others = tables.DIM_UNIT, tables.DOCTOR_UNITS
@@ -48,6 +48,18 @@ def institutions_from_sets(
     return institutions(mart, scope)
 
 
+def rank_by_patients_from_sets(
+    spark: SparkSession,
+    source_dir: str,
+    mart_dir: str | None = None,
+    scope: Scope = LAST_YEAR,
+    limit: Limit = None,
+) -> DataFrame:
+    """The doctors with the most patients over a period's whole months, from the sets alone."""
+    mart = _with_sets(spark, source_dir, mart_dir, tables.DOCTOR_PATIENT_DAILY, tables.DIM_DOCTOR)
+    return audit.rank_by_patients(mart, scope.whole_months(), limit)
+
+
 def rank_by_patients_from_snapshot(
     spark: SparkSession,
     source_dir: str,

@@ -1,6 +1,6 @@
 """The counts that the monthly patient sets give, in SQL and without any set."""
 
-from rxmart.reports.common_sql import LAST_YEAR, WITH, institutions
+from rxmart.reports.common_sql import LAST_TWO_YEARS, WITH, institutions
 
 PATIENT_GROWTH = f"""{WITH}, seen AS (
     SELECT DISTINCT doctor_id, patient_id, month,
@@ -13,4 +13,4 @@ SELECT doctor_id, month, count(*) AS patients,
 FROM seen GROUP BY doctor_id, month
 """
 
-INSTITUTIONS_LAST_YEAR = f"{WITH} {institutions(LAST_YEAR)}"
+INSTITUTIONS_OF_TWO_YEARS = f"{WITH} {institutions(LAST_TWO_YEARS)}"

@@ -25,6 +25,7 @@ LAST_30_DAYS = Scope.last_days(30, REPORT_DAY)
 LAST_90_DAYS = Scope.last_days(90, REPORT_DAY)
 LAST_120_DAYS = Scope.last_days(120, REPORT_DAY)
 LAST_YEAR = Scope.last_days(365, REPORT_DAY)
+LAST_TWO_YEARS = Scope.last_days(731, REPORT_DAY)
 
 
 def live_mart(spark: SparkSession, source_dir: str) -> LiveMart:

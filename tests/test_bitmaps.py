@@ -90,8 +90,9 @@ def test_sets_follow_any_writer_of_the_fact_and_are_not_used_while_behind(spark,
     ids=["whole month", "ragged year", "open start", "short"],
 )
 def test_a_long_period_reads_the_daily_fact_only_at_its_ends(
-    awkward_published, scope, daily_months
+    awkward_published, monkeypatch, scope, daily_months
 ):
+    monkeypatch.setattr("rxmart.plans.patients.MIN_RAGGED_DAYS", 90)
     counted = patients(awkward_published, scope)
     opened = [path for path in counted.inputFiles() if f"/{FACT.name}/" in path]
     assert {path.partition("part=")[2][:7] for path in opened} == daily_months
