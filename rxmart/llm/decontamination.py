@@ -1,31 +1,32 @@
 """Find benchmark passages in documents, with one Aho-Corasick automaton over all of them.
 
-Both sides are normalised alike: A-Z is lowered, and any run of other ASCII than letters and
-digits becomes one space. Each text is scanned once, and the hits are mapped back to it.
+Both sides are normalised alike: A-Z is lowered, and words are split at all other ASCII than
+letters and digits. Each text is scanned once, and the hits are mapped back to it.
+
+An item's windows overlap almost wholly, so the automaton does not hold each of them. It holds
+*anchors* of half a window, spaced so that every window contains one, and short items whole. The
+few windows around each find are then checked by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.llm.batches import map_texts
+from rxmart.llm.aho_corasick import Automaton, build_automaton
+from rxmart.llm.batches import blocks, map_texts
 from rxmart.llm.columns import whole_text, with_fields
 from rxmart.llm.shuffles import total
-from rxmart.llm.words import ALPHANUMERIC, Words, merge_spans
+from rxmart.llm.words import ALPHANUMERIC, Words, merge_spans, mix, window_starts
 from rxmart.storage.scratch import materialize
 
 _SPANS = "array<struct<first_word long, end_word long, start long, end long>>"
 _RESULT = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}, contaminated boolean"
-_NORMAL_BYTE = bytes(byte if ALPHANUMERIC[byte] else 0x20 for byte in range(256)).lower()
 
 
 def find_contamination(
@@ -33,7 +34,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 512 << 10,
+    automaton_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -48,10 +49,12 @@ def find_contamination(
     count once. Null ids and repeated documents pass through, an empty table stays empty, an empty
     benchmark hits nothing, and the new columns replace any of the same name.
 
-    Documents are not shuffled. The automaton takes about 500 times the bytes of its items in each
-    task, so a benchmark of more than `automaton_bytes` is dealt into parts of about that size,
-    with one scan per part and the same result. Raise it as far as the tasks' memory allows.
+    Documents are neither shuffled nor copied. What is broadcast takes about four times the bytes
+    of the benchmark. Only one of more than `automaton_bytes` is dealt into parts, which gives the
+    same result for a scan and a saved copy of the documents per part.
     """
+    if not 0 < window < 64:
+        raise ValueError(f"a window has 1 to 63 words, not {window}")
     texts = F.explode(F.array(*map(whole_text, fields)))
     items = benchmark.select(whole_text("item_id").alias("item_id"), texts.alias("text")).distinct()
     size = F.octet_length("item_id") + F.octet_length("text")
@@ -62,61 +65,91 @@ def find_contamination(
         if part:
             docs, earlier = materialize(docs, "contamination"), (F.col("item_ids"), F.col("spans"))
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
-        shipped = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in chosen.collect()])
+        shipped = docs.sparkSession.sparkContext.broadcast(_index(chosen.toArrow(), window))
         found = map_texts(_Scanner(shipped, window).scan, _RESULT, whole_text(), *earlier)
         docs = with_fields(docs, found)
     return docs
 
 
-def _normal_words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTE).split()
+def _anchoring(window: int) -> tuple[int, int]:
+    """The words of an anchor, and the most from one anchor's start to the next."""
+    return (window + 1) // 2, window // 2 + 1
+
+
+def _window_keys(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    keys = np.zeros(len(starts), np.uint64)
+    for offset in range(width):
+        keys = mix(keys) + hashes[starts + offset]
+    return keys
 
 
-def _spaced(words: list[bytes]) -> str:
-    """Words between spaces, so that only whole words match, with one character per byte."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _index(items: pa.Table, window: int) -> tuple:
+    """The automaton, the sorted keys of all windows, the item of each, and the items' ids.
+
+    A pattern's mark is the bit of the width of the windows that it stands for.
+    """
+    anchor, stride = _anchoring(window)
+    kinds = np.uint32, np.int64, np.min_scalar_type(1 << window), np.uint64, np.int32
+    gathered, done = [[np.empty(0, kind) for kind in kinds]], 0
+    for block in (block for batch in items.to_batches() for block in blocks(batch)):
+        words = Words(block["text"], ALPHANUMERIC, fold_case=True)
+        hashes, owners = words.hashes(), words.owners()
+        for width in range(1, window + 1):
+            starts = patterns = words.bounds[:-1][words.counts == width]
+            if width == window:
+                starts, fitting = window_starts(owners, window), window_starts(owners, anchor)
+                on_stride = (fitting - words.bounds[owners[fitting]]) % stride == 0
+                patterns = fitting[on_stride & (words.counts[owners[fitting]] >= window)]
+            length = anchor if width == window else width
+            found = (
+                hashes[patterns[:, None] + np.arange(length)].ravel(),
+                np.full(len(patterns), length),
+                np.full(len(patterns), 1 << width, np.uint64),
+                _window_keys(hashes, starts, width),
+                done + owners[starts],
+            )
+            gathered.append([values.astype(kind) for values, kind in zip(found, kinds)])
+        done += len(block)
+    *patterns, keys, holders = map(np.concatenate, zip(*gathered))
+    order = keys.argsort()
+    return [*build_automaton(*patterns)], keys[order], holders[order], items["item_id"].to_pylist()
 
 
 class _Scanner:
-    def __init__(self, items: Broadcast, window: int):
-        self._items, self._window = items, window
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each window to its number of words and the items that have it."""
-        holders = defaultdict(set)
-        for item_id, text in self._items.value:
-            words = _normal_words(text.encode())
-            width = min(self._window, len(words))
-            for start in range(len(words) - width + 1 if words else 0):
-                holders[_spaced(words[start : start + width]), width].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (pattern, width), item_ids in holders.items():
-            automaton.add_word(pattern, (width, frozenset(item_ids)))
-        automaton.make_automaton()
-        return automaton
+    def __init__(self, index: Broadcast, window: int):
+        self._index, self._window = index, window
 
     def scan(self, texts: pa.Array, earlier_ids: pa.Array, earlier_spans: pa.Array) -> list[tuple]:
+        _, _, holders, names = self._index.value
+        words, known = Words(texts, ALPHANUMERIC, fold_case=True), earlier_spans.to_pylist()
+        hits = [[(span["first_word"], span["end_word"]) for span in spans] for spans in known]
+        entries = [set() for _ in hits]
+        for row, first, end, *entry in self._occurrences(words):
+            hits[row].append((first, end))
+            entries[row].add(tuple(entry))
+
         results = []
-        rows = zip(texts, earlier_ids.to_pylist(), earlier_spans.to_pylist())
-        for row, (text, item_ids, known) in enumerate(rows):
-            words = _normal_words(text.as_buffer().to_pybytes())
-            found, hits = self._hits(_spaced(words))
-            hits = merge_spans(hits + [(span["first_word"], span["end_word"]) for span in known])
-            chars = Words(texts[row : row + 1], ALPHANUMERIC).char_spans(0, hits) if hits else []
-            spans = [(*in_words, *in_chars) for in_words, in_chars in zip(hits, chars)]
-            n_hit = sum(end - first for first, end in hits)
-            results.append((len(words), n_hit, sorted(found.union(item_ids)), spans, n_hit > 0))
+        for row, item_ids in enumerate(earlier_ids.to_pylist()):
+            item_ids += {names[item] for low, high in entries[row] for item in holders[low:high]}
+            in_words = merge_spans(hits[row])
+            spans = [(*it, *chars) for it, chars in zip(in_words, words.char_spans(row, in_words))]
+            n_hit = sum(end - first for first, end in in_words)
+            results.append((words.counts[row], n_hit, sorted(set(item_ids)), spans, n_hit > 0))
         return results
 
-    def _hits(self, normal: str) -> tuple[set[str], list[tuple[int, int]]]:
-        """The items found in a normalised text, and the range of words of each occurrence."""
-        occurrences = list(self._automaton.iter(normal)) if len(self._automaton) else []
-        if not occurrences:
-            return set(), []
-        # An occurrence ends on a space, whose rank is the number of words before it.
-        spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 0x20)
-        places, windows = zip(*occurrences)
-        ends = np.searchsorted(spaces, places).tolist()
-        found = set().union(*{item_ids for _, item_ids in windows})
-        return found, [(end - width, end) for end, (width, _) in zip(ends, windows)]
+    def _occurrences(self, words: Words) -> Iterator[list[int]]:
+        """Text, first word and end word of each window that occurs, and its range of the keys."""
+        automaton, keys, _, _ = self._index.value
+        (anchor, stride), hashes, owners = _anchoring(self._window), words.hashes(), words.owners()
+        marks = Automaton(*automaton).scan(hashes.astype(np.uint32))
+        for width in range(1, self._window + 1):
+            ends = np.flatnonzero(marks & 1 << width) + 1
+            back = anchor + np.arange(stride) if width == self._window else width
+            starts = np.unique(ends[:, None] - back)
+            starts = starts[starts >= 0]
+            starts = starts[starts + width <= words.bounds[owners[starts] + 1]]
+            wanted = _window_keys(hashes, starts, width)
+            low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+            first = starts - words.bounds[owners[starts]]
+            found = np.column_stack([owners[starts], first, first + width, low, high])
+            yield from found[low < high].tolist()
