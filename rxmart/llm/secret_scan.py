@@ -48,17 +48,24 @@ _DIGEST_LABEL = re.compile(
 _LABEL_REACH = 20
 _IDENTIFIER_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _IDENTIFIER_PART_CHARS = 3.5
+# Filler such as "zzzz" and gene sequences tokenise badly too, but have few different letters.
+_FEWEST_RANDOM_LETTERS = 9
 # Byte-pair merging slows down on long strings, so they are counted a slice at a time.
 _SLICE_CHARS = 512
 
 
 @dataclass(frozen=True)
 class RandomnessTest:
-    """What counts as a random string. `vocabulary` is a tiktoken rank file."""
+    """What counts as a random string. `vocabulary` is a tiktoken rank file.
+
+    A string with the shape of an identifier is judged by its lowered letters alone. Those merge
+    more readily than mixed characters, so they have a limit of their own.
+    """
 
     vocabulary: str = "byte_bpe_50k.tiktoken"
     min_chars: int = 20
     max_chars_per_token: float = 1.8
+    max_letters_per_token: float = 2.0
 
 
 def scan_secrets(docs: DataFrame, test: RandomnessTest = RandomnessTest()) -> DataFrame:
@@ -123,14 +130,21 @@ class _Scanner:
 
     def _by_token_efficiency(self, text: str) -> Iterator[tuple[str, int, int]]:
         for match in self._candidate.finditer(text):
-            if _is_identifier(match[0]) or _is_digest(match):
-                continue
-            if self._chars_per_token(match[0]) <= self._test.max_chars_per_token:
+            if not _is_digest(match) and self._looks_random(match[0]):
                 yield "random", *match.span()
 
-    def _chars_per_token(self, string: str) -> float:
-        slices = (string[at : at + _SLICE_CHARS] for at in range(0, len(string), _SLICE_CHARS))
-        return len(string) / sum(len(self._encoding.encode_ordinary(part)) for part in slices)
+    def _looks_random(self, string: str) -> bool:
+        if not _has_long_parts(string):
+            return self._chars_per_token([string]) <= self._test.max_chars_per_token
+        # A key in a single case has long parts too, but only those of a name are words.
+        names = [part.lower() for part in _IDENTIFIER_PART.findall(string) if part.isalpha()]
+        letters = "".join(names)
+        varied = 2 * len(letters) > len(string) and len(set(letters)) >= _FEWEST_RANDOM_LETTERS
+        return varied and self._chars_per_token(names) <= self._test.max_letters_per_token
+
+    def _chars_per_token(self, parts: list[str]) -> float:
+        cut = (it[at : at + _SLICE_CHARS] for it in parts for at in range(0, len(it), _SLICE_CHARS))
+        return sum(map(len, parts)) / sum(len(self._encoding.encode_ordinary(it)) for it in cut)
 
 
 def _by_pattern(text: str) -> Iterator[tuple[str, int, int]]:
@@ -142,7 +156,7 @@ def _by_pattern(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, *match.span()
 
 
-def _is_identifier(string: str) -> bool:
+def _has_long_parts(string: str) -> bool:
     """Names, paths and numbers have long parts; a random string changes class all the time."""
     parts = _IDENTIFIER_PART.findall(string)
     return sum(map(len, parts)) >= _IDENTIFIER_PART_CHARS * len(parts) or all(

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from rxmart.llm.decontamination import find_contamination
 from rxmart.llm.license_scan import license_word_idf, scan_licenses
 from rxmart.llm.license_templates import TEMPLATES, Template
+from rxmart.llm.reports import read_table
 from rxmart.llm.secret_scan import redact_secrets, scan_secrets
-from tests.llm.corpora import assert_same, frame, prose, table
+from tests.inspection import plan
+from tests.llm import brute_force
+from tests.llm.corpora import assert_same, frame, prose, read_rows, table
 
 
 def scanned(spark, operator, texts, *arguments, **options):
@@ -70,6 +73,14 @@ def test_random_strings_are_found_and_digests_and_identifiers_are_not(spark):
     assert [row.secrets for row in rows[len(keys) :]] == [[]] * len(harmless)
 
 
+def test_keys_of_a_single_case_are_not_taken_for_names(spark):
+    draw, lower, upper = random.Random(1), string.ascii_lowercase, string.ascii_uppercase
+    alphabets = lower, upper, upper + "234567", lower + string.digits
+    keys = ["".join(draw.choices(letters, k=32)) for letters in alphabets for _ in range(100)]
+    found = [row.secrets == [("random", 0, 32)] for row in scanned(spark, scan_secrets, keys)]
+    assert all(sum(found[start : start + 100]) >= 95 for start in range(0, 400, 100))
+
+
 def test_patterns_mark_the_value_and_short_matches_hide_what_they_cover(spark):
     texts = [f'\U0001f511 API_KEY": "{"0a" * 12}"', "token=token: abcdefgh", "ſecret=abcdefgh"]
     found = [row.secrets for row in scanned(spark, scan_secrets, texts)]
@@ -96,3 +107,36 @@ def test_questions_and_answers_are_found_at_their_original_offsets(spark, automa
     assert passages == ["Où  EST\nla-gare du", "Tout, droit"]
     assert (hit.n_words, hit.n_hit, hit.item_ids, hit.contaminated) == (10, 7, ["10", "2"], True)
     assert (clean.n_hit, clean.item_ids, clean.spans, clean.contaminated) == (0, [], [], False)
+
+
+@pytest.mark.parametrize("window", [1, 4, 10])
+def test_windows_that_overlap_and_repeat_are_all_found(spark, window):
+    def texts(seed, count, longest):
+        draw = random.Random(seed)
+        sizes = [draw.randint(window // 2 + 1, longest) for _ in range(count)]
+        return [draw.choices("ab" if window > 4 else "abcde", k=size) for size in sizes]
+
+    items, docs = texts(1, 12, 3 * window), texts(2, 40, 600)
+    benchmark = table(spark, "benchmark", list(enumerate(map(" ".join, items))))
+    rows = scanned(spark, find_contamination, map(" ".join, docs), benchmark, window=window)
+    for words, row in zip(docs, rows):
+        hit, found = set(), set()
+        for number, item in enumerate(items):
+            width = min(window, len(item))
+            wanted = set(brute_force.windows(item, width))
+            starts = [n for n, it in enumerate(brute_force.windows(words, width)) if it in wanted]
+            hit |= brute_force.covered(starts, width)
+            found |= {str(number)} if starts else set()
+        assert {n for span in row.spans for n in range(span.first_word, span.end_word)} == hit
+        assert row.item_ids == sorted(found)
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_no_copy(spark, sample_dir):
+    words = "transform(sequence(1, 100), n -> hex(xxhash64(id, n) & 16777215))"
+    filler = spark.range(30_000).selectExpr("-1 - id", f"array_join({words}, ' ')")
+    docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    found = find_contamination(docs, benchmark.union(filler))
+    assert found.inputFiles() == docs.inputFiles() and plan(found).count("EvalPython") == 1
+    items = read_rows(sample_dir, "benchmark")
+    expected = brute_force.benchmark_overlap(read_rows(sample_dir), items)
+    assert_same(found.select("doc_id", "n_words", "n_hit"), [row[:3] for row in expected])
