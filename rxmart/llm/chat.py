@@ -21,6 +21,8 @@ from rxmart.storage.scratch import Scratch, materialize
 # A prefix hash is the XOR of two independent 64-bit hashes of each turn and its place.
 _HALVES = ("high", "low")
 _PART = ["chat", "part"]
+# Many logs give a question and its answer one number. Other roles come after these.
+_ROLE_ORDER = ["system", "user", "assistant"]
 # If the ids of the long conversations take more than this, all conversations are treated as long.
 _MAX_BROADCAST_BYTES = 32 << 20
 _BROADCAST_ROW_BYTES = 64
@@ -56,8 +58,8 @@ def format_chats(
 
     A null text is empty. Roles are trimmed and lowered, and a blank or null one is the template's
     `missing_role`. Rows with a null id are one conversation. Turn numbers only give the order:
-    null comes first, and ties go by role and digest. Repeated rows count once, other columns are
-    ignored, and an empty table gives an empty result.
+    null comes first, and ties go system, user, assistant, then by role and digest. Repeated rows
+    count once, other columns are ignored, and an empty table gives an empty result.
     """
     if part_turns < 1:
         raise ValueError(f"a part must hold at least one turn, not {part_turns}")
@@ -84,8 +86,12 @@ def format_chats(
 
 
 def _order(said: Column) -> Column:
+    rank = -F.array_position(F.lit(_ROLE_ORDER[::-1]), said.role)
     return F.struct(
-        said.turn.alias("turn"), said.role.alias("role"), digest(said.text).alias("digest")
+        said.turn.alias("turn"),
+        rank.alias("rank"),
+        said.role.alias("role"),
+        digest(said.text).alias("digest"),
     )
 
 

@@ -71,3 +71,9 @@ def test_a_giant_conversation_of_tied_turns_comes_in_bounded_parts(spark, config
     assert [(part.part, part.n_turns) for part in parts] == [(0, 100), (1, 100), (2, 50)]
     rows.sort(key=lambda row: (row[1], brute_force.sha256(row[3])))
     assert "".join(part.text for part in parts) == "".join(f"{row[2]}:{row[3]};" for row in rows)
+
+
+def test_a_question_comes_before_an_answer_with_the_same_number(spark):
+    rows = [(1, 0, role, "x") for role in ("aside", "assistant", "user", "system")]
+    chats = format_chats(table(spark, "conversations", [*rows, (2, 0, "system", "x")]), PLAIN)
+    assert_same(chats.select("text"), [("system:x;user:x;assistant:x;aside:x;",)])
