@@ -47,7 +47,7 @@ def assign_shards(docs: DataFrame, shards: int = 16, resolution: int = 1024) ->
         loads = F.sum("size").alias("bytes"), F.count("*").alias("rows")
         cells = scratch.save(sized.groupBy(F.col(cell).alias("cell")).agg(*loads))
         line = materialize(_lay_out(cells), "shards")
-    cuts = _minimax_cuts(line.select("end"), shards, resolution)
+    cuts = _without_idle_shards(line, _minimax_cuts(line.select("end"), shards, resolution), shards)
 
     shard = F.size(F.filter(_longs(cuts), lambda cut: cut < F.col("end")))
     first_rows = dict(line.groupBy(shard.alias("shard")).agg(F.min("row")).collect())
@@ -62,7 +62,10 @@ def assign_shards(docs: DataFrame, shards: int = 16, resolution: int = 1024) ->
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a folder per shard, whose Parquet files hold its slots in the order of their names."""
+    """Write a folder per shard, whose Parquet files hold its slots in the order of their names.
+
+    Nulls, repeated rows and further columns are written as they are. An empty shard has no folder.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -116,6 +119,21 @@ def _minimax_cuts(ends: DataFrame, shards: int, resolution: int) -> list[int]:
         stretches = stretches - vague | _split(ends, vague, resolution)
 
 
+def _without_idle_shards(ends: DataFrame, cuts: list[int], shards: int) -> list[int]:
+    """Halve the largest shards while filling greedily has left some empty, as few groups can."""
+    end = F.col("end")
+    while 0 < len(cuts) < shards:
+        low = F.array_max(F.filter(_longs([0, *cuts]), lambda cut: cut < end))
+        high = F.array_min(F.filter(_longs(cuts), lambda cut: cut > end))
+        inner = ends.where(~end.isin(cuts)).select(end, low.alias("low"), high.alias("high"))
+        middle = F.min_by(end, F.struct(F.expr("abs(2 * end - low - high)"), end))
+        halved = inner.groupBy("low", "high").agg(middle).orderBy(F.expr("low - high"), "low")
+        if not (more := [cut for _, _, cut in halved.take(shards - len(cuts))]):
+            break
+        cuts = sorted(cuts + more)
+    return cuts
+
+
 def _greedy_cuts(firsts: tuple, lasts: tuple, capacity: int, shards: int) -> list[int]:
     """Fill each shard in turn as far as `capacity` allows, but with one group at least."""
     cuts, start = [], 0

@@ -43,3 +43,9 @@ def test_written_shards_hold_every_text_in_slot_order(spark, tmp_path):
         assert [row["slot"] for row in rows] == list(range(len(rows)))
         read.update((row["doc_id"], row["text"]) for row in rows)
     assert read == Counter(docs)
+
+
+@pytest.mark.parametrize("groups", [17, 40])
+def test_few_equal_groups_leave_no_shard_empty(spark, groups):
+    sizes = loads(assign_shards(frame(spark, [(n, f"{n:09d}") for n in range(groups)]))).values()
+    assert len(sizes) == 16 and max(sizes) == 10 * -(-groups // 16)
