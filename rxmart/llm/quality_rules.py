@@ -12,6 +12,7 @@ are few enough to stand out in their buckets, and show the punctuation that mark
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from rxmart.llm.columns import let, spare_name, whole_text, with_fields
 from rxmart.llm.words import doubling_steps
 
-# About 120 MB as a broadcast. More trusted ids than this are joined by a shuffle.
+log = logging.getLogger(__name__)
+
+# About 120 MB as a broadcast. Of more trusted ids, a Bloom filter of no more words is broadcast.
 _MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -56,17 +59,13 @@ def fit_ngram_ratio(
     trusted total before both get `pseudo_count`, so a bucket with little evidence weighs about
     nothing. With no trusted text every weight is 0. A null id is never trusted.
     """
-    marked = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    if trusted.count() <= _MAX_BROADCAST_IDS:
-        marked = F.broadcast(marked)
     # The n-grams of `_hash_words`, but as rows, which Spark can count in compiled code.
     word, before = F.col("word"), F.col("before")
     neighbours = F.arrays_zip("words", F.concat(F.array(F.lit(None).cast("string")), "words"))
     pair = F.xxhash64(F.when(F.isnotnull(before), F.xxhash64(before)), F.xxhash64(word))
     ngrams = F.array(F.xxhash64(word), pair, _ending(word))
     counts = (
-        docs.select("doc_id", "text")
-        .join(marked, "doc_id", "left")
+        _with_trusted(docs.select("doc_id", "text"), trusted)
         .select("trusted", _words(whole_text()).alias("words"))
         .select("trusted", F.inline_outer(neighbours).alias("word", "before"))
         .where(F.isnotnull(word))
@@ -76,12 +75,29 @@ def fit_ngram_ratio(
         .collect()
     )
     scale = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
+    if counts and not scale:
+        log.warning("no trusted document has a word, so the n-gram ratio will reject nothing")
     weights = [0.0] * buckets
     for bucket, raw, seen in counts:
         weights[bucket] = round(math.log((seen + pseudo_count) / (raw * scale + pseudo_count)), 4)
     return NgramRatio(tuple(weights))
 
 
+def _with_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add `trusted`, true or null. At most the texts that may be trusted are shuffled for it."""
+    marked = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    if trusted.count() <= _MAX_BROADCAST_IDS:
+        return docs.join(F.broadcast(marked), "doc_id", "left")
+    # Each id sets three bits of one word. Few others pass until the ids far outnumber the words.
+    word = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), _MAX_BROADCAST_IDS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(string(doc_id), {n}) & 63)" for n in range(3)))
+    words = F.broadcast(trusted.groupBy(word).agg(F.bit_or(bits).alias("taken")))
+    probed = docs.select("*", word).join(words, "word", "left")
+    passes = F.col("taken").bitwiseAND(bits).eqNullSafe(bits) & F.isnotnull("doc_id")
+    candidates = probed.where(passes).join(marked, "doc_id", "left")
+    return candidates.unionByName(probed.where(~passes), allowMissingColumns=True)
+
+
 def apply_quality_rules(
     docs: DataFrame, model: NgramRatio, limits: QualityLimits = QualityLimits()
 ) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxmart.llm import reports
+from rxmart.llm import quality_rules, reports
 from rxmart.llm.additive_model import Boosting, fit_additive_model
 from rxmart.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from rxmart.llm.quality_rules import NgramRatio, apply_quality_rules, fit_ngram_ratio
@@ -83,3 +83,19 @@ def test_training_is_bounded_and_no_examples_give_even_odds(spark):
     assert fit_quality_model(docs, labels, max_examples=9).intercept == pytest.approx(np.log(10))
     unlearned = score_quality(docs, fit_quality_model(docs, labels.limit(0)))
     assert_same(unlearned.select("score", "predicted").distinct(), [(0.5, 1)])
+
+
+def test_a_large_trusted_set_gives_the_same_weights_and_leaves_other_texts_in_place(
+    spark, configure, monkeypatch, caplog
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    docs = frame(spark, [(None, "x"), *((n, prose(n, 5)) for n in range(1000))]).coalesce(1)
+    trusted = spark.range(0, 1000, 10).toDF("doc_id")
+    broadcast = fit_ngram_ratio(docs, trusted)
+    monkeypatch.setattr(quality_rules, "_MAX_BROADCAST_IDS", 50)
+    assert fit_ngram_ratio(docs, trusted) == broadcast
+    tasks = quality_rules._with_trusted(docs, trusted).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) > 880
+
+    fit_ngram_ratio(docs, trusted.limit(0))
+    assert "will reject nothing" in caplog.text
