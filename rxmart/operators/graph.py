@@ -1,8 +1,7 @@
 """Graph operators whose number of passes grows with the logarithm of the graph, not its depth.
 
-Every pass is saved to the shared folder. That keeps plans short, lets a job survive a lost
-executor, and puts plain scans on both sides of each join, which is what adaptive execution needs
-to split a hub that owns a large share of the edges.
+Every pass is saved to the shared folder. That keeps plans short and lets a job survive a lost
+executor. Joins are salted, so a hub that owns a large share of the edges is split over many tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxmart.operators.lookups import skew_join
 from rxmart.storage.scratch import Scratch
 
 _SHORTCUTS = 3
@@ -28,14 +28,13 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while not edges.isEmpty():
         leaders = scratch.save(_shortcut(scratch.save(_leaders(edges, seed=len(passes)))))
         passes.append(leaders)
-        merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
+        merged = skew_join(edges, leaders.toDF("a", "x"), leaders.toDF("b", "y"))
         edges = scratch.save(_simple(merged.select("x", "y")))
 
     components = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        merged = skew_join(leaders, components.toDF("leader", "component"), how="left")
+        components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
@@ -58,7 +57,7 @@ def _shortcut(leaders: DataFrame) -> DataFrame:
     """Go on from each node's leader to that leader's own, which shrinks long paths much faster."""
     reached = leaders
     for _ in range(_SHORTCUTS):
-        onward = reached.join(leaders.toDF("leader", "onward"), "leader")
+        onward = skew_join(leaders, reached.toDF("leader", "onward"))
         reached = onward.select("node", F.col("onward").alias("leader"))
     return reached
 
@@ -78,7 +77,7 @@ def follow_pointers(pointers: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         onward = walks.toDF("target", "next_target", "next_hops", "next_ended")
         walks = scratch.save(
-            walks.join(onward, "target", "left").select(
+            skew_join(walks, onward, how="left").select(
                 "node",
                 F.coalesce("next_target", "target").alias("target"),
                 (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),

@@ -77,6 +77,24 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: Shares, how: str = "left
     return rows.join(table, on, how).select(columns)
 
 
+def skew_join(rows: DataFrame, *tables: DataFrame, how: str = "inner") -> DataFrame:
+    """Like `salted_join` with its own probe, for rows without an id and for keys of any type.
+
+    The rows refer to the first column of each of the tables.
+    """
+    joined = rows
+    for table in tables:
+        on = table.columns[:1]
+        if not (fits_broadcast(rows) or fits_broadcast(table)):
+            hashed = F.xxhash64(*on).alias("_key")
+            salts = salts_per_key(hot_keys(rows.select(hashed), "_key"), shuffle_partitions(rows))
+            identified = joined.select(F.xxhash64("*").alias("_id"), hashed, "*")
+            joined = deal_salts(identified, "_key", salts)
+            table, on = copy_per_salt(table.select(hashed, "*"), "_key", salts), [*on, SALT]
+        joined = joined.join(table, on, how).drop("_id", "_key", SALT)
+    return joined
+
+
 def deal_salts(rows: DataFrame, key: str, salts: Mapping[object, int]) -> DataFrame:
     """Give each row one of its key's salts; a key that is not listed has only the salt 0."""
     # Salting by id rather than at random sends a row the same way when its task is retried.

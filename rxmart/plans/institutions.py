@@ -9,7 +9,7 @@ from rxmart import tables
 from rxmart.functions.text import is_yes, known_state, null_if_empty, unit_label
 from rxmart.mart import Mart
 from rxmart.operators.bitmaps import WORD, members, union_bits, unseated_words
-from rxmart.operators.lookups import join_chain
+from rxmart.operators.lookups import join_chain, skew_join
 from rxmart.plans.patients import answers_from_sets, patient_words
 from rxmart.scope import EVERYTHING, Scope
 
@@ -89,7 +89,7 @@ def institutions(mart: Mart, scope: Scope = EVERYTHING) -> DataFrame:
     """
     if answers_from_sets(mart, tables.UNIT_PATIENT_DAILY, scope):
         sets = patient_words(mart, tables.UNIT_PATIENT_DAILY, "unit_id", scope=scope)
-        words = keyed(join_chain([sets.select(F.hash(*WORD).alias("id"), "*"), _codes(mart)], {}))
+        words = keyed(skew_join(sets, _codes(mart), how="left"))
     else:
         words = unseated_words(attendance(mart, scope), "patient_id")
     merged = words.groupingSets([[KEY, "unit_id"], [KEY, *WORD]], KEY, "unit_id", *WORD)

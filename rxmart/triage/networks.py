@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmart.mart import Mart
 from rxmart.operators.graph import connected_components
+from rxmart.operators.lookups import skew_join
 from rxmart.plans.institutions import KEY, active_links
 from rxmart.storage.scratch import Scratch, materialize
 
@@ -23,7 +24,7 @@ def care_networks(mart: Mart) -> DataFrame:
     with Scratch(mart.spark, "networks") as scratch:
         links = scratch.save(active_links(mart).select("doctor_id", institution))
         anchors = scratch.save(links.groupBy(KEY).agg(F.min("doctor_id").alias("anchor")))
-        edges = links.join(anchors, KEY).select("doctor_id", "anchor")
+        edges = skew_join(links, anchors).select("doctor_id", "anchor")
         components = connected_components(edges, scratch).toDF("doctor_id", "component")
         anchored = anchors.groupBy(F.col("anchor").alias("doctor_id")).count()
         members = materialize(
@@ -39,6 +40,4 @@ def care_networks(mart: Mart) -> DataFrame:
         F.count("*").alias("doctors"),
         F.sum("count").alias("institutions"),
     )
-    # Saved, so that the join can be split when one network holds most doctors.
-    networks = materialize(sizes, "networks")
-    return members.join(networks, "component").drop("component", "count")
+    return skew_join(members, sizes).drop("component", "count")

@@ -14,7 +14,7 @@ from rxmart import tables
 from rxmart.functions.numbers import or_zero, percent, total
 from rxmart.functions.text import is_yes, known_state
 from rxmart.mart import Mart
-from rxmart.operators.lookups import join_chain, narrow_to_batch
+from rxmart.operators.lookups import narrow_to_batch, skew_join
 from rxmart.operators.merge import stack
 from rxmart.scope import EVERYTHING, Scope
 from rxmart.storage.scratch import materialize
@@ -62,12 +62,7 @@ def _described(pairs: DataFrame, mart: Mart, *wholes: str) -> DataFrame:
     for whole in wholes:
         totals = pairs.groupBy(whole).agg(F.sum("documents").alias("whole"))
         share = or_zero(percent(F.col("documents"), F.col("whole")))
-        rows = _joined(rows, totals).withColumn(_SHARES[whole], share).drop("whole")
+        rows = skew_join(rows, totals).withColumn(_SHARES[whole], share).drop("whole")
     units = narrow_to_batch(mart.rows(tables.DIM_UNIT, "unit_id", "unit_state"), pairs, "unit_id")
-    placed = _joined(rows, units).withColumn("state", known_state("unit_state"))
+    placed = skew_join(rows, units, how="left").withColumn("state", known_state("unit_state"))
     return placed.select(*_SHOWN, *(_SHARES[whole] for whole in wholes))
-
-
-def _joined(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    identified = pairs.select(F.xxhash64(*_PAIR).alias("pair"), "*")
-    return join_chain([identified, table], {}).drop("pair")

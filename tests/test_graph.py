@@ -4,8 +4,10 @@ from collections import defaultdict
 import pytest
 
 from rxmart.operators.graph import connected_components, follow_pointers
+from rxmart.operators.lookups import skew_join
 from rxmart.storage.scratch import Scratch
 from tests.comparison import assert_same_rows
+from tests.inspection import AS_ON_A_CLUSTER, task_loads
 
 
 @pytest.fixture
@@ -62,3 +64,19 @@ def test_pointers_lead_where_walking_them_does(spark, scratch):
 
     frame = spark.createDataFrame(list(pointers.items()), "x long, y long")
     assert_same_rows(follow_pointers(frame, scratch), map(walk, pointers))
+
+
+def test_the_hub_of_a_star_is_spread_evenly_whatever_its_type(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    size = 60_000
+    edges = spark.range(size).selectExpr("struct(if(id % 3 = 0, 0, id) AS n) AS a", "id AS b")
+    loads = task_loads(skew_join(edges, spark.range(size).selectExpr("struct(id AS n) AS a")))
+    assert sum(loads) == size and max(loads) < 2 * size / 32
+
+
+def test_a_salted_join_of_both_ends_keeps_every_edge_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = spark.range(30_000).selectExpr("id % 2 AS a", "if(id % 3 = 0, NULL, id) AS b")
+    names = (spark.range(20_000).selectExpr("id", "-id").toDF(*pair) for pair in ("ax", "by"))
+    joined = skew_join(edges, *names, how="left").where("x = -a AND y <=> if(b < 20000, -b, NULL)")
+    assert joined.count() == 30_000
