@@ -35,7 +35,10 @@ def source_rules(name: str) -> Rules:
 
 
 def landed_table(name: str, placement: Placement | None = None) -> Table:
-    """The copy of a source table. The clinical report text is not listed, so it is never read."""
+    """The copy of a source table. The clinical report text is not listed, so it is never read.
+
+    A hot visit is stored, and so counted in the table's figures, once for each of its salts.
+    """
     ddl = DOCUMENT_FIELDS if name == "issued_documents" else SCHEMAS[name]
     if placement is None:
         return Table(name, ddl, rules=source_rules(name))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from rxmart.mart import Mart, PublishedMart
 from rxmart.pools import Timed, side_by_side
 from rxmart.storage import Store, Table
+from rxmart.storage.scratch import keeping_results
 from rxmart.storage.store import Version
 from rxmart.views.bundles import Bundle, json_row
 
@@ -47,11 +48,13 @@ def serve(
 ) -> dict[str, Timed]:
     """What `deliver` makes of each of a page's result sets, with the seconds that it took.
 
-    Nothing is kept between calls, so every page shows what is published at that moment.
+    `deliver` must collect or write the rows. Nothing is kept between calls, so every page shows
+    what is published at that moment.
     """
     results = page(PublishedMart(_PinnedStore(store)))
 
     def answer(name: str) -> Any:
         return deliver(results[name])
 
-    return side_by_side(store.spark, {name: partial(answer, name) for name in results}, timeout)
+    with keeping_results():
+        return side_by_side(store.spark, {name: partial(answer, name) for name in results}, timeout)
