@@ -25,7 +25,7 @@ def task_loads(rows: DataFrame) -> list[int]:
 
 
 def rows_scanned(result: DataFrame, table_name: str) -> int:
-    """Run a query, and count the rows of a table that were not skipped in its files."""
+    """Run a new query, and count the rows of a table that were not skipped in its files."""
     result.collect()
     return sum(
         node.metrics().apply("numOutputRows").value()

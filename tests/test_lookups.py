@@ -60,9 +60,9 @@ def test_a_head_gives_what_the_whole_ranking_would(rankings, source_of, state, l
 
 def test_a_top_twenty_reads_the_leading_row_groups_however_many_rows_tie(rankings):
     # The head's own row group, the one that ends the tie, and the one that ends the level.
-    most, doctors = 3 * LOOKUP_GROUP_ROWS, audit.rank_by_patients(rankings)
-    assert 20 <= rows_scanned(doctors, tables.SNAP_DOCTOR_PATIENTS.name) <= most
-    assert 20 <= rows_scanned(doctors, tables.DIM_DOCTOR.name) <= LOOKUP_GROUP_ROWS
+    most = 3 * LOOKUP_GROUP_ROWS
+    for table, rows in {tables.SNAP_DOCTOR_PATIENTS: most, tables.DIM_DOCTOR: most // 3}.items():
+        assert 20 <= rows_scanned(audit.rank_by_patients(rankings), table.name) <= rows
     for state in (None, "XB"):
         top = audit.rank_institutions_all_time(rankings, state)
         assert 20 <= rows_scanned(top, tables.SNAP_INSTITUTIONS.name) <= most
