@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Documents are rows with a `doc_id` and a `text`. Unless an operator says otherwise, it returns
-every input row with its own columns added, and:
+Documents are rows with a `doc_id` and a `text`; `whitening` takes rows with a vector. Unless an
+operator says otherwise, it returns every input row with its own columns added, and:
 
 - A null text is an empty text. Nulls in other columns, the id included, are carried along.
 - Texts are read whole, whatever their length.
