@@ -59,6 +59,11 @@ def test_from_a_landed_source_through_the_gate(run, source_of, store, tmp_path,
     assert "would shrink from 2 rows to 0" in capsys.readouterr().err
 
 
+def test_a_unit_s_doctors_share_all_its_documents(run, awkward_published):
+    pairs = run("view unit --unit 1", awkward_published.store)["doctors"]
+    assert sum(pair["pct_of_unit"] for pair in pairs) == pytest.approx(100)
+
+
 def test_a_report_is_written_as_parquet(run, spark, awkward_dir, tmp_path):
     output = str(tmp_path / "report")
     cli.main(["report", "documents.document_kpis", "--source", awkward_dir, "--output", output])
