@@ -5,13 +5,13 @@ Pairs are never written out. The work shrinks before it is compared, and is spli
 1. Equal texts count once, and become globally ordered sets (`shingle_sets`).
 2. Sets that differ only in shingles that nobody else has, such as a template filled with unique
    values, have one *shape* and count once too.
-3. A shape goes to the homes of its prefix. A crowded home is cut into parts, and each two parts
-   make a *tile* of bounded size, joined through a prefix tree (`set_trie`). A pair is counted
-   only at the home of the first run that it shares, and so exactly once.
+3. Shapes whose prefixes have a home in common meet in `tiles` of bounded size, each joined through
+   a prefix tree (`set_trie`). A pair counts only at the home of the first run that it shares.
 4. A tile reports, per shape, its number of links and the root of its local class. The roots that
    meet in a shape are then merged across tiles.
 
-Counting links exactly takes time in the square of a family's distinct shapes, spread over tiles.
+Classes alone take time in proportion to a family of near copies, because members that are known
+to be in one class are not compared. Counting links takes the square of its distinct shapes.
 """
 
 from __future__ import annotations
@@ -29,24 +29,28 @@ from rxmart.llm.columns import digest, spare_name, whole_text, with_fields
 from rxmart.llm.set_trie import SetTrie, WeightedSets
 from rxmart.llm.shingle_sets import ordered_sets
 from rxmart.llm.shuffles import lookup, total, workspace
+from rxmart.llm.tiles import all_tiles, closing_tiles, scouting_tiles
 from rxmart.operators.graph import connected_components
 from rxmart.operators.lookups import shuffle_partitions
 from rxmart.storage.scratch import Scratch, materialize
 
-# A tile holds two parts. A part is also cut if its shapes average more runs than this.
-_RUNS_PER_SHAPE = 512
 _TILE = ("at", "low", "high")
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, part_shapes: int = 1024
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    part_shapes: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Add `n_shingles`, `n_links` and `component_id`, the smallest id that links lead to.
 
     A document's set is its distinct shingles of `width` words, split at ASCII white space and
     with A-Z lowered; fewer words make one shingle. Two rows link if the intersection of their
     sets is at least `threshold` of the union, equality included. Shingles are compared by 64-bit
-    hashes. `part_shapes` bounds a task's work and never changes the result.
+    hashes. `part_shapes` bounds a task's work and never changes the result. Without `count_links`
+    there is no `n_links`, and the same classes come much sooner for large families.
 
     A null or wordless text links with nothing, and its component is its own id. Repeated rows
     link with each other. A null id takes part, but names a component only if no other id can.
@@ -54,14 +58,14 @@ def jaccard_classes(
     same name.
     """
     into = spare_name(docs, "class")
-    classes = _text_classes(docs, width, threshold, part_shapes)
+    classes = _text_classes(docs, width, threshold, part_shapes, count_links)
     joined = lookup(docs, digest(whole_text()), classes, into, spread=F.col("doc_id"))
     found = F.col(into)
     component = F.when(found.size > 0, found.leader.id).otherwise(F.col("doc_id"))
     result = F.struct(
         found.size.alias("n_shingles"),
         component.alias("component_id"),
-        found.n_links.alias("n_links"),
+        *([found.n_links.alias("n_links")] if count_links else []),
     )
     return with_fields(joined, result).drop(into)
 
@@ -74,7 +78,7 @@ def drop_near_duplicates(
     Among equal ids the smallest text digest wins, and of rows with the same id and text, one
     stays. Wordless texts are no duplicates of each other.
     """
-    classes = _text_classes(docs, width, threshold, part_shapes)
+    classes = _text_classes(docs, width, threshold, part_shapes, count_links=False)
     leaders = classes.where(F.col("key") == F.col("leader.key"))
     # Joining on the id as well spreads a large group of copies over all partitions.
     name, rank, leads = (spare_name(docs, purpose) for purpose in ("name", "rank", "leads"))
@@ -94,8 +98,10 @@ def _name(doc_id: Column, key: Column) -> Column:
     return F.struct(F.isnull(doc_id).alias("no_id"), doc_id.alias("id"), key.alias("key"))
 
 
-def _text_classes(docs: DataFrame, width: int, threshold: float, part_shapes: int) -> DataFrame:
-    """For each distinct text: `key`, `n_rows`, `size`, `n_links`, and its class's `leader`."""
+def _text_classes(
+    docs: DataFrame, width: int, threshold: float, part_shapes: int, count_links: bool
+) -> DataFrame:
+    """For each distinct text: `key`, `n_rows`, `size`, its class's `leader`, perhaps `n_links`."""
     if width < 1 or part_shapes < 1 or not 0 < threshold <= 1:
         raise ValueError("width and part_shapes must be positive, and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -113,7 +119,8 @@ def _text_classes(docs: DataFrame, width: int, threshold: float, part_shapes: in
         shape = F.when(F.size("run") > 0, outline).otherwise(F.col("key"))
         sets = scratch.save(sets.join(texts, "key").withColumn("shape", shape))
         shapes = scratch.save(_shapes(sets, ratio))
-        classes = scratch.save(_shape_classes(shapes, ratio, part_shapes, scratch))
+        classify = _counted_classes if count_links else _scouted_classes
+        classes = classify(shapes, ratio, part_shapes, scratch)
 
         found = F.col("found")
         alike = F.when(found.twins_link, found.n_docs).otherwise(F.col("n_rows")) - 1
@@ -122,8 +129,8 @@ def _text_classes(docs: DataFrame, width: int, threshold: float, part_shapes: in
             "key",
             "n_rows",
             "size",
-            F.coalesce(n_links, F.lit(0)).alias("n_links"),
             F.coalesce(found.leader, "name").alias("leader"),
+            *([F.coalesce(n_links, F.lit(0)).alias("n_links")] if count_links else []),
         )
         return materialize(result, "jaccard-classes")
 
@@ -145,62 +152,70 @@ def _shapes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _shape_classes(
+def _counted_classes(
+    shapes: DataFrame, threshold: Fraction, part_shapes: int, scratch: Scratch
+) -> DataFrame:
+    return _classes_in(all_tiles(shapes, part_shapes, scratch), shapes, threshold, scratch)
+
+
+def _scouted_classes(
     shapes: DataFrame, threshold: Fraction, part_shapes: int, scratch: Scratch
 ) -> DataFrame:
-    """Add each shape's `n_links` to other shapes' documents, and the `leader` of its class.
+    """Exact classes: those that a few links per shape give, merged by all links between them."""
+    classes = _classes_in(scouting_tiles(shapes, part_shapes, scratch), shapes, threshold, scratch)
+    renamed = shapes.drop("name").join(classes.select("shape", _class().alias("name")), "shape")
+    tiles = closing_tiles(renamed, part_shapes, scratch)
+    if tiles is None:
+        return classes
+    return _merged(classes, _joined(tiles, threshold).select("name", "root"), scratch)
+
+
+def _classes_in(
+    tiles: DataFrame, shapes: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Each shape's `n_links` to other shapes' documents in the tiles, and its class's `leader`.
 
     The leader is null if the shape's texts link neither with each other nor with anything else.
     """
-    name = shapes.schema["name"].dataType.simpleString()
-    # A tile is few bytes and much work, so Spark must not merge these partitions.
-    tiles = _tiles(shapes, part_shapes, scratch).repartition(shuffle_partitions(shapes), *_TILE)
-    schema = f"name {name}, root {name}, n_links long"
     linked = scratch.save(
-        map_groups(tiles.groupBy(*_TILE), _join_tile, schema, threshold)
+        _joined(tiles, threshold)
         .groupBy("name")
         .agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots"))
-        .withColumn("root", F.array_min("roots"))
+        .withColumn("leader", F.array_min("roots"))
     )
-    roots = scratch.save(_merged_roots(linked, scratch))
-    linked = lookup(linked, F.col("root"), roots, "merged", spread=F.col("name"))
-    leader = F.coalesce("merged.least", "root", F.when(F.col("twins_link"), F.col("name")))
-    return shapes.join(linked, "name", "left").select(
-        "shape", "n_rows", "n_docs", "twins_link", "n_links", leader.alias("leader")
+    linked = _merged(linked.drop("roots"), linked.select("leader", F.explode("roots")), scratch)
+    leader = F.coalesce("leader", F.when(F.col("twins_link"), F.col("name")))
+    return scratch.save(
+        shapes.join(linked, "name", "left").select(
+            "shape", "name", "n_rows", "n_docs", "twins_link", "n_links", leader.alias("leader")
+        )
     )
 
 
-def _merged_roots(linked: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each `root`: its shapes, and the `least` root of its class if it meets any other."""
-    nodes = scratch.save(connected_components(linked.select("root", F.explode("roots")), scratch))
-    members = F.count("*").alias("n_rows")
-    classes = scratch.save(nodes.groupBy("component").agg(members, F.min("node").alias("least")))
-    named = lookup(nodes, F.col("component"), classes, "class", spread=F.col("node"))
-    named = named.select(F.col("node").alias("root"), "class.least")
-    return linked.groupBy("root").agg(members).join(named, "root", "left")
-
-
-def _tiles(shapes: DataFrame, part_shapes: int, scratch: Scratch) -> DataFrame:
-    """Each shape in every tile of its homes. A tile is the parts `low` and `high` of home `at`."""
-    visits = shapes.withColumn("at", F.explode(F.array_distinct("home")))
-    load = F.greatest(F.count("*"), F.sum(F.size("run")) / _RUNS_PER_SHAPE)
-    homes = scratch.save(
-        visits.groupBy("at")
-        .agg(F.count("*").alias("n_rows"), F.ceil(load / part_shapes).alias("parts"))
-        .where(F.col("n_rows") > 1)
-    )
-    return (
-        lookup(visits, F.col("at"), homes, "crowd", spread=F.col("shape"), how="inner")
-        .withColumn("part", F.pmod(F.xxhash64("shape"), F.col("crowd.parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("crowd.parts") - 1)))
-        .select(
-            "at",
-            F.least("part", "other").alias("low"),
-            F.greatest("part", "other").alias("high"),
-            *("part", "name", "n_docs", "size", "frequency", "run", "weight"),
-            F.filter("run", lambda _, i: F.get("home", i) == F.col("at")).alias("opening"),
-        )
-    )
+def _class() -> Column:
+    return F.coalesce("leader", "name")
+
+
+def _merged(members: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make each member's `leader` the least class that `edges` between classes lead to."""
+    nodes = scratch.save(connected_components(edges, scratch))
+    if nodes.isEmpty():
+        return members
+    count = F.count("*").alias("n_rows")
+    unions = scratch.save(nodes.groupBy("component").agg(count, F.min("node").alias("least")))
+    named = lookup(nodes, F.col("component"), unions, "union", spread=F.col("node"))
+    sizes = members.groupBy(_class().alias("node")).agg(count)
+    moves = scratch.save(sizes.join(named.select("node", "union.least"), "node", "left"))
+    moved = lookup(members, _class(), moves, "move", spread=F.col("name"))
+    return scratch.save(moved.withColumn("leader", F.coalesce("move.least", "leader")).drop("move"))
+
+
+def _joined(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    name = tiles.schema["name"].dataType.simpleString()
+    schema = f"name {name}, root {name}, n_links long"
+    # A tile is few bytes and much work, so Spark must not merge these partitions.
+    tiles = tiles.repartition(shuffle_partitions(tiles), *_TILE)
+    return map_groups(tiles.groupBy(*_TILE), _join_tile, schema, threshold)
 
 
 def _join_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:

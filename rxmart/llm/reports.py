@@ -58,6 +58,12 @@ def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's class of near copies."""
+    classes = jaccard_classes(read_table(spark, corpus_dir), count_links=False)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_links(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it links with directly."""
     classes = jaccard_classes(read_table(spark, corpus_dir))
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")

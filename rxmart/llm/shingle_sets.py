@@ -11,6 +11,9 @@ times the corpus, so they travel as arrays, in three steps:
    name for its holders in the block. A shingle that all texts share costs one entry per block.
 2. Each bucket adds up the blocks' entries and answers only about the shingles that repeat.
 3. Each block turns the answers back into runs of its own texts.
+
+A block writes only to buckets that it has something for, so however many buckets a large corpus
+needs, the rows follow its shingles.
 """
 
 from __future__ import annotations
@@ -33,11 +36,11 @@ from rxmart.operators.lookups import shuffle_partitions
 _BUCKET_BYTES = 8 << 20
 _FEWEST_BUCKETS = 64
 
-# A block's directory travels on just one of its rows.
-_TEXTS = "texts array<struct<key binary, size long, holders array<int>>>"
-_ENTRIES = f"""bucket int, block long, {_TEXTS},
+# A block's directory travels on just one of the `n_sent` rows that it sends.
+_BLOCK = "block long, n_sent int, texts array<struct<key binary, size long, holders array<int>>>"
+_ENTRIES = f"""bucket int, {_BLOCK},
     shingle array<long>, first array<int>, company array<int>, n_holders array<int>"""
-_ANSWERS = f"""block long, {_TEXTS}, holders array<int>,
+_ANSWERS = f"""{_BLOCK}, holders array<int>,
     frequency array<long>, run array<long>, home array<long>, weight array<long>"""
 _SETS = """key binary, size long,
     frequency array<long>, run array<long>, weight array<long>, home array<long>"""
@@ -59,7 +62,7 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, threshold: Fract
     texts = texts.sortWithinPartitions("key")
     entries = texts.mapInArrow(partial(_post_blocks, width, buckets), _ENTRIES)
     answers = map_groups(entries.groupBy("bucket"), _answer_bucket, _ANSWERS)
-    sets = map_groups(answers.groupBy("block"), _gather_block, _SETS, threshold, buckets)
+    sets = map_groups(answers.groupBy("block"), _gather_block, _SETS, threshold)
     return sets.dropDuplicates(["key"])
 
 
@@ -88,7 +91,7 @@ def _post_blocks(
 
 
 def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    """A row per bucket. Holders are named by the `first` of them, and a `company` if several.
+    """A row per used bucket. Holders are named by the `first` of them, and a `company` if several.
 
     Companies are numbered downwards from -1, so that they and the texts share one numbering.
     """
@@ -110,12 +113,15 @@ def _post_block(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBat
         "company": company,
         "n_holders": n_holders,
     }
+    used = np.union1d(bucket, [name % buckets])
+    row, directory_row = np.searchsorted(used, bucket[order]), np.searchsorted(used, name % buckets)
     return pa.record_batch(
         {
-            "bucket": np.arange(buckets, dtype=np.int32),
-            "block": np.full(buckets, name),
-            **nest(np.full(len(block), name % buckets), buckets, {"texts": directory}),
-            **nest(bucket[order], buckets, {key: values[order] for key, values in entries.items()}),
+            "bucket": used.astype(np.int32),
+            "block": np.full(len(used), name),
+            "n_sent": np.full(len(used), len(used), np.int32),
+            **nest(np.full(len(block), directory_row), len(used), {"texts": directory}),
+            **nest(row, len(used), {key: values[order] for key, values in entries.items()}),
         }
     )
 
@@ -144,13 +150,13 @@ def _answer_bucket(bucket: pa.Table) -> pa.Table:
         shared[name] = shared.groupby("shingle", sort=False)[name].transform(combine)
     runs = shared.groupby(["row", *_RUN]).size().reset_index(name="weight")
     answers = nest(runs.row, len(bucket), {name: runs[name] for name in [*_RUN, "weight"]})
-    return pa.table({"block": bucket["block"], "texts": bucket["texts"], **answers})
+    return pa.table({**{name: bucket[name] for name in ("block", "n_sent", "texts")}, **answers})
 
 
-def _gather_block(threshold: Fraction, buckets: int, answers: pa.Table) -> pa.Table:
+def _gather_block(threshold: Fraction, answers: pa.Table) -> pa.Table:
     # Tasks that held the very same texts have formed the same block, and sent all of it again.
     directories = answers.filter(pc.list_value_length(pc.field("texts")) > 0)["texts"]
-    if len(answers) != buckets * len(directories):
+    if len(answers) != answers["n_sent"][0].as_py() * len(directories):
         raise RuntimeError("the documents changed between two attempts of a task")
     texts = pa.Table.from_struct_array(directories[0].values)
     runs = unnest(answers, [*_RUN, "weight"]).groupby(_RUN).weight.sum() // len(directories)

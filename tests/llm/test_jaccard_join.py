@@ -2,10 +2,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rxmart.llm import jaccard_join, shingle_sets
 from rxmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from rxmart.llm.set_trie import SetTrie, WeightedSets
 from tests.llm import brute_force
@@ -61,6 +63,42 @@ def test_crowded_homes_cut_into_tiles_lose_and_double_no_link(spark):
     assert_same(classes.drop("text"), brute_force.jaccard_classes(docs))
 
 
+@pytest.mark.parametrize("part_shapes", [16, 128])
+def test_classes_are_exact_without_counting_links(spark, part_shapes):
+    docs = families()
+    classes = jaccard_classes(frame(spark, docs), part_shapes=part_shapes, count_links=False)
+    assert_same(classes.drop("text"), [row[:3] for row in brute_force.jaccard_classes(docs)])
+
+
+def test_the_work_on_a_family_grows_in_proportion_to_it(spark, monkeypatch):
+    original, joined, tile_rows = prose(1, 120), jaccard_join._joined, []
+
+    def counted(tiles, threshold):
+        tile_rows[-1] += tiles.count()
+        return joined(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_joined", counted)
+    for size in (5_000, 20_000):
+        # Each copy links with the original, which comes last, but with few of the other copies.
+        texts = [*(edited(original, seed, 2) for seed in range(size)), original]
+        tile_rows.append(0)
+        classes = jaccard_classes(frame(spark, list(enumerate(texts))), count_links=False)
+        assert_same(classes.groupBy("component_id").count(), [(0, size + 1)])
+    assert tile_rows[1] <= 4 * tile_rows[0] and tile_rows[1] <= 4 * 20_000
+
+
+def test_a_block_sends_rows_for_its_shingles_and_not_for_every_bucket():
+    block = pa.record_batch({"key": [b"only"], "text": [prose(1, 104)]})
+    assert len(shingle_sets._post_block(block, width=5, buckets=1_000_000)) <= 100 + 1
+
+
+def test_far_more_buckets_than_shingles_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "_FEWEST_BUCKETS", 1_000_000)
+    texts = [None, "alone", *(edited(prose(1, 60), seed, seed % 2) for seed in range(8))]
+    docs = list(enumerate(texts))
+    assert_same(jaccard_classes(frame(spark, docs)).drop("text"), brute_force.jaccard_classes(docs))
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     docs = [(1, " ".join(words[:8])), (2, " ".join(words[:11])), (3, " ".join(words[5:11]))]

@@ -36,8 +36,14 @@ def test_license_notices(spark, corpus):
 
 
 def test_near_duplicate_classes(spark, corpus):
-    schema = "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"
+    schema = "doc_id bigint, n_shingles bigint, component_id bigint"
     result = leading(reports.near_duplicate_classes(spark, corpus), schema)
+    assert_same(result, [row[:3] for row in brute_force.jaccard_classes(read_rows(corpus))])
+
+
+def test_near_duplicate_links(spark, corpus):
+    schema = "doc_id bigint, n_shingles bigint, component_id bigint, n_links bigint"
+    result = leading(reports.near_duplicate_links(spark, corpus), schema)
     assert_same(result, brute_force.jaccard_classes(read_rows(corpus)))
 
 
