@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rxmart.llm.batches import map_texts, nest
 from rxmart.llm.columns import whole_text, with_fields
 from rxmart.llm.license_templates import TEMPLATES, Template
+from rxmart.llm.spdx_tags import MARKER, read_tags
 from rxmart.llm.words import ALPHANUMERIC, Words
 
 _RESULT = """n_words long, licenses array<struct<
@@ -30,6 +31,8 @@ _RESULT = """n_words long, licenses array<struct<
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _OTHER_WORD = -1
 _TOLERANCE = 1e-9
+# A clause that begins within this many words after another belongs to the same notice.
+_CLAUSE_GAP = 100
 
 
 def scan_licenses(
@@ -42,7 +45,8 @@ def scan_licenses(
 
     Words are runs of ASCII letters and digits and of all other scripts, with A-Z lowered. A match
     has its `label`, its `score` (the share of the template's weight found, from `min_score` to
-    1), and its range in words and in code points. Matches may overlap.
+    1), and its range in words and in code points. Matches may overlap. Each licence in an SPDX tag
+    is a match of score 1, whether or not it has a template.
 
     A null or empty text has no match, and a long one is read whole. Null ids and repeated rows pass
     through, an empty table stays empty, and the new columns replace any of the same name.
@@ -102,7 +106,7 @@ class _Notice:
             return np.array([numbers.get(word, _OTHER_WORD) for word in _words_of(text)])
 
         self.label, self.ids = template.label, encode(template.text)
-        self.keys = []
+        self.overrides, self.keys = template.overrides, []
         for phrase in map(encode, template.key_phrases or [template.text]):
             if not 0 < len(phrase) <= len(self.ids) or not len(_places(phrase, self.ids)):
                 raise ValueError(f"the key phrases of {self.label} must be words of its text")
@@ -167,7 +171,11 @@ class _Index:
                 # Nearby origins find the same notice again; its key phrase tells them apart.
                 match = (-score, first, end)
                 best[row][number, key_place] = min(match, best[row].get((number, key_place), match))
-        return [(words.counts[row], self._listed(words, row, it)) for row, it in enumerate(best)]
+        listed = [self._listed(words, row, it) for row, it in enumerate(best)]
+        for row in np.flatnonzero(pc.match_substring(pc.ascii_lower(texts), MARKER.lower())):
+            tagged = [(label, 1.0, *place) for label, *place in read_tags(texts[row].as_py())]
+            listed[row] = sorted(listed[row] + tagged, key=lambda match: (match[2], match[0]))
+        return list(zip(words.counts, listed))
 
     def _candidates(self, words: Words, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each notice, text and first word on which enough postings agree."""
@@ -186,9 +194,16 @@ class _Index:
                 yield number, row, origin
 
     def _listed(self, words: Words, row: int, best: dict) -> list[tuple]:
+        overridden = {
+            (label, place)
+            for (number, _), (_, _, end) in best.items()
+            if (label := self._notices[number].overrides)
+            for place in range(end, end + _CLAUSE_GAP)
+        }
         matches = sorted(
             (first, self._notices[number].label, end, -negated)
             for (number, _), (negated, first, end) in best.items()
+            if (self._notices[number].label, first) not in overridden
         )
         chars = words.char_spans(row, [(first, end) for first, _, end, _ in matches])
         return [

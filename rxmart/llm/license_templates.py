@@ -9,12 +9,14 @@ from dataclasses import dataclass
 class Template:
     """The usual wording of a notice, and the phrases of it that a match must have unchanged.
 
-    With no `key_phrases`, the whole text is mandatory.
+    With no `key_phrases`, the whole text is mandatory. A match `overrides` those of the given
+    label that follow it closely, if their wording is part of its own licence too.
     """
 
     label: str
     text: str
     key_phrases: tuple[str, ...] = ()
+    overrides: str | None = None
 
 
 # Short phrases that name a family of terms wherever they stand.
@@ -43,6 +45,24 @@ _CREATIVE_COMMONS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# Licences that a notice cites by name and version, with the stem of their SPDX ids.
+_VERSIONED = (
+    ("apache", "Apache License", "2.0"),
+    ("artistic", "Artistic License", "2.0"),
+    ("bsl", "Boost Software License", "1.0"),
+    ("busl", "Business Source License", "1.1"),
+    ("cddl", "Common Development and Distribution License", "1.0"),
+    ("elastic", "Elastic License", "2.0"),
+    ("epl", "Eclipse Public License", "1.0"),
+    ("epl", "Eclipse Public License", "2.0"),
+    ("eupl", "European Union Public Licence", "1.2"),
+    ("gfdl", "GNU Free Documentation License", "1.3"),
+    ("mpl", "Mozilla Public License", "1.1"),
+    ("mpl", "Mozilla Public License", "2.0"),
+    ("ofl", "SIL Open Font License", "1.1"),
+)
 
 # The names and standard opening words of common public licences, under their SPDX ids.
 _NOTICES = (
@@ -54,9 +74,13 @@ _NOTICES = (
         "without restriction",
         ("free of charge", "without restriction"),
     ),
-    Template("apache-2.0", "Apache License, Version 2.0"),
-    Template("apache-2.0", "Apache License 2.0"),
-    Template("mpl-2.0", "Mozilla Public License 2.0"),
+    *(
+        Template(f"{stem}-{version}", f"{name}{between}{version}")
+        for stem, name, version in _VERSIONED
+        for between in (" ", ", Version ", " v. ", " v")
+    ),
+    Template("sspl-1.0", "Server Side Public License"),
+    Template("odbl-1.0", "Open Database License"),
     Template(
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -68,6 +92,25 @@ _NOTICES = (
         "permitted provided that the following conditions are met",
         ("source and binary forms", "are permitted"),
     ),
+    Template(
+        "bsd-3-clause",
+        "be used to endorse or promote products derived from this software without specific "
+        "prior written permission",
+        ("endorse or promote", "written permission"),
+    ),
+    Template(
+        "bsd-4-clause",
+        "All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement",
+        ("advertising materials", "must display"),
+        overrides="bsd-3-clause",
+    ),
+    Template(
+        "zlib",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely",
+        ("for any purpose", "redistribute it freely"),
+    ),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with "
@@ -86,14 +129,11 @@ _NOTICES = (
         for label, name, number in _GNU_LICENSES
     ),
     *(
-        Template(f"cc-{terms.lower()}-4.0", wording)
+        Template(f"cc-{terms.lower()}-{version}", wording)
         for terms, name in _CREATIVE_COMMONS
-        for wording in (f"CC {terms} 4.0", f"Creative Commons {name} 4.0")
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for wording in (f"CC {terms} {version}", f"Creative Commons {name} {version}")
     ),
 )
-_SPDX_TAGS = tuple(
-    Template(label, f"SPDX-License-Identifier: {label}")
-    for label in sorted({notice.label for notice in _NOTICES})
-)
 
-TEMPLATES = (*PHRASES, *_NOTICES, *_SPDX_TAGS)
+TEMPLATES = (*PHRASES, *_NOTICES)
