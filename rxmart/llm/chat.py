@@ -3,8 +3,9 @@
 A chat service often logs the whole history again at every turn. A rolling hash names each prefix
 of each conversation, and a conversation is dropped if all of it is a prefix of a longer one.
 
-That is decided on digests alone. The texts are shuffled once, to be rendered; only those of a
-conversation too long for one task move a second time, to learn which part they belong to.
+That is decided on digests alone, and a Bloom filter of the result drops the snapshots' texts where
+they are read. The others are shuffled once, to be rendered; only those of a conversation too long
+for one task move a second time, to learn which part they belong to.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmart.llm.columns import digest, let, whole_text
-from rxmart.llm.shuffles import total, workspace
+from rxmart.llm.shuffles import possibly_among, total, workspace
 from rxmart.storage.scratch import Scratch, materialize
 
 # A prefix hash is the XOR of two independent 64-bit hashes of each turn and its place.
@@ -45,7 +46,10 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = 4096,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Render the maximal conversations among rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -53,16 +57,17 @@ def format_chats(
     the code points of each trained turn with its closing, for a loss mask. Of equal
     conversations the smallest id stays, and `n_copies` counts them.
 
-    A part holds up to `part_turns` turns. Most conversations are all in part 0; a giant one comes
-    in parts that concatenate, and no task holds it whole.
+    A conversation is one row, part 0, unless it is too large for one task: then it comes in parts
+    that concatenate. A part has `part_turns` places, and a turn takes one for each started
+    `part_bytes / part_turns` of its text. A turn is never cut, so a part's last may overhang.
 
     A null text is empty. Roles are trimmed and lowered, and a blank or null one is the template's
     `missing_role`. Rows with a null id are one conversation. Turn numbers only give the order:
     null comes first, and ties go system, user, assistant, then by role and digest. Repeated rows
     count once, other columns are ignored, and an empty table gives an empty result.
     """
-    if part_turns < 1:
-        raise ValueError(f"a part must hold at least one turn, not {part_turns}")
+    if part_turns < 1 or part_bytes < 1:
+        raise ValueError("a part must hold at least one turn and one byte")
     role = F.coalesce(
         F.nullif(F.lower(F.trim(whole_text("role"))), F.lit("")), F.lit(template.missing_role)
     )
@@ -70,17 +75,21 @@ def format_chats(
     turns = turns.select(
         F.struct("conv_id").alias("chat"),
         F.struct("turn", role.alias("role"), whole_text().alias("text")).alias("said"),
-    ).withColumn("order", _order(F.col("said")))
+    )
+    room = F.ceil(F.octet_length("said.text") / (part_bytes / part_turns))
+    room = F.least(F.greatest(room, F.lit(1)), F.lit(part_turns))
+    turns = turns.withColumns({"order": _order(F.col("said")), "room": room})
     with workspace(turns.sparkSession, "chat-prefixes") as scratch:
         short, long = _split_by_length(turns, part_turns)
         short = short.withColumn("part", F.lit(0).cast("long"))
         placed = _with_places(long.drop("said").distinct(), scratch)
-        part = F.floor(F.col("place") / part_turns)
-        placed = materialize(placed.withColumn("part", part), "long-chat-turns")
-        prefixes = scratch.save(_prefix_hashes(short.drop("said"), placed, part_turns))
+        part = F.floor(F.col("filled") / part_turns).alias("part")
+        placed = materialize(placed.select("chat", "order", "place", part), "long-chat-turns")
+        prefixes = scratch.save(_prefix_hashes(short.drop("said", "room"), placed))
         kept = _maximal(prefixes).join(placed.select(_PART).distinct(), "chat", "left")
         kept = materialize(kept.fillna({"part": 0}), "maximal-chats")
 
+    short, long = (possibly_among(some.drop("room"), kept, "chat") for some in (short, long))
     long = long.dropDuplicates(["chat", "order"]).join(placed.drop("place"), ["chat", "order"])
     return _rendered(short.unionByName(long), kept, template)
 
@@ -97,8 +106,8 @@ def _order(said: Column) -> Column:
 
 def _split_by_length(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
     """The turns of conversations that are known to fit one part, and all others."""
-    sizes = turns.groupBy("chat").count()
-    long = materialize(sizes.where(F.col("count") > part_turns).select("chat"), "long-chats")
+    sizes = turns.groupBy("chat").agg(F.sum("room").alias("room"))
+    long = materialize(sizes.where(F.col("room") > part_turns).select("chat"), "long-chats")
     size = F.octet_length(F.col("chat").cast("string")) + _BROADCAST_ROW_BYTES
     if total(long.select(size.alias("size")), "size") > _MAX_BROADCAST_BYTES:
         return turns.where(F.lit(False)), turns
@@ -107,14 +116,21 @@ def _split_by_length(turns: DataFrame, part_turns: int) -> tuple[DataFrame, Data
 
 
 def _with_places(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number each conversation's turns from 0. A giant one spreads over many sorted slabs."""
+    """Each turn's `place` from 0, and the room that is `filled` before it in its conversation.
+
+    A giant conversation spreads over many sorted slabs.
+    """
     ranged = turns.repartitionByRange("chat", "order")
     slabs = scratch.save(ranged.withColumn("slab", F.spark_partition_id()))
-    so_far = F.sum(F.count("*")).over(Window.partitionBy("chat").orderBy("slab"))
-    offsets = slabs.groupBy("chat", "slab").agg((so_far - F.count("*")).alias("offset"))
-    in_slab = F.row_number().over(Window.partitionBy("chat", "slab").orderBy("order")) - 1
-    place = (F.col("offset") + in_slab).alias("place")
-    return slabs.join(offsets, ["chat", "slab"]).select("chat", "order", place)
+    amounts = {"place": F.lit(1), "filled": F.col("room")}
+    in_chat = Window.partitionBy("chat").orderBy("slab")
+    in_slab = Window.partitionBy("chat", "slab").orderBy("order")
+    offsets = slabs.groupBy("chat", "slab").agg(
+        *((F.sum(F.sum(it)).over(in_chat) - F.sum(it)).alias(name) for name, it in amounts.items())
+    )
+    return slabs.join(offsets, ["chat", "slab"]).withColumns(
+        {name: F.col(name) + F.sum(it).over(in_slab) - it for name, it in amounts.items()}
+    )
 
 
 def _with_hashes(placed: DataFrame) -> DataFrame:
@@ -124,25 +140,27 @@ def _with_hashes(placed: DataFrame) -> DataFrame:
 
 
 def _carried(placed: DataFrame) -> DataFrame:
-    """For each part of a long conversation: the hash of all before it, and if it `goes_on`."""
+    """For each part of a long conversation: its `start`, the hash before, and if it `goes_on`."""
     in_chat = Window.partitionBy("chat").orderBy("part")
-    parts = _with_hashes(placed).groupBy(_PART).agg(*(F.bit_xor(h).alias(h) for h in _HALVES))
+    hashes = (F.bit_xor(h).alias(h) for h in _HALVES)
+    parts = _with_hashes(placed).groupBy(_PART).agg(F.min("place").alias("start"), *hashes)
     return parts.select(
         *_PART,
+        "start",
         F.isnotnull(F.lead("part").over(in_chat)).alias("goes_on"),
         *(F.bit_xor(h).over(in_chat).bitwiseXOR(F.col(h)).alias(f"carried_{h}") for h in _HALVES),
     )
 
 
-def _prefix_hashes(short: DataFrame, placed: DataFrame, part_turns: int) -> DataFrame:
+def _prefix_hashes(short: DataFrame, placed: DataFrame) -> DataFrame:
     """The hash of the `prefix` that each turn ends, and whether that `is_whole`."""
     in_part = Window.partitionBy(_PART).orderBy("order")
-    place = F.col("part") * part_turns + F.row_number().over(in_part) - 1
+    place = F.col("start") + F.row_number().over(in_part) - 1
     rolled = (F.bit_xor(h).over(in_part).bitwiseXOR(F.col(f"carried_{h}")) for h in _HALVES)
     # Parts are bounded, so this one shuffle serves the removal of repeats, the join and the window.
     turns = short.unionByName(placed.drop("place")).repartition(*_PART).distinct()
     turns = turns.join(_carried(placed), _PART, "left").fillna(
-        {"goes_on": False, **{f"carried_{h}": 0 for h in _HALVES}}
+        {"start": 0, "goes_on": False, **{f"carried_{h}": 0 for h in _HALVES}}
     )
     return _with_hashes(turns.withColumn("place", place)).select(
         "chat",

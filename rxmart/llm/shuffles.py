@@ -1,4 +1,4 @@
-"""Joins that split a hot key by its exact count, and a way to free shuffle files early."""
+"""Joins that split a hot key by its exact count, and ways to keep shuffles small and brief."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from rxmart.storage.scratch import Scratch
 # Salts fall on partitions at random, so each must be a small part of one for the load to be even.
 _SALTS_PER_PARTITION = 16
 _FEWEST_ROWS_PER_SALT = 64
+# The 64-bit words of a Bloom filter, which bound its broadcast to a few tens of megabytes.
+_FILTER_WORDS = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,6 +55,19 @@ def lookup(
     return dealt.join(_replicate(packed, hot, *on), on, how).drop(*on)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is in `wanted` and a few others, by a Bloom filter and with no shuffle.
+
+    The filter's size is fixed, so more of the others pass once the keys are tens of millions.
+    """
+    place, taken = spare_name(rows, "word"), spare_name(rows, "taken")
+    word = F.pmod(F.xxhash64(key), _FILTER_WORDS).alias(place)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {n}) & 63)" for n in range(3)))
+    words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias(taken)))
+    probed = rows.select("*", word).join(words, place)
+    return probed.where(F.col(taken).bitwiseAND(bits) == bits).drop(place, taken)
+
+
 def _hot_salts(counts: DataFrame) -> DataFrame:
     """The keys that fill over half a partition, and the number of salts that each needs.
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmart.llm.chat import ChatTemplate, format_chats
+from rxmart.llm.shuffles import possibly_among
 from tests.llm import brute_force
 from tests.llm.corpora import assert_same, table
 
@@ -77,3 +78,21 @@ def test_a_question_comes_before_an_answer_with_the_same_number(spark):
     rows = [(1, 0, role, "x") for role in ("aside", "assistant", "user", "system")]
     chats = format_chats(table(spark, "conversations", [*rows, (2, 0, "system", "x")]), PLAIN)
     assert_same(chats.select("text"), [("system:x;user:x;assistant:x;aside:x;",)])
+
+
+def test_two_thousand_turns_are_one_row_by_default(spark):
+    chats = format_chats(turns(spark, c1="xy" * 1000, c2="xy" * 600), PLAIN)
+    assert_same(chats.select("conv_id", "part", "text"), [(1, 0, "a:x;b:y;" * 1000)])
+
+
+def test_long_turns_fill_a_part_sooner_and_snapshots_still_collapse(spark):
+    said = ["x", "y" * 95, "z" * 5000, "v" * 60, "w"]
+    chats = format_chats(turns(spark, c1=said, c2=said[:4], c3=said[:1]), PLAIN, 10, part_bytes=100)
+    assert_same(chats.select("conv_id", "part", "n_turns"), [(1, 0, 2), (1, 1, 1), (1, 2, 2)])
+
+
+def test_the_filter_before_the_shuffle_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("rxmart.llm.shuffles._FILTER_WORDS", 32)
+    wanted = spark.range(0, 5000, 50)
+    passed = set(possibly_among(spark.range(5000), wanted, "id").collect())
+    assert set(wanted.collect()) <= passed and len(passed) < 200
