@@ -1,11 +1,15 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rxmart.llm import quality_rules, reports
 from rxmart.llm.additive_model import Boosting, fit_additive_model
 from rxmart.llm.quality_classifier import fit_quality_model, is_held_out, score_quality
 from rxmart.llm.quality_rules import NgramRatio, apply_quality_rules, fit_ngram_ratio
+from tests.llm import brute_force
 from tests.llm.corpora import assert_same, frame, prose, table
 
 
@@ -30,6 +34,31 @@ def test_the_ratio_is_that_of_two_smoothed_multinomials(spark):
     assert ratios == pytest.approx({"a": np.log(2 / 1.5), "b": np.log(1 / 1.5), None: 0}, abs=1e-4)
 
 
+def test_the_log_ratio_equals_a_plain_count_of_hashed_ngrams(spark):
+    def hashed(*values, seed=42):
+        for value in values:
+            raw = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+            seed = xxhash.xxh64_intdigest(raw, seed)
+        return seed
+
+    def ngrams(text):
+        words = brute_force.spaced_words(text)
+        ones = [hashed(word) for word in words]
+        pairs = [hashed(*ones[max(at - 1, 0) : at + 1]) for at in range(len(words))]
+        return [it % 64 for it in ones + pairs + [hashed(word[-2:], "ending") for word in words]]
+
+    texts = ["", "é", *(prose(seed, seed * 3) for seed in range(1, 20))]
+    raw = Counter(it for text in texts for it in ngrams(text))
+    trusted = Counter(it for text in texts[:8] for it in ngrams(text))
+    scale = trusted.total() / raw.total()
+    weight = {it: np.log((trusted[it] + 4) / (raw[it] * scale + 4)) for it in raw}
+    expected = {text: np.mean([weight[it] for it in ngrams(text)] or [0]) for text in texts}
+
+    docs = frame(spark, list(enumerate(texts)))
+    judged = apply_quality_rules(docs, fit_ngram_ratio(docs, docs.where("doc_id < 8"), buckets=64))
+    assert dict(judged.select("text", "log_ratio").collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_counting_and_scoring_hash_the_same_ngrams_also_without_compiled_code(spark, configure):
     configure({"spark.sql.codegen.wholeStage": "false"})
     docs = frame(spark, [(1, "good text " * 20_000), (2, "junk!! mail!! " * 20_000)])
