@@ -1,5 +1,6 @@
 """A datamart for a service that issues electronic medical documents, built on PySpark."""
 
+from rxmart.jobs.adjustments import adjust_counts
 from rxmart.jobs.corrections import apply_corrections
 from rxmart.jobs.landing import land
 from rxmart.jobs.refresh import CHANGES_ONLY, refresh
@@ -29,6 +30,7 @@ __all__ = [
     "Scope",
     "Source",
     "Store",
+    "adjust_counts",
     "apply_corrections",
     "build_session",
     "keeping_results",

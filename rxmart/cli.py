@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxmart import quality, tables
 from rxmart.jobs import backfill, emissions, extract, landing, registry, setup
+from rxmart.jobs.adjustments import adjust_counts
 from rxmart.jobs.corrections import apply_corrections
 from rxmart.jobs.refresh import CHANGES_ONLY, monthly_control_totals, refresh
 from rxmart.jobs.run_log import KINDS
@@ -138,6 +139,13 @@ def _correct(store: Store, args: Namespace) -> None:
     _print_json({fact.name: sorted(months) for fact, months in rebuilt.items()})
 
 
+def _adjust(store: Store, args: Namespace) -> None:
+    """Add the source's correction feeds to the tables of sums, without rebuilding any month."""
+    source = _source(store, args)
+    adjusted = adjust_counts(source, store, read_corrections(source), args.batch)
+    _print_json({"adjusted": [table.name for table in adjusted]})
+
+
 def _land(store: Store, args: Namespace) -> None:
     """Copy the source in buckets to a folder of its own, for later jobs to read as --landed."""
     landing.land(_source(store, args), store, buckets=args.buckets)
@@ -245,6 +253,9 @@ def _parser() -> ArgumentParser:
     option = command(_correct)
     option("--today", **day, help="last day of the calendar")
 
+    option = command(_adjust)
+    option("--batch", required=True, help="a name for these corrections, so that they count once")
+
     option = command(_land)
     option("--buckets", type=int, help="files per table; by default one per shuffle partition")
 

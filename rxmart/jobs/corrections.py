@@ -23,9 +23,7 @@ def trace_corrections(source: Source, corrections: Corrections, scratch: Scratch
     A correction that leaves everything that the facts use as it was reaches nothing. One that
     moves a line or a specialty entry reaches both where it was and where it goes.
     """
-    new = {name: corrections.get(name) or source.table(name).limit(0) for name in deltas.INPUTS}
-    old = {name: source.rows_replaced_by(name, batch) for name, batch in new.items()}
-    changed = deltas.changed_keys(deltas.fingerprints(old), deltas.fingerprints(new))
+    changed = deltas.corrected_keys(source, corrections)
     return deltas.trace(source.upserting(**corrections), changed, scratch)
 
 

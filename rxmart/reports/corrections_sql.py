@@ -67,3 +67,28 @@ CORRECTED_SPECIALTY_DAILY = f"{_WITH_CORRECTED} FROM ({loads_sql.SPECIALTY_DAILY
 CORRECTED_MEDICATION_MONTHLY = f"{_WITH_CORRECTED} FROM ({loads_sql.MEDICATION_MONTHLY})"
 CORRECTED_DOCTOR_PATIENTS = f"{_WITH_CORRECTED} FROM ({loads_sql.SNAP_DOCTOR_PATIENTS})"
 CORRECTED_CONTROL_TOTALS = f"{_WITH_CORRECTED} FROM ({loads_sql.MONTHLY_CONTROL_TOTALS})"
+
+
+def _impact(fact: str, sql: str, keys: str, count: str) -> str:
+    month = "month" if keys.startswith("month") else "strftime(day, '%Y-%m')"
+    return f"""
+SELECT '{fact}' AS fact, {month} AS month, count(*) AS changed_keys,
+    sum(greatest(change, 0))::BIGINT AS added, sum(greatest(-change, 0))::BIGINT AS removed
+FROM (
+    SELECT {keys}, sum(amount) AS change FROM (
+        SELECT {keys}, {count} AS amount FROM ({_WITH_CORRECTED} FROM ({sql}))
+        UNION ALL
+        SELECT {keys}, -{count} FROM ({sql})
+    ) GROUP BY ALL
+)
+WHERE change != 0 GROUP BY 2
+"""
+
+
+_MEDICATION_KEYS = "month, state, type_code, medication"
+_IMPACTS = (
+    _impact("documents_daily", loads_sql.DOCUMENTS_DAILY, "day, state, type_code", "documents"),
+    _impact("specialty_daily", loads_sql.SPECIALTY_DAILY, "day, state, specialty_id", "documents"),
+    _impact("medication_monthly", loads_sql.MEDICATION_MONTHLY, _MEDICATION_KEYS, "items"),
+)
+CORRECTION_IMPACT = "UNION ALL".join(_IMPACTS)
