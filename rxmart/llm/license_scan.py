@@ -121,10 +121,11 @@ class _Notice:
         order = np.argsort(-self.weights, kind="stable")
         return order[: np.searchsorted(np.cumsum(self.weights[order]), share) + 1]
 
-    def align(self, ids: np.ndarray, origin: int) -> tuple[int, float, int, int] | None:
+    def align(self, ids: np.ndarray, origin: int) -> tuple[int, float, int, int, int] | None:
         """Lay the notice over a text from word `origin`; None if a key phrase is missing.
 
-        Returns where the first key phrase stands, the weight found, and the range of words.
+        Returns where the first key phrase stands, the weight found, how far the words had to
+        shift in all, and their range.
         """
         shifts = np.array(sorted(range(-self.slack, self.slack + 1), key=abs))
         places = origin + np.arange(len(self.ids))[:, None] + shifts
@@ -134,9 +135,10 @@ class _Notice:
         if not all(fits.any() for fits in intact):
             return None
         found = equal.any(axis=1)
-        nearest = places[found, equal[found].argmax(axis=1)]
+        least_shift = equal[found].argmax(axis=1)
+        nearest, drift = places[found, least_shift], np.abs(shifts[least_shift]).sum()
         key_place = places[self.keys[0][0], intact[0].argmax()]
-        return key_place, 1 - self.weights[~found].sum(), nearest.min(), nearest.max() + 1
+        return key_place, 1 - self.weights[~found].sum(), drift, nearest.min(), nearest.max() + 1
 
 
 class _Index:
@@ -166,10 +168,10 @@ class _Index:
             notice, (begin, stop) = self._notices[number], words.bounds[row : row + 2]
             if not (aligned := notice.align(ids[begin:stop], origin - begin)):
                 continue
-            key_place, score, first, end = aligned
+            key_place, score, drift, first, end = aligned
             if score >= self._min_score - _TOLERANCE:
                 # Nearby origins find the same notice again; its key phrase tells them apart.
-                match = (-score, first, end)
+                match = (-score, drift, first, end)
                 best[row][number, key_place] = min(match, best[row].get((number, key_place), match))
         listed = [self._listed(words, row, it) for row, it in enumerate(best)]
         for row in np.flatnonzero(pc.match_substring(pc.ascii_lower(texts), MARKER.lower())):
@@ -196,13 +198,13 @@ class _Index:
     def _listed(self, words: Words, row: int, best: dict) -> list[tuple]:
         overridden = {
             (label, place)
-            for (number, _), (_, _, end) in best.items()
+            for (number, _), (*_, end) in best.items()
             if (label := self._notices[number].overrides)
             for place in range(end, end + _CLAUSE_GAP)
         }
         matches = sorted(
             (first, self._notices[number].label, end, -negated)
-            for (number, _), (negated, first, end) in best.items()
+            for (number, _), (negated, _, first, end) in best.items()
             if (self._notices[number].label, first) not in overridden
         )
         chars = words.char_spans(row, [(first, end) for first, _, end, _ in matches])
