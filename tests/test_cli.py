@@ -2,7 +2,9 @@ import json
 
 import pytest
 
-from rxmart import Store, cli, tables
+from rxmart import LiveMart, Store, cli, tables
+from rxmart.jobs.loads import load_tables
+from rxmart.plans.adjustments import ADDITIVE
 from rxmart.sources.registry import HEADERS
 from rxmart.streaming.ingredient_monthly import INGREDIENT_MONTHLY
 from tests.builders import doc, issuing, write_table
@@ -32,6 +34,14 @@ def test_from_setup_to_a_page(run, source_of, store):
     assert run("view loads", store)["runs"][0]["requested_by"] == "me"
 
 
+def test_a_named_batch_is_added_once(run, source_of, store):
+    source = source_of(**issuing(doc(doctor=1, unit=1)), link_corrections=[(1, 2, 1, "S")])
+    load_tables(LiveMart(source), store, ADDITIVE)
+    assert len(run("adjust --batch first", store, source)["adjusted"]) == len(ADDITIVE)
+    assert run("adjust --batch first", store, source) == {"adjusted": []}
+    assert store.read(tables.DOCTOR_DAILY).select("doctor_id", "documents").collect() == [(2, 1)]
+
+
 def test_the_single_loads(run, source_of, store, tmp_path):
     source = source_of(**issuing(doc(), doc(doctor=None)))
     assert run("extract", store, source)["tables"][0]["row_count"] == 2
