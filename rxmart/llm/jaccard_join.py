@@ -10,8 +10,9 @@ Pairs are never written out. The work shrinks before it is compared, and is spli
 4. A tile reports, per shape, its number of links and the root of its local class. The roots that
    meet in a shape are then merged across tiles.
 
-Classes alone take time in proportion to a family of near copies, because members that are known
-to be in one class are not compared. Counting links takes the square of its distinct shapes.
+Classes alone take time in proportion to a family of near copies, because the members of a home's
+largest class are not all compared; its outsiders still meet everyone there. Counting links takes
+time in the square of a family's distinct shapes.
 """
 
 from __future__ import annotations

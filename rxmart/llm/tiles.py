@@ -20,6 +20,8 @@ _RUNS_PER_SHAPE = 512
 # Scouting parts are this many times smaller than full ones, since a few links per shape suffice.
 _SCOUTS_PER_PART = 16
 _DEALS = 2
+# The outsiders of a crowded home make at least this many parts, so that its tiles spread widely.
+_OUTER_PARTS = 4
 
 
 def all_tiles(shapes: DataFrame, part_shapes: int, scratch: Scratch) -> DataFrame:
@@ -76,9 +78,8 @@ def closing_tiles(shapes: DataFrame, part_shapes: int, scratch: Scratch) -> Data
 
     largest = F.col("crowd.largest")
     outsiders = F.col("crowd.load") - largest.load
-    outer = F.ceil(outsiders / part_shapes)
-    # A few outsiders are cheap to copy, so the class that they face is then cut finer.
-    inner = F.ceil(largest.load / F.least(F.greatest(outsiders, F.lit(scouts)), F.lit(part_shapes)))
+    size = F.least(F.greatest(F.ceil(outsiders / _OUTER_PARTS), F.lit(scouts)), F.lit(part_shapes))
+    outer, inner = F.ceil(outsiders / size), F.ceil(largest.load / size)
     inside = F.col("name") == largest["name"]
     return _tiled(
         _at_home(visits, homes),
