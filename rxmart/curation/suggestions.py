@@ -1,7 +1,7 @@
 """Proposed entries for the synonym table.
 
 Many texts differ only in their dose, so each distinct segment is matched once and the answer is
-joined back to its texts.
+joined back to its texts. A segment that a large share of the texts have is salted for that join.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxmart.curation.texts import known_names, unmapped_texts
 from rxmart.functions.text import without_dose
+from rxmart.operators.lookups import skew_join
 from rxmart.operators.ranking import least_per_group
 from rxmart.operators.similarity import TrigramIndex, within_edit_distance
 from rxmart.plans import LiveMart
@@ -29,7 +30,8 @@ def synonym_candidates(live: LiveMart, max_edits: int = MAX_EDITS) -> DataFrame:
     texts = unmapped.withColumn("text", without_dose("medication"))
     close = within_edit_distance(texts, names, max_edits)
     nearest = least_per_group(close, ["text"], ["distance", "name"]).join(names, "name")
-    return texts.join(materialize(nearest, "nearest-names"), "text").select(
+    nearest = materialize(nearest.select("text", "name", "ingredient", "distance"), "nearest-names")
+    return skew_join(texts, nearest).select(
         "medication", F.col("name").alias("matched_name"), "ingredient", "distance", "items"
     )
 
@@ -83,8 +85,9 @@ class IngredientModel:
         segments = segments.withColumnRenamed("segment", "text")
         closest = -F.col("similarity")
         names = least_per_group(self.index.matches(segments), ["text"], [closest, "name"])
-        answers = materialize(names.join(self.ingredients, "name"), "predictions")
-        best = least_per_group(segments.join(answers, "text"), ["medication"], [closest, "place"])
+        answers = names.join(self.ingredients, "name").select("text", "ingredient", "similarity")
+        answered = skew_join(segments, materialize(answers, "predictions"))
+        best = least_per_group(answered, ["medication"], [closest, "place"])
         return texts.join(best, "medication", "left").select(
             *texts.columns, "ingredient", F.col("similarity").alias("confidence")
         )
