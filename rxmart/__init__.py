@@ -4,6 +4,7 @@ from rxmart.jobs.adjustments import adjust_counts
 from rxmart.jobs.corrections import apply_corrections
 from rxmart.jobs.landing import land
 from rxmart.jobs.refresh import CHANGES_ONLY, refresh
+from rxmart.jobs.rollups import roll_up
 from rxmart.mart import Mart, PublishedMart
 from rxmart.operators.totals import EACH
 from rxmart.plans import LiveMart
@@ -37,5 +38,6 @@ __all__ = [
     "land",
     "read_corrections",
     "refresh",
+    "roll_up",
     "serve",
 ]

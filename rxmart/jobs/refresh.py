@@ -16,9 +16,9 @@ from rxmart.functions.numbers import within_any
 from rxmart.jobs import fingerprints
 from rxmart.jobs.loads import Months, load_tables
 from rxmart.jobs.patient_sets import update_patient_sets
+from rxmart.jobs.rollups import roll_up
 from rxmart.jobs.run_log import recorded_run
 from rxmart.mart import Mart
-from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.merge import stack, sum_by_key
 from rxmart.plans import LiveMart
 from rxmart.plans.dimensions import CALENDAR_START
@@ -53,7 +53,17 @@ _FROM_SETS = {
     tables.UNIT_PATIENT_DAILY: tables.SNAP_INSTITUTIONS,
 }
 
-# A table reads only the source and tables of earlier stages.
+# The tables that are a fact's rollup or are derived from it, if both are built together.
+_FROM_ROLLUP = {
+    tables.SNAP_DOCTOR_TYPE: tables.SNAP_DOCTOR_TYPE,
+    tables.SNAP_SPECIALTY: tables.SNAP_SPECIALTY,
+    tables.SNAP_MEDICATION_TOP: tables.MEDICATION_TOTALS,
+    tables.SIGNUPS_DAILY: tables.ISSUING_DAYS,
+    tables.ISSUERS_MONTHLY: tables.ISSUING_DAYS,
+    tables.ACTIVITY_SPANS: tables.ISSUING_DAYS,
+}
+
+# A table reads only the source, tables of earlier stages, and their sets and rollups.
 STAGES = (
     (
         *tables.DIMENSIONS,
@@ -63,16 +73,13 @@ STAGES = (
         tables.DOCTOR_CENSUS,
         tables.NUMBER_POOL,
     ),
+    (tables.SPECIALTY_DAILY, tables.PEAK_DAYS),
     (
-        tables.SPECIALTY_DAILY,
         tables.SIGNUPS_DAILY,
         tables.ISSUERS_MONTHLY,
         tables.ACTIVITY_SPANS,
-        tables.PEAK_DAYS,
         tables.SNAP_DOCTOR_TYPE,
         tables.SNAP_MEDICATION_TOP,
-    ),
-    (
         tables.SNAP_DOCTOR_PATIENTS,
         tables.SNAP_INSTITUTIONS,
         tables.SNAP_SPECIALTY,
@@ -144,22 +151,35 @@ def load_in_stages(
     """Like `load_tables`, for tables that share work.
 
     The join from document to visit, link and unit is by far the largest step, so it is done once
-    and saved if several tables need it. The patient sets are updated beside the second stage.
+    and saved if several tables need it. The patient sets are updated beside the second stage, and
+    the rollups at its end. The third reads those, and so no month of the facts.
     """
     first, second, third = ([table for table in stage if table in only] for stage in STAGES)
     readers = sum(table in _DOCUMENT_FACTS for table in first) + len(second) + len(third)
     summarised = [fact for fact, snapshot in _FROM_SETS.items() if {fact, snapshot} <= {*only}]
+    in_use = {_FROM_ROLLUP.get(table) for table in only}
+    rolled = [sums for sums, fact in tables.ROLLUPS.items() if sums in in_use and fact in only]
 
     def load(due: list[Table], inputs: LiveMart, published: Iterable[Table] = ()) -> None:
         if due:
             inputs = inputs.holding({table: store.read(table) for table in published})
             load_tables(inputs, store, due, months, marks)
 
+    def derive(inputs: LiveMart) -> None:
+        published = first
+        if months is not None and {tables.DOCTOR_DAILY, tables.SPECIALTY_DAILY} <= {*only}:
+            issued = store.published(tables.DOCTOR_DAILY).read(months[tables.SPECIALTY_DAILY])
+            inputs = inputs.holding({tables.DOCTOR_DAILY: issued})
+            published = [table for table in first if table != tables.DOCTOR_DAILY]
+        load(second, inputs, published)
+        roll_up(store, rolled)
+
     with Scratch(live.spark, "refresh") as scratch:
         inputs = live
         if months is not None:
             needed = {month for table in first for month in months.get(table, ())}
-            inputs = live.over(_narrowed(live.source, Periods.of_months(needed)))
+            is_due = within_any(F.col("issued_at").cast("date"), Periods.of_months(needed).spans)
+            inputs = live.over(live.source.of_documents(is_due))
         if readers > 1:
             inputs = inputs.holding({DOCUMENTS: scratch.save(inputs.table(DOCUMENTS))})
         load(first, inputs)
@@ -167,22 +187,16 @@ def load_in_stages(
         # Snapshots cover all history, so the documents of a few months will not do for them.
         whole = inputs if months is None else live
         steps = {
-            "derived_tables": partial(load, second, whole, first),
+            "derived_tables": partial(derive, whole),
             "patient_sets": partial(update_patient_sets, store, summarised),
         }
         side_by_side(live.spark, steps)
         sets = [tables.PATIENT_SETS[fact] for fact in summarised]
-        load(third, whole, first + second + sets)
+        remaining = [table for table in third if table not in rolled]
+        load(remaining, whole, first + second + sets + rolled)
     log.info("published %s", ", ".join(table.name for table in first + second + third))
 
 
-def _narrowed(source: Source, months: Periods) -> Source:
-    day = F.col("issued_at").cast("date")
-    documents = source.table("issued_documents").where(within_any(day, months.spans))
-    lines = narrow_to_batch(source.table("prescription_lines"), documents, "document_id")
-    return source.around(documents).replacing(prescription_lines=lines)
-
-
 def monthly_control_totals(mart: Mart) -> DataFrame:
     """Totals per month from eight facts side by side, which shows if one has lost rows."""
     per_fact = [

@@ -15,15 +15,19 @@ from rxmart.storage import ByCalendar, Store, Table
 from rxmart.storage.figures import Figures
 from rxmart.storage.store import Version
 
-# The mark by which monthly sets note the folders of the fact that each month was built from.
+# The mark by which sets and rollups note the folders of each month of the fact that they cover.
 SUMMARISED_FOLDERS = "summarised_folders"
 
-_FACT_OF_SETS = {sets: fact for fact, sets in tables.PATIENT_SETS.items()}
+# Helper tables that stand in for a fact only while they are in step with it.
+_SUMMARISED_FACT = {
+    **{sets: fact for fact, sets in tables.PATIENT_SETS.items()},
+    **{sums: fact for sums, fact in tables.ROLLUPS.items() if sums in tables.HELPERS},
+}
 
 
-def stale_months(sets: Version, fact: Version) -> list[str]:
-    """The months in which the fact was written to after the sets were built from it."""
-    noted, current = sets.marks.get(SUMMARISED_FOLDERS, {}), fact.folders()
+def stale_months(summary: Version, fact: Version) -> list[str]:
+    """The months in which the fact was written to after a summary was built from it."""
+    noted, current = summary.marks.get(SUMMARISED_FOLDERS, {}), fact.folders()
     return sorted(month for month in {*noted, *current} if noted.get(month) != current.get(month))
 
 
@@ -95,8 +99,8 @@ class PublishedMart(Mart):
 
     def holds(self, table: Table) -> bool:
         version = self.store.open(table)
-        if version.exists and table in _FACT_OF_SETS:
-            return not stale_months(version, self.store.open(_FACT_OF_SETS[table]))
+        if version.exists and table in _SUMMARISED_FACT:
+            return not stale_months(version, self.store.open(_SUMMARISED_FACT[table]))
         return version.exists
 
     def leaders(self, ranking: Table, level: str | None, at_least: int) -> Iterator[Leaders]:

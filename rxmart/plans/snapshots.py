@@ -27,6 +27,10 @@ def _over_all_days(mart: Mart, fact: Table, snapshot: Table) -> DataFrame:
     return sum_by_key(mart.rows(fact, *snapshot.columns), snapshot.keys)
 
 
+def _rollup_or_fact(mart: Mart, rollup: Table) -> Table:
+    return rollup if mart.holds(rollup) else tables.ROLLUPS[rollup]
+
+
 def doctor_type(mart: Mart) -> DataFrame:
     return _over_all_days(mart, tables.DOCTOR_TYPE_DAILY, tables.SNAP_DOCTOR_TYPE)
 
@@ -42,10 +46,12 @@ def doctor_patients(mart: Mart) -> DataFrame:
     return counted.fillna({"state": ALL_STATES})
 
 
-def specialty_entries(mart: Mart, scope: Scope, *keys: str) -> DataFrame:
+def specialty_entries(
+    mart: Mart, scope: Scope, *keys: str, counts: Table = tables.SPECIALTY_DAILY
+) -> DataFrame:
     """Documents per specialty entry and keys, with the entry's trimmed name and its person."""
     keys = ("specialty_id", *keys)
-    issued = sum_by_key(mart.rows(tables.SPECIALTY_DAILY, *keys, "documents", scope=scope), keys)
+    issued = sum_by_key(mart.rows(counts, *keys, "documents", scope=scope), keys)
     named = issued.join(mart.table(tables.DIM_SPECIALTY), "specialty_id")
     return with_person(named, mart).withColumn("specialty", or_not_informed(F.trim("specialty")))
 
@@ -56,7 +62,8 @@ def workforce_measures() -> list[Column]:
 
 def specialty_workforce(mart: Mart) -> DataFrame:
     """Issuing persons and documents per specialty name, by state and over all states."""
-    entries = specialty_entries(mart, EVERYTHING, "state")
+    counts = _rollup_or_fact(mart, tables.SNAP_SPECIALTY)
+    entries = specialty_entries(mart, EVERYTHING, "state", counts=counts)
     return with_totals(entries, ["specialty"], {"state": ALL_STATES}, *workforce_measures())
 
 
@@ -67,7 +74,10 @@ def medication_top(mart: Mart, k: int = STORED_MEDICATIONS) -> DataFrame:
     """
     levels = {"state": ALL_STATES, "type_code": ALL_TYPES}
     keys = [*levels, "medication"]
-    items = sum_by_key(mart.rows(tables.MEDICATION_MONTHLY, *keys, "items"), keys)
+    counts = _rollup_or_fact(mart, tables.MEDICATION_TOTALS)
+    items = mart.rows(counts, *keys, "items")
+    if "month" in counts.keys:
+        items = sum_by_key(items, keys)
     counted = with_totals(items, ["medication"], levels, total("items"))
     return top_k_per_group(counted, list(levels), [F.desc("items"), "medication"], k)
 

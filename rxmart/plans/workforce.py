@@ -15,6 +15,7 @@ from rxmart import tables
 from rxmart.functions.dates import month_of
 from rxmart.markers import WORKFORCE_TOTAL
 from rxmart.mart import Mart
+from rxmart.operators.day_sets import count_per_day, earliest_day, latest_day
 from rxmart.operators.merge import stack, sum_by_key
 from rxmart.operators.totals import with_totals
 from rxmart.plans.inputs import Inputs
@@ -62,11 +63,11 @@ def with_issuers(days: DataFrame, mart: Mart) -> DataFrame:
 
     States match by label, so a total row gets the issuers of the unknown state only.
     """
-    issuers = (
-        mart.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id")
-        .groupBy("day", "state")
-        .agg(F.count_distinct("doctor_id").alias("issuers"))
-    )
+    if mart.holds(tables.ISSUING_DAYS):
+        issuers = count_per_day(mart.table(tables.ISSUING_DAYS), ["state"], "issuers")
+    else:
+        issued = mart.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id")
+        issuers = issued.groupBy("day", "state").agg(F.count_distinct("doctor_id").alias("issuers"))
     return days.join(issuers, ["day", "state"], "left").fillna(0, ["issuers"])
 
 
@@ -78,8 +79,12 @@ def signups_daily(inputs: Inputs, columns: Collection[str], scope: Scope) -> Dat
 
 def issuers_monthly(inputs: Inputs, columns: Collection[str], scope: Scope) -> DataFrame:
     """Persons who issued, per month and unit state."""
-    days = inputs.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id", scope=scope.period_only())
-    months = days.select(month_of("day"), "state", "doctor_id").distinct()
+    keys = "state", "doctor_id"
+    if inputs.answers_from(tables.ISSUING_DAYS, scope):
+        months = inputs.table(tables.ISSUING_DAYS).select(month_of("month_start"), *keys)
+    else:
+        days = inputs.rows(tables.DOCTOR_DAILY, "day", *keys, scope=scope.period_only())
+        months = days.select(month_of("day"), *keys).distinct()
     persons = F.count_distinct("person_id").alias("persons")
     return scope.apply(with_totals(with_person(months, inputs), ["month"], _BY_STATE, persons))
 
@@ -92,10 +97,13 @@ def activity_spans(inputs: Inputs) -> DataFrame:
 def issuing_spans(mart: Mart) -> DataFrame:
     """The activity spans, plus those of all doctors without a person under a null one."""
     persons = mart.rows(tables.DIM_DOCTOR, "doctor_id", "person_id")
-    per_doctor = (
-        mart.rows(tables.DOCTOR_DAILY, "day", "state", "doctor_id")
-        .groupBy("state", "doctor_id")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    keys = "state", "doctor_id"
+    if mart.holds(tables.ISSUING_DAYS):
+        issued, first, last = mart.table(tables.ISSUING_DAYS), earliest_day(), latest_day()
+    else:
+        issued, first, last = mart.rows(tables.DOCTOR_DAILY, "day", *keys), "day", "day"
+    per_doctor = issued.groupBy(*keys).agg(
+        F.min(first).alias("first_day"), F.max(last).alias("last_day")
     )
     return with_totals(
         per_doctor.join(persons, "doctor_id", "left"),

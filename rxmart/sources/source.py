@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxmart.operators.buckets import BucketedRows
@@ -84,17 +86,40 @@ class Source(ABC):
             visits = narrow_to_batch(visits, documents, "visit_id")
         return self.replacing(issued_documents=documents, visits=visits)
 
+    def of_documents(self, condition: Column) -> Source:
+        """This source with only some of its documents, their lines, and of many visits theirs.
+
+        Rows are only left out and never moved, so tables that lie in buckets still join there.
+        """
+        source = self._keeping("issued_documents", lambda rows: rows.where(condition))
+        theirs = partial(narrow_to_batch, batch=source.table("issued_documents"))
+        source = source._keeping("prescription_lines", partial(theirs, key="document_id"))
+        if fits_broadcast(self.table("visits")):
+            return source
+        return source._keeping("visits", partial(theirs, key="visit_id"))
+
+    def _keeping(self, name: str, chosen: Callable[[DataFrame], DataFrame]) -> Source:
+        if stored := self.bucketed(name):
+            return _Overlay(self, {name: replace(stored, salted=chosen(stored.salted))})
+        return _Overlay(self, {name: chosen(self.table(name))})
+
 
 class _Overlay(Source):
-    def __init__(self, base: Source, tables: Mapping[str, DataFrame]):
+    def __init__(self, base: Source, tables: Mapping[str, DataFrame | BucketedRows]):
         super().__init__(base.spark)
         self._base, self._tables = base, tables
 
     def table(self, name: str) -> DataFrame:
-        return self._tables[name] if name in self._tables else self._base.table(name)
+        if name not in self._tables:
+            return self._base.table(name)
+        rows = self._tables[name]
+        return rows.rows() if isinstance(rows, BucketedRows) else rows
 
     def bucketed(self, name: str) -> BucketedRows | None:
-        return None if name in self._tables else self._base.bucketed(name)
+        if name not in self._tables:
+            return self._base.bucketed(name)
+        rows = self._tables[name]
+        return rows if isinstance(rows, BucketedRows) else None
 
 
 class _Upserted(Source):

@@ -140,9 +140,16 @@ class Version:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; the others are not even listed."""
         by_layout = self.paths(self.partitions() if partitions is None else partitions)
-        if not by_layout:
+        return self._read([*chain(*by_layout.values())])
+
+    def read_as_of(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Partitions as the `folders` of an earlier version had them, until those are cleared."""
+        return self._read([self._path(it, label) for label in folders for it in folders[label]])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return conform(self.spark.range(0).select().where(F.lit(False)), self.table.schema)
-        return self.spark.read.schema(self.table.ddl).parquet(*chain(*by_layout.values()))
+        return self.spark.read.schema(self.table.ddl).parquet(*paths)
 
     def stage(
         self,

@@ -199,6 +199,25 @@ PATIENT_SETS = {
     for owner, fact in (("doctor", DOCTOR_PATIENT_DAILY), ("unit", UNIT_PATIENT_DAILY))
 }
 
+# Sums over all of a fact's history, each with its fact; see `rxmart.jobs.rollups`. `days` has a
+# bit for each day of the month on which the doctor issued; see `rxmart.operators.day_sets`.
+MEDICATION_TOTALS = Table(
+    "medication_totals",
+    "state string, type_code int, medication string, items bigint",
+    ("state", "type_code", "medication"),
+)
+ISSUING_DAYS = Table(
+    "issuing_days",
+    "month_start date, state string, doctor_id bigint, days bigint",
+    ("month_start", "state", "doctor_id"),
+)
+ROLLUPS = {
+    SNAP_DOCTOR_TYPE: DOCTOR_TYPE_DAILY,
+    SNAP_SPECIALTY: SPECIALTY_DAILY,
+    MEDICATION_TOTALS: MEDICATION_MONTHLY,
+    ISSUING_DAYS: DOCTOR_DAILY,
+}
+
 # Checksums of the source as it was when the facts were built; see `rxmart.jobs.fingerprints`.
 SOURCE_FINGERPRINTS = Table(
     "source_fingerprints",
@@ -266,5 +285,11 @@ LOOKUPS = (SYNONYMS, CATEGORIES)
 
 # What a refresh builds from the source, what it keeps to save work, and all that a mart holds.
 REFRESHED = (*DIMENSIONS, *LOOKUPS, *FACTS, *SNAPSHOTS)
-HELPERS = (PATIENT_SEATS, *PATIENT_SETS.values(), SOURCE_FINGERPRINTS)
+HELPERS = (
+    PATIENT_SEATS,
+    *PATIENT_SETS.values(),
+    MEDICATION_TOTALS,
+    ISSUING_DAYS,
+    SOURCE_FINGERPRINTS,
+)
 ALL = (*REFRESHED, *HELPERS, DRUG_REGISTRY, LOAD_RUNS, ACCESS_LOG)

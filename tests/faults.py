@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
+from pyspark.sql import DataFrame
+
 from rxmart.storage import Store, Table
 
 
@@ -37,3 +42,17 @@ class FailingStore(Store):
             raise self._error("injected failure")
 
         return SimpleNamespace(publish=publish)
+
+
+@contextmanager
+def unreadable(*stored: DataFrame) -> Iterator[list[Path]]:
+    """Deliberately corrupt the files behind some rows for a while, so that reading one fails."""
+    files = [Path(path.removeprefix("file:")) for rows in stored for path in rows.inputFiles()]
+    contents = [file.read_bytes() for file in files]
+    for file in files:
+        file.write_text("not Parquet")
+    try:
+        yield files
+    finally:
+        for file, content in zip(files, contents):
+            file.write_bytes(content)

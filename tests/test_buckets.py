@@ -5,7 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxmart import LandedSource, LiveMart, Store, land, read_corrections, tables
+from rxmart import (
+    LandedSource,
+    LiveMart,
+    Store,
+    apply_corrections,
+    land,
+    read_corrections,
+    refresh,
+    tables,
+)
 from rxmart.plans.documents import DOCUMENTS
 from tests.comparison import assert_same_rows
 from tests.inspection import AS_ON_A_CLUSTER, plan, task_loads
@@ -67,6 +76,31 @@ def test_corrections_are_laid_over_the_buckets_without_moving_them(landed, awkwa
         assert_same_rows(LiveMart(corrected).table(table), LiveMart(plain).table(table))
 
 
+def test_some_of_the_documents_still_meet_their_visits_and_lines_in_the_buckets(
+    landed, awkward_source, no_broadcasts
+):
+    fact, chosen = tables.MEDICATION_MONTHLY, F.month("issued_at") % 2 == 0
+    some = awkward_source.table("issued_documents").where(chosen)
+    sources = landed.of_documents(chosen), awkward_source.replacing(issued_documents=some)
+    joined, plain = (LiveMart(source).table(fact) for source in sources)
+    assert [shuffled_by(joined).count(key) for key in ("visit_id", "document_id")] == [0, 1]
+    assert not joined.isEmpty()
+    assert_same_rows(joined, plain)
+
+
+def test_corrected_months_are_rebuilt_from_the_buckets(landed, awkward_source, store):
+    facts = [tables.EMISSIONS, tables.MEDICATION_MONTHLY]
+    batch = {name: rows for name, rows in read_corrections(awkward_source).items() if name in CHAIN}
+    refresh(awkward_source, store, only=facts)
+    entries = awkward_source.table("doctor_specialties")
+    rebuilt = apply_corrections(
+        landed.replacing(doctor_specialties=entries), store, batch, only=facts
+    )
+    for fact in facts:
+        assert rebuilt[fact]
+        assert_same_rows(store.read(fact), LiveMart(awkward_source.upserting(**batch)).table(fact))
+
+
 def test_tables_from_different_landings_still_join(awkward_source, store, no_broadcasts):
     land(awkward_source, store, ["issued_documents"], buckets=3)
     land(awkward_source, store, ["visits"], buckets=4)
