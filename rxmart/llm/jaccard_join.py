@@ -29,7 +29,7 @@ from rxmart.llm.batches import map_groups, run_starts, unnest
 from rxmart.llm.columns import digest, spare_name, whole_text, with_fields
 from rxmart.llm.set_trie import SetTrie, WeightedSets
 from rxmart.llm.shingle_sets import ordered_sets
-from rxmart.llm.shuffles import lookup, total, workspace
+from rxmart.llm.shuffles import lookup, split_by_filter, total, workspace
 from rxmart.llm.tiles import all_tiles, closing_tiles, scouting_tiles
 from rxmart.operators.graph import connected_components
 from rxmart.operators.lookups import shuffle_partitions
@@ -78,14 +78,23 @@ def drop_near_duplicates(
 
     Among equal ids the smallest text digest wins, and of rows with the same id and text, one
     stays. Wordless texts are no duplicates of each other.
+
+    Only the rows that a Bloom filter cannot tell from a copy are shuffled; the others stay put.
     """
     classes = _text_classes(docs, width, threshold, part_shapes, count_links=False)
-    leaders = classes.where(F.col("key") == F.col("leader.key"))
+    key, is_leader = spare_name(docs, "key"), F.col("key") == F.col("leader.key")
+    contested = classes.where(~is_leader | (F.col("n_rows") > 1)).select(F.col("key").alias(key))
+    doubtful, safe = split_by_filter(docs.withColumn(key, digest(whole_text())), contested, key)
+    return safe.unionByName(_leading_rows(doubtful, key, classes.where(is_leader))).drop(key)
+
+
+def _leading_rows(docs: DataFrame, key: str, leaders: DataFrame) -> DataFrame:
+    """One row for each of the leaders, and for each id with a wordless text."""
     # Joining on the id as well spreads a large group of copies over all partitions.
     name, rank, leads = (spare_name(docs, purpose) for purpose in ("name", "rank", "leads"))
     marked = leaders.select(F.col("leader").alias(name), F.lit(True).alias(leads))
     return (
-        docs.withColumn(name, _name(F.col("doc_id"), digest(whole_text())))
+        docs.withColumn(name, _name(F.col("doc_id"), F.col(key)))
         .withColumn(rank, F.row_number().over(Window.partitionBy(name).orderBy("doc_id")))
         .where(F.col(rank) == 1)
         .join(marked, name, "left")

@@ -60,12 +60,19 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The filter's size is fixed, so more of the others pass once the keys are tens of millions.
     """
+    return split_by_filter(rows, wanted, key)[0]
+
+
+def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `possibly_among` the wanted ones, and the rest, which certainly are not."""
     place, taken = spare_name(rows, "word"), spare_name(rows, "taken")
     word = F.pmod(F.xxhash64(key), _FILTER_WORDS).alias(place)
     bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {n}) & 63)" for n in range(3)))
     words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias(taken)))
-    probed = rows.select("*", word).join(words, place)
-    return probed.where(F.col(taken).bitwiseAND(bits) == bits).drop(place, taken)
+    probed = rows.select("*", word).join(words, place, "left")
+    passes = F.col(taken).bitwiseAND(bits) == bits
+    passed, rest = probed.where(passes), probed.where(F.isnull(taken) | ~passes)
+    return passed.drop(place, taken), rest.drop(place, taken)
 
 
 def _hot_salts(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rxmart.llm import jaccard_join, shingle_sets
+from rxmart.llm import jaccard_join, shingle_sets, shuffles
 from rxmart.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from rxmart.llm.set_trie import SetTrie, WeightedSets
 from tests.llm import brute_force
@@ -106,6 +106,27 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
     assert_same(classes.drop("text"), [(1, 7, 1, 1), (2, 10, 1, 1), (3, 5, 3, 0)])
 
 
+def test_only_copies_are_shuffled_to_be_dropped(spark, monkeypatch):
+    leading_rows, shuffled = jaccard_join._leading_rows, []
+
+    def noted(docs, *others):
+        shuffled.extend(row.doc_id for row in docs.collect())
+        return leading_rows(docs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_leading_rows", noted)
+    stay = [(number, prose(number, 200)) for number in range(100)]
+    go = [(100, stay[0][1]), (101, edited(stay[1][1], 1, 1))]
+    assert_same(drop_near_duplicates(frame(spark, stay + go)), stay)
+    assert sorted(shuffled) == [0, 100, 101]
+
+
+def test_a_crowded_filter_still_gives_every_row_to_one_side(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "_FILTER_WORDS", 4)
+    sides = shuffles.split_by_filter(spark.range(1000), spark.range(100), "id")
+    passed, rest = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(passed + rest) == list(range(1000)) and min(rest) >= 100 < len(passed)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other, alone = prose(1, 200), prose(2, 200), prose(3, 200)
     stay = [(3, edited(text, 1, 1)), (8, other), (None, alone), (20, None), (21, "")]
