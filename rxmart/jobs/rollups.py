@@ -33,8 +33,8 @@ _SUMMED_AT, _SUMMED_ROWS = "summed_at", "summed_rows"
 def roll_up(store: Store, wanted: Collection[Table] = tables.ROLLUPS) -> list[Table]:
     """Bring rollups in step with their facts, whichever job wrote those. Returns the changed ones.
 
-    A fact is summed whole instead if that reads fewer rows, if another job has written the rollup,
-    or if a retention policy has cleared any of the replaced files.
+    A fact is summed whole instead if that reads fewer of its rows, if another job has written the
+    rollup, or if a retention policy has cleared any of the replaced files.
     """
     pairs = [(store.open(table), store.published(tables.ROLLUPS[table])) for table in wanted]
     due = [(sums, fact) for sums, fact in pairs if stale_months(sums, fact) or not _is_noted(sums)]
