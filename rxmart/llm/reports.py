@@ -70,7 +70,10 @@ def near_duplicate_links(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the pattern finds."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the pattern finds.
+
+    A span covers its pattern's whole match, so that of an assignment starts at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -80,7 +83,7 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     by_pattern = ("assign", "access", "hex")
-    return scan_secrets(read_table(spark, corpus_dir)).select(
+    return scan_secrets(read_table(spark, corpus_dir), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_pattern),
         F.sha2(listed(of_kind(*by_pattern)), 256).alias("base_sha256"),

@@ -68,7 +68,9 @@ class RandomnessTest:
     max_letters_per_token: float = 2.0
 
 
-def scan_secrets(docs: DataFrame, test: RandomnessTest = RandomnessTest()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, test: RandomnessTest = RandomnessTest(), whole_assignments: bool = False
+) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each find, by start and then by kind.
 
     Offsets count code points, and ends are exclusive. Kinds may overlap:
@@ -77,12 +79,14 @@ def scan_secrets(docs: DataFrame, test: RandomnessTest = RandomnessTest()) -> Da
     - `access`: a cloud access key id; `hex`: 24 or more lower-case hex digits;
     - `random`: a string that fails the `test` and is not already inside one of those.
 
+    With `whole_assignments`, an `assign` span starts at the name instead of at the value.
+
     A null or empty text has none, and a long one is read whole. Null ids and repeated rows pass
     through, an empty table stays empty, and a column named `secrets` is replaced.
     """
     scanner = _Scanner(test, ship_vocabulary(docs.sparkSession, test.vocabulary))
     schema = "array<struct<kind string, start long, end long>>"
-    found = map_texts(scanner.scan, schema, whole_text())
+    found = map_texts(lambda texts: scanner.scan(texts, whole_assignments), schema, whole_text())
     return with_fields(docs, F.struct(found.alias("secrets")))
 
 
@@ -105,8 +109,8 @@ class _Scanner:
     def _encoding(self) -> tiktoken.Encoding:
         return ranked_encoding(self._ranks.value)
 
-    def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-        return [self._find(text) for text in texts.to_pylist()]
+    def scan(self, texts: pa.Array, whole_assignments: bool) -> list[list[tuple[str, int, int]]]:
+        return [self._find(text, whole_assignments) for text in texts.to_pylist()]
 
     def redact(self, texts: pa.Array, mask: str) -> list[str | None]:
         """Each text with its secrets masked, or None if it has none."""
@@ -118,8 +122,8 @@ class _Scanner:
             redacted.append(mask.join(kept) if spans else None)
         return redacted
 
-    def _find(self, text: str) -> list[tuple[str, int, int]]:
-        found = [*_by_pattern(text), *self._by_token_efficiency(text)]
+    def _find(self, text: str, whole_assignments: bool = False) -> list[tuple[str, int, int]]:
+        found = [*_by_pattern(text, whole_assignments), *self._by_token_efficiency(text)]
         found.sort(key=lambda span: (span[1], KINDS.index(span[0])))
         spans, reach = [], 0
         for kind, start, end in found:
@@ -147,10 +151,10 @@ class _Scanner:
         return sum(map(len, parts)) / sum(len(self._encoding.encode_ordinary(it)) for it in cut)
 
 
-def _by_pattern(text: str) -> Iterator[tuple[str, int, int]]:
+def _by_pattern(text: str, whole_assignments: bool) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[1]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span(1)
+            yield "assign", *match.span(0 if whole_assignments else 1)
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
             yield kind, *match.span()

@@ -77,7 +77,7 @@ def pattern_secrets(text):
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, flags, group, shortest) in enumerate(
             [
                 ("assign", assign, re.IGNORECASE | re.ASCII, 2, 6),

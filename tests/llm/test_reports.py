@@ -56,6 +56,17 @@ def test_secret_spans(spark, corpus):
     assert all(brute_force.sha256(row.spans) == row.base_sha256 for row in rows)
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # The keys are made up for the test.
+    texts = [f'\U0001f511 API_KEY": "{"0a" * 12}"', f"token=AKIA{'Q7' * 8}", "password = short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(reports.secret_spans(spark, str(tmp_path)).collect())
+    expected = ["assign:2:37,hex:13:37", "assign:0:26,access:6:26", ""]
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [*map(brute_force.sha256, expected)]
+
+
 def test_shard_slots(spark, corpus):
     schema = """doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint,
         grown_shard int"""
