@@ -46,3 +46,21 @@ def test_merging_spreads_a_single_month_and_refuses_a_null_key(spark, store, con
     assert files.total() == 1999 and max(files.values()) < 1200
     with pytest.raises(Exception, match="repeated or null key"):
         store.open(fact).stage(rows, merging=[])
+
+
+@pytest.mark.parametrize("fact", [tables.DOCTOR_DAILY, tables.DOCTOR_PATIENT_DAILY])
+def test_replacing_a_month_shuffles_no_more_often_than_a_full_load(mart_of, store, written, fact):
+    load_tables(mart_of(**issuing(doc(MAY, patient=1), doc(JUNE, patient=1))), store, [fact])
+    live = mart_of(**issuing(doc(MAY, patient=1), doc(JUNE, 2, patient=2), doc(JUNE, 2, patient=2)))
+    load_tables(live, store, [fact], {fact: ["2025-06"]})
+    full, one_month = (text.count("Exchange hash") for _, text in written)
+    assert one_month == full
+    assert_same_rows(store.read(fact), live.table(fact))
+
+
+def test_corrections_are_laid_over_a_table_without_shuffling_it(source_of, configure):
+    configure(AS_ON_A_CLUSTER)
+    source = source_of(visits=[(1, 1, 1), (2, 2, 2)], visit_corrections=[(2, 5, None), (3, 6, 7)])
+    visits = source.upserting(visits=source.table("visit_corrections")).table("visits")
+    assert "Exchange hash" not in plan(visits)
+    assert_same_rows(visits.select(visits.columns[:3]), [(1, 1, 1), (2, 5, None), (3, 6, 7)])
