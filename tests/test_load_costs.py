@@ -1,5 +1,6 @@
 """How often the loads move their rows, asserted on the plans that they write."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -64,3 +65,12 @@ def test_corrections_are_laid_over_a_table_without_shuffling_it(source_of, confi
     visits = source.upserting(visits=source.table("visit_corrections")).table("visits")
     assert "Exchange hash" not in plan(visits)
     assert_same_rows(visits.select(visits.columns[:3]), [(1, 1, 1), (2, 5, None), (3, 6, 7)])
+
+
+def test_whole_documents_are_shuffled_only_to_their_visits(awkward_source, configure):
+    expected = LiveMart(awkward_source).table(tables.EMISSIONS).collect()
+    configure(AS_ON_A_CLUSTER)
+    rows = LiveMart(awkward_source).table(tables.EMISSIONS)
+    above_documents = plan(rows).partition("FileScan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_documents) == ["visit_id"]
+    assert Counter(rows.collect()) == Counter(expected)
