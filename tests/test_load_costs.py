@@ -9,6 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from rxmart import LiveMart, tables
 from rxmart.jobs.loads import load_tables
+from rxmart.jobs.refresh import load_in_stages
+from rxmart.jobs.rollups import roll_up
+from rxmart.plans.facts import daily_work
 from tests.builders import doc, issuing
 from tests.comparison import assert_same_rows
 from tests.inspection import AS_ON_A_CLUSTER, plan
@@ -74,3 +77,25 @@ def test_whole_documents_are_shuffled_only_to_their_visits(awkward_source, confi
     above_documents = plan(rows).partition("FileScan")[0]
     assert re.findall(r"Exchange hashpartitioning\((\w+)", above_documents) == ["visit_id"]
     assert Counter(rows.collect()) == Counter(expected)
+
+
+def test_shared_documents_hold_only_what_is_read_and_files_are_compact(mart_of, store, written):
+    live = mart_of(**issuing(doc(MAY, patient=1)), care_units=[(1, "XA")])
+    wanted = tables.PLATFORM_DAILY, tables.DOCTOR_DAILY
+    load_in_stages(live, store, wanted)
+    (shared,) = (text for path, text in written if "rxmart-refresh" in path)
+    assert "platform" in shared and not re.search("qr_code|app_version|facility_code", shared)
+    for table in wanted:
+        assert_same_rows(store.read(table), live.table(table), table.name)
+        assert all(path.endswith(".zstd.parquet") for path in store.read(table).inputFiles())
+
+
+def test_daily_work_and_a_rollup_take_one_shuffle_each(mart_of, store, written):
+    live = mart_of(**issuing(doc(MAY, patient=1), doc(MAY, patient=1), doc(MAY, signed="N")))
+    days = daily_work(live, ["doctor_id"])
+    assert plan(days).count("Exchange hash") == 1
+    assert_same_rows(days, [(1, MAY, 2, 1)])
+    load_tables(live, store, [tables.DOCTOR_TYPE_DAILY])
+    roll_up(store, [tables.SNAP_DOCTOR_TYPE])
+    assert written[-1][1].count("Exchange") == 1
+    assert_same_rows(store.read(tables.SNAP_DOCTOR_TYPE), live.table(tables.SNAP_DOCTOR_TYPE))
