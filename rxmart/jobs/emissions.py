@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmart.functions.numbers import within_any
+from rxmart.functions.numbers import count_up_to, within_any
 from rxmart.jobs.id_ranges import extend_cuts, greatest_id
 from rxmart.jobs.retries import RETRY_SECONDS, publish_with_retries
+from rxmart.operators.lookups import fits_broadcast
 from rxmart.operators.merge import stack
 from rxmart.plans import LiveMart
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS, EVERY_ID, IdRange, leg_batches, ranges_of
 from rxmart.storage import Store
 from rxmart.storage.keyed import upsert_into
+from rxmart.storage.scratch import Scratch
 from rxmart.storage.store import Draft
 from rxmart.tables import EMISSIONS
 
@@ -24,6 +28,9 @@ LOOKBACK_BATCHES = 2
 
 _RESUME_AT = "full_load_resumes_at"
 
+# A load of one leg picks its visits by a broadcast of their ids if those take a megabyte or so.
+_MAX_BROADCAST_VISITS = 100_000
+
 
 def load_all(
     source: Source,
@@ -48,12 +55,14 @@ def load_all(
     start = EVERY_ID.low if start is None else min(start, ids.high)
     cuts = extend_cuts(source, store, EMISSIONS, ids, batch_ids=batch_ids)
     left = IdRange(max(start, ids.low), ids.high)
-    for leg in left.legs(batch_ids, batches_per_leg, cuts, EMISSIONS.partitioning.width):
-        is_last = leg.high == ids.high
-        replaced = IdRange(start, EVERY_ID.high if is_last else leg.high)
-        start = None if is_last else leg.high + 1
-        write = partial(_stage, source, store, [leg], [replaced], batch_ids, {_RESUME_AT: start})
-        publish_with_retries(write, f"{leg} of {EMISSIONS.name}", retry_seconds)
+    legs = left.legs(batch_ids, batches_per_leg, cuts, EMISSIONS.partitioning.width)
+    with _reading(source, [[leg] for leg in legs], batch_ids) as reads:
+        for leg, read in zip(legs, reads):
+            is_last = leg.high == ids.high
+            replaced = IdRange(start, EVERY_ID.high if is_last else leg.high)
+            start = None if is_last else leg.high + 1
+            write = partial(_stage, store, read, [replaced], {_RESUME_AT: start})
+            publish_with_retries(write, f"{leg} of {EMISSIONS.name}", retry_seconds)
 
 
 def reload_batches(
@@ -67,10 +76,11 @@ def reload_batches(
     """Replace the ids of some batches, a leg at a time and with three attempts at each leg."""
     numbers = sorted(batch_numbers)
     step = batches_per_leg or leg_batches(len(numbers))
-    for at in range(0, len(numbers), step):
-        ranges = ranges_of(numbers[at : at + step], batch_ids)
-        write = partial(_stage, source, store, ranges, ranges, batch_ids, {})
-        publish_with_retries(write, f"{ranges} of {EMISSIONS.name}", retry_seconds)
+    legs = [ranges_of(numbers[at : at + step], batch_ids) for at in range(0, len(numbers), step)]
+    with _reading(source, legs, batch_ids) as reads:
+        for ranges, read in zip(legs, reads):
+            write = partial(_stage, store, read, ranges, {})
+            publish_with_retries(write, f"{ranges} of {EMISSIONS.name}", retry_seconds)
 
 
 def load_recent(
@@ -88,8 +98,10 @@ def load_recent(
         return
     recent = IdRange(incremental_start(store, batch_ids, lookback), ids.high)
     cuts = extend_cuts(source, store, EMISSIONS, recent, batch_ids=batch_ids)
-    for leg in recent.legs(batch_ids, cuts=cuts):
-        upsert_into(store, EMISSIONS, _within(source, [leg], batch_ids))
+    legs = [[leg] for leg in recent.legs(batch_ids, cuts=cuts)]
+    with _reading(source, legs, batch_ids) as reads:
+        for read in reads:
+            upsert_into(store, EMISSIONS, read())
 
 
 def incremental_start(
@@ -101,20 +113,56 @@ def incremental_start(
 
 
 def _stage(
-    source: Source,
-    store: Store,
-    read: list[IdRange],
-    replaced: list[IdRange],
-    batch_ids: int,
-    marks: dict[str, object],
+    store: Store, read: Callable[[], DataFrame], replaced: list[IdRange], marks: dict[str, object]
 ) -> Draft:
     version = store.open(EMISSIONS)
     touched = [label for ids in replaced for label in version.partitions(*ids)]
     others = version.read(touched).where(~within_any(F.col("document_id"), replaced))
-    rows = others.unionByName(_within(source, read, batch_ids))
+    rows = others.unionByName(read())
     return version.stage(rows, touched, marks, check_key=True)
 
 
-def _within(source: Source, ranges: list[IdRange], batch_ids: int) -> DataFrame:
-    documents = stack(source.id_range("issued_documents", ids, batch_ids) for ids in ranges)
-    return LiveMart(source.around(documents)).table(EMISSIONS)
+@contextmanager
+def _reading(
+    source: Source, legs: list[list[IdRange]], batch_ids: int
+) -> Iterator[list[Callable[[], DataFrame]]]:
+    """For each of the ascending legs, a call that plans its rows of the fact."""
+    with ExitStack() as folders:
+        reader = _LegReader(source, legs, batch_ids, folders)
+        yield [partial(reader.rows, number) for number in range(len(legs))]
+
+
+@dataclass
+class _LegReader:
+    """Gives each leg its own visits, wherever their ids lie.
+
+    They are dealt out to all legs by one join. Picking them leg by leg would either shuffle all
+    visits again and again, or pass the id of every one through the driver.
+    """
+
+    source: Source
+    legs: list[list[IdRange]]
+    batch_ids: int
+    folders: ExitStack
+
+    def rows(self, number: int) -> DataFrame:
+        source, leg = self.source, self.legs[number]
+        documents = stack(source.id_range("issued_documents", ids, self.batch_ids) for ids in leg)
+        if self._dealt_visits is None:
+            return LiveMart(source.around(documents, _MAX_BROADCAST_VISITS)).table(EMISSIONS)
+        visits = self._dealt_visits.where(F.col("leg") == number).drop("leg")
+        narrowed = source.replacing(issued_documents=documents, visits=visits)
+        return LiveMart(narrowed).table(EMISSIONS)
+
+    @cached_property
+    def _dealt_visits(self) -> DataFrame | None:
+        """Saved on first use, and so retried along with the leg that asks for them."""
+        if len(self.legs) == 1 or fits_broadcast(visits := self.source.table("visits")):
+            return None
+        ids, ranges = F.col("document_id"), [span for leg in self.legs for span in leg]
+        number = count_up_to(ids, [leg[0].low for leg in self.legs[1:]]).alias("leg")
+        documents = self.source.table("issued_documents").where(within_any(ids, ranges))
+        needed = documents.select("visit_id", number).distinct()
+        dealt = visits.select("visit_id", "link_id").join(needed, "visit_id")
+        scratch = self.folders.enter_context(Scratch(self.source.spark, "legs"))
+        return scratch.save(dealt, folders_by="leg")

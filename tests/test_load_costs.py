@@ -6,8 +6,10 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rxmart import LiveMart, tables
+from rxmart.jobs import emissions
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.refresh import load_in_stages
 from rxmart.jobs.rollups import roll_up
@@ -99,3 +101,21 @@ def test_daily_work_and_a_rollup_take_one_shuffle_each(mart_of, store, written):
     roll_up(store, [tables.SNAP_DOCTOR_TYPE])
     assert written[-1][1].count("Exchange") == 1
     assert_same_rows(store.read(tables.SNAP_DOCTOR_TYPE), live.table(tables.SNAP_DOCTOR_TYPE))
+
+
+def test_a_load_in_legs_passes_no_visit_ids_through_the_driver(
+    source_of, store, configure, written
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    width = tables.BY_DOCUMENT_ID.width
+    source = source_of(**issuing(*(doc(MAY, n + 1, document_id=n * width + 1) for n in range(3))))
+    # The first and the last leg share a visit, and the one between them has none.
+    visit = source.id_bounds("visits").high
+    shared = F.when(F.col("document_id") != width + 1, F.lit(visit).cast("long"))
+    documents = source.table("issued_documents").withColumn("visit_id", shared)
+    source = source.replacing(issued_documents=documents)
+    emissions.load_all(source, store, batches_per_leg=1)
+    legs = [text for path, text in written if "/emissions/" in path]
+    assert len(legs) == 3 and not any("Broadcast" in text for _, text in written)
+    stored = store.read(tables.EMISSIONS).select("document_id", "doctor_id")
+    assert_same_rows(stored, [(1, 3), (2 * width + 1, 3)])
