@@ -13,6 +13,7 @@ from rxmart.jobs import emissions
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.refresh import load_in_stages
 from rxmart.jobs.rollups import roll_up
+from rxmart.operators.totals import with_totals, with_totals_in_place
 from rxmart.plans.facts import daily_work
 from tests.builders import doc, issuing
 from tests.comparison import assert_same_rows
@@ -119,3 +120,18 @@ def test_a_load_in_legs_passes_no_visit_ids_through_the_driver(
     assert len(legs) == 3 and not any("Broadcast" in text for _, text in written)
     stored = store.read(tables.EMISSIONS).select("document_id", "doctor_id")
     assert_same_rows(stored, [(1, 3), (2 * width + 1, 3)])
+
+
+def test_a_fact_and_its_snapshot_need_no_copy_of_the_documents(mart_of, store, written):
+    live = mart_of(**issuing(doc(MAY, lines=["a", "b"]), doc(JUNE, lines=["a"])))
+    load_in_stages(live, store, [tables.MEDICATION_MONTHLY, tables.SNAP_MEDICATION_TOP])
+    assert all(path.startswith(store.root) and "Expand" not in text for path, text in written)
+    assert_same_rows(store.read(tables.SNAP_MEDICATION_TOP), live.table(tables.SNAP_MEDICATION_TOP))
+
+
+def test_totals_in_place_equal_those_of_grouping_sets(spark):
+    given = [("a", "XA", 1, 1), ("a", "**", 1, 2), ("a", None, 0, 4), (None, "XA", None, 8)]
+    rows = spark.createDataFrame(given * 2, "text string, state string, code int, items long")
+    arguments = rows, ["text"], {"state": "**", "code": 0}, F.sum("items").alias("items")
+    assert plan(with_totals_in_place(*arguments)).count("Exchange") == 1
+    assert_same_rows(with_totals_in_place(*arguments), with_totals(*arguments))
