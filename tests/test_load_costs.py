@@ -13,6 +13,7 @@ from rxmart.jobs import emissions
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.refresh import load_in_stages
 from rxmart.jobs.rollups import roll_up
+from rxmart.operators.lookups import narrow_to_batch
 from rxmart.operators.totals import with_totals, with_totals_in_place
 from rxmart.plans.facts import daily_work
 from tests.builders import doc, issuing
@@ -135,3 +136,19 @@ def test_totals_in_place_equal_those_of_grouping_sets(spark):
     arguments = rows, ["text"], {"state": "**", "code": 0}, F.sum("items").alias("items")
     assert plan(with_totals_in_place(*arguments)).count("Exchange") == 1
     assert_same_rows(with_totals_in_place(*arguments), with_totals(*arguments))
+
+
+def test_rebuilt_months_of_lines_are_counted_by_one_shuffle(mart_of, store, written):
+    fact = tables.MEDICATION_MONTHLY
+    live = mart_of(**issuing(doc(MAY, lines=["a  b", " A\tB", None]), doc(JUNE, lines=["c"])))
+    store.create(fact)
+    load_tables(live, store, [fact], {fact: ["2025-01", "2025-03", "2025-05"]})
+    assert [text.count("Exchange hash") for _, text in written] == [1]
+    counted = store.read(fact).select("month", "medication", "items")
+    assert_same_rows(counted, [("2025-05", "A B", 2), ("2025-05", "NAO_INFORMADO", 1)])
+
+
+def test_a_dense_batch_narrows_a_scan_by_a_single_range(spark, configure):
+    configure(AS_ON_A_CLUSTER)
+    narrowed = narrow_to_batch(spark.range(10_000), spark.range(1000, 9000), "id", max_keys=1)
+    assert plan(narrowed).count(">=") == 1 and narrowed.count() == 8000
