@@ -20,8 +20,8 @@ from rxmart.jobs.retries import RETRY_SECONDS
 from rxmart.mart import PublishedMart
 from rxmart.operators.merge import stack
 from rxmart.plans import LiveMart
-from rxmart.plans.documents import DOCUMENTS
-from rxmart.scope import EVERYTHING, Scope
+from rxmart.plans.documents import DOCUMENTS, columns_for
+from rxmart.scope import EVERYTHING, Periods, Scope
 from rxmart.sources import Source
 from rxmart.sources.ranges import BATCH_IDS
 from rxmart.storage import Store, Table
@@ -72,13 +72,17 @@ def reconcile_and_backfill(
     check_no = store.open(MONTH_CHECKS).marks.get("check_no", 0) + 1
 
     with Scratch(store.spark, "backfill") as scratch:
-        live = live.holding({DOCUMENTS: scratch.save(live.table(DOCUMENTS, window))})
+        shared = live.rows(DOCUMENTS, *columns_for(CHECKED), scope=window)
+        live = live.holding({DOCUMENTS: scratch.save(shared)})
         due = scratch.save(_months({fact: live.table(fact) for fact in CHECKED}))
         damaged = _check(mart, due, window, check_no, BEFORE).where("not intact").collect()
         for fact in CHECKED:
             months = [row.month for row in damaged if row.fact == fact.name]
             if months and fact == tables.EMISSIONS:
-                drift = quality.emission_drift(live, mart, batch_ids, window)
+                # A row that differs spoils its month on either side, so the others have none.
+                spans = Periods.of_months(filter(None, months)).spans
+                spoiled = window if None in months else Scope(spans[0][0], spans[-1][1])
+                drift = quality.emission_drift(live, mart, batch_ids, spoiled)
                 wrong = drift.where("missing + outdated + leftover > 0").select("batch_no")
                 batches = [number for (number,) in wrong.collect()]
                 emissions.reload_batches(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmart import tables
-from rxmart.functions.numbers import or_zero, total
+from rxmart.functions.numbers import or_zero, row_hash, total
 from rxmart.markers import ALL_STATES
 from rxmart.mart import Mart
 from rxmart.operators.constraints import count_violations
@@ -118,7 +118,7 @@ def emission_drift(
     the fact has it. Drift below the newest batches is what the incremental load's look-back
     does not reach, and tells when a full load is due.
     """
-    fields = F.struct(*tables.EMISSIONS.columns[1:])
+    fields = row_hash(tables.EMISSIONS.columns[1:])
     due, held = (
         side.rows(tables.EMISSIONS, *tables.EMISSIONS.columns, scope=scope).select(
             "document_id", fields.alias(name)

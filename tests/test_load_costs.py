@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rxmart import LiveMart, tables
+from rxmart import LiveMart, quality, tables
 from rxmart.jobs import emissions
+from rxmart.jobs.backfill import CHECKED, reconcile_and_backfill
 from rxmart.jobs.loads import load_tables
 from rxmart.jobs.refresh import load_in_stages
 from rxmart.jobs.rollups import roll_up
@@ -152,3 +153,20 @@ def test_a_dense_batch_narrows_a_scan_by_a_single_range(spark, configure):
     configure(AS_ON_A_CLUSTER)
     narrowed = narrow_to_batch(spark.range(10_000), spark.range(1000, 9000), "id", max_keys=1)
     assert plan(narrowed).count(">=") == 1 and narrowed.count() == 8000
+
+
+def test_a_backfill_compares_rows_only_in_spoiled_months(source_of, store, monkeypatch):
+    sound = doc(date(2025, 1, 9), patient=1)
+    load_tables(LiveMart(source_of(**issuing(sound, doc(MAY, patient=1)))), store, CHECKED)
+    source = source_of(**issuing(sound, doc(JUNE, patient=1), doc(JUNE, 2, patient=2)))
+    compared, drift = [], quality.emission_drift
+
+    def noting(*arguments):
+        compared.extend(drift(*arguments).select("documents", "missing", "outdated").collect())
+        return drift(*arguments)
+
+    monkeypatch.setattr(quality, "emission_drift", noting)
+    reconcile_and_backfill(source, store)
+    assert compared == [(2, 1, 1)]
+    for fact in CHECKED:
+        assert_same_rows(store.read(fact), LiveMart(source).table(fact), fact.name)
